@@ -1,0 +1,64 @@
+"""The complete monitoring report: every quality and drift section for every batch, in one long table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sparkrisk.operators import drift, regression
+from sparkrisk.operators.demand_model import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
+from sparkrisk.plans.quality import LOGGED_FORECAST, REFERENCE_PERIOD, monitoring_batches, readings
+from sparkrisk.sources.scratch import checkpoint
+
+_BATCH, _SIDES = ["batch_id"], ["batch_id", "period"]
+
+
+def report(rows: DataFrame, predicted: str) -> DataFrame:
+    """The report on the column ``predicted`` of rows from ``Batches.against``.
+
+    Each row is one number: ``batch_id``, ``section``, ``period``, ``subject``, ``metric``, ``value``. The subject is
+    what a section's table would have in its first column, such as an hour, a bin or a feature. Drift compares the
+    periods, so its sections have no period; their verdicts are 0 or 1.
+    """
+    errors = regression.forecast_errors(rows, TARGET, predicted)
+    grouped = regression.with_error_group(errors, _SIDES)
+    numeric = [*NUMERIC_FEATURES, TARGET, predicted]
+    checks = checkpoint(drift.check_drift_by_size(rows, _BATCH, numeric, CATEGORICAL_FEATURES).where("tested"))
+    per_column = checks.select(*_BATCH, "column_name", "test_name", "n_reference", "n_current", "score", "drifted")
+
+    sections = {
+        "quality": (regression.summarize(errors, _SIDES), []),
+        "error_over_time": (regression.summarize(errors, [*_SIDES, "hour_ts"], regression.OVER_TIME), ["hour_ts"]),
+        "error_histogram": (regression.histogram(errors, _BATCH), ["bin"]),
+        "error_normality": (regression.normality(errors, _SIDES), ["pct"]),
+        "predicted_vs_actual": (regression.scatter_grid(errors, _BATCH), ["actual_bin", "forecast_bin"]),
+        "error_groups": (
+            regression.summarize(grouped, [*_SIDES, "error_group"], regression.PER_ERROR_GROUP),
+            ["error_group"],
+        ),
+        "error_bias": (regression.bias_table(grouped, _SIDES, NUMERIC_FEATURES, CATEGORICAL_FEATURES), ["feature"]),
+        "column_drift": (per_column, ["column_name", "test_name"]),
+        "column_histogram": (drift.shared_histograms(rows, _BATCH, numeric), ["column_name", "bin"]),
+        "dataset_drift": (drift.dataset_verdicts(checks, _BATCH).drop("drifted_columns"), []),
+    }
+    return reduce(DataFrame.unionByName, (_long_form(name, *section) for name, section in sections.items()))
+
+
+def full_quality_and_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``report`` on the logged forecasts, for each monitoring batch against the reference period."""
+    rows = monitoring_batches(spark, data_dir).against(readings(spark, data_dir), REFERENCE_PERIOD)
+    return report(rows, LOGGED_FORECAST)
+
+
+def _long_form(section: str, table: DataFrame, subject: Sequence[str]) -> DataFrame:
+    metrics = [name for name in table.columns if name not in (*_SIDES, *subject)]
+    pairs = ", ".join(f"'{name}', double({name})" for name in metrics)
+    return table.selectExpr(
+        "batch_id",
+        f"'{section}' AS section",
+        "period" if "period" in table.columns else "string(NULL) AS period",
+        f"concat_ws(':', {', '.join(subject)}) AS subject" if subject else "string(NULL) AS subject",
+        f"stack({len(metrics)}, {pairs}) AS (metric, value)",
+    )

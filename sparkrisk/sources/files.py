@@ -1,0 +1,58 @@
+"""File operations through Hadoop, so that a location may be local, on HDFS or in an object store."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The file system that holds ``location``, reached with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names of a folder's entries; none if there is no such folder."""
+        if not self.exists(folder):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+
+    def make_folder(self, folder: str) -> None:
+        self._fs.mkdirs(self._path(folder))
+
+    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Create a folder under a new, unique name. It is removed when the application ends."""
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
+
+    def rename(self, source: str, target: str) -> None:
+        """Move a file or folder to a name that is still free."""
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"Cannot rename {source} to {target}")
+
+    def write_json(self, path: str, content: Any) -> None:
+        """Create a small JSON file that appears whole or not at all."""
+        draft = f"{path}.{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(draft), False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        self.rename(draft, path)
+
+    def read_json(self, path: str) -> Any:
+        stream = self._fs.open(self._path(path))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()

@@ -1,0 +1,66 @@
+"""Intermediate results that survive the loss of an executor."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from sparkrisk.sources.files import FileSystem
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sparkrisk-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in shared storage that lasts as long as the application."""
+    parent = shared_folder(spark)
+    return FileSystem(spark, parent).make_temporary_folder(parent, purpose)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into shared storage and continue from there."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """Have the next action on the rows also compute ``n_rows`` and the given SQL aggregates."""
+    observation = Observation()
+    columns = [F.expr(sql).alias(name) for name, sql in {"n_rows": "count(1)", **aggregates}.items()]
+    return rows.observe(observation, *columns), observation
+
+
+def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint the rows, and learn ``n_rows`` and the given SQL aggregates in the same pass."""
+    rows, observation = measured(rows, **aggregates)
+    return checkpoint(rows), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows for the actions inside the block. Lost partitions are recomputed from their lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the rows as a new Parquet table, in a scratch folder unless a path is given, and read them back."""
+    path = path or f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
