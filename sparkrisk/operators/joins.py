@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from sparkrisk.functions.numeric import quoted
 from sparkrisk.session import MAX_BROADCAST_BYTES, limit, shuffle_partitions
-from sparkrisk.sources.scratch import checkpoint_measured
+from sparkrisk.sources.scratch import checkpoint, measure
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -32,11 +32,12 @@ class Lookup:
     traffic: str | None = None
 
     @classmethod
-    def measure(cls, table: DataFrame, keys: Sequence[str], traffic: str | None = None) -> Lookup:
-        """Compute the table once and take its size on the way."""
+    def of(cls, table: DataFrame, keys: Sequence[str], traffic: str | None = None) -> Lookup:
+        """Compute the table once and measure it."""
         widths = [str(_fixed_bytes(table))]
         widths += [f"coalesce(octet_length(string({quoted(name)})), 0)" for name in _variable_columns(table)]
-        table, size = checkpoint_measured(table, n_bytes=f"coalesce(sum({' + '.join(widths)}), 0)")
+        table = checkpoint(table)
+        size = measure(table, n_bytes=f"coalesce(sum({' + '.join(widths)}), 0)")
         return cls(table, keys, size["n_bytes"], traffic)
 
     @classmethod
@@ -85,7 +86,7 @@ def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", traffic: str | None = None
 ) -> DataFrame:
     """Measure ``table`` and join it to ``rows`` in the way that its size allows; see ``Lookup``."""
-    return Lookup.measure(table, keys, traffic).join_to(rows, how)
+    return Lookup.of(table, keys, traffic).join_to(rows, how)
 
 
 def attach_summary(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:

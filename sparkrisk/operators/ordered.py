@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkrisk.session import ROWS_PER_SLICE, limit, shuffle_partitions
-from sparkrisk.sources.scratch import checkpoint, checkpoint_measured
+from sparkrisk.sources.scratch import checkpoint
 
 _SAMPLES_PER_SLICE = 200
 _MAX_SAMPLES = 1_000_000
@@ -86,9 +86,9 @@ def scan_in_order(
     spark = rows.sparkSession
     result = [*rows.columns, *(name for aggregates in passes for name in aggregates)]
     # The serial number lets a cut fall between equal rows.
-    rows, size = checkpoint_measured(rows.withColumn("_serial", F.monotonically_increasing_id()))
-    order = [*order, "_serial"]
-    n_slices = min(math.ceil(size["n_rows"] / limit(spark, ROWS_PER_SLICE)), shuffle_partitions(spark))
+    rows, order = checkpoint(rows.withColumn("_serial", F.monotonically_increasing_id())), [*order, "_serial"]
+    n_rows = rows.count()
+    n_slices = min(math.ceil(n_rows / limit(spark, ROWS_PER_SLICE)), shuffle_partitions(spark))
 
     if n_slices <= 1:
         for aggregates in passes:
@@ -96,7 +96,7 @@ def scan_in_order(
         return rows.select(result)
 
     rows = rows.withColumn("_group", F.struct(*keys)).withColumn("_place", F.struct("_group", *order))
-    cuts = _cut_points(rows, size["n_rows"], n_slices)
+    cuts = _cut_points(rows, n_rows, n_slices)
     rows = count_cuts_passed(rows, "_place", cuts, n_slices - 1, "_slice").drop("_place")
     for aggregates in passes:
         rows = _scan_slices(rows, keys, order, aggregates, cuts, n_slices)

@@ -50,7 +50,7 @@ def merge_counts(counts: DataFrame) -> DataFrame:
 
 def risk_lookup(risk: DataFrame) -> Lookup:
     """A risk table ready for joining. Its own counts tell which terminals are hot."""
-    return Lookup.measure(risk, ["terminal_id"], traffic="cnt_transactions")
+    return Lookup.of(risk, ["terminal_id"], traffic="cnt_transactions")
 
 
 def attach_risk(transactions: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from sparkrisk.plans.day_files import archived_lines
 from sparkrisk.plans.transactions import usable_history
 from sparkrisk.sources.models import ModelStore
 from sparkrisk.sources.run_log import RunLog, fresh_id
-from sparkrisk.sources.scratch import checkpoint, checkpoint_measured, scratch_folder, store
+from sparkrisk.sources.scratch import checkpoint, measure, scratch_folder, store
 from sparkrisk.sources.tables import local_frame, read_as, read_table, table_path
 
 EXPERIMENT = "fraud_classifier"
@@ -114,7 +114,8 @@ def fit_fraud_model_converged(spark: SparkSession, data_dir: str) -> DataFrame:
         balanced = balanced_features(usable_history(spark, data_dir))
     except sampling.NoFraudError:
         return local_frame(spark, [], schema)
-    rows, found = checkpoint_measured(balanced.select(*FEATURES, "tx_fraud"), has_both="min(tx_fraud) < max(tx_fraud)")
+    rows = checkpoint(balanced.select(*FEATURES, "tx_fraud"))
+    found = measure(rows, has_both="min(tx_fraud) < max(tx_fraud)")
     terms = scaled_coefficients(fit_classifier(rows, _TO_CONVERGENCE)) if found["has_both"] else {}
     return local_frame(spark, terms.items(), schema)
 
@@ -168,7 +169,7 @@ def train_and_promote(
 
     balanced = balanced_features(usable(read_as(spark, transactions_path, "card_transactions")))
     split = sampling.assign_side(balanced, ["transaction_id", *FEATURES, "copy_no"], TEST_SHARE, SPLIT_SEED)
-    rows, size = checkpoint_measured(split.select(*FEATURES, "tx_fraud", "side"))
+    rows = checkpoint(split.select(*FEATURES, "tx_fraud", "side"))
     pipeline = fit_classifier(rows.where("side = 'train'"), settings, scale_on=rows)
     models.save_pipeline(f"run-{run_id}", pipeline)
 
@@ -187,7 +188,7 @@ def train_and_promote(
         "p_value": [verdict.p_value],
     }
     log.log_values(run_id, histories)
-    return local_frame(spark, [(size["n_rows"], accuracy, train_auc, areas, *verdict)], _SUMMARY_SCHEMA)
+    return local_frame(spark, [(rows.count(), accuracy, train_auc, areas, *verdict)], _SUMMARY_SCHEMA)
 
 
 def train_and_promote_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
 from sparkrisk.sources.files import FileSystem
-from sparkrisk.sources.scratch import measured
+from sparkrisk.sources.scratch import measure
 from sparkrisk.sources.tables import local_frame
 
 _PREFIX = "batch="
@@ -34,15 +34,16 @@ class BatchLog:
     ) -> dict[str, Any]:
         """Store a batch unless it is there already.
 
-        Returns the batch's note: the given entries, ``n_rows``, and the values of the SQL ``aggregates``.
+        Returns the batch's note: the given entries and the values of the SQL ``aggregates``.
         """
         if self.has(number):
             # A stream that repeats a batch must still compute it, or its own state isn't brought up to date.
             rows.write.format("noop").mode("append").save()
             return self.note(number)
-        rows, observation = measured(rows, **aggregates)
         rows.write.mode("overwrite").parquet(self._path(number))
-        content = {**(note or {}), **observation.get, "schema": rows.schema.jsonValue()}
+        content = {**(note or {}), "schema": rows.schema.jsonValue()}
+        if aggregates:
+            content.update(measure(self.spark.read.schema(rows.schema).parquet(self._path(number)), **aggregates))
         self._files.write_json(f"{self._path(number)}/{_NOTE}", content)
         return content
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrisk.session import configure
-from sparkrisk.sources.scratch import checkpoint_measured
+from sparkrisk.sources.scratch import checkpoint, measure
 from sparkrisk.sources.tables import TRANSACTION_FIELDS, ddl
 
 
@@ -34,9 +34,8 @@ class DailyTable:
 
     def replace_day(self, day: date, transactions: DataFrame) -> None:
         """Make ``transactions`` the day's only rows. They may be derived from the stored day itself."""
-        rows, found = checkpoint_measured(
-            transactions, strays=f"count_if(NOT date(tx_datetime) <=> DATE '{day.isoformat()}')"
-        )
+        rows = checkpoint(transactions)
+        found = measure(rows, n_rows="count(1)", strays=f"count_if(NOT date(tx_datetime) <=> DATE '{day.isoformat()}')")
         if found["strays"]:
             raise ValueError(f"{found['strays']} of the rows aren't from {day}")
         if found["n_rows"]:

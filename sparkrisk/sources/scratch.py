@@ -7,8 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkrisk.sources.files import FileSystem
 
@@ -36,17 +35,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
-    """Have the next action on the rows also compute ``n_rows`` and the given SQL aggregates."""
-    observation = Observation()
-    columns = [F.expr(sql).alias(name) for name, sql in {"n_rows": "count(1)", **aggregates}.items()]
-    return rows.observe(observation, *columns), observation
+def measure(rows: DataFrame, **aggregates: str) -> dict[str, Any]:
+    """The values of SQL aggregates over all rows.
 
-
-def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint the rows, and learn ``n_rows`` and the given SQL aggregates in the same pass."""
-    rows, observation = measured(rows, **aggregates)
-    return checkpoint(rows), observation.get
+    An ``Observation`` would save this pass, but in Spark 4.1 it leaves the session unserializable, after which no
+    freshly fitted Spark ML classifier can be applied.
+    """
+    return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).collect()[0].asDict()
 
 
 @contextmanager

@@ -21,7 +21,7 @@ class Journal:
         self._position = position
 
     def record(self, rows: DataFrame, batch_id: int, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-        """Store a batch. Returns it as stored, and its note with ``n_rows`` and the SQL ``aggregates``."""
+        """Store a batch. Returns it as stored, and the values of the SQL ``aggregates`` over it."""
         previous = self._log.note(batch_id - 1) if batch_id else {}
         marks = [previous[mark] for mark in ("highest", "highest_before") if previous.get(mark) is not None]
         reach = {"highest_before": max(marks, default=None)}

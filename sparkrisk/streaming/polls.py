@@ -64,7 +64,7 @@ def for_each_poll_batch(messages: DataFrame, folder: str, process: Callable[[Pol
 
     def admit(batch: DataFrame, batch_id: int) -> None:
         started = time.perf_counter()
-        arrived, note = journal.record(batch, batch_id, lowest="min(poll_id)")
+        arrived, note = journal.record(batch, batch_id, n_rows="count(1)", lowest="min(poll_id)")
         earlier = journal.earlier(batch_id, note["lowest"])
         if earlier is not None:
             earlier = lookup_join(earlier, arrived.select("poll_id").distinct(), ["poll_id"], "left_semi")
