@@ -17,10 +17,14 @@ def uniform(keys: Sequence[str], seed: int) -> str:
     return f"((shiftrightunsigned(xxhash64({seed}L, {', '.join(keys)}), 12) + 0.5D) / {2**52}D)"
 
 
-def poisson(mean: str, keys: Sequence[str], seed: int) -> str:
-    """A Poisson count, by inverting the distribution function at a uniform draw."""
-    u = uniform(keys, seed)
-    normal = f"(sqrt(-2 * ln({u})) * cos(2 * pi() * {uniform([*keys, '1'], seed)}))"
+def is_poisson_zero(mean: str, u: str) -> str:
+    """Whether ``poisson`` gives 0, at a fraction of its cost."""
+    return f"({u} <= exp(-{mean}))"
+
+
+def poisson(mean: str, u: str) -> str:
+    """A Poisson count, by inverting the distribution function at the ``uniform`` draw ``u``."""
+    normal = f"(sqrt(-2 * ln({u})) * cos(2 * pi() * {uniform([u], seed=0)}))"
     inverted = f"""aggregate(
         sequence(1, int({mean} + 9 * sqrt({mean}) + 9)),
         named_struct('draws', 0L, 'mass', exp(-{mean}), 'rest', {u} - exp(-{mean})),
@@ -32,7 +36,7 @@ def poisson(mean: str, keys: Sequence[str], seed: int) -> str:
         at -> at.draws
     )"""
     return f"""CASE
-        WHEN {u} <= exp(-{mean}) THEN 0L
+        WHEN {is_poisson_zero(mean, u)} THEN 0L
         WHEN {u} <= exp(-{mean}) * (1 + {mean}) THEN 1L
         WHEN {mean} <= {_LARGEST_INVERTED_MEAN} THEN {inverted}
         ELSE bigint(rint({mean} + sqrt({mean}) * {normal} + (pow({normal}, 2) - 1) / 6))

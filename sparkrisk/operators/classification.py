@@ -9,10 +9,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrisk.functions.draws import poisson
+from sparkrisk.functions.draws import is_poisson_zero, poisson, uniform
 from sparkrisk.functions.numeric import double, logistic
 from sparkrisk.operators.ordered import group_sum, running_sum, scan_in_order
-from sparkrisk.operators.rows import compute_once, keep_greatest
+from sparkrisk.operators.rows import keep_greatest
 from sparkrisk.operators.sketches import sketch
 
 # Customers start to leave when more than this share of their good transactions is rejected.
@@ -105,15 +105,17 @@ def resample(counts: DataFrame, keys: Sequence[str], bootstrap: Bootstrap, origi
     So one draw per margin and class stands for all its rows, and no row has to be told from its copies.
     """
     replicates = f"explode(sequence({0 if original else 1}, {bootstrap.replicates})) AS replicate"
-    draws = {}
-    for name in ("frauds", "goods"):
-        mean = f"({double(bootstrap.fraction)} * {name})"
-        drawn = poisson(mean, [*keys, "margin", "replicate", f"'{name}'"], bootstrap.seed)
-        draws[f"drawn_{name}"] = f"if(replicate = 0 OR {name} = 0, {name}, {drawn})"
+    luck, is_drawn, draws = [], ["replicate = 0"], []
+    for label, name in enumerate(("goods", "frauds")):
+        mean, u = f"({double(bootstrap.fraction)} * {name})", f"{name}_luck"
+        luck.append(f"{uniform([*keys, 'margin', 'replicate', str(label)], bootstrap.seed)} AS {u}")
+        is_drawn.append(f"({name} > 0 AND NOT {is_poisson_zero(mean, u)})")
+        draws.append(f"if(replicate = 0, {name}, {poisson(mean, u)}) AS {name}")
     return (
-        compute_once(counts.selectExpr("*", replicates), draws)
-        .selectExpr(*keys, "replicate", "margin", "drawn_frauds AS frauds", "drawn_goods AS goods")
-        .where("frauds + goods > 0")
+        counts.selectExpr("*", replicates)
+        .selectExpr("*", *luck)
+        .where(" OR ".join(is_drawn))
+        .selectExpr(*keys, "replicate", "margin", *draws)
     )
 
 

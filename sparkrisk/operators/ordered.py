@@ -3,7 +3,7 @@
 A window function sorts each group in one task, which fails when one customer, process or model holds much of
 the data. ``scan_in_order`` gives the same answers in slices of equal size:
 
-1. The rows are checkpointed and counted. If they fit one slice, a plain window does the work.
+1. The rows are checkpointed and counted. If their groups spread evenly enough, a plain window does the work.
 2. A sample gives cut points over (group, order), and a binary search puts every row into a slice.
 3. Only a slice's first and last group can continue elsewhere. Their subtotals, at most two rows per slice,
    tell each slice what the other slices contribute.
@@ -21,10 +21,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sparkrisk.operators.rows import compute_once
 from sparkrisk.session import ROWS_PER_SLICE, limit, shuffle_partitions
 from sparkrisk.sources.scratch import checkpoint
 
-_SAMPLES_PER_SLICE = 200
+_TOLERATED_IMBALANCE = 2
+_SAMPLES_PER_SLICE = 500
 _MAX_SAMPLES = 1_000_000
 
 
@@ -87,10 +89,11 @@ def scan_in_order(
     result = [*rows.columns, *(name for aggregates in passes for name in aggregates)]
     # The serial number lets a cut fall between equal rows.
     rows, order = checkpoint(rows.withColumn("_serial", F.monotonically_increasing_id())), [*order, "_serial"]
-    n_rows = rows.count()
+    task_sizes = _rows_per_window_task(rows, keys)
+    n_rows = sum(task_sizes)
     n_slices = min(math.ceil(n_rows / limit(spark, ROWS_PER_SLICE)), shuffle_partitions(spark))
 
-    if n_slices <= 1:
+    if all(size * n_slices <= _TOLERATED_IMBALANCE * n_rows for size in task_sizes):
         for aggregates in passes:
             rows = _scan_within(rows, keys, order, aggregates)
         return rows.select(result)
@@ -105,13 +108,19 @@ def scan_in_order(
 
 def count_cuts_passed(rows: DataFrame, value: str, cuts: Column, n_cuts: int, result: str) -> DataFrame:
     """Add how many of the sorted ``cuts`` lie below the column ``value``, by binary search; 0 for null."""
-    passed = F.col(result)
-    rows = rows.withColumn(result, F.lit(0))
+    passed = F.col("_passed")
+    rows = rows.withColumn("_passed", F.lit(0))
     for power in reversed(range(n_cuts.bit_length())):
         step = 2**power
         is_beyond = F.get(cuts, passed + (step - 1)) < F.col(value)
-        rows = rows.withColumn(result, F.when(is_beyond, passed + step).otherwise(passed))
-    return rows
+        rows = rows.withColumn("_passed", F.when(is_beyond, passed + step).otherwise(passed))
+    return compute_once(rows, {result: "_passed"}).drop("_passed")
+
+
+def _rows_per_window_task(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """How many rows each task would get from a shuffle by the keys."""
+    task = F.pmod(F.hash(*keys), F.lit(shuffle_partitions(rows.sparkSession)))
+    return [size for _, size in rows.groupBy(task).count().collect()]
 
 
 def _cut_points(rows: DataFrame, n_rows: int, n_slices: int) -> Column:

@@ -46,6 +46,15 @@ def compute_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({values})))")
 
 
+def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a scan by a unique key if it has fewer tasks than there are cores; a large one is left alone.
+
+    Spark sizes tasks by stored bytes, which says little about well-compressed text that is costly to parse.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+
+
 def unpivot_numbers(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name_column: str) -> DataFrame:
     """One row per input row and numeric column, with its ``value`` as a double; null unless it is finite."""
     finite = [f"if({is_finite(name)}, double({name}), NULL) AS {name}" for name in map(quoted, columns)]

@@ -89,7 +89,8 @@ def train_and_monitor_demand(
     complete = complete_readings(readings(spark, data_dir)).where(REFERENCE_PERIOD.holds() | batches.may_hold())
     forest = fit_forest(complete.where(REFERENCE_PERIOD.holds()))
     rows = checkpoint(predict(complete, forest).select("dteday", *NUMERIC_FEATURES, TARGET, "prediction"))
-    results = monitor(rows, "prediction", batches, REFERENCE_PERIOD, test or plug_in_anderson(), threshold, "score < 0.05")
+    test = test or plug_in_anderson()
+    results = monitor(rows, "prediction", batches, REFERENCE_PERIOD, test, threshold, strict="score < 0.05")
     shares = {name: F.expr(f"if(n_rows > 0, {name}, NULL)") for name in ("drift_share", "strict_share")}
     return log_batches(results.withColumns(shares), RunLog(spark, log_folder or scratch_folder(spark, "log")))
 

@@ -16,8 +16,9 @@ from sparkrisk.operators.risk import PERCENT, with_own_features
 from sparkrisk.operators.service import valid_requests
 from sparkrisk.operators.sketches import largest_gap, sketch
 from sparkrisk.plans.quality import LOGGED_FORECAST, REFERENCE_PERIOD, monitoring_batches, readings
+from sparkrisk.plans.service import request_log
 from sparkrisk.plans.transactions import usable_history
-from sparkrisk.sources.tables import local_frame, read_table
+from sparkrisk.sources.tables import local_frame
 
 # The week in which the forecast's quality dropped, and the columns that are watched for the cause.
 DRIFT_PERIOD = Period(date(2011, 2, 14), date(2011, 2, 21))
@@ -121,7 +122,7 @@ def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     features = {"hour": "hour_tx_datetime", "amount": "tx_amount", "percent": PERCENT}
     values = [f"double({column}) AS {name}" for name, column in features.items()]
     training = with_own_features(usable_history(spark, data_dir)).selectExpr(f"'{REFERENCE}' AS period", *values)
-    serving = valid_requests(read_table(spark, data_dir, "scoring_requests")).selectExpr(f"'{CURRENT}'", *values)
+    serving = valid_requests(request_log(spark, data_dir)).selectExpr(f"'{CURRENT}'", *values)
     checks = drift.check_drift(training.union(serving), [], list(features), "ks")
     names = local_frame(spark, [(name,) for name in features], "column_name string")
     return names.join(checks, "column_name", "left").selectExpr(

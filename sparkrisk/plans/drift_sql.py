@@ -27,7 +27,8 @@ def batches_and_reference(scope: str) -> str:
 def _values(rows: str, columns: tuple[str, ...]) -> str:
     return f"""
     SELECT * FROM (
-        SELECT scope, is_reference, unnest({list(columns)}) AS column_name, unnest([{", ".join(columns)}]::DOUBLE[]) AS v
+        SELECT scope, is_reference, unnest({list(columns)}) AS column_name,
+            unnest([{", ".join(columns)}]::DOUBLE[]) AS v
         FROM ({rows})
     ) WHERE isfinite(v)
     """

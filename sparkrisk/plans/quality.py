@@ -44,7 +44,8 @@ def load_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_time_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of each monitoring batch, numbered in time order."""
     values = ["hour_ts", "station_id", TARGET, LOGGED_FORECAST]
-    rows = monitoring_batches(spark, data_dir).assign(readings(spark, data_dir)).select("batch_id", "reading_id", *values)
+    in_batches = monitoring_batches(spark, data_dir).assign(readings(spark, data_dir))
+    rows = in_batches.select("batch_id", "reading_id", *values)
     numbered = scan_in_order(rows, ["batch_id"], ["hour_ts", "reading_id"], {"position": running_sum("1")})
     return numbered.select("batch_id", "reading_id", "position", *values)
 
@@ -106,7 +107,8 @@ def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitoring batch's error figures, kept current from a stream of the readings."""
-    replay = Replay(readings(spark, data_dir).select("reading_id", "dteday", "hr", TARGET, LOGGED_FORECAST), "reading_id")
+    series = readings(spark, data_dir).select("reading_id", "dteday", "hr", TARGET, LOGGED_FORECAST)
+    replay = Replay(series, "reading_id")
     table = KeyedTable(spark, f"{replay.folder}/quality", ["batch_id"])
     replay.run(track_batch_quality(_errors(replay.stream), monitoring_batches(spark, data_dir), table))
     return table.read()

@@ -81,7 +81,8 @@ FROM ({_GROUPED}) GROUP BY ALL
 
 
 def _mean_of(feature: str) -> str:
-    return f"""SELECT period, error_group, '{feature}' AS feature, avg({feature}) FILTER (isfinite({feature})) AS typical
+    return f"""SELECT period, error_group, '{feature}' AS feature,
+        avg({feature}) FILTER (isfinite({feature})) AS typical
     FROM grouped GROUP BY ALL"""
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkrisk.operators import service
+from sparkrisk.operators.rows import use_all_cores
 from sparkrisk.operators.scoring import score
 from sparkrisk.sources.keyed_table import KeyedTable
 from sparkrisk.sources.models import ModelStore
@@ -13,31 +14,32 @@ from sparkrisk.streaming.counters import track_counters
 from sparkrisk.streaming.runner import Replay
 
 
+def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged requests, ready for parsing."""
+    return use_all_cores(read_table(spark, data_dir, "scoring_requests"), "request_id")
+
+
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with the model in service; a bad request gets an error instead of failing the job."""
-    answered = score(service.parse_requests(_requests(spark, data_dir)), ModelStore(spark, data_dir).in_service())
+    answered = score(service.parse_requests(request_log(spark, data_dir)), ModelStore(spark, data_dir).in_service())
     return answered.selectExpr("request_id", "valid", *service.REQUEST_FIELDS, "prediction AS pred", "error")
 
 
 def zero_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 'not fraud' answers of each process per ten seconds, with their running total."""
-    valid = service.valid_requests(_requests(spark, data_dir))
+    valid = service.valid_requests(request_log(spark, data_dir))
     return service.count_zero_answers(score(valid, ModelStore(spark, data_dir).in_service()))
 
 
 def count_since_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert counter of each process after every request."""
-    return service.alert_counters(service.valid_requests(_requests(spark, data_dir)))
+    return service.alert_counters(service.valid_requests(request_log(spark, data_dir)))
 
 
 def stream_service_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both counters of each process, kept current from the requests in the order in which they were logged."""
-    replay = Replay(_requests(spark, data_dir), "request_id")
+    replay = Replay(read_table(spark, data_dir, "scoring_requests"), "request_id")
     table = KeyedTable(spark, f"{replay.folder}/counters", ["pod"])
     replay.run(track_counters(replay.stream, ModelStore(spark, data_dir).in_service(), table))
     last_reset_at = "last_reset.received_at AS last_reset_at"
     return table.read().selectExpr("pod", "n_answers", "zero_total", last_reset_at, "alert_counter")
-
-
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "scoring_requests")

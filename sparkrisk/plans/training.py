@@ -31,6 +31,7 @@ from sparkrisk.operators.scaling import SCALED_COLUMNS, feature_ranges, scale
 from sparkrisk.operators.scoring import LinearModel, score
 from sparkrisk.operators.service import valid_requests
 from sparkrisk.plans.day_files import archived_lines
+from sparkrisk.plans.service import request_log
 from sparkrisk.plans.transactions import usable_history
 from sparkrisk.sources.models import ModelStore
 from sparkrisk.sources.run_log import RunLog, fresh_id
@@ -139,7 +140,7 @@ def save_reload_and_serve_model(spark: SparkSession, data_dir: str) -> DataFrame
     fitted = fit_classifier(rows, FitSettings())
     models = ModelStore(spark, scratch_folder(spark, "models"))
     models.save_pipeline("candidate", fitted)
-    answers = valid_requests(read_table(spark, data_dir, "scoring_requests"))
+    answers = valid_requests(request_log(spark, data_dir))
     answers = with_probability(answers, fitted, "probability_before")
     answers = with_probability(answers, models.load_pipeline("candidate"), "probability_after")
     pred = "int(probability_after > 0.5) AS pred"

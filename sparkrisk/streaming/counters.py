@@ -38,7 +38,8 @@ def track_counters(requests: DataFrame, model: LinearModel, table: KeyedTable) -
         table.publish(_count_since_reset(candidates, _advance_pods(arrived, table, batch_id)), batch_id)
 
     answered = mark_resets(score(valid_requests(requests), model))
-    return answered.select("pod", "received_at", "request_id", "is_reset", "prediction").writeStream.foreachBatch(update)
+    needed = answered.select("pod", "received_at", "request_id", "is_reset", "prediction")
+    return needed.writeStream.foreachBatch(update)
 
 
 def _advance_pods(arrived: DataFrame, table: KeyedTable, batch_id: int) -> DataFrame:
