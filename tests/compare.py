@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -42,6 +44,19 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
         assert got == wanted or all(_close(*pair, tolerance) for pair in zip(got, wanted)), f"{got} != {wanted}"
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """The plan pairs no rows without a key and sends none through Python."""
+    plan = plan_of(rows)
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas") if node in plan]
+
+
 def _sortable(value: object) -> tuple:
     if value is None or value != value:
         return (value is not None,)
