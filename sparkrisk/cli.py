@@ -2,183 +2,252 @@
 
 from __future__ import annotations
 
-import argparse
-import importlib
 import inspect
-import pkgutil
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from sparkrisk import plans
+from sparkrisk.files import FileSystem
+from sparkrisk.jobs import cleaning, features, monitoring, training, transactions
+from sparkrisk.jobs.report import build_report
 from sparkrisk.operators.fraud_model import FitSettings
 from sparkrisk.operators.periods import Batches, Period
-from sparkrisk.plans import day_files, demand, drift, features, messages, training
+from sparkrisk.plans.catalog import named_queries
 from sparkrisk.session import build_session
 from sparkrisk.sources.batch_log import BatchLog
 from sparkrisk.sources.day_files import LandingFolder, OutputFolder
-from sparkrisk.sources.files import FileSystem
 from sparkrisk.sources.models import ModelStore
 from sparkrisk.sources.run_log import RunLog
 from sparkrisk.sources.tables import read_as
-from sparkrisk.sources.topics import FolderTopic, KafkaTopic, Topic
+from sparkrisk.sources.topics import MESSAGES_PER_BATCH, topic_at
 from sparkrisk.sources.warehouse import JdbcWarehouse
-from sparkrisk.streaming import polls, runner
+from sparkrisk.streaming import runner
+from sparkrisk.streaming.day_files import clean_arriving_files
+from sparkrisk.streaming.polls import score_polls
+from sparkrisk.streaming.stored_risk import score_with_stored_risk
 
 _TOPIC_HELP = "kafka://SERVERS/TOPIC, or a folder of Parquet files"
-_SETTINGS_HELP = "JSON file with connection settings, which keeps secrets off the command line"
+_SHOWN_ROWS = 100
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show its summary if it has one."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, query in table_queries().items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        for name, function in named_queries().items():
+            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return
     summary = arguments.job(build_session(f"sparkrisk {arguments.command}"), arguments)
     if summary is not None:
-        summary.show(100, truncate=False)
+        summary.show(_SHOWN_ROWS, truncate=False)
 
 
-def table_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions in ``plans`` that make a DataFrame of the input tables."""
-    modules = [importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__)]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-        and inspect.signature(function).return_annotation == "DataFrame"
-    }
-
-
-def clean(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def clean(spark: SparkSession, arguments: Namespace) -> None:
     """Clean day files into one Parquet output each, replacing existing outputs."""
-    day_files.clean_files(LandingFolder(spark, arguments.input), OutputFolder(spark, arguments.output), arguments.files)
+    cleaning.clean_files(LandingFolder(spark, arguments.input), OutputFolder(spark, arguments.output), arguments.files)
 
 
-def clean_new(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def clean_new(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Clean only the day files that have no output yet."""
-    return day_files.clean_new_files(LandingFolder(spark, arguments.input), OutputFolder(spark, arguments.output))
+    inventory = read_as(spark, arguments.inventory, "result_objects") if arguments.inventory else None
+    landing, output = LandingFolder(spark, arguments.input), OutputFolder(spark, arguments.output)
+    return cleaning.clean_new_files(landing, output, inventory)
+
+
+def watch(spark: SparkSession, arguments: Namespace) -> None:
+    """Clean day files as they land."""
+    _run_stream(clean_arriving_files(LandingFolder(spark, arguments.input).watch(), arguments.output), arguments)
+
+
+def merge(spark: SparkSession, arguments: Namespace) -> None:
+    """Upsert day files into a table with one row per transaction."""
+    lines = LandingFolder(spark, arguments.input).read(arguments.files)
+    cleaning.merge_lines(lines, cleaning.transaction_table(spark, arguments.table))
 
 
-def train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def update_risk(spark: SparkSession, arguments: Namespace) -> None:
+    """Count a load of transactions into the terminal risk table, unless that load has been counted."""
+    load = read_as(spark, arguments.input, "card_transactions")
+    transactions.add_load_to_risk_table(transactions.risk_table(spark, arguments.table), arguments.name, load)
+
+
+def train(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Train the fraud classifier, log the run, and promote it if it is significantly the best."""
     settings = FitSettings(arguments.max_iterations, arguments.reg_param, arguments.elastic_net)
     return training.train_and_promote(spark, arguments.input, arguments.models, arguments.log, settings=settings)
 
 
-def publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def publish(spark: SparkSession, arguments: Namespace) -> None:
     """Send stored transactions to a topic as keyed JSON messages."""
-    topic = _topic(arguments.topic, _settings(spark, arguments.settings))
-    messages.publish(read_as(spark, arguments.input, "card_transactions"), topic)
+    history = read_as(spark, arguments.input, "card_transactions")
+    transactions.publish(history, topic_at(arguments.topic, _settings(spark, arguments)))
 
 
-def score_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Score a topic's transactions with the model in service, continuing where the last run stopped."""
-    settings = _settings(spark, arguments.settings)
-    writer = polls.score_polls(
-        _topic(arguments.source, settings).subscribe(spark),
+def score_stream(spark: SparkSession, arguments: Namespace) -> None:
+    """Score a topic's transactions with terminal risk from each poll, continuing where the last run stopped."""
+    settings = _settings(spark, arguments)
+    writer = score_polls(
+        topic_at(arguments.source, settings, arguments.max_messages).subscribe(spark),
         ModelStore(spark, arguments.models).in_service(),
         BatchLog(spark, arguments.output),
         RunLog(spark, arguments.log),
-        _topic(arguments.topic, settings) if arguments.topic else None,
+        topic_at(arguments.topic, settings) if arguments.topic else None,
     )
-    if arguments.until_caught_up:
-        runner.run_available(writer, arguments.progress)
-    else:
-        runner.start(writer, arguments.progress, arguments.interval).awaitTermination()
+    _run_stream(writer, arguments)
 
 
-def export_features(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def answer_stream(spark: SparkSession, arguments: Namespace) -> None:
+    """Answer a topic's transactions with terminal risk from the risk table as it is at the start."""
+    settings = _settings(spark, arguments)
+    writer = score_with_stored_risk(
+        topic_at(arguments.source, settings, arguments.max_messages).subscribe(spark),
+        transactions.risk_table(spark, arguments.risk).read(),
+        ModelStore(spark, arguments.models).in_service(),
+        topic_at(arguments.topic, settings),
+    )
+    _run_stream(writer, arguments)
+
+
+def export_features(spark: SparkSession, arguments: Namespace) -> None:
     """Copy the result of a warehouse query into a Parquet feature source."""
-    settings = _settings(spark, arguments.settings)
-    warehouse = JdbcWarehouse(arguments.url, *arguments.split_by, arguments.partitions, settings)
+    warehouse = JdbcWarehouse(arguments.url, *arguments.split_by, arguments.partitions, _settings(spark, arguments))
     features.export_source(spark, warehouse, arguments.sql, arguments.output)
 
 
-def monitor(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def materialize(spark: SparkSession, arguments: Namespace) -> None:
+    """Bring the table of each customer's newest feature values up to date."""
+    order_items = read_as(spark, arguments.input, "order_items")
+    features.materialize(order_items, features.online_table(spark, arguments.table), arguments.through)
+
+
+def monitor(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Check logged forecasts for error and drift, and log one run per time batch."""
-    rows = read_as(spark, arguments.input, "rental_hours")
-    batches = Batches(read_as(spark, arguments.batches, "monitor_batches"))
-    anderson, reference = drift.plug_in_anderson(), Period(*arguments.reference)
-    results = demand.monitor(rows, "forecast", batches, reference, arguments.test or anderson, arguments.threshold)
-    return demand.log_batches(results, RunLog(spark, arguments.log)).drop("strict_share")
+    results = monitoring.check_batches(**_monitored(spark, arguments))
+    return monitoring.log_batches(results, RunLog(spark, arguments.log)).drop("strict_share")
+
+
+def report(spark: SparkSession, arguments: Namespace) -> None:
+    """Write the complete quality and drift report on logged forecasts."""
+    build_report(**_monitored(spark, arguments)).write.parquet(arguments.output)
 
 
-def query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
+def query(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     """Run one of the listed queries over a folder of input tables."""
-    result = table_queries()[arguments.name](spark, arguments.tables)
+    result = named_queries()[arguments.name](spark, arguments.tables)
     if arguments.output is None:
         return result
     result.write.parquet(arguments.output)
     return None
 
 
-def _topic(location: str, settings: dict[str, str]) -> Topic:
-    if not location.startswith("kafka://"):
-        return FolderTopic(location)
-    servers, _, name = location.removeprefix("kafka://").partition("/")
-    return KafkaTopic(servers, name, settings)
+def _run_stream(writer: DataStreamWriter, arguments: Namespace) -> None:
+    if arguments.until_caught_up:
+        runner.run_available(writer, arguments.progress)
+    else:
+        runner.start(writer, arguments.progress, arguments.interval).awaitTermination()
 
 
-def _settings(spark: SparkSession, path: str | None) -> dict[str, str]:
-    return FileSystem(spark, path).read_json(path) if path else {}
+def _settings(spark: SparkSession, arguments: Namespace) -> dict[str, str]:
+    return FileSystem(spark, arguments.settings).read_json(arguments.settings) if arguments.settings else {}
+
+
+def _monitored(spark: SparkSession, arguments: Namespace) -> dict[str, Any]:
+    monitoring.plug_in_anderson()
+    return {
+        "readings": read_as(spark, arguments.input, "rental_hours"),
+        "predicted": monitoring.LOGGED_FORECAST,
+        "batches": Batches(read_as(spark, arguments.batches, "monitor_batches")),
+        "reference": Period(*arguments.reference),
+        "test": arguments.test,
+        "threshold": arguments.threshold,
+    }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sparkrisk", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="sparkrisk", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(job: Callable, **required: str) -> argparse.ArgumentParser:
+    def command(job: Callable, *shared: Callable[[ArgumentParser], None], **required: str) -> ArgumentParser:
         options = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         options.set_defaults(job=job)
         for name, meaning in required.items():
             options.add_argument(f"--{name}", required=True, help=meaning)
+        for add_options in shared:
+            add_options(options)
         return options
 
-    options = command(clean, input="landing folder", output="folder of cleaned outputs")
+    landing, cleaned, history = "landing folder", "folder of cleaned outputs", "Parquet transactions"
+    models, log = "model folder", "run log folder"
+
+    command(clean, _file_options, input=landing, output=cleaned)
+    options = command(clean_new, input=landing, output=cleaned)
+    options.add_argument("--inventory", help="Parquet listing of outputs that are kept elsewhere")
+    command(watch, _stream_options, input=landing, output=cleaned)
+    command(merge, _file_options, input=landing, table="folder of the transaction table")
+    command(update_risk, input=history, name="what the load is called", table="folder of the risk table")
+    command(train, _fit_options, input=history, models=models, log=log)
+
+    command(publish, _connection_options, input=history, topic=_TOPIC_HELP)
+    options = command(score_stream, _subscription_options, models=models, output="folder for predictions", log=log)
+    options.add_argument("--topic", help=f"also send the predictions to {_TOPIC_HELP}")
+    command(answer_stream, _subscription_options, models=models, risk="folder of the risk table", topic=_TOPIC_HELP)
+
+    command(export_features, _warehouse_options, output="Parquet feature source")
+    options = command(materialize, input="Parquet feature source", table="folder of the table")
+    options.add_argument("--through", required=True, type=datetime.fromisoformat, help="last creation time to load")
+
+    command(monitor, _monitoring_options, log=log).set_defaults(test="anderson")
+    command(report, _monitoring_options, output="new Parquet folder")
+
+    options = command(query, tables="folder of input tables")
+    options.add_argument("name", choices=named_queries(), metavar="NAME")
+    options.add_argument("--output", help="new Parquet folder for the whole result; by default its start is shown")
+    commands.add_parser("list", help="List the queries.")
+    return parser
+
+
+def _file_options(options: ArgumentParser) -> None:
     options.add_argument("--files", nargs="+", metavar="NAME", help="file names; by default all")
 
-    command(clean_new, input="landing folder", output="folder of cleaned outputs")
 
-    options = command(train, input="Parquet transactions", models="model folder", log="run log folder")
+def _fit_options(options: ArgumentParser) -> None:
     options.add_argument("--max-iterations", type=int, default=FitSettings.max_iterations)
-    options.add_argument("--reg-param", type=float, default=FitSettings.reg_param)
-    options.add_argument("--elastic-net", type=float, default=FitSettings.elastic_net)
-
-    options = command(publish, input="Parquet transactions", topic=_TOPIC_HELP)
-    options.add_argument("--settings", help=_SETTINGS_HELP)
-
-    options = command(
-        score_stream,
-        source=_TOPIC_HELP,
-        models="model folder",
-        output="folder for the predictions",
-        progress="folder for the stream's progress",
-        log="run log folder",
-    )
-    options.add_argument("--topic", help=f"also send the predictions to {_TOPIC_HELP}")
-    options.add_argument("--settings", help=_SETTINGS_HELP)
+    options.add_argument("--reg-param", type=float, default=FitSettings.reg_param, help="strength of the penalty")
+    options.add_argument("--elastic-net", type=float, default=FitSettings.elastic_net, help="its share of lasso")
+
+
+def _connection_options(options: ArgumentParser) -> None:
+    options.add_argument("--settings", help="JSON file of connection settings, to keep secrets off the command line")
+
+
+def _stream_options(options: ArgumentParser) -> None:
+    options.add_argument("--progress", required=True, help="folder for the stream's progress")
     options.add_argument("--interval", help="time between batches, such as '5 seconds'; by default none")
-    options.add_argument("--until-caught-up", action="store_true", help="stop when no messages are left")
+    options.add_argument("--until-caught-up", action="store_true", help="stop when no input is left")
+
+
+def _subscription_options(options: ArgumentParser) -> None:
+    options.add_argument("--source", required=True, help=_TOPIC_HELP)
+    options.add_argument("--max-messages", type=int, default=MESSAGES_PER_BATCH, help="the most in one Kafka batch")
+    _connection_options(options)
+    _stream_options(options)
+
 
-    options = command(export_features, url="JDBC address", sql="source query", output="Parquet feature source")
+def _warehouse_options(options: ArgumentParser) -> None:
+    options.add_argument("--url", required=True, help="JDBC address")
+    options.add_argument("--sql", required=True, help="source query")
     options.add_argument("--split-by", nargs=3, required=True, metavar=("COLUMN", "LOW", "HIGH"))
     options.add_argument("--partitions", type=int, default=16, help="connections to read over")
-    options.add_argument("--settings", help=_SETTINGS_HELP)
+    _connection_options(options)
 
-    options = command(monitor, input="Parquet hourly readings", batches="Parquet time ranges", log="run log folder")
+
+def _monitoring_options(options: ArgumentParser) -> None:
+    options.add_argument("--input", required=True, help="Parquet hourly readings")
+    options.add_argument("--batches", required=True, help="Parquet time ranges")
     options.add_argument("--reference", nargs=2, required=True, type=date.fromisoformat, metavar=("FIRST", "LAST"))
-    options.add_argument("--test", help="anderson (default), ks, wasserstein, chisquare or jensenshannon")
+    options.add_argument("--test", help="anderson, ks, wasserstein, chisquare or jensenshannon")
     options.add_argument("--threshold", type=float, help="by default the test's own")
-
-    options = command(query, tables="folder of input tables")
-    options.add_argument("name", choices=table_queries(), metavar="NAME")
-    options.add_argument("--output", help="new Parquet folder for the whole result; by default its start is shown")
-
-    commands.add_parser("list", help="List the queries.")
-    return parser

@@ -8,9 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from sparkrisk.functions.numeric import double
+
 # Beyond this mean exp(-mean) nears underflow, and the skew-corrected normal is within 1e-4 of the Poisson.
 _LARGEST_INVERTED_MEAN = 500
 
+# Beyond this many trials their successes are drawn from the normal distribution rather than counted.
+_MOST_COUNTED_TRIALS = 10_000
+
 
 def uniform(keys: Sequence[str], seed: int) -> str:
     """A number strictly between 0 and 1. Equal keys, null included, get equal numbers."""
@@ -24,7 +29,7 @@ def is_poisson_zero(mean: str, u: str) -> str:
 
 def poisson(mean: str, u: str) -> str:
     """A Poisson count, by inverting the distribution function at the ``uniform`` draw ``u``."""
-    normal = f"(sqrt(-2 * ln({u})) * cos(2 * pi() * {uniform([u], seed=0)}))"
+    normal = _normal(u)
     inverted = f"""aggregate(
         sequence(1, int({mean} + 9 * sqrt({mean}) + 9)),
         named_struct('draws', 0L, 'mass', exp(-{mean}), 'rest', {u} - exp(-{mean})),
@@ -41,3 +46,20 @@ def poisson(mean: str, u: str) -> str:
         WHEN {mean} <= {_LARGEST_INVERTED_MEAN} THEN {inverted}
         ELSE bigint(rint({mean} + sqrt({mean}) * {normal} + (pow({normal}, 2) - 1) / 6))
     END"""
+
+
+def binomial(trials: str, chance: float, u: str) -> str:
+    """How many of one or more ``trials`` succeed, as decided by the ``uniform`` draw ``u``."""
+    p = double(chance)
+    counted = f"size(filter(sequence(1L, {trials}), trial -> {uniform([u, 'trial'], seed=0)} < {p}))"
+    drawn = f"bigint(rint({trials} * {p} + sqrt({trials} * {p} * (1 - {p})) * {_normal(u)}))"
+    return f"""CASE
+        WHEN {trials} = 1 THEN bigint({u} < {p})
+        WHEN {trials} <= {_MOST_COUNTED_TRIALS} THEN {counted}
+        ELSE least(greatest({drawn}, 0), {trials})
+    END"""
+
+
+def _normal(u: str) -> str:
+    """A standard normal number, by the Box-Muller transform."""
+    return f"(sqrt(-2 * ln({u})) * cos(2 * pi() * {uniform([u], seed=0)}))"

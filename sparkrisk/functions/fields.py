@@ -30,11 +30,20 @@ def opens_json_object(text: str) -> str:
     return rf"({text} RLIKE r'\A{_PADDING}[{{]')"
 
 
-def parse_text(text: str, sql_type: str, padded: bool = False) -> str:
-    """The text as a bigint, finite double or timestamp; null if it doesn't have that form."""
+def is_plain_record(text: str, sql_types: Iterable[str]) -> str:
+    """True if the text is exactly one well-formed field of each type, separated by commas."""
+    return rf"({text} RLIKE r'\A{','.join(_FORMS[sql_type] for sql_type in sql_types)}\z')"
+
+
+def parse_text(text: str, sql_type: str, padded: bool = False, vouched: str = "false") -> str:
+    """The text as a bigint, finite double or timestamp; null if it doesn't have that form.
+
+    Where ``vouched`` is true the form isn't checked again. One ``is_plain_record`` for a whole line costs much less
+    than a check for each of its fields.
+    """
     padding = _PADDING if padded else ""
     value = f"try_cast({text} AS {sql_type})"
-    accepted = rf"{text} RLIKE r'\A{padding}{_FORMS[sql_type]}{padding}\z'"
+    accepted = rf"({vouched} OR {text} RLIKE r'\A{padding}{_FORMS[sql_type]}{padding}\z')"
     if sql_type == "double":
         accepted += f" AND abs({value}) < double('inf')"
     return f"CASE WHEN {accepted} THEN {value} END"

@@ -1,5 +1,7 @@
 """Small numeric formulas that behave the same for every input, extreme values included."""
 
+from collections.abc import Iterable
+
 SECONDS_PER_DAY = 86_400
 
 
@@ -13,6 +15,11 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def integers(values: Iterable[int]) -> str:
+    """Python integers as an array of BIGINT, which may be empty."""
+    return f"CAST(array({', '.join(f'{value}L' for value in values)}) AS array<bigint>)"
+
+
 def is_finite(value: str) -> str:
     """True unless the value is NaN or infinite, and null for null."""
     return f"({value} > double('-inf') AND {value} < double('inf'))"
@@ -37,6 +44,6 @@ def logistic(margin: str) -> str:
 
 
 def equal_width_bin(value: str, low: str, high: str, bins: int) -> str:
-    """The bin, from 0, of a value between ``low`` and ``high``. The last bin includes ``high``."""
+    """The bin, from 0, of a value between ``low`` and ``high``; null for null. The last bin includes ``high``."""
     position = f"floor({bins}D * ({value} - {low}) / ({high} - {low}))"
-    return f"int(if({high} = {low}, 0, least({bins - 1}, {position})))"
+    return f"int(CASE WHEN {value} = {low} THEN 0 WHEN {value} > {low} THEN least({bins - 1}, {position}) END)"

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from sparkrisk.functions.draws import is_poisson_zero, poisson, uniform
 from sparkrisk.functions.numeric import double, logistic
+from sparkrisk.operators.joins import attach_summary
 from sparkrisk.operators.ordered import group_sum, running_sum, scan_in_order
 from sparkrisk.operators.rows import keep_greatest
-from sparkrisk.operators.sketches import sketch
+from sparkrisk.operators.sketches import SAFE_DISTANCE, quantiles, sketch
 
 # Customers start to leave when more than this share of their good transactions is rejected.
 REJECT_LIMIT = Fraction(5, 100)
@@ -55,10 +56,13 @@ def rejects_too_many(limit: Fraction = REJECT_LIMIT) -> str:
     return f"(fp * {limit.denominator} > (fp + tn) * {limit.numerator})"
 
 
-def margin_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``frauds`` and ``goods`` per key and distinct margin: all that rank-based figures need."""
+def margin_counts(scored: DataFrame, keys: Sequence[str], copies: str = "1") -> DataFrame:
+    """``frauds`` and ``goods`` per key and distinct margin: all that rank-based figures need.
+
+    Every row counts as often as the SQL expression ``copies`` says.
+    """
     return scored.groupBy(*keys, "margin").agg(
-        F.expr("count_if(tx_fraud = 1) AS frauds"), F.expr("count_if(tx_fraud = 0) AS goods")
+        F.expr(f"sum(if(tx_fraud = 1, {copies}, 0)) AS frauds"), F.expr(f"sum(if(tx_fraud = 0, {copies}, 0)) AS goods")
     )
 
 
@@ -76,11 +80,16 @@ def roc_area(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def best_cut_off(counts: DataFrame, keys: Sequence[str], limit: Fraction = REJECT_LIMIT) -> DataFrame:
+def best_cut_off(scored: DataFrame, keys: Sequence[str], limit: Fraction = REJECT_LIMIT) -> DataFrame:
     """Per key, the probability ``threshold`` with the best F1 among those within the reject limit.
 
-    Every distinct margin is tried as the lowest one to flag. Of equally good ones the highest wins.
+    Every distinct margin is tried as the lowest one to flag. Of equally good ones the highest wins. A sketch first
+    finds a margin that certainly rejects too many. All lower ones are raised to it, so only the top few percent of
+    the rows are shuffled and ranked.
     """
+    if (share := 1 - float(limit) - SAFE_DISTANCE) > 0:
+        floor = quantiles("if(tx_fraud = 0, margin, NULL)", [share])
+        scored = attach_summary(scored, keys, _floor=f"{floor}[0]").withColumn("margin", F.greatest("margin", "_floor"))
     totals = {
         "frauds_through": running_sum("frauds"),
         "goods_through": running_sum("goods"),
@@ -88,7 +97,7 @@ def best_cut_off(counts: DataFrame, keys: Sequence[str], limit: Fraction = REJEC
         "n_good": group_sum("goods"),
     }
     candidates = (
-        scan_in_order(counts, keys, ["margin"], totals)
+        scan_in_order(margin_counts(scored, keys), keys, ["margin"], totals)
         .selectExpr("*", "frauds_through - frauds AS fn", "goods_through - goods AS tn")
         .selectExpr(*keys, "margin", "n_fraud - fn AS tp", "n_good - tn AS fp", "fn", "tn")
         .where(f"NOT {rejects_too_many(limit)}")

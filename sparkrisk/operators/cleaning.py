@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrisk.functions.fields import parse_text
+from sparkrisk.functions.fields import is_plain_record, parse_text
 from sparkrisk.functions.numeric import day_number
 from sparkrisk.operators.rows import compute_once, keep_greatest
-from sparkrisk.sources.tables import TRANSACTION_FIELDS
+from sparkrisk.schemas import TRANSACTION_FIELDS
 
 UNKNOWN_TERMINAL = 0
 
@@ -24,12 +24,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Fields are comma-separated, unquoted and unpadded. One that is empty, absent or malformed becomes null and
     leaves the others alone. Fields beyond the ninth are ignored.
     """
-    split = data_lines(lines).withColumn("_fields", F.split("line_text", ",", len(TRANSACTION_FIELDS) + 1))
+    split = data_lines(lines).selectExpr(
+        "*",
+        f"split(line_text, ',', {len(TRANSACTION_FIELDS) + 1}) AS _fields",
+        f"{is_plain_record('line_text', TRANSACTION_FIELDS.values())} AS _is_plain",
+    )
     typed = {
-        name: parse_text(f"get(_fields, {position})", sql_type)
+        name: parse_text(f"get(_fields, {position})", sql_type, vouched="_is_plain")
         for position, (name, sql_type) in enumerate(TRANSACTION_FIELDS.items())
     }
-    return compute_once(split, typed).drop("_fields")
+    return compute_once(split, typed).drop("_fields", "_is_plain")
 
 
 def drop_incomplete(transactions: DataFrame) -> DataFrame:
@@ -80,6 +84,17 @@ def latest_complete_per_id(transactions: DataFrame) -> DataFrame:
     return keep_greatest(drop_incomplete(transactions), [key], others, copies="count(1)")
 
 
+def count_survivors(transactions: DataFrame) -> DataFrame:
+    """Per ``tx_date``: ``n_rows``, those that are complete, one of those per id, and that last ``kept_share``."""
+    is_complete = " AND ".join([*(f"{name} IS NOT NULL" for name in TRANSACTION_FIELDS), "NOT isnan(tx_amount)"])
+    return (
+        transactions.selectExpr("date(tx_datetime) AS tx_date", f"if({is_complete}, transaction_id, NULL) AS id")
+        .groupBy("tx_date")
+        .agg(F.expr("count(1) AS n_rows"), F.expr("count(id) AS n_complete"), F.expr("count(DISTINCT id) AS n_kept"))
+        .selectExpr("*", "n_kept / n_rows AS kept_share")
+    )
+
+
 def repair(transactions: DataFrame) -> DataFrame:
     """Drop rows without a time, and mend missing terminals, negative customers and wrong day numbers."""
     both_known = "tx_time_seconds IS NOT NULL AND tx_time_days IS NOT NULL"

@@ -11,8 +11,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from sparkrisk.functions.numeric import is_finite
+from sparkrisk.scratch import checkpoint
 from sparkrisk.session import shuffle_partitions
-from sparkrisk.sources.scratch import checkpoint
 
 TARGET = "cnt"
 NUMERIC_FEATURES = ("temp", "atemp", "hum", "windspeed", "mnth", "hr", "weekday")

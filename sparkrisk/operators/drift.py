@@ -1,15 +1,18 @@
-"""Drift between the reference and the current ``period`` of some rows, for many columns and keys at once."""
+"""Drift between reference rows and batches of current rows, for many columns and keys at once."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkrisk.functions.numeric import double, equal_width_bin
+from sparkrisk.functions.numeric import double, equal_width_bin, integers, quoted
 from sparkrisk.operators.drift_tests import (
     CHI_SQUARE,
     JENSEN_SHANNON,
@@ -20,36 +23,35 @@ from sparkrisk.operators.drift_tests import (
     registered,
 )
 from sparkrisk.operators.joins import attach_summary
-from sparkrisk.operators.ordered import group_sum, scan_in_order
-from sparkrisk.operators.periods import CURRENT, REFERENCE
-from sparkrisk.operators.rows import unpivot_numbers
+from sparkrisk.operators.ordered import group_sum, max_before, running_sum, scan_in_order
+from sparkrisk.operators.periods import CURRENT, REFERENCE, Comparison
+from sparkrisk.operators.rows import only_finite
 
 # How a test is chosen for a column, and the share of drifted columns from which a whole data set has drifted.
 MAX_DISCRETE_VALUES = 5
 MAX_SMALL_SAMPLE = 1_000
 DATASET_DRIFT_SHARE = 0.5
 
-_log = logging.getLogger(__name__)
-
+# Each batch adds four columns to a pass over the rows, and Spark generates no code for very wide rows.
+_BATCHES_PER_PASS = 12
 
-def finite_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per finite ``value``, with its keys, ``period`` and ``column_name``."""
-    return unpivot_numbers(rows, [*keys, "period"], columns, "column_name").where("value IS NOT NULL")
+_log = logging.getLogger(__name__)
 
 
 def check_drift(
     rows: DataFrame,
-    keys: Sequence[str],
+    comparison: Comparison,
     columns: Sequence[str],
     test: str | DriftTest,
     threshold: float | None = None,
     kind: str = NUMERIC,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply one test, given as such or by its registered name, to every column within every key.
+    """Apply one test, given as such or by its registered name, to the finite values of every column.
 
-    Returns one row per key and ``column_name`` with values: each side's size and mean, ``tested``, ``test_name``,
-    ``statistic``, ``score``, ``drifted`` and the test's aggregates. A column that has values on one side only isn't
-    tested, and neither it nor one for which the test is undefined counts as drifted.
+    Returns one row per ``batch_id``, key and ``column_name`` with values: each side's size and mean, ``tested``,
+    ``test_name``, ``statistic``, ``score``, ``drifted`` and the test's aggregates. A column that has values on one
+    side only isn't tested, and neither it nor one for which the test is undefined counts as drifted.
     """
     chosen = registered(test, kind) if isinstance(test, str) else test
     chosen = chosen if threshold is None else replace(chosen, threshold=threshold)
@@ -60,11 +62,16 @@ def check_drift(
             chosen.highest_score,
             chosen.threshold,
         )
-    return _judge(_measure(rows, keys, columns, [chosen]).withColumn("test_name", F.lit(chosen.name)), [chosen])
+    measures = _measure(distributions(rows, comparison, columns, keys), keys, [chosen])
+    return _judge(measures.withColumn("test_name", F.lit(chosen.name)), [chosen])
 
 
 def check_drift_by_size(
-    rows: DataFrame, keys: Sequence[str], numeric: Sequence[str], categorical: Sequence[str] = ()
+    rows: DataFrame,
+    comparison: Comparison,
+    numeric: Sequence[str],
+    categorical: Sequence[str] = (),
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """``check_drift`` with a test chosen for each column.
 
@@ -80,14 +87,15 @@ def check_drift_by_size(
         .when(discrete, JENSEN_SHANNON.name)
         .otherwise(WASSERSTEIN.name)
     )
-    return _judge(_measure(rows, keys, [*numeric, *categorical], tests).withColumn("test_name", test_name), tests)
+    measures = _measure(distributions(rows, comparison, [*numeric, *categorical], keys), keys, tests)
+    return _judge(measures.withColumn("test_name", test_name), tests)
 
 
-def dataset_verdicts(checks: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """Per key: ``n_tested``, ``drifted_columns``, ``drift_share``, ``dataset_drift`` and any further aggregates."""
+def dataset_verdicts(checks: DataFrame, keys: Sequence[str] = (), **aggregates: str) -> DataFrame:
+    """Per batch and key: ``n_tested``, ``drifted_columns``, ``drift_share``, ``dataset_drift`` and ``aggregates``."""
     names = "array_join(sort_array(collect_list(if(drifted, column_name, NULL))), ',')"
     return (
-        checks.groupBy(*keys)
+        checks.groupBy("batch_id", *keys)
         .agg(
             F.expr("int(count_if(tested)) AS n_tested"),
             F.expr(f"{names} AS drifted_columns"),
@@ -98,34 +106,97 @@ def dataset_verdicts(checks: DataFrame, keys: Sequence[str], **aggregates: str)
     )
 
 
-def shared_histograms(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], bins: int = 20) -> DataFrame:
-    """Per key and column, both sides' counts and shares in the occupied ones of ``bins`` equal bins."""
-    group = [*keys, "column_name"]
-    bounded = attach_summary(finite_values(rows, keys, columns), group, low="min(value)", high="max(value)")
-    counts = bounded.groupBy(*group, F.expr(equal_width_bin("value", "low", "high", bins)).alias("bin")).agg(
-        *(F.expr(f"count_if(period = '{side}') AS n_{side}") for side in (REFERENCE, CURRENT))
+def distributions(
+    rows: DataFrame, comparison: Comparison, columns: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """The table that ``drift_tests`` describes, for every ``batch_id``, key and ``column_name``."""
+    passes = list(batched(comparison.batches.items(), _BATCHES_PER_PASS)) or [()]
+    parts = (_distributions_in_one_pass(rows, comparison.reference, dict(some), columns, keys) for some in passes)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def bin_counts(rows: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
+    """``n_rows`` per ``column_name``, ``period`` and occupied ``bin``. A column's bins are the same in all periods."""
+    values = only_finite(rows.select("period", *columns), columns)
+    bounds = {f"_{end}_{i}": f"{end}({quoted(name)})" for i, name in enumerate(columns) for end in ("min", "max")}
+    binned = [
+        f"{equal_width_bin(quoted(name), f'_min_{i}', f'_max_{i}', bins)} AS {quoted(name)}"
+        for i, name in enumerate(columns)
+    ]
+    return (
+        attach_summary(values, [], **bounds)
+        .selectExpr("period", *binned)
+        .unpivot("period", None, "column_name", "bin")
+        .groupBy("column_name", "period", "bin")
+        .agg(F.expr("count(1) AS n_rows"))
+        .where("bin IS NOT NULL")
+    )
+
+
+def side_by_side(counts: DataFrame) -> DataFrame:
+    """``bin_counts`` with one row per column and bin, which has the count and share of both periods."""
+    sides = (REFERENCE, CURRENT)
+    both = counts.groupBy("column_name", "bin").agg(
+        *(F.expr(f"sum(if(period = '{side}', n_rows, 0)) AS n_{side}") for side in sides)
     )
-    all_bins = Window.partitionBy(*group)
-    return counts.withColumns(
-        {f"{side}_share": F.try_divide(f"n_{side}", F.sum(f"n_{side}").over(all_bins)) for side in (REFERENCE, CURRENT)}
+    all_bins = Window.partitionBy("column_name")
+    return both.withColumns(
+        {f"{side}_share": F.try_divide(f"n_{side}", F.sum(f"n_{side}").over(all_bins)) for side in sides}
     )
 
 
-def _measure(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], tests: Sequence[DriftTest]) -> DataFrame:
-    """Reduce the rows to counts per value, scan those in order, and compute the aggregates of all tests."""
-    group = [*keys, "column_name"]
+def _distributions_in_one_pass(
+    rows: DataFrame, reference: Column, batches: Mapping[int, Column], columns: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    """Count and scan the samples side by side, so that the reference is read, shuffled and sorted only once.
+
+    Sample 0 is the reference, and the batches follow. Only the last step gives each batch rows of its own.
+    """
+    flags = {f"_is_{sample}": holds for sample, holds in enumerate([reference, *batches.values()])}
+    samples, group = range(len(flags)), [*keys, "column_name"]
     counts = (
-        finite_values(rows, keys, columns)
+        only_finite(rows.where(reduce(operator.or_, flags.values())).withColumns(flags), columns)
+        .unpivot([*keys, *flags], [quoted(name) for name in columns], "column_name", "value")
+        .where("value IS NOT NULL")
         .groupBy(*group, "value")
-        .agg(*(F.expr(f"count_if(period = '{side}') AS in_{side}") for side in (REFERENCE, CURRENT)))
+        .agg(*(F.expr(f"count_if(_is_{sample}) AS _in_{sample}") for sample in samples))
+    )
+
+    running = {"_reference_sum": group_sum("value * _in_0")}
+    for sample in samples:
+        running[f"_through_{sample}"] = running_sum(f"_in_{sample}")
+        running[f"_n_{sample}"] = group_sum(f"_in_{sample}")
+        running[f"_previous_{sample}"] = max_before(f"if(_in_0 + _in_{sample} > 0, value, NULL)")
+
+    def of_batch(prefix: str) -> str:
+        return f"CASE _position + 1 {' '.join(f'WHEN {sample} THEN {prefix}_{sample}' for sample in samples)} END"
+
+    return (
+        scan_in_order(counts, group, ["value"], running)
+        .selectExpr("*", f"posexplode({integers(batches)}) AS (_position, batch_id)")
+        .selectExpr(
+            "batch_id",
+            *group,
+            "value",
+            f"{of_batch('_previous')} AS previous_value",
+            "_in_0 AS in_reference",
+            f"{of_batch('_in')} AS in_current",
+            "_through_0 AS reference_through",
+            f"{of_batch('_through')} AS current_through",
+            "_n_0 AS n_reference",
+            f"{of_batch('_n')} AS n_current",
+            "try_divide(_reference_sum, _n_0) AS reference_mean",
+        )
+        .where("in_reference + in_current > 0")
     )
-    sizes = {"n_reference": group_sum("in_reference"), "n_current": group_sum("in_current")}
-    running = {name: aggregate for test in tests for name, aggregate in test.running.items()}
+
+
+def _measure(values: DataFrame, keys: Sequence[str], tests: Sequence[DriftTest]) -> DataFrame:
+    """Reduce each of the ``distributions`` to its sizes, its means and the aggregates of all tests."""
     aggregates = {name: sql for test in tests for name, sql in test.aggregates.items()}
     return (
-        scan_in_order(counts, group, ["value"], {**sizes, **running})
-        .selectExpr("*", "n_reference > 0 AND n_current > 0 AS tested")
-        .groupBy(*group, *sizes, "tested")
+        values.selectExpr("*", "n_reference > 0 AND n_current > 0 AS tested")
+        .groupBy("batch_id", *keys, "column_name", "n_reference", "n_current", "tested")
         .agg(
             F.expr("count(1) AS n_values"),
             *(F.expr(f"try_divide(sum(value * in_{side}), n_{side}) AS mean_{side}") for side in (REFERENCE, CURRENT)),
@@ -135,13 +206,12 @@ def _measure(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], tests
 
 
 def _judge(measures: DataFrame, tests: Sequence[DriftTest]) -> DataFrame:
-    def by_test(formulas: Sequence[str]) -> str:
-        cases = (f"WHEN tested AND test_name = '{test.name}' THEN {sql}" for test, sql in zip(tests, formulas))
-        return f"CASE {' '.join(cases)} END"
+    def by_test(formulas: Sequence[str]) -> Column:
+        return F.coalesce(*(F.when(F.col("test_name") == test.name, F.expr(sql)) for test, sql in zip(tests, formulas)))
 
     verdicts = [f"score {'<' if test.is_p_value else '>='} {double(test.threshold)}" for test in tests]
     return (
-        measures.selectExpr("*", f"{by_test([test.statistic for test in tests])} AS statistic")
-        .selectExpr("*", f"{by_test([test.score for test in tests])} AS score")
-        .selectExpr("*", f"coalesce({by_test(verdicts)}, false) AS drifted")
+        measures.withColumn("statistic", F.when(F.col("tested"), by_test([test.statistic for test in tests])))
+        .withColumn("score", F.when(F.col("tested"), by_test([test.score for test in tests])))
+        .withColumn("drifted", by_test(verdicts).eqNullSafe(True))
     )

@@ -4,8 +4,9 @@ A test never sees raw rows. It is SQL over the distribution of one column, a tab
 ``value``:
 
 - ``in_reference``, ``in_current``: how often the value occurs on each side
-- ``n_reference``, ``n_current``: the sizes of both sides
-- whatever running aggregates, in the order of ``value``, the test asks for
+- ``reference_through``, ``current_through``: how many values on each side are at or below it
+- ``previous_value``: the next smaller value on either side; null for the smallest
+- ``n_reference``, ``n_current``, ``reference_mean``: the same in every row
 
 Tests are only applied to columns with values on both sides, so dividing by the sizes is safe.
 """
@@ -13,7 +14,7 @@ Tests are only applied to columns with values on both sides, so dividing by the
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from sparkrisk.functions.distributions import (
     ANDERSON_CRITICAL_VALUES,
@@ -22,7 +23,6 @@ from sparkrisk.functions.distributions import (
     chi_square_p_value,
     kolmogorov_p_value,
 )
-from sparkrisk.operators.ordered import Running, group_sum, max_before, running_sum
 
 NUMERIC, CATEGORICAL = "numeric", "categorical"
 
@@ -45,12 +45,9 @@ class DriftTest:
     score: str
     is_p_value: bool
     threshold: float
-    running: Mapping[str, Running] = field(default_factory=dict)
     highest_score: float = float("inf")
 
 
-CUMULATIVE_COUNTS = {"reference_through": running_sum("in_reference"), "current_through": running_sum("in_current")}
-
 # The largest gap between the distribution functions, on the scale of the limiting Kolmogorov distribution.
 SCALED_KS_STATISTIC = "(statistic * sqrt(double(n_reference) * n_current / (n_reference + n_current)))"
 
@@ -60,7 +57,6 @@ _P, _Q = "(in_reference / n_reference)", "(in_current / n_current)"
 KOLMOGOROV_SMIRNOV = DriftTest(
     name="ks",
     kinds=(NUMERIC,),
-    running=CUMULATIVE_COUNTS,
     aggregates={"largest_gap": f"max({_GAP})"},
     statistic="largest_gap",
     score=kolmogorov_p_value(SCALED_KS_STATISTIC),
@@ -72,16 +68,11 @@ KOLMOGOROV_SMIRNOV = DriftTest(
 WASSERSTEIN = DriftTest(
     name="wasserstein",
     kinds=(NUMERIC,),
-    running={
-        **CUMULATIVE_COUNTS,
-        "previous_value": max_before("value"),
-        "reference_sum": group_sum("value * in_reference"),
-    },
     aggregates={
         "area": """sum((value - previous_value) * abs(
             (reference_through - in_reference) / n_reference - (current_through - in_current) / n_current
         ))""",
-        "reference_variance": f"sum({_P} * pow(value - reference_sum / n_reference, 2))",
+        "reference_variance": f"sum({_P} * pow(value - reference_mean, 2))",
     },
     statistic="coalesce(area, 0D)",
     score="statistic / greatest(0.001D, sqrt(reference_variance))",
@@ -132,7 +123,6 @@ def anderson_darling() -> DriftTest:
     return DriftTest(
         name="anderson",
         kinds=(NUMERIC,),
-        running=CUMULATIVE_COUNTS,
         aggregates={"weighted_gaps": f"sum(try_divide({ties} * pow({gap}, 2), {spread}))"},
         statistic=f"if({total} >= 4 AND n_values > 1, {standardized}, NULL)",
         score=anderson_p_value("statistic"),

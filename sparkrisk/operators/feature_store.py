@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sparkrisk.operators.as_of import as_of_join
 from sparkrisk.operators.joins import lookup_join
 from sparkrisk.operators.rows import keep_greatest
+from sparkrisk.session import in_utc
 
 REQUEST_TIME = "event_timestamp"
 
@@ -36,10 +37,13 @@ class FeatureSource:
     def recency(self) -> list[str]:
         return [self.event_time, *self.tie_breakers]
 
+    def facts_about(self, entity: Entity) -> DataFrame:
+        """The rows that say whom they describe and when."""
+        return self.rows.dropna(subset=[*entity.join_keys, self.event_time])
+
     def newest(self, entity: Entity) -> DataFrame:
-        """The newest fact about each entity."""
-        known = self.rows.dropna(subset=[*entity.join_keys, self.event_time])
-        return keep_greatest(known, entity.join_keys, self.recency)
+        """The newest fact about each entity. Works on streams."""
+        return keep_greatest(self.facts_about(entity), entity.join_keys, self.recency)
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,7 +73,7 @@ class FeatureView:
     def current(self, now: datetime) -> DataFrame:
         """The newest unexpired source row of each entity. A ``now`` without a zone means UTC."""
         source = self.source
-        fresh = source.rows.where(self.is_fresh(F.col(source.event_time), _moment(now)))
+        fresh = source.rows.where(self.is_fresh(F.col(source.event_time), F.lit(in_utc(now))))
         needed = dict.fromkeys([*self.entity.join_keys, *source.recency, *self.fields])
         return FeatureSource(fresh.select(*needed), source.event_time, source.tie_breakers).newest(self.entity)
 
@@ -196,10 +200,6 @@ def _check_columns(owner: str, rows: DataFrame, typed: Mapping[str, str], untype
             raise TypeError(f"{owner} declares {name} as {declared}, but it is {found[name]}")
 
 
-def _moment(time: datetime) -> Column:
-    return F.lit(time if time.tzinfo else time.replace(tzinfo=timezone.utc))
-
-
 def _stored_inputs(selection: Mapping[str, tuple[View, str]]) -> list[FeatureView]:
     inputs = [view.inputs if isinstance(view, OnDemandView) else [view] for view, _ in selection.values()]
     return list(dict.fromkeys(view for views in inputs for view in views if isinstance(view, FeatureView)))

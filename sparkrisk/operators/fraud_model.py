@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sparkrisk.frames import embedded, measure
 from sparkrisk.operators.risk import FEATURES, SHORT_NAMES
+from sparkrisk.operators.sampling import MissingClassError
+from sparkrisk.operators.scaling import SCALED_COLUMNS, feature_ranges, scale
 from sparkrisk.operators.scoring import LinearModel
 
+TRAINING_COLUMNS = [*FEATURES, "tx_fraud", "copies"]
+
 
 @dataclass(frozen=True)
 class FitSettings:
@@ -25,23 +32,50 @@ class FitSettings:
 
 
 def fit_classifier(rows: DataFrame, settings: FitSettings, scale_on: DataFrame | None = None) -> PipelineModel:
-    """Fit the pipeline to ``tx_fraud``. Feature ranges come from ``scale_on``, by default the same rows.
+    """Fit the pipeline to rows with the ``TRAINING_COLUMNS``, as if each were there ``copies`` times.
 
-    The rows are read three times, so checkpoint or cache them if they are costly to compute.
+    Feature ranges come from ``scale_on``, by default the same rows. Rows that lack a feature are skipped. The rows
+    are read several times, so store them if they are costly to compute.
     """
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="skip")
-    scaler = MinMaxScaler(inputCol="features", outputCol="scaled_features")
-    scaling = Pipeline(stages=[assembler, scaler]).fit(rows if scale_on is None else scale_on)
+    rows = rows.dropna(subset=FEATURES)
+    weights = measure(
+        rows, has_both="min(tx_fraud) < max(tx_fraud)", total="sum(copies)", squares="sum(double(copies) * copies)"
+    )
+    if not weights["has_both"]:
+        raise MissingClassError("Cannot fit the classifier: it needs both good and fraud rows with all features")
+    ranges = embedded(feature_ranges(rows if scale_on is None else scale_on.dropna(subset=FEATURES)))
     regression = LogisticRegression(
         featuresCol="scaled_features",
         labelCol="tx_fraud",
+        weightCol="copies",
         family="binomial",
         maxIter=settings.max_iterations,
-        regParam=settings.reg_param,
-        elasticNetParam=settings.elastic_net,
         tol=settings.tolerance,
+        **_penalty_for_copies(settings, weights["total"], weights["squares"]),
     )
-    return PipelineModel([*scaling.stages, regression.fit(scaling.transform(rows))])
+    # Scaling plain columns gives the same vectors as the pipeline's first stages, in half the time.
+    vectors = scale(rows, ranges).withColumn("scaled_features", array_to_vector(F.array(*SCALED_COLUMNS)))
+    return PipelineModel([*_scaling_stages(ranges), regression.fit(vectors)])
+
+
+def _scaling_stages(ranges: DataFrame) -> list[Transformer]:
+    """The assembler and the scaler, fitted to two rows: that of all minimums and that of all maximums."""
+    corners = ", ".join(f"{end}_{short}" for end in ("min", "max") for short in SHORT_NAMES.values())
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="skip")
+    vectors = assembler.transform(ranges.selectExpr(f"stack(2, {corners}) AS ({', '.join(FEATURES)})"))
+    return [assembler, MinMaxScaler(inputCol="features", outputCol="scaled_features").fit(vectors)]
+
+
+def _penalty_for_copies(settings: FitSettings, total: float, squares: float) -> dict[str, float]:
+    """The penalty under which weighted rows have the same optimum as repeated ones.
+
+    Coefficients are penalized in units of their feature's standard deviation. For weights Spark divides the
+    squared deviations by ``total - squares / total``, where repeated rows would give ``total - 1``.
+    """
+    variance_ratio = (total - squares / total) / (total - 1)
+    lasso = settings.reg_param * settings.elastic_net * math.sqrt(variance_ratio)
+    ridge = settings.reg_param * (1 - settings.elastic_net) * variance_ratio
+    return {"regParam": lasso + ridge, "elasticNetParam": lasso / (lasso + ridge) if lasso else 0.0}
 
 
 def with_probability(rows: DataFrame, pipeline: PipelineModel, column: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkrisk.frames import measure
 from sparkrisk.functions.numeric import quoted
+from sparkrisk.scratch import checkpoint
 from sparkrisk.session import MAX_BROADCAST_BYTES, limit, shuffle_partitions
-from sparkrisk.sources.scratch import checkpoint, measure
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkrisk.functions.numeric import integers
 from sparkrisk.operators.ordered import count_cuts_passed
 from sparkrisk.operators.sketches import quantiles
 
@@ -28,6 +29,5 @@ def split_into_loads(rows: DataFrame, position: str, n_loads: int) -> list[DataF
 
 def number_loads(rows: DataFrame, position: str, ends: Sequence[int], result: str) -> DataFrame:
     """Add the number, from 0, of the row's load."""
-    cuts = F.expr(f"CAST(array({', '.join(map(str, ends))}) AS array<bigint>)")
-    placed = rows.withColumn("_position", F.expr(position))
-    return count_cuts_passed(placed, "_position", cuts, len(ends), result).drop("_position")
+    placed = rows.selectExpr("*", f"{position} AS _position")
+    return count_cuts_passed(placed, "_position", F.expr(integers(ends)), len(ends), result).drop("_position")

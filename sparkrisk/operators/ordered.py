@@ -3,13 +3,13 @@
 A window function sorts each group in one task, which fails when one customer, process or model holds much of
 the data. ``scan_in_order`` gives the same answers in slices of equal size:
 
-1. The rows are checkpointed and counted. If their groups spread evenly enough, a plain window does the work.
+1. The rows are stored and counted. If their groups spread evenly enough, a plain window does the work.
 2. A sample gives cut points over (group, order), and a binary search puts every row into a slice.
 3. Only a slice's first and last group can continue elsewhere. Their subtotals, at most two rows per slice,
    tell each slice what the other slices contribute.
 4. Each slice runs the window on its own rows and adds that contribution.
 
-The rows are shuffled once. The cut points are stored, so a task that is run again gets the same slice.
+The rows are shuffled once. The cut points are part of the plan, so a task that is run again gets the same slice.
 """
 
 from __future__ import annotations
@@ -18,63 +18,68 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkrisk.frames import embedded
+from sparkrisk.functions.numeric import quoted
 from sparkrisk.operators.rows import compute_once
+from sparkrisk.scratch import store
 from sparkrisk.session import ROWS_PER_SLICE, limit, shuffle_partitions
-from sparkrisk.sources.scratch import checkpoint
 
 _TOLERATED_IMBALANCE = 2
 _SAMPLES_PER_SLICE = 500
 _MAX_SAMPLES = 1_000_000
 
+_THIS_ROW, _ROW_BEFORE, _LAST_ROW = "CURRENT ROW", "1 PRECEDING", "UNBOUNDED FOLLOWING"
+
 
 @dataclass(frozen=True)
 class Running:
-    """The sum or maximum of a SQL expression from a group's first row up to ``last_row``, a window offset."""
+    """The sum or maximum of the SQL expression ``value`` from a group's first row ``through`` a later one."""
 
     function: str
     value: str
-    last_row: int
+    through: str
+
+    def within_slice(self, window: str) -> str:
+        result = self._over(self.value, window, self.through)
+        return f"coalesce({result}, 0)" if self.function == "sum" else result
 
-    def of(self, value: str) -> Column:
-        return F.expr(f"{self.function}({value})")
+    def subtotal(self) -> str:
+        return f"{self.function}({self.value})"
 
-    def within_slice(self, rows: WindowSpec) -> Column:
-        result = self.of(self.value).over(rows.rowsBetween(Window.unboundedPreceding, self.last_row))
-        return F.coalesce(result, F.lit(0)) if self.function == "sum" else result
+    def across_slices(self, subtotal: str) -> str:
+        through = _LAST_ROW if self.through == _LAST_ROW else _ROW_BEFORE
+        return self._over(subtotal, "PARTITION BY _group ORDER BY _slice", through)
 
-    def across_slices(self, subtotal: str, slices: WindowSpec) -> Column:
-        last_slice = Window.unboundedFollowing if self.last_row == Window.unboundedFollowing else -1
-        return self.of(subtotal).over(slices.rowsBetween(Window.unboundedPreceding, last_slice))
+    def combine(self, own: str, carried: str) -> str:
+        if self.through == _LAST_ROW:
+            return f"coalesce({carried}, {own})"
+        return f"{own} + coalesce({carried}, 0)" if self.function == "sum" else f"greatest({own}, {carried})"
 
-    def combine(self, own: str, carried: str) -> Column:
-        if self.last_row == Window.unboundedFollowing:
-            return F.expr(f"coalesce({carried}, {own})")
-        if self.function == "sum":
-            return F.expr(f"{own} + coalesce({carried}, 0)")
-        return F.expr(f"greatest({own}, {carried})")
+    def _over(self, value: str, window: str, through: str) -> str:
+        return f"{self.function}({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {through})"
 
 
 def running_sum(value: str) -> Running:
     """The sum up to and including the row."""
-    return Running("sum", value, Window.currentRow)
+    return Running("sum", value, _THIS_ROW)
 
 
 def group_sum(value: str) -> Running:
     """The sum over the row's whole group."""
-    return Running("sum", value, Window.unboundedFollowing)
+    return Running("sum", value, _LAST_ROW)
 
 
 def running_max(value: str) -> Running:
     """The greatest non-null value up to and including the row."""
-    return Running("max", value, Window.currentRow)
+    return Running("max", value, _THIS_ROW)
 
 
 def max_before(value: str) -> Running:
     """The greatest non-null value before the row."""
-    return Running("max", value, -1)
+    return Running("max", value, _ROW_BEFORE)
 
 
 def scan_in_order(
@@ -88,54 +93,52 @@ def scan_in_order(
     spark = rows.sparkSession
     result = [*rows.columns, *(name for aggregates in passes for name in aggregates)]
     # The serial number lets a cut fall between equal rows.
-    rows, order = checkpoint(rows.withColumn("_serial", F.monotonically_increasing_id())), [*order, "_serial"]
-    task_sizes = _rows_per_window_task(rows, keys)
-    n_rows = sum(task_sizes)
+    rows, order = store(rows.selectExpr("*", "monotonically_increasing_id() AS _serial")), [*order, "_serial"]
+    n_rows, largest_task = _load_of_plain_window(rows, keys)
     n_slices = min(math.ceil(n_rows / limit(spark, ROWS_PER_SLICE)), shuffle_partitions(spark))
 
-    if all(size * n_slices <= _TOLERATED_IMBALANCE * n_rows for size in task_sizes):
+    if largest_task * n_slices <= _TOLERATED_IMBALANCE * n_rows:
         for aggregates in passes:
             rows = _scan_within(rows, keys, order, aggregates)
-        return rows.select(result)
-
-    rows = rows.withColumn("_group", F.struct(*keys)).withColumn("_place", F.struct("_group", *order))
-    cuts = _cut_points(rows, n_rows, n_slices)
-    rows = count_cuts_passed(rows, "_place", cuts, n_slices - 1, "_slice").drop("_place")
-    for aggregates in passes:
-        rows = _scan_slices(rows, keys, order, aggregates, cuts, n_slices)
-    return rows.select(result)
+    else:
+        rows = rows.withColumn("_group", F.struct(*keys)).withColumn("_place", F.struct("_group", *order))
+        cuts = _cut_points(rows, n_rows, n_slices)
+        rows = count_cuts_passed(rows, "_place", cuts, n_slices - 1, "_slice").drop("_place")
+        for aggregates in passes:
+            rows = _scan_slices(rows, keys, order, aggregates, cuts, n_slices)
+    return rows.selectExpr(*map(quoted, result))
 
 
 def count_cuts_passed(rows: DataFrame, value: str, cuts: Column, n_cuts: int, result: str) -> DataFrame:
     """Add how many of the sorted ``cuts`` lie below the column ``value``, by binary search; 0 for null."""
-    passed = F.col("_passed")
-    rows = rows.withColumn("_passed", F.lit(0))
-    for power in reversed(range(n_cuts.bit_length())):
-        step = 2**power
-        is_beyond = F.get(cuts, passed + (step - 1)) < F.col(value)
-        rows = rows.withColumn("_passed", F.when(is_beyond, passed + step).otherwise(passed))
-    return compute_once(rows, {result: "_passed"}).drop("_passed")
+    columns = [quoted(name) for name in rows.columns]
+    searched = rows.withColumn("_cuts", cuts).selectExpr("*", "0 AS _passed")
+    for step in (2**power for power in reversed(range(n_cuts.bit_length()))):
+        passed = f"if(get(_cuts, _passed + {step - 1}) < {quoted(value)}, _passed + {step}, _passed)"
+        searched = searched.selectExpr(*columns, "_cuts", f"{passed} AS _passed")
+    return compute_once(searched, {result: "_passed"}).selectExpr(*columns, result)
 
 
-def _rows_per_window_task(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """How many rows each task would get from a shuffle by the keys."""
+def _load_of_plain_window(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The number of rows, and the most that one task would get from a shuffle by the keys."""
     task = F.pmod(F.hash(*keys), F.lit(shuffle_partitions(rows.sparkSession)))
-    return [size for _, size in rows.groupBy(task).count().collect()]
+    sizes = [size for _, size in rows.groupBy(task).count().collect()]
+    return sum(sizes), max(sizes, default=0)
 
 
 def _cut_points(rows: DataFrame, n_rows: int, n_slices: int) -> Column:
-    """The last place of every slice but the final one, as an array."""
+    """The last place of every slice but the final one, as a constant array."""
     fraction = min(1.0, min(_SAMPLES_PER_SLICE * n_slices, _MAX_SAMPLES) / n_rows)
-    sample = rows.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("_place")).alias("places"))
-    cuts = f"transform(sequence(1L, {n_slices - 1}), i -> get(places, int(i * size(places) div {n_slices})))"
-    return checkpoint(sample.selectExpr(f"{cuts} AS cuts")).scalar()
+    sample = rows.select("_place").sample(fraction, seed=0).selectExpr("sort_array(collect_list(_place)) AS places")
+    picked = f"transform(sequence(1L, {n_slices - 1}), i -> get(places, int(i * size(places) div {n_slices})))"
+    return embedded(sample.selectExpr(f"{picked} AS cuts")).scalar()
 
 
 def _scan_within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
 ) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({name: running.within_slice(window) for name, running in aggregates.items()})
+    window = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {', '.join(map(quoted, order))}"
+    return rows.selectExpr("*", *(f"{running.within_slice(window)} AS {name}" for name, running in aggregates.items()))
 
 
 def _scan_slices(
@@ -146,23 +149,21 @@ def _scan_slices(
     cuts: Column,
     n_slices: int,
 ) -> DataFrame:
-    group, own_slice = F.col("_group"), F.col("_slice")
-    is_cut = (group == F.get(cuts, own_slice - 1)["_group"]) | (group == F.get(cuts, own_slice)["_group"])
-    subtotals = (
-        rows.where(is_cut)
+    carried = (
+        rows.withColumn("_cuts", cuts)
+        .where("_group = get(_cuts, _slice - 1)._group OR _group = get(_cuts, _slice)._group")
         .groupBy("_slice", "_group")
-        .agg(*(running.of(running.value).alias(name) for name, running in aggregates.items()))
-    )
-    slices = Window.partitionBy("_group").orderBy("_slice")
-    carried = subtotals.select(
-        "_slice",
-        "_group",
-        *(running.across_slices(name, slices).alias(f"_carried_{name}") for name, running in aggregates.items()),
+        .agg(*(F.expr(f"{running.subtotal()} AS {name}") for name, running in aggregates.items()))
+        .selectExpr(
+            "_slice",
+            "_group",
+            *(f"{running.across_slices(name)} AS _carried_{name}" for name, running in aggregates.items()),
+        )
     )
     sliced = rows.drop("_group").repartitionById(n_slices, "_slice")
     return (
-        _scan_within(sliced, ["_slice", *keys], order, aggregates)
+        _scan_within(sliced, [*keys, "_slice"], order, aggregates)
         .withColumn("_group", F.struct(*keys))
         .join(F.broadcast(carried), ["_slice", "_group"], "left")
-        .withColumns({name: running.combine(name, f"_carried_{name}") for name, running in aggregates.items()})
+        .withColumns({name: F.expr(running.combine(name, f"_carried_{name}")) for name, running in aggregates.items()})
     )

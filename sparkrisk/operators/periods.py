@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-import operator
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from sparkrisk.frames import at_most
+from sparkrisk.functions.numeric import SECONDS_PER_DAY
 from sparkrisk.operators.joins import Lookup
 
 # The two sides of every comparison, as values of the column ``period``.
 REFERENCE, CURRENT = "reference", "current"
 
+# Batches are a schedule that becomes part of the plan, so their number is checked.
+MAX_BATCHES = 10_000
+
+_HOUR_TS = f"timestamp_seconds(unix_date(dteday) * {SECONDS_PER_DAY}L + hr * 3600L)"
+
 
 @dataclass(frozen=True)
 class Period:
@@ -23,60 +29,85 @@ class Period:
     first_day: date
     last_day: date
 
-    def holds(self) -> Column:
-        return F.col("dteday").between(self.first_day, self.last_day)
+    def holds(self, day: str = "dteday") -> Column:
+        return F.col(day).between(self.first_day, self.last_day)
+
+
+@dataclass(frozen=True, eq=False)
+class Comparison:
+    """Conditions that pick the reference rows and, by ``batch_id``, the rows to compare with them. They may overlap."""
+
+    reference: Column
+    batches: Mapping[int, Column]
+
+    @classmethod
+    def of_two(cls, reference: Column, current: Column) -> Comparison:
+        """One current sample, as batch 0, against the reference."""
+        return cls(reference, {0: current})
 
 
 def with_hour_ts(readings: DataFrame) -> DataFrame:
     """Add ``hour_ts``, the start of the reading's hour."""
-    return readings.selectExpr("*", "timestampadd(HOUR, hr, timestamp(dteday)) AS hour_ts")
+    return readings.selectExpr("*", f"{_HOUR_TS} AS hour_ts")
 
 
 def label_periods(readings: DataFrame, reference: Period, current: Period) -> DataFrame:
     """The readings of both periods, with ``period``. Where the periods overlap, a reading appears in each."""
-    periods = {REFERENCE: reference, CURRENT: current}
-    within = readings.where(reduce(operator.or_, (period.holds() for period in periods.values())))
-    labels = [F.when(period.holds(), name) for name, period in periods.items()]
+    within = readings.where(reference.holds() | current.holds())
+    labels = [F.when(reference.holds(), REFERENCE), F.when(current.holds(), CURRENT)]
     if reference.last_day < current.first_day or current.last_day < reference.first_day:
         return within.withColumn("period", F.coalesce(*labels))
     return within.withColumn("period", F.explode(F.array(*labels))).where("period IS NOT NULL")
 
 
 class Batches:
-    """Time ranges (``batch_id``, ``begin_ts``, ``end_ts``), both ends included, that may overlap.
-
-    Each range is listed under every day that it touches. That turns the range condition into a join on the day,
-    so a reading is only ever compared with the ranges of its own day.
-    """
+    """Time ranges (``batch_id``, ``begin_ts``, ``end_ts``), both ends included, that may overlap."""
 
     def __init__(self, ranges: DataFrame):
         self.ranges = ranges
-        self._extent = ranges.selectExpr(
-            "count(1) AS n_batches",
-            "coalesce(sum(greatest(datediff(end_ts, begin_ts) + 1, 0)), 0) AS n_days",
-            "date(min(begin_ts)) AS first_day",
-            "date(max(end_ts)) AS last_day",
-        ).first()
+        spans = ranges.selectExpr(
+            "batch_id",
+            "unix_micros(begin_ts) AS begin",
+            "unix_micros(end_ts) AS end",
+            "unix_date(date(begin_ts)) AS first_day",
+            "unix_date(date(end_ts)) AS last_day",
+        )
+        self._spans = sorted(at_most(spans, MAX_BATCHES, "monitoring batches"), key=lambda span: span.begin)
+
+    @property
+    def ids(self) -> list[int]:
+        return [span.batch_id for span in self._spans]
 
     def may_hold(self) -> Column:
-        """A coarse filter that Spark can push to the scan. An hour outside 0 to 23 moves a reading to another day."""
-        return Period(self._extent.first_day, self._extent.last_day).holds() | ~F.col("hr").between(0, 23)
+        """A coarse filter for the readings of all batches that Spark can push to the scan."""
+        first_day = min((span.first_day for span in self._spans), default=0)
+        return F.expr(_around(first_day, max((span.last_day for span in self._spans), default=-1)))
 
     def assign(self, readings: DataFrame) -> DataFrame:
-        """One row per reading and batch that holds it, with ``hour_ts`` and ``batch_id``. Works on streams."""
+        """One row per reading and batch that holds it, with ``hour_ts`` and ``batch_id``. Works on streams.
+
+        Each range is listed under every day that it touches. That turns the range condition into a join on the
+        day, so a reading is only ever compared with the ranges of its own day.
+        """
         days = self.ranges.where("begin_ts <= end_ts").selectExpr(
             "batch_id", "begin_ts", "end_ts", "explode(sequence(date(begin_ts), date(end_ts))) AS _day"
         )
-        timed = with_hour_ts(readings.where(self.may_hold())).withColumn("_day", F.to_date("hour_ts"))
-        joined = Lookup.of_at_most(self._extent.n_days, days, ["_day"]).join_to(timed, "inner")
+        n_days = sum(max(0, span.last_day - span.first_day + 1) for span in self._spans)
+        timed = with_hour_ts(readings.where(self.may_hold())).selectExpr("*", "date(hour_ts) AS _day")
+        joined = Lookup.of_at_most(n_days, days, ["_day"]).join_to(timed, "inner")
         return joined.where("hour_ts BETWEEN begin_ts AND end_ts").drop("_day", "begin_ts", "end_ts")
 
-    def against(self, readings: DataFrame, reference: Period) -> DataFrame:
-        """Per ``batch_id``, its own readings as the current ``period`` and the reference period's next to them."""
-        every_day = F.sequence(F.lit(reference.first_day), F.lit(reference.last_day))
-        days = self.ranges.select("batch_id", F.explode(every_day).alias("dteday"))
-        n_days = self._extent.n_batches * ((reference.last_day - reference.first_day).days + 1)
-        baseline = with_hour_ts(readings.where(reference.holds()))
-        repeated = Lookup.of_at_most(n_days, days, ["dteday"]).join_to(baseline, "inner")
-        current = self.assign(readings).withColumn("period", F.lit(CURRENT))
-        return current.unionByName(repeated.withColumn("period", F.lit(REFERENCE)))
+    def against(self, reference: Period) -> Comparison:
+        """Every batch's readings against those of the reference period."""
+
+        def holds(span: Row) -> Column:
+            within = f"unix_micros({_HOUR_TS}) BETWEEN {span.begin} AND {span.end}"
+            return F.expr(f"{_around(span.first_day, span.last_day)} AND {within}")
+
+        return Comparison(reference.holds(), {span.batch_id: holds(span) for span in self._spans})
+
+
+def _around(first_day: int, last_day: int) -> str:
+    """The readings that can fall on these days. An hour outside 0 to 23 moves a reading to another day."""
+    days = f"date_from_unix_date({first_day}) AND date_from_unix_date({last_day})"
+    return f"(dteday BETWEEN {days} OR hr < 0 OR hr > 23)"

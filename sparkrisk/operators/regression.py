@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrisk.functions.numeric import double, equal_width_bin, is_finite
+from sparkrisk.functions.numeric import double, equal_width_bin, integers, is_finite
 from sparkrisk.operators.joins import attach_summary, lookup_join
-from sparkrisk.operators.ordered import group_sum, max_before, running_sum, scan_in_order
-from sparkrisk.operators.rows import unpivot_numbers
-from sparkrisk.operators.sketches import quantiles
+from sparkrisk.operators.ordered import count_cuts_passed, group_sum, max_before, running_sum, scan_in_order
+from sparkrisk.operators.rows import only_finite
+from sparkrisk.operators.sketches import SAFE_DISTANCE, quantiles
 
 BINS = 20
+EVERY_PERCENT = range(1, 100)
+
+# Errors up to the first of these percentiles are strong underestimates, and those from the second overestimates.
+TAIL_PERCENTS = (5, 95)
 ERROR_GROUPS = ("under", "majority", "over")
 
 _PERCENT_ERROR = "100 * abs(try_divide(error, actual))"
@@ -59,9 +63,9 @@ def summarize(errors: DataFrame, keys: Sequence[str], figures: Sequence[str] = Q
 
 
 def histogram(errors: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
-    """Per key and ``period``, the errors in equal bins, empty ones included. The periods of a key share bins."""
-    bounded = attach_summary(errors.select(*keys, "period", "error"), keys, low="min(error)", high="max(error)")
-    group = [*keys, "period", "low", "high"]
+    """Per key, the errors in equal bins, empty ones included. All keys share their bins."""
+    bounded = attach_summary(errors.select(*keys, "error"), [], low="min(error)", high="max(error)")
+    group = [*keys, "low", "high"]
     counts = bounded.groupBy(*group, F.expr(equal_width_bin("error", "low", "high", bins)).alias("bin")).count()
     return (
         counts.groupBy(*group)
@@ -69,7 +73,6 @@ def histogram(errors: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataF
         .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
         .selectExpr(
             *keys,
-            "period",
             "bin",
             f"low + bin * (high - low) / {bins} AS bin_start",
             "coalesce(counts[bin], 0) AS n_rows",
@@ -79,10 +82,10 @@ def histogram(errors: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataF
 
 
 def scatter_grid(errors: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
-    """Per key and ``period``, the occupied cells of a square grid of actual against predicted values."""
+    """Per key, the occupied cells of a square grid of actual against predicted values. All keys share the grid."""
     bounded = attach_summary(
-        errors.select(*keys, "period", "actual", "predicted"),
-        keys,
+        errors.select(*keys, "actual", "predicted"),
+        [],
         low="min(least(actual, predicted))",
         high="max(greatest(actual, predicted))",
     )
@@ -91,24 +94,40 @@ def scatter_grid(errors: DataFrame, keys: Sequence[str], bins: int = BINS) -> Da
         f"{equal_width_bin('actual', 'low', 'high', bins)} AS actual_bin",
         f"{equal_width_bin('predicted', 'low', 'high', bins)} AS forecast_bin",
     )
-    return summarize(cells, [*keys, "period", "actual_bin", "forecast_bin"], ["n_rows", "mean_actual", "mean_forecast"])
+    return summarize(cells, [*keys, "actual_bin", "forecast_bin"], ["n_rows", "mean_actual", "mean_forecast"])
 
 
 def exact_percentiles(errors: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Per key and ``pct``, the ``error_quantile`` at position ``(n - 1) * pct / 100``, interpolated linearly.
 
-    Spark's own exact percentile gathers all of a group's values in one task. Here the errors are ranked in slices,
-    and each percentile is read off by the row at, or just above, its position.
+    Spark's own exact percentile gathers all of a group's values in one task. Here a sketch first brackets each
+    percentile, and only the few errors within the brackets are shuffled and ranked. Keys must not be null.
     """
-    ranks = {"rank": running_sum("1"), "n": group_sum("1"), "below": max_before("error")}
-    ranked = scan_in_order(errors.select(*keys, "error"), keys, ["error"], ranks)
-    passes_a_percent = "if(rank = 1, true, 100 * (rank - 1) div (n - 1) > 100 * (rank - 2) div (n - 1))"
+    totals = {"through": running_sum("n_rows"), "n": group_sum("n_rows"), "below": max_before("highest")}
+    ranked = scan_in_order(_runs_of_errors(errors, keys, percents), keys, ["lowest"], totals)
+    # The rank at or just above a percentile lies in a run of equal errors, or else is the first of its run.
+    quantile = """CASE
+        WHEN rank = through - n_rows THEN if(fraction = 0, lowest, below + fraction * (lowest - below))
+        WHEN lowest = highest THEN lowest
+        ELSE raise_error('A quantile sketch missed its promised accuracy')
+    END"""
     return (
-        ranked.where(passes_a_percent)
-        .selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS pct")
-        .where("((n - 1) * pct + 99) div 100 = rank - 1")
-        .selectExpr("*", "(n - 1) * pct % 100 / 100 AS fraction")
-        .selectExpr(*keys, "pct", "if(fraction = 0, error, below + fraction * (error - below)) AS error_quantile")
+        ranked.selectExpr("*", f"explode({integers(percents)}) AS pct")
+        .selectExpr("*", "((n - 1) * pct + 99) div 100 AS rank", "(n - 1) * pct % 100 / 100 AS fraction")
+        .where("rank >= through - n_rows AND rank < through")
+        .selectExpr(*keys, "int(pct) AS pct", f"{quantile} AS error_quantile")
+    )
+
+
+def _runs_of_errors(errors: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """One row for each distinct error within a bracket, and one for all the errors between two brackets."""
+    shares = [percent / 100 + side * SAFE_DISTANCE for percent in sorted(percents) for side in (-1, 1)]
+    edges = quantiles("error", [min(max(share, 0), 1) for share in shares])
+    bracketed = attach_summary(errors.select(*keys, "error"), keys, edges=edges)
+    placed = count_cuts_passed(bracketed, "error", F.col("edges"), len(shares), "passed")
+    own_run = F.expr("if(passed % 2 = 1 OR error = get(edges, passed), error, NULL) AS bracketed")
+    return placed.groupBy(*keys, "passed", own_run).agg(
+        F.expr("count(1) AS n_rows"), F.expr("min(error) AS lowest"), F.expr("max(error) AS highest")
     )
 
 
@@ -123,22 +142,19 @@ def approximate_percentiles(errors: DataFrame, keys: Sequence[str], percents: Se
     )
 
 
-def normality(errors: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The points of a normal Q-Q plot: percentiles 1 to 99 next to those of the standard normal distribution."""
-    percents = range(1, 100)
-    normal = ", ".join(double(round(NormalDist().inv_cdf(percent / 100), 6)) for percent in percents)
-    return exact_percentiles(errors, keys, percents).selectExpr(
-        *keys,
-        "pct",
-        "round(error_quantile, 6) AS error_quantile",
-        f"element_at(array({normal}), pct) AS normal_quantile",
+def normality(percentiles: DataFrame) -> DataFrame:
+    """The points of a normal Q-Q plot: ``exact_percentiles`` next to those of the standard normal distribution."""
+    normal = ", ".join(double(round(NormalDist().inv_cdf(percent / 100), 6)) for percent in EVERY_PERCENT)
+    return percentiles.withColumns(
+        {"error_quantile": F.round("error_quantile", 6), "normal_quantile": F.expr(f"element_at(array({normal}), pct)")}
     )
 
 
-def with_error_group(errors: DataFrame, keys: Sequence[str], tail: int = 5) -> DataFrame:
-    """Add ``error_group``: 'under' or 'over' within the lowest or highest ``tail`` percent, else 'majority'."""
+def with_error_group(errors: DataFrame, keys: Sequence[str], percentiles: DataFrame | None = None) -> DataFrame:
+    """Add ``error_group``. Pass ``exact_percentiles`` that include the ``TAIL_PERCENTS`` if they are at hand."""
+    percentiles = exact_percentiles(errors, keys, TAIL_PERCENTS) if percentiles is None else percentiles
     cuts = (
-        exact_percentiles(errors, keys, [tail, 100 - tail])
+        percentiles.where(F.col("pct").isin(*TAIL_PERCENTS))
         .groupBy(*keys)
         .agg(F.expr("min(error_quantile) AS _low"), F.expr("max(error_quantile) AS _high"))
     )
@@ -152,14 +168,25 @@ def bias_table(
     """Per key and ``feature``, its typical finite value in each ``error_group``.
 
     That is the mean of a numeric feature and the most frequent value, the smallest of equals, of a categorical
-    one. Both come from one aggregation, in which a numeric feature simply has a single category.
+    one. The rows are first reduced to one per combination of categories. From there on a numeric feature is
+    treated as having a single category.
     """
-    values = unpivot_numbers(grouped, [*keys, "error_group"], [*numeric, *categorical], "feature")
+    group, features = [*keys, "error_group"], [*numeric, *categorical]
+
+    def tally(name: str) -> Column:
+        category = name if name in categorical else "double(NULL)"
+        return F.expr(f"struct({category} AS category, count({name}) AS n, sum({name}) AS total) AS _{name}")
+
     categories = (
-        values.withColumn("category", F.when(F.col("feature").isin(*categorical), F.col("value")))
-        .groupBy(*keys, "feature", "error_group", "category")
-        .agg(F.expr("struct(count(value), -category, coalesce(category, avg(value)) AS typical) AS standing"))
+        only_finite(grouped, features)
+        .groupBy(*group, *categorical)
+        .agg(*map(tally, features))
+        .selectExpr(*group, *(f"_{name} AS {name}" for name in features))
+        .unpivot(group, None, "feature", "tally")
+        .selectExpr(*group, "feature", "tally.*")
+        .groupBy(*group, "feature", "category")
+        .agg(F.expr("struct(sum(n), -category, coalesce(category, try_divide(sum(total), sum(n))) AS typical) AS vote"))
     )
     return categories.groupBy(*keys, "feature").agg(
-        *(F.expr(f"max(if(error_group = '{name}', standing, NULL)).typical AS {name}_value") for name in ERROR_GROUPS)
+        *(F.expr(f"max(if(error_group = '{name}', vote, NULL)).typical AS {name}_value") for name in ERROR_GROUPS)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrisk.functions.numeric import is_finite, quoted
+from sparkrisk.session import cores
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
@@ -51,11 +52,12 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
 
     Spark sizes tasks by stored bytes, which says little about well-compressed text that is costly to parse.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    tasks = cores(scan.sparkSession)
+    return scan if scan.rdd.getNumPartitions() >= tasks else scan.repartition(tasks, key)
 
 
-def unpivot_numbers(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name_column: str) -> DataFrame:
-    """One row per input row and numeric column, with its ``value`` as a double; null unless it is finite."""
-    finite = [f"if({is_finite(name)}, double({name}), NULL) AS {name}" for name in map(quoted, columns)]
-    return rows.selectExpr(*keep, *finite).unpivot(list(keep), None, name_column, "value")
+def only_finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn numeric columns into doubles that are null unless they are finite."""
+    return rows.withColumns(
+        {name: F.expr(f"if({is_finite(quoted(name))}, double({quoted(name)}), NULL)") for name in columns}
+    )

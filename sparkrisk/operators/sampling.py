@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrisk.functions.draws import uniform
+from sparkrisk.functions.draws import binomial, uniform
 from sparkrisk.functions.numeric import double
-from sparkrisk.session import shuffle_partitions
+from sparkrisk.session import cores, shuffle_partitions
 
 _COPIES_PER_BLOCK = 1_000
 
 
-class NoFraudError(ValueError):
-    """There is no fraud to learn from."""
+class MissingClassError(ValueError):
+    """There is no fraud to learn from, or nothing else."""
 
 
 def count_classes(transactions: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def balancing_factor(transactions: DataFrame) -> int:
     """How often each fraud row has to appear to roughly match the good rows."""
     factor = count_classes(transactions).first().factor
     if factor is None:
-        raise NoFraudError("Cannot balance the classes: there is no fraud row (tx_fraud = 1)")
+        raise MissingClassError("Cannot balance the classes: there is no fraud row (tx_fraud = 1)")
     return factor
 
 
@@ -60,15 +60,35 @@ def oversample(transactions: DataFrame, factor: int) -> DataFrame:
     return goods.unionByName(blocks.selectExpr("*", copies).drop("_first"))
 
 
+def with_copies(transactions: DataFrame, factor: int) -> DataFrame:
+    """``oversample`` without making the copies: every labelled row once, with the number of its ``copies``."""
+    return labelled(transactions).selectExpr("*", f"if(tx_fraud = 1, {factor}L, 1L) AS copies")
+
+
 def assign_side(rows: DataFrame, keys: Sequence[str], test_share: float, seed: int) -> DataFrame:
     """Add ``side``, 'train' or 'test'. It depends on the key and seed alone, so a key never changes sides."""
     return rows.selectExpr("*", f"if({uniform(keys, seed)} < {double(test_share)}, 'test', 'train') AS side")
 
 
+def split_copies(rows: DataFrame, keys: Sequence[str], test_share: float, seed: int) -> DataFrame:
+    """Add ``side`` to rows from ``with_copies``. Each copy is assigned by itself, so a row may be on both sides."""
+    sides = "stack(2, 'train', copies - _tested, 'test', _tested) AS (side, copies)"
+    return (
+        rows.selectExpr("*", f"{uniform(keys, seed)} AS _luck")
+        .selectExpr("*", f"{binomial('copies', test_share, '_luck')} AS _tested")
+        .selectExpr(*(name for name in rows.columns if name != "copies"), sides)
+        .where("copies > 0")
+    )
+
+
 def first_rows(rows: DataFrame, count: int) -> DataFrame:
     """The first ``count`` rows in the order of all columns, nulls last.
 
-    Every task passes its own first rows on to the final merge, so tasks are first reduced to one per core.
+    The leading column alone tells where they end, and that filter lets the scan skip nearly all of the others.
+    Every task passes its first values on to a final merge, so tasks are first reduced to one per core.
     """
-    one_per_core = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    return one_per_core.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(count)
+    leading = rows.columns[0]
+    lowest = rows.select(leading).dropna().coalesce(cores(rows.sparkSession)).orderBy(leading).limit(count)
+    n_found, last = lowest.agg(F.count(leading), F.max(leading)).first()
+    candidates = rows.where(F.col(leading) <= last) if n_found == count else rows
+    return candidates.coalesce(cores(rows.sparkSession)).orderBy(*map(F.asc_nulls_last, rows.columns)).limit(count)

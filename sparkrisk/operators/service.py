@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrisk.functions.fields import json_object, parse_text
-from sparkrisk.operators.ordered import running_max, running_sum, scan_in_order
+from sparkrisk.operators.ordered import max_before, running_sum, scan_in_order
 from sparkrisk.operators.risk import PERCENT
 from sparkrisk.operators.rows import compute_once
 
@@ -15,6 +15,8 @@ REQUEST_FIELDS = {"terminal_id": "bigint", "hour_tx_datetime": "double", "tx_amo
 # A request for this terminal sets a process's alert counter back to zero.
 RESET_TERMINAL = 13
 
+_NOT_AN_OBJECT = "the body is not a JSON object"
+
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Replace ``request_body`` by ``valid``, the four request fields and ``error``.
@@ -26,7 +28,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     values = {name: parse_text(f"_body.{name}", sql_type) for name, sql_type in REQUEST_FIELDS.items()}
     unusable = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in REQUEST_FIELDS)
     error = f"""CASE
-        WHEN NOT _is_object THEN 'the body is not a JSON object'
+        WHEN NOT _is_object THEN '{_NOT_AN_OBJECT}'
         WHEN NOT valid THEN concat('missing or not a number of the right kind: ', concat_ws(', ', {unusable}))
     END"""
     return (
@@ -51,24 +53,56 @@ def mark_resets(valid: DataFrame) -> DataFrame:
     return valid.selectExpr("*", f"terminal_id = {RESET_TERMINAL} AS is_reset")
 
 
+def count_outcomes(parsed: DataFrame, seconds: int = 60) -> DataFrame:
+    """Per pod and interval: ``n_requests``, how many were answered or refused for each cause, and ``error_share``."""
+    return parsed.groupBy("pod", _interval_start(seconds)).agg(
+        F.expr("count(1) AS n_requests"),
+        F.expr("count_if(valid) AS n_answered"),
+        F.expr(f"count_if(error = '{_NOT_AN_OBJECT}') AS n_not_json"),
+        F.expr(f"count_if(error != '{_NOT_AN_OBJECT}') AS n_bad_field"),
+        F.expr("count(error) / count(1) AS error_share"),
+    )
+
+
 def count_zero_answers(answered: DataFrame, seconds: int = 10) -> DataFrame:
     """Per pod and interval, ``n_answers``, those that said 'not fraud' as ``n_zero``, and the running total."""
-    micros = "unix_micros(received_at)"
-    start = F.expr(f"timestamp_micros({micros} - pmod({micros}, {seconds * 1_000_000}))").alias("interval_start")
-    intervals = answered.groupBy("pod", start).agg(
+    intervals = answered.groupBy("pod", _interval_start(seconds)).agg(
         F.expr("count(1) AS n_answers"), F.expr("count_if(prediction = 0) AS n_zero")
     )
     return scan_in_order(intervals, ["pod"], ["interval_start"], {"zero_total": running_sum("n_zero")})
 
 
 def alert_counters(valid: DataFrame) -> DataFrame:
-    """Every request with ``alert_counter``: how many requests its pod has had since the last reset."""
+    """Every request with ``alert_counter``: how many requests its pod has had since the last reset.
+
+    A pod's requests up to and including the next reset have the same ``spell``.
+    """
     columns = ["request_id", "pod", "received_at", "is_reset"]
     numbered = scan_in_order(
         mark_resets(valid).select(columns),
         ["pod"],
         ["received_at", "request_id"],
         {"position": running_sum("1")},
-        {"last_reset": running_max("if(is_reset, position, 0)")},
+        {"last_reset": max_before("if(is_reset, position, NULL)")},
     )
-    return numbered.selectExpr(*columns, "position - last_reset AS alert_counter")
+    spells = numbered.selectExpr("*", "coalesce(last_reset, 0) AS spell")
+    return spells.selectExpr(*columns, "if(is_reset, 0, position - spell) AS alert_counter", "spell")
+
+
+def episodes(counters: DataFrame, threshold: int) -> DataFrame:
+    """The spells of ``alert_counters`` that reached the threshold. ``resolved_at`` is null while one lasts."""
+    return (
+        counters.groupBy("pod", "spell")
+        .agg(
+            F.min(F.when(F.col("alert_counter") >= threshold, F.col("received_at"))).alias("fired_at"),
+            F.max(F.when(F.col("is_reset"), F.col("received_at"))).alias("resolved_at"),
+            F.max("alert_counter").alias("peak"),
+        )
+        .where("fired_at IS NOT NULL")
+        .drop("spell")
+    )
+
+
+def _interval_start(seconds: int) -> Column:
+    micros = "unix_micros(received_at)"
+    return F.expr(f"timestamp_micros({micros} - pmod({micros}, {seconds * 1_000_000})) AS interval_start")

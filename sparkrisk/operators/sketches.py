@@ -12,6 +12,9 @@ from sparkrisk.functions.numeric import double
 # The rank of an approximate quantile is off by at most one part in this many.
 ACCURACY = 10_000
 
+# An approximate quantile of a share this much lower or higher is certain to lie on that side of the exact one.
+SAFE_DISTANCE = 3 / ACCURACY
+
 
 def quantiles(value: str, shares: Sequence[float]) -> str:
     """SQL aggregate: an array of approximate quantiles, each of which is one of the values."""

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrisk.functions.fields import is_blank, json_object, json_value_as_text, opens_json_object, parse_text
+from sparkrisk.functions.fields import (
+    is_blank,
+    is_plain_record,
+    json_object,
+    json_value_as_text,
+    opens_json_object,
+    parse_text,
+)
 from sparkrisk.functions.numeric import is_finite
 from sparkrisk.operators.rows import compute_once
-from sparkrisk.sources.tables import TRANSACTION_FIELDS, ddl
+from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
 
 # The JSON key of each field, in the order sent. Producers spell the id key this way. Labels are never sent.
 JSON_KEYS = {
@@ -35,7 +42,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     members = ", ".join(json_value_as_text(f"_json.{key}", TRANSACTION_FIELDS[name]) for name, key in JSON_KEYS.items())
     split = (
         messages.selectExpr("*", "try_validate_utf8(string(msg_value)) AS _text")
-        .selectExpr("*", f"{opens_json_object('_text')} AS _is_json")
+        .selectExpr("*", f"{is_plain_record('_text', TRANSACTION_FIELDS.values())} AS _is_plain")
+        .selectExpr("*", f"NOT _is_plain AND {opens_json_object('_text')} AS _is_json")
         .selectExpr("*", f"if(_is_json, {json_object('_text', JSON_KEYS.values(), 'variant')}, NULL) AS _json")
         .selectExpr("*", f"if(_is_json, array({members}), split(_text, ',', {n_fields + 1})) AS _fields")
     )
@@ -60,7 +68,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def _field(name: str, position: int) -> str:
     text = f"get(_fields, {position})"
-    value = parse_text(text, TRANSACTION_FIELDS[name], padded=True)
+    value = parse_text(text, TRANSACTION_FIELDS[name], padded=True, vouched="_is_plain")
     return value if name in _REQUIRED else f"coalesce({value}, if({is_blank(text)}, 0, NULL))"
 
 

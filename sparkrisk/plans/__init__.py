@@ -1,7 +1,7 @@
-"""Jobs and reports assembled from sources, operators and streams.
+"""The named queries: operators, jobs and streams applied to the input tables.
 
-A function of ``(spark, data_dir)`` runs over the folder of input tables that ``sources.tables`` describes and
-puts whatever it has to write into a scratch folder. The other functions take their locations as arguments.
+A query is a function of ``(spark, data_dir)``, where ``data_dir`` holds the tables that ``schemas`` declares.
+Whatever it has to write on the way goes into a scratch folder, unless a further argument names a place.
 
 Each ``*_sql`` module states the results of its neighbour in plain DuckDB SQL. The tests compare the two.
 """

@@ -2,75 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.operators.cleaning import clean_lines, complete_lines, data_lines, parse_lines, rejected_lines
+from sparkrisk.jobs.cleaning import clean_files, clean_new_files, merge_lines, transaction_table
+from sparkrisk.operators.cleaning import parse_lines, rejected_lines
 from sparkrisk.operators.loads import split_into_loads
-from sparkrisk.operators.rows import keep_greatest
-from sparkrisk.sources.day_files import LandingFolder, OutputFolder, only_day_files
-from sparkrisk.sources.keyed_table import KeyedTable
-from sparkrisk.sources.scratch import scratch_folder, store
-from sparkrisk.sources.tables import TRANSACTION_FIELDS, local_frame, read_table
+from sparkrisk.plans.inputs import archived_lines
+from sparkrisk.schemas import TRANSACTION_FIELDS
+from sparkrisk.scratch import scratch_folder, store
+from sparkrisk.sources.day_files import LandingFolder, OutputFolder
+from sparkrisk.sources.tables import read_table
 from sparkrisk.streaming.day_files import clean_arriving_files, read_cleaned
 from sparkrisk.streaming.runner import run_available
 
-_BYTES_PER_CORE_AND_BATCH = 128 * 1024 * 1024
-
-
-def clean_files(landing: LandingFolder, output: OutputFolder, names: Collection[str] | None = None) -> DataFrame:
-    """Clean the named files, or all, replacing their outputs. Returns the outputs as written."""
-    names = landing.names() if names is None else names
-    output.write(clean_lines(landing.read(names)), names)
-    return output.read(names)
-
-
-def clean_new_files(landing: LandingFolder, output: OutputFolder, inventory: DataFrame | None = None) -> DataFrame:
-    """Clean the files that have no output yet, and report every file's status and rows before and after.
-
-    A file has an output if one in the output folder, or an ``object_key`` in the bucket's ``inventory``, has the
-    same name up to the first dot. So a run that stopped is finished by the next, and existing outputs stay as
-    they are.
-    """
-    listing = output.listing() if inventory is None else output.listing().union(inventory.select("object_key"))
-    done = listing.selectExpr("substring_index(object_key, '.', 1) AS stem").distinct()
-    files = local_frame(landing.spark, [(name,) for name in landing.names()], "file_name string")
-    missing = files.withColumn("stem", F.substring_index("file_name", ".", 1)).join(done, "stem", "left_anti")
-    new_names = [row.file_name for row in missing.collect()]
-
-    written = clean_files(landing, output, new_names)
-    tallies = (
-        files.selectExpr("file_name", "0 AS read", "0 AS written")
-        .union(data_lines(landing.read(new_names)).selectExpr("file_name", "1", "0"))
-        .union(written.selectExpr("file_name", "0", "1"))
-    )
-    is_new = F.col("file_name").isin(new_names)
-    return tallies.groupBy("file_name").agg(
-        F.when(is_new, "cleaned").otherwise("skipped").alias("status"),
-        F.when(is_new, F.sum("read")).alias("rows_before"),
-        F.when(is_new, F.sum("written")).alias("rows_after"),
-    )
-
-
-def merge_lines(lines: DataFrame, table: KeyedTable) -> None:
-    """Upsert a load of lines into the table keyed by ``transaction_id``.
-
-    The line in the greatest file name wins, and within that file the last. The table remembers where each row came
-    from, so loads may come in any order and any number of times.
-    """
-    table.upsert(complete_lines(lines), lambda rows: keep_greatest(rows, table.keys, ["file_name", "line_id"]))
-
-
-def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived lines of the day files."""
-    return only_day_files(read_table(spark, data_dir, "day_file_lines"))
-
-
-def _restored_landing_folder(spark: SparkSession, data_dir: str) -> LandingFolder:
-    return LandingFolder.restore(read_table(spark, data_dir, "day_file_lines"), scratch_folder(spark, "landing"))
-
 
 def read_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of every day file as a typed row, with bad fields as nulls."""
@@ -96,7 +41,7 @@ def day_file_rejects(spark: SparkSession, data_dir: str, quarantine: str | None
 
 def merge_day_files(spark: SparkSession, data_dir: str, n_loads: int = 3) -> DataFrame:
     """Merge the day files, a group at a time, into one table in which resent and amended ids appear once."""
-    table = KeyedTable(spark, scratch_folder(spark, "transactions"), ["transaction_id"])
+    table = transaction_table(spark, scratch_folder(spark, "transactions"))
     for load in split_into_loads(archived_lines(spark, data_dir), "hash(file_name)", n_loads):
         merge_lines(load, table)
     return table.read().select(*TRANSACTION_FIELDS, "file_name")
@@ -105,8 +50,7 @@ def merge_day_files(spark: SparkSession, data_dir: str, n_loads: int = 3) -> Dat
 def stream_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the day files by watching their folder, and describe each file's output."""
     folder = scratch_folder(spark, "watched")
-    batch_bytes = _BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    lines = _restored_landing_folder(spark, data_dir).watch(batch_bytes)
+    lines = _restored_landing_folder(spark, data_dir).watch()
     run_available(clean_arriving_files(lines, f"{folder}/cleaned"), f"{folder}/progress")
     return (
         read_cleaned(spark, f"{folder}/cleaned")
@@ -117,3 +61,7 @@ def stream_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max(transaction_id) AS max_transaction_id"),
         )
     )
+
+
+def _restored_landing_folder(spark: SparkSession, data_dir: str) -> LandingFolder:
+    return LandingFolder.restore(read_table(spark, data_dir, "day_file_lines"), scratch_folder(spark, "landing"))

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrisk.jobs.monitoring import LOGGED_FORECAST, check_batches, forecast_and_report, log_batches, plug_in_anderson
+from sparkrisk.jobs.report import build_report
 from sparkrisk.operators.demand_model import NUMERIC_FEATURES, TARGET, complete_readings, fit_forest, predict
-from sparkrisk.operators.drift import check_drift
-from sparkrisk.operators.periods import Batches, Period, label_periods
-from sparkrisk.operators.regression import forecast_errors, summarize
+from sparkrisk.operators.periods import label_periods
 from sparkrisk.operators.sampling import assign_side
-from sparkrisk.plans.drift import BEYOND_ANDERSON_CRITICAL, MONITOR_THRESHOLD, plug_in_anderson
-from sparkrisk.plans.quality import CURRENT_PERIOD, LOGGED_FORECAST, REFERENCE_PERIOD, monitoring_batches, readings
+from sparkrisk.plans.drift import BEYOND_ANDERSON_CRITICAL, MONITOR_THRESHOLD
+from sparkrisk.plans.inputs import CURRENT_PERIOD, REFERENCE_PERIOD, monitoring_batches, readings
+from sparkrisk.scratch import scratch_folder, store
 from sparkrisk.sources.run_log import RunLog
-from sparkrisk.sources.scratch import checkpoint, scratch_folder, store
 
-EXPERIMENT = "forecast_monitoring"
 VALIDATION_SHARE = 0.3
 VALIDATION_SEED = 0
 
@@ -24,57 +23,14 @@ def validate_demand_model(spark: SparkSession, data_dir: str, report_path: str |
     """Fit the forest to 70% of the reference period, predict all of it, and write both sides' quality."""
     period = complete_readings(readings(spark, data_dir)).where(REFERENCE_PERIOD.holds())
     split = assign_side(period, ["reading_id"], VALIDATION_SHARE, VALIDATION_SEED)
-    return _predict_and_report(split, split.where("side = 'train'"), "side", report_path)
+    return forecast_and_report(split, split.where("side = 'train'"), "side", report_path)
 
 
 def train_demand_model(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Fit the forest to the reference period, predict it and the next month, and write both periods' quality."""
     complete = complete_readings(readings(spark, data_dir))
     periods = label_periods(complete, REFERENCE_PERIOD, CURRENT_PERIOD)
-    return _predict_and_report(periods, complete.where(REFERENCE_PERIOD.holds()), "period", report_path)
-
-
-def monitor(
-    rows: DataFrame,
-    predicted: str,
-    batches: Batches,
-    reference: Period,
-    test: str,
-    threshold: float | None = None,
-    strict: str = "drifted",
-) -> DataFrame:
-    """Every batch with the error of the column ``predicted`` and the share of columns that drifted.
-
-    The numeric features, the target and the prediction are tested against the reference period. ``strict`` is a
-    second opinion: SQL over a column's ``statistic`` and ``score`` whose share is returned as ``strict_share``.
-    """
-    columns = [*NUMERIC_FEATURES, TARGET, predicted]
-    errors = summarize(batches.assign(forecast_errors(rows, TARGET, predicted)), ["batch_id"], ["n_rows", "me", "mae"])
-    verdicts = (
-        check_drift(batches.against(rows, reference), ["batch_id"], columns, test, threshold)
-        .groupBy("batch_id")
-        .agg(F.expr("count_if(drifted) AS n_drifted"), F.expr(f"count_if({strict}) AS n_strict"))
-    )
-    return (
-        batches.ranges.join(errors, "batch_id", "left")
-        .join(verdicts, "batch_id", "left")
-        .selectExpr(
-            *batches.ranges.columns,
-            "coalesce(n_rows, 0) AS n_rows",
-            "round(me, 3) AS me",
-            "round(mae, 3) AS mae",
-            f"round(coalesce(n_drifted, 0) / {len(columns)}, 3) AS drift_share",
-            f"round(coalesce(n_strict, 0) / {len(columns)}, 3) AS strict_share",
-        )
-    )
-
-
-def log_batches(results: DataFrame, log: RunLog) -> DataFrame:
-    """Record one run for each row of ``monitor``, and return the rows that were logged."""
-    results = checkpoint(results)
-    params = {"begin": "begin_ts", "end": "end_ts"}
-    log.log_results(results, EXPERIMENT, "batch_id", params, ["me", "mae", "drift_share"])
-    return results.drop(*params.values())
+    return forecast_and_report(periods, complete.where(REFERENCE_PERIOD.holds()), "period", report_path)
 
 
 def train_and_monitor_demand(
@@ -88,9 +44,9 @@ def train_and_monitor_demand(
     batches = monitoring_batches(spark, data_dir)
     complete = complete_readings(readings(spark, data_dir)).where(REFERENCE_PERIOD.holds() | batches.may_hold())
     forest = fit_forest(complete.where(REFERENCE_PERIOD.holds()))
-    rows = checkpoint(predict(complete, forest).select("dteday", *NUMERIC_FEATURES, TARGET, "prediction"))
+    rows = store(predict(complete, forest).select("dteday", *NUMERIC_FEATURES, TARGET, "prediction"))
     test = test or plug_in_anderson()
-    results = monitor(rows, "prediction", batches, REFERENCE_PERIOD, test, threshold, strict="score < 0.05")
+    results = check_batches(rows, "prediction", batches, REFERENCE_PERIOD, test, threshold, strict="score < 0.05")
     shares = {name: F.expr(f"if(n_rows > 0, {name}, NULL)") for name in ("drift_share", "strict_share")}
     return log_batches(results.withColumns(shares), RunLog(spark, log_folder or scratch_folder(spark, "log")))
 
@@ -100,11 +56,11 @@ def monitor_logged_forecasts(
 ) -> DataFrame:
     """Check and log each batch's error and drift for the forecasts that were recorded at the time."""
     rows, batches, test = readings(spark, data_dir), monitoring_batches(spark, data_dir), plug_in_anderson()
-    results = monitor(rows, LOGGED_FORECAST, batches, REFERENCE_PERIOD, test, threshold, BEYOND_ANDERSON_CRITICAL)
+    results = check_batches(rows, LOGGED_FORECAST, batches, REFERENCE_PERIOD, test, threshold, BEYOND_ANDERSON_CRITICAL)
     return log_batches(results, RunLog(spark, log_folder or scratch_folder(spark, "log"))).drop("n_rows")
 
 
-def _predict_and_report(rows: DataFrame, training: DataFrame, part: str, report_path: str | None) -> DataFrame:
-    predictions = checkpoint(predict(rows, fit_forest(training)).select("reading_id", part, TARGET, "prediction"))
-    store(summarize(forecast_errors(predictions, TARGET, "prediction"), [part]), report_path)
-    return predictions
+def full_quality_and_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quality and drift section on the logged forecasts, for each batch against the reference period."""
+    batches = monitoring_batches(spark, data_dir)
+    return build_report(readings(spark, data_dir), LOGGED_FORECAST, batches, REFERENCE_PERIOD)

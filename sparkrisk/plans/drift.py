@@ -7,29 +7,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrisk.frames import local_frame
 from sparkrisk.functions.distributions import ANDERSON_CRITICAL_VALUES
-from sparkrisk.operators import drift, drift_tests
-from sparkrisk.operators.demand_model import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
+from sparkrisk.jobs.monitoring import LOGGED_FORECAST, monitored_columns, plug_in_anderson
+from sparkrisk.operators import drift
+from sparkrisk.operators.demand_model import CATEGORICAL_FEATURES
+from sparkrisk.operators.drift_tests import CATEGORICAL, SCALED_KS_STATISTIC
 from sparkrisk.operators.joins import lookup_join
-from sparkrisk.operators.periods import CURRENT, REFERENCE, Period, label_periods
+from sparkrisk.operators.periods import CURRENT, REFERENCE, Comparison, Period, label_periods
 from sparkrisk.operators.risk import PERCENT, with_own_features
 from sparkrisk.operators.service import valid_requests
 from sparkrisk.operators.sketches import largest_gap, sketch
-from sparkrisk.plans.quality import LOGGED_FORECAST, REFERENCE_PERIOD, monitoring_batches, readings
-from sparkrisk.plans.service import request_log
-from sparkrisk.plans.transactions import usable_history
-from sparkrisk.sources.tables import local_frame
+from sparkrisk.plans.inputs import REFERENCE_PERIOD, monitoring_batches, readings, request_log, usable_history
 
 # The week in which the forecast's quality dropped, and the columns that are watched for the cause.
 DRIFT_PERIOD = Period(date(2011, 2, 14), date(2011, 2, 21))
-MONITORED_COLUMNS = (*NUMERIC_FEATURES, TARGET, LOGGED_FORECAST)
+MONITORED_COLUMNS = monitored_columns(LOGGED_FORECAST)
 
 # The days of card payments that later days are compared with.
 FIRST_WEEK = Period(date(2024, 3, 1), date(2024, 3, 7))
 
 # Verdicts at the 5% level, read from the tables of critical values.
 BEYOND_ANDERSON_CRITICAL = f"coalesce(statistic > {ANDERSON_CRITICAL_VALUES[0.05]}D, false)"
-BEYOND_KS_CRITICAL = f"coalesce({drift_tests.SCALED_KS_STATISTIC} > 1.3581D, false)"
+BEYOND_KS_CRITICAL = f"coalesce({SCALED_KS_STATISTIC} > 1.3581D, false)"
 
 # The monitors' long-standing p-value threshold. It flags every testable column; see the strict figures instead.
 MONITOR_THRESHOLD = 0.9
@@ -38,16 +38,11 @@ _SIZES = ("column_name", "n_reference", "n_current")
 _SKETCH_POINTS = 400
 
 
-def plug_in_anderson() -> str:
-    """Register the Anderson-Darling test the way a user registers any test of their own, and return its name."""
-    return drift_tests.register(drift_tests.anderson_darling())
-
-
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monitored column under the test that suits its size and kind, with the verdict on the whole set."""
-    checks = drift.check_drift_by_size(_compared(spark, data_dir), [], MONITORED_COLUMNS).where("tested")
+    checks = drift.check_drift_by_size(readings(spark, data_dir), _drift_week(), MONITORED_COLUMNS).where("tested")
     columns = "collect_list(struct(column_name, test_name, round(score, 6) AS score, drifted))"
-    verdict = drift.dataset_verdicts(checks, [], columns=columns)
+    verdict = drift.dataset_verdicts(checks, columns=columns)
     return verdict.selectExpr("inline(columns)", "drift_share", "dataset_drift")
 
 
@@ -87,15 +82,15 @@ def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitored column's distribution in both periods, on shared bins."""
-    return drift.shared_histograms(_compared(spark, data_dir), [], MONITORED_COLUMNS)
+    rows = label_periods(readings(spark, data_dir), REFERENCE_PERIOD, DRIFT_PERIOD)
+    return drift.side_by_side(drift.bin_counts(rows, MONITORED_COLUMNS))
 
 
 def drift_share_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns drifted at each station in each monitoring batch, against the station's own past."""
-    keys = ["batch_id", "station_id"]
-    rows = monitoring_batches(spark, data_dir).against(readings(spark, data_dir), REFERENCE_PERIOD)
-    checks = drift.check_drift(rows, keys, MONITORED_COLUMNS, "ks").where("n_current > 0")
-    return drift.dataset_verdicts(checks.withColumn("drifted", F.expr(BEYOND_KS_CRITICAL)), keys)
+    comparison, keys = monitoring_batches(spark, data_dir).against(REFERENCE_PERIOD), ["station_id"]
+    checks = drift.check_drift(readings(spark, data_dir), comparison, MONITORED_COLUMNS, "ks", keys=keys)
+    return drift.dataset_verdicts(checks.where("n_current > 0").withColumn("drifted", F.expr(BEYOND_KS_CRITICAL)), keys)
 
 
 def transaction_drift_daily_approx(spark: SparkSession, data_dir: str, baseline: Period = FIRST_WEEK) -> DataFrame:
@@ -112,7 +107,7 @@ def transaction_drift_daily_approx(spark: SparkSession, data_dir: str, baseline:
         summary = rows.groupBy(*keys).agg(F.expr(f"count(1) AS n_{side}"), *per_column)
         return summary.unpivot([*keys, f"n_{side}"], None, "column_name", side)
 
-    first = sketches(history.where(F.col("tx_date").between(baseline.first_day, baseline.last_day)), [], REFERENCE)
+    first = sketches(history.where(baseline.holds("tx_date")), [], REFERENCE)
     later = sketches(history.where(F.col("tx_date") > baseline.last_day), ["tx_date"], CURRENT)
     return largest_gap(lookup_join(later, first, ["column_name"]), ["tx_date", *_SIZES], REFERENCE, CURRENT)
 
@@ -121,9 +116,10 @@ def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature values that the service receives next to those of the training data."""
     features = {"hour": "hour_tx_datetime", "amount": "tx_amount", "percent": PERCENT}
     values = [f"double({column}) AS {name}" for name, column in features.items()]
-    training = with_own_features(usable_history(spark, data_dir)).selectExpr(f"'{REFERENCE}' AS period", *values)
-    serving = valid_requests(request_log(spark, data_dir)).selectExpr(f"'{CURRENT}'", *values)
-    checks = drift.check_drift(training.union(serving), [], list(features), "ks")
+    training = with_own_features(usable_history(spark, data_dir)).selectExpr("false AS is_served", *values)
+    serving = valid_requests(request_log(spark, data_dir)).selectExpr("true AS is_served", *values)
+    comparison = Comparison.of_two(~F.col("is_served"), F.col("is_served"))
+    checks = drift.check_drift(training.union(serving), comparison, list(features), "ks")
     names = local_frame(spark, [(name,) for name in features], "column_name string")
     return names.join(checks, "column_name", "left").selectExpr(
         "column_name AS feature",
@@ -135,14 +131,15 @@ def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_periods(readings(spark, data_dir), REFERENCE_PERIOD, DRIFT_PERIOD)
+def _drift_week() -> Comparison:
+    return Comparison.of_two(REFERENCE_PERIOD.holds(), DRIFT_PERIOD.holds())
 
 
 def _check_numeric(spark: SparkSession, data_dir: str, test: str, threshold: float | None = None) -> DataFrame:
-    return drift.check_drift(_compared(spark, data_dir), [], MONITORED_COLUMNS, test, threshold).where("tested")
+    checks = drift.check_drift(readings(spark, data_dir), _drift_week(), MONITORED_COLUMNS, test, threshold)
+    return checks.where("tested")
 
 
 def _check_categorical(spark: SparkSession, data_dir: str, test: str) -> DataFrame:
-    rows = _compared(spark, data_dir)
-    return drift.check_drift(rows, [], CATEGORICAL_FEATURES, test, kind=drift_tests.CATEGORICAL).where("tested")
+    checks = drift.check_drift(readings(spark, data_dir), _drift_week(), CATEGORICAL_FEATURES, test, kind=CATEGORICAL)
+    return checks.where("tested")

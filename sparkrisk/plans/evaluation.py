@@ -7,16 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrisk.frames import local_frame
 from sparkrisk.operators import classification
 from sparkrisk.operators.classification import OUTCOMES, Bootstrap
 from sparkrisk.operators.experiments import score_summary, t_test
 from sparkrisk.operators.risk import PERCENT, narrow_percent, with_own_features
 from sparkrisk.operators.sampling import labelled
 from sparkrisk.operators.scoring import LinearModel, score, score_with_each
-from sparkrisk.plans.transactions import usable_history
+from sparkrisk.plans.inputs import usable_history
+from sparkrisk.scratch import checkpoint
 from sparkrisk.sources.models import ModelStore
-from sparkrisk.sources.scratch import checkpoint
-from sparkrisk.sources.tables import local_frame
 
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def roc_curve_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_within_reject_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's cut-off with the best F1 among those that reject few enough good transactions."""
     _, scored = _scored_by_all(spark, data_dir)
-    return classification.best_cut_off(classification.margin_counts(scored, ["model_id"]), ["model_id"])
+    return classification.best_cut_off(scored.select("model_id", "margin", "tx_fraud"), ["model_id"])
 
 
 def daily_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,14 @@ def daily_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recall_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each kind of fraud every saved model catches, which one overall recall hides."""
+    _, scored = _scored_by_all(spark, data_dir)
+    keys = ["model_id", "tx_fraud_scenario"]
+    outcomes = classification.confusion(scored.where("tx_fraud = 1"), keys)
+    return outcomes.selectExpr(*keys, "tp + fn AS n_fraud", "tp AS n_caught", "fraud_recall")
+
+
 def bootstrap_auc(spark: SparkSession, data_dir: str, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """The ROC area of the model in service on each resample, next to their mean and the area on all rows."""
     counts = classification.margin_counts(labelled(_scored_in_service(spark, data_dir)), [])

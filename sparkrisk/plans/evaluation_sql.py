@@ -59,3 +59,9 @@ SELECT tx_datetime::DATE AS tx_date, {_OUTCOMES}, {_F1},
     fp / nullif(fp + tn, 0) AS false_reject_rate, 20 * fp > fp + tn AS over_limit
 FROM ({LABELLED_MARGINS}) WHERE in_service GROUP BY tx_date
 """
+
+RECALL_PER_SCENARIO = f"""
+SELECT model_id, tx_fraud_scenario, count(*) AS n_fraud, count(*) FILTER (margin > 0) AS n_caught,
+    n_caught / n_fraud AS fraud_recall
+FROM ({MARGINS}) WHERE tx_fraud = 1 GROUP BY model_id, tx_fraud_scenario
+"""

@@ -1,99 +1,41 @@
-"""The customers' order features: their declarations, and the jobs that export, retrieve and serve them."""
+"""Retrieving, serving and storing the customers' order features."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.operators.feature_store import (
-    Entity,
-    FeatureService,
-    FeatureSource,
-    FeatureStore,
-    FeatureView,
-    OnDemandView,
-    RequestInput,
+from sparkrisk.frames import measure
+from sparkrisk.jobs.features import (
+    CUSTOMER,
+    DAILY_SALES,
+    ONLINE_COLUMNS,
+    ORDER_FIELDS,
+    export_source,
+    materialize,
+    online_table,
+    order_source,
+    order_store,
+    serve_and_log,
 )
+from sparkrisk.operators.feature_store import FeatureStore
 from sparkrisk.operators.joins import lookup_join
 from sparkrisk.operators.loads import load_ends
-from sparkrisk.sources.batch_log import BatchLog
-from sparkrisk.sources.keyed_table import KeyedTable
-from sparkrisk.sources.run_log import fresh_id
-from sparkrisk.sources.scratch import scratch_folder
-from sparkrisk.sources.tables import read_table
-from sparkrisk.sources.warehouse import SparkWarehouse, Warehouse
+from sparkrisk.scratch import scratch_folder
+from sparkrisk.sources.tables import read_table, stream_table
+from sparkrisk.sources.warehouse import SparkWarehouse
 from sparkrisk.streaming.aggregates import track_newest_features
-from sparkrisk.streaming.runner import Replay
-
-CUSTOMER = Entity("customer", ("customer_id",))
-ORDER_FIELDS = {"order_qty_cnt": "bigint", "order_cost_with_tax_amt": "float"}
-TAX = RequestInput("tax", {"tax_value": "float"})
-DAILY_SALES = FeatureService("daily_sales", ("daily:order_qty_cnt", "net:order_cost_without_tax_amt"))
+from sparkrisk.streaming.runner import run_available
 
 # The moment that the snapshot and serving reports describe unless they are given another.
 SNAPSHOT_TIME = datetime(2024, 3, 30, 18, tzinfo=timezone.utc)
 
-_ONLINE_COLUMNS = ["customer_id", "order_item_create_dt", "order_item_id", "order_item_work_dt", *ORDER_FIELDS]
 _EPOCH = datetime.fromtimestamp(0, timezone.utc)
 
 
-def cost_without_tax(inputs: Mapping[str, Column]) -> dict[str, Column]:
-    """The on-demand feature: the order's cost less the tax rate that comes with the request."""
-    cost, tax = inputs["order_cost_with_tax_amt"].cast("double"), inputs["tax_value"].cast("double")
-    return {"order_cost_without_tax_amt": cost * (1 - tax)}
-
-
-def order_source(order_items: DataFrame) -> FeatureSource:
-    """Order lines as facts. Of two with the same event time, the one created later is the correction."""
-    return FeatureSource(order_items, "order_item_work_dt", ("order_item_create_dt", "order_item_id"))
-
-
-def order_store(order_items: DataFrame) -> FeatureStore:
-    """The views ``daily`` and ``hourly`` of a customer's last order, and ``net``, its cost without tax."""
-    source = order_source(order_items)
-    daily = FeatureView("daily", CUSTOMER, source, ORDER_FIELDS, timedelta(days=1))
-    hourly = FeatureView("hourly", CUSTOMER, source, ORDER_FIELDS, timedelta(hours=1))
-    net = OnDemandView("net", [daily, TAX], {"order_cost_without_tax_amt": "double"}, cost_without_tax)
-    return FeatureStore([daily, hourly, net])
-
-
-def export_source(spark: SparkSession, warehouse: Warehouse, sql: str, path: str) -> DataFrame:
-    """Write the whole result of a warehouse query as a Parquet feature source, replacing an older export."""
-    rows = warehouse.query(spark, sql)
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def serve_and_log(
-    store: FeatureStore, service: FeatureService, requests: DataFrame, now: datetime, log_folder: str
-) -> DataFrame:
-    """Serve the requests and add the answers to the service's log. Returns this call's rows as logged."""
-    log, call = BatchLog(requests.sparkSession, f"{log_folder}/{service.name}"), fresh_id()
-    log.write(store.serve(service, requests, now), call, {"served_at": now.isoformat()})
-    return log.read([call]).drop("batch")
-
-
-def materialize(order_items: DataFrame, table: KeyedTable, created_through: datetime) -> None:
-    """Bring the table of each customer's newest values up to a creation time, which must carry a zone.
-
-    The table records how far it has come, and only the lines created since then are read. Lines without a creation
-    time belong to the first load.
-    """
-    created, reached = F.col("order_item_create_dt"), table.progress()
-    if reached is None:
-        is_due = created.isNull() | (created <= created_through)
-    elif (since := datetime.fromisoformat(reached)) < created_through:
-        is_due = (created > since) & (created <= created_through)
-    else:
-        return
-    load = order_items.where(is_due).select(_ONLINE_COLUMNS)
-    table.upsert(load, lambda rows: order_source(rows).newest(CUSTOMER), progress=created_through.isoformat())
-
-
 def export_feature_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all of the warehouse's order lines into a Parquet feature source, and return that."""
     warehouse = SparkWarehouse({"order_items": read_table(spark, data_dir, "order_items")})
@@ -142,8 +84,8 @@ def serve_feature_service(spark: SparkSession, data_dir: str, now: datetime = SN
 def materialize_online_features(spark: SparkSession, data_dir: str, n_loads: int = 3) -> DataFrame:
     """Backfill the table of each customer's newest values in several loads, in order of creation."""
     order_items, created = read_table(spark, data_dir, "order_items"), "unix_micros(order_item_create_dt)"
-    table = KeyedTable(spark, scratch_folder(spark, "online"), CUSTOMER.join_keys)
-    last_created = order_items.selectExpr(f"coalesce(max({created}), 0)").first()[0]
+    table = online_table(spark, scratch_folder(spark, "online"))
+    last_created = measure(order_items, last=f"coalesce(max({created}), 0)")["last"]
     for micros in [*load_ends(order_items, created, n_loads), last_created]:
         materialize(order_items, table, _EPOCH + timedelta(microseconds=micros))
     return table.read()
@@ -151,9 +93,9 @@ def materialize_online_features(spark: SparkSession, data_dir: str, n_loads: int
 
 def stream_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's newest values, kept current from a stream of the order lines."""
-    replay = Replay(read_table(spark, data_dir, "order_items").select(_ONLINE_COLUMNS), "order_item_id")
-    table = KeyedTable(spark, f"{replay.folder}/online", CUSTOMER.join_keys)
-    replay.run(track_newest_features(order_source(replay.stream), CUSTOMER, table))
+    source = order_source(stream_table(spark, data_dir, "order_items").select(ONLINE_COLUMNS))
+    table = online_table(spark, scratch_folder(spark, "online"))
+    run_available(track_newest_features(source, CUSTOMER, table), scratch_folder(spark, "progress"))
     return table.read().drop("order_item_create_dt")
 
 

@@ -1,26 +1,24 @@
-"""The transaction topic: publishing to it, and the stream jobs run over its archived messages."""
+"""The transaction topic: publishing to it, and the stream jobs run over its archived messages.
+
+A job that answers each message by itself reads the archive in place. The others get it replayed in order.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkrisk.jobs.transactions import publish, risk_table
 from sparkrisk.operators.risk import narrow_percent, risk_by_terminal
-from sparkrisk.operators.wire import decode_published, encode_transactions
-from sparkrisk.plans.transactions import usable_history
+from sparkrisk.operators.wire import decode_published
+from sparkrisk.plans.inputs import usable_history
+from sparkrisk.scratch import scratch_folder, store
 from sparkrisk.sources.batch_log import BatchLog
-from sparkrisk.sources.keyed_table import KeyedTable
 from sparkrisk.sources.models import ModelStore
 from sparkrisk.sources.run_log import RunLog
-from sparkrisk.sources.scratch import scratch_folder, store
-from sparkrisk.sources.tables import read_table
-from sparkrisk.sources.topics import FolderTopic, Topic
+from sparkrisk.sources.tables import read_table, stream_table
+from sparkrisk.sources.topics import FolderTopic
 from sparkrisk.streaming import messages, polls, stored_risk
-from sparkrisk.streaming.runner import Replay
-
-
-def publish(transactions: DataFrame, topic: Topic) -> None:
-    """Send transactions to a topic as keyed JSON messages, without their labels."""
-    topic.send(encode_transactions(transactions))
+from sparkrisk.streaming.runner import Replay, run_available
 
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,15 +30,15 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed messages of either wire format as typed transactions."""
-    replay, output = _replay(spark, data_dir, "message_id")
-    replay.run(messages.store_parsed(replay.stream, output))
+    stream, output = stream_table(spark, data_dir, "tx_messages"), BatchLog(spark, scratch_folder(spark, "output"))
+    run_available(messages.store_parsed(stream, output), scratch_folder(spark, "progress"))
     return output.read().drop("batch")
 
 
 def stream_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that can't be used, each with its cause."""
-    replay, output = _replay(spark, data_dir, "message_id")
-    replay.run(messages.quarantine_rejected(replay.stream, output))
+    stream, output = stream_table(spark, data_dir, "tx_messages"), BatchLog(spark, scratch_folder(spark, "output"))
+    run_available(messages.quarantine_rejected(stream, output), scratch_folder(spark, "progress"))
     return output.read().select("message_id", "poll_id", "reason", "n_bytes")
 
 
@@ -69,16 +67,15 @@ def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_stored_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of the model in service, with terminal risk stored beforehand from the training history."""
     risk, model = store(risk_by_terminal(usable_history(spark, data_dir))), ModelStore(spark, data_dir).in_service()
-    replay, output = _replay(spark, data_dir, "message_id")
-    topic = FolderTopic(output.folder)
-    replay.run(stored_risk.score_with_stored_risk(replay.stream, risk, model, topic))
+    stream, topic = stream_table(spark, data_dir, "tx_messages"), FolderTopic(scratch_folder(spark, "answers"))
+    run_available(stored_risk.score_with_stored_risk(stream, risk, model, topic), scratch_folder(spark, "progress"))
     return stored_risk.decode_answers(topic.sent(spark))
 
 
 def stream_running_terminal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each terminal's counts and fraud percent over the whole stream."""
     replay, output = _replay(spark, data_dir, "poll_id")
-    table = KeyedTable(spark, output.folder, ["terminal_id"])
+    table = risk_table(spark, output.folder)
     replay.run(polls.track_terminal_risk(replay.stream, table))
     return narrow_percent(table.read().where("cnt_transactions > 0"))
 

@@ -2,42 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkrisk.jobs.monitoring import LOGGED_FORECAST
 from sparkrisk.operators import regression
 from sparkrisk.operators.demand_model import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 from sparkrisk.operators.ordered import running_sum, scan_in_order
-from sparkrisk.operators.periods import Batches, Period, label_periods, with_hour_ts
+from sparkrisk.operators.periods import label_periods, with_hour_ts
+from sparkrisk.plans.inputs import CURRENT_PERIOD, REFERENCE_PERIOD, monitoring_batches, readings
+from sparkrisk.scratch import scratch_folder
+from sparkrisk.session import cores
 from sparkrisk.sources.hourly_files import read_hourly_files, write_hourly_files
 from sparkrisk.sources.keyed_table import KeyedTable
-from sparkrisk.sources.scratch import scratch_folder
-from sparkrisk.sources.tables import read_table
+from sparkrisk.sources.tables import stream_table
 from sparkrisk.streaming.aggregates import track_batch_quality
-from sparkrisk.streaming.runner import Replay
-
-# The weeks that the demand model learns from and is compared with, and the month that follows.
-REFERENCE_PERIOD = Period(date(2011, 1, 1), date(2011, 1, 28))
-CURRENT_PERIOD = Period(date(2011, 1, 29), date(2011, 2, 28))
-
-LOGGED_FORECAST = "forecast"
-
-
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly readings of all stations."""
-    return read_table(spark, data_dir, "rental_hours")
-
-
-def monitoring_batches(spark: SparkSession, data_dir: str) -> Batches:
-    """The time ranges to monitor."""
-    return Batches(read_table(spark, data_dir, "monitor_batches"))
+from sparkrisk.streaming.runner import run_available
 
 
 def load_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the readings as text files, at least one per core, then load those and index each row by its hour."""
     series, folder = readings(spark, data_dir), scratch_folder(spark, "hourly")
-    write_hourly_files(series, folder, max_rows_per_file=series.count() // spark.sparkContext.defaultParallelism + 1)
+    write_hourly_files(series, folder, max_rows_per_file=series.count() // cores(spark) + 1)
     return with_hour_ts(read_hourly_files(spark, folder))
 
 
@@ -74,12 +59,13 @@ def error_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the errors of both periods, on shared bins."""
-    return regression.histogram(_period_errors(spark, data_dir), [])
+    return regression.histogram(_period_errors(spark, data_dir), ["period"])
 
 
 def error_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact error percentiles against normal quantiles; they lie on a line if the errors are normal."""
-    return regression.normality(_period_errors(spark, data_dir), ["period"])
+    percentiles = regression.exact_percentiles(_period_errors(spark, data_dir), ["period"], regression.EVERY_PERCENT)
+    return regression.normality(percentiles)
 
 
 def batch_error_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,15 +88,14 @@ def error_bias_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter of forecast against actual demand, as counts on a grid."""
-    return regression.scatter_grid(_period_errors(spark, data_dir), [])
+    return regression.scatter_grid(_period_errors(spark, data_dir), ["period"])
 
 
 def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitoring batch's error figures, kept current from a stream of the readings."""
-    series = readings(spark, data_dir).select("reading_id", "dteday", "hr", TARGET, LOGGED_FORECAST)
-    replay = Replay(series, "reading_id")
-    table = KeyedTable(spark, f"{replay.folder}/quality", ["batch_id"])
-    replay.run(track_batch_quality(_errors(replay.stream), monitoring_batches(spark, data_dir), table))
+    errors, batches = _errors(stream_table(spark, data_dir, "rental_hours")), monitoring_batches(spark, data_dir)
+    table = KeyedTable(spark, scratch_folder(spark, "quality"), ["batch_id"])
+    run_available(track_batch_quality(errors, batches, table), scratch_folder(spark, "progress"))
     return table.read()
 
 

@@ -5,18 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkrisk.operators import service
-from sparkrisk.operators.rows import use_all_cores
 from sparkrisk.operators.scoring import score
+from sparkrisk.plans.inputs import request_log
 from sparkrisk.sources.keyed_table import KeyedTable
 from sparkrisk.sources.models import ModelStore
 from sparkrisk.sources.tables import read_table
 from sparkrisk.streaming.counters import track_counters
 from sparkrisk.streaming.runner import Replay
 
-
-def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged requests, ready for parsing."""
-    return use_all_cores(read_table(spark, data_dir, "scoring_requests"), "request_id")
+# An alert fires once a process has answered this many requests since its last reset.
+ALERT_THRESHOLD = 100
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +23,11 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered.selectExpr("request_id", "valid", *service.REQUEST_FIELDS, "prediction AS pred", "error")
 
 
+def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests each process answered or refused per minute, and for which cause."""
+    return service.count_outcomes(service.parse_requests(request_log(spark, data_dir)))
+
+
 def zero_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 'not fraud' answers of each process per ten seconds, with their running total."""
     valid = service.valid_requests(request_log(spark, data_dir))
@@ -33,7 +36,12 @@ def zero_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_since_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert counter of each process after every request."""
-    return service.alert_counters(service.valid_requests(request_log(spark, data_dir)))
+    return service.alert_counters(service.valid_requests(request_log(spark, data_dir))).drop("spell")
+
+
+def alert_episodes(spark: SparkSession, data_dir: str, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """When each process's alert counter reached the threshold, how high it rose, and when it was reset."""
+    return service.episodes(service.alert_counters(service.valid_requests(request_log(spark, data_dir))), threshold)
 
 
 def stream_service_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,18 @@ SELECT *, percent_fraud_on_terminal AS fraud_percent FROM typed WHERE COLUMNS(*)
 
 ANSWERED_REQUESTS = f"SELECT r.*, ({MARGIN} > 0)::INT AS pred FROM ({VALID_REQUESTS}) r, {MODEL_IN_SERVICE}"
 
+OUTCOMES_PER_MINUTE = f"""
+WITH judged AS (
+    SELECT *, request_id IN (SELECT request_id FROM ({VALID_REQUESTS})) AS valid,
+        CASE WHEN json_valid(request_body) THEN json_type(request_body) = 'OBJECT' ELSE false END AS is_object
+    FROM scoring_requests
+)
+SELECT pod, date_trunc('minute', received_at) AS interval_start, count(*) AS n_requests,
+    count(*) FILTER (valid) AS n_answered, count(*) FILTER (NOT is_object) AS n_not_json,
+    n_requests - n_answered - n_not_json AS n_bad_field, 1 - n_answered / n_requests AS error_share
+FROM judged GROUP BY pod, interval_start
+"""
+
 ZERO_ANSWERS = f"""
 SELECT pod, time_bucket(INTERVAL 10 SECOND, received_at) AS interval_start,
     count(*) AS n_answers, count(*) FILTER (pred = 0) AS n_zero,
@@ -35,6 +47,16 @@ SELECT request_id, pod, received_at, is_reset,
 FROM spells
 """
 
+ALERTS_FROM_100 = f"""
+WITH looking_ahead AS (
+    SELECT *, min(received_at) FILTER (is_reset) OVER onwards AS resolved_at,
+        count(*) FILTER (is_reset) OVER onwards AS resets_left
+    FROM ({ALERT_COUNTERS}) WINDOW onwards AS (PARTITION BY pod ORDER BY received_at DESC, request_id DESC)
+)
+SELECT pod, received_at AS fired_at, resolved_at, max(alert_counter) OVER (PARTITION BY pod, resets_left) AS peak
+FROM looking_ahead QUALIFY alert_counter = 100
+"""
+
 FINAL_COUNTERS = f"""
 SELECT c.pod, count(*) AS n_answers, count(*) FILTER (pred = 0) AS zero_total,
     max(c.received_at) FILTER (is_reset) AS last_reset_at,

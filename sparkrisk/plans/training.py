@@ -2,52 +2,31 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-from datetime import datetime, timezone
-
-from pyspark.sql import DataFrame, Row, SparkSession
-
-from sparkrisk.operators import classification, experiments, sampling
-from sparkrisk.operators.classification import Bootstrap
-from sparkrisk.operators.cleaning import complete_lines, narrow_for_training, usable
-from sparkrisk.operators.fraud_model import (
-    FitSettings,
-    as_linear_model,
-    fit_classifier,
-    scaled_coefficients,
-    with_probability,
+from pyspark.sql import DataFrame, SparkSession
+
+from sparkrisk.frames import local_frame
+from sparkrisk.jobs.training import (
+    SPLIT_SEED,
+    TEST_SHARE,
+    build_training_set,
+    fit_and_score_held_out,
+    fit_to_all,
+    train_and_promote,
 )
-from sparkrisk.operators.risk import (
-    FEATURES,
-    PERCENT,
-    narrow_percent,
-    risk_by_terminal,
-    risk_lookup,
-    with_known_features,
-    with_own_features,
-)
-from sparkrisk.operators.rows import keep_greatest
+from sparkrisk.operators import sampling
+from sparkrisk.operators.cleaning import narrow_for_training
+from sparkrisk.operators.fraud_model import FitSettings, scaled_coefficients, with_probability
+from sparkrisk.operators.risk import PERCENT, narrow_percent, with_own_features
 from sparkrisk.operators.scaling import SCALED_COLUMNS, feature_ranges, scale
-from sparkrisk.operators.scoring import LinearModel, score
 from sparkrisk.operators.service import valid_requests
-from sparkrisk.plans.day_files import archived_lines
-from sparkrisk.plans.service import request_log
-from sparkrisk.plans.transactions import usable_history
+from sparkrisk.plans.inputs import archived_lines, request_log, usable_history
+from sparkrisk.scratch import scratch_folder
 from sparkrisk.sources.models import ModelStore
-from sparkrisk.sources.run_log import RunLog, fresh_id
-from sparkrisk.sources.scratch import checkpoint, measure, scratch_folder, store
-from sparkrisk.sources.tables import local_frame, read_as, read_table, table_path
+from sparkrisk.sources.tables import read_table, table_path
 
-EXPERIMENT = "fraud_classifier"
 QUICK_RUN_ROWS = 20_000
-TEST_SHARE = 0.2
-SPLIT_SEED = 42
 
 _TO_CONVERGENCE = FitSettings(max_iterations=500, tolerance=1e-12)
-_SUMMARY_SCHEMA = (
-    "n_rows bigint, train_accuracy double, train_auc double, bootstrap_aucs array<double>, auc_mean double, "
-    "best_run_id bigint, p_value double, promoted boolean"
-)
 
 
 def prepare_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,62 +61,30 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED)
     return sampling.assign_side(read_table(spark, data_dir, "card_transactions"), ["transaction_id"], TEST_SHARE, seed)
 
 
-def build_training_set(lines: DataFrame, folder: str) -> DataFrame:
-    """Clean, balance and scale raw lines into ``folder/rows``; ``folder/ranges`` keeps the scaling for later."""
-    last_lines = keep_greatest(complete_lines(lines), ["file_name", "transaction_id"], ["line_id"])
-    needed = ["file_name", "transaction_id", "tx_datetime", "terminal_id", "tx_amount", "tx_fraud"]
-    transactions = checkpoint(usable(last_lines).select(needed))
-    # Without any fraud no terminal has a percent, so the set is empty whatever the factor.
-    factor = sampling.count_classes(transactions).first().factor or 1
-    rows = sampling.labelled(with_own_features(transactions))
-    scaled = scale(rows, store(feature_ranges(rows), f"{folder}/ranges"))
-    balanced = sampling.oversample(scaled, factor).selectExpr(
-        "file_name", "transaction_id", "int(copy_no) AS copy_no", "int(tx_fraud) AS tx_fraud", *SCALED_COLUMNS
-    )
-    return store(balanced, f"{folder}/rows")
-
-
 def training_set_from_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw day files to a stored, balanced and scaled training set."""
     return build_training_set(archived_lines(spark, data_dir), scratch_folder(spark, "training-set"))
 
 
-def balanced_features(transactions: DataFrame) -> DataFrame:
-    """The rows that the classifier is fitted to. The balancing factor counts rows that lack a feature too."""
-    factor = sampling.balancing_factor(transactions)
-    return sampling.oversample(with_own_features(transactions), factor)
-
-
 def fit_fraud_model_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the penalized classifier at its optimum; no rows unless there are both classes."""
-    schema = "term string, coefficient double"
     try:
-        balanced = balanced_features(usable_history(spark, data_dir))
-    except sampling.NoFraudError:
-        return local_frame(spark, [], schema)
-    rows = checkpoint(balanced.select(*FEATURES, "tx_fraud"))
-    found = measure(rows, has_both="min(tx_fraud) < max(tx_fraud)")
-    terms = scaled_coefficients(fit_classifier(rows, _TO_CONVERGENCE)) if found["has_both"] else {}
-    return local_frame(spark, terms.items(), schema)
+        terms = scaled_coefficients(fit_to_all(read_table(spark, data_dir, "card_transactions"), _TO_CONVERGENCE))
+    except sampling.MissingClassError:
+        terms = {}
+    return local_frame(spark, terms.items(), "term string, coefficient double")
 
 
 def train_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split first, then take risk, balance, scaling and fit from the train side alone, and score both sides."""
-    known = sampling.labelled(usable_history(spark, data_dir)).dropna(subset=["terminal_id", "tx_datetime"])
-    split = sampling.assign_side(known, ["transaction_id"], TEST_SHARE, SPLIT_SEED)
-    train = split.where("side = 'train'")
-    risk = risk_lookup(risk_by_terminal(train))
-    balanced = sampling.oversample(with_known_features(train, risk), sampling.balancing_factor(train))
-    pipeline = fit_classifier(checkpoint(balanced.select(*FEATURES, "tx_fraud")), FitSettings(max_iterations=100))
-    scored = narrow_percent(score(with_known_features(split, risk), as_linear_model(pipeline)))
+    """Both sides of a split, scored by a classifier on which the test side has had no influence."""
+    scored = fit_and_score_held_out(read_table(spark, data_dir, "card_transactions"), FitSettings(max_iterations=100))
     described = ["transaction_id", "tx_datetime", "terminal_id", "tx_amount", "tx_fraud"]
-    return scored.select(*described, "side", PERCENT, "probability", "prediction")
+    return narrow_percent(scored).select(*described, "side", PERCENT, "probability", "prediction")
 
 
 def save_reload_and_serve_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and reload the classifier, and answer every valid request with both copies."""
-    rows = checkpoint(balanced_features(usable_history(spark, data_dir)).select(*FEATURES, "tx_fraud"))
-    fitted = fit_classifier(rows, FitSettings())
+    fitted = fit_to_all(read_table(spark, data_dir, "card_transactions"))
     models = ModelStore(spark, scratch_folder(spark, "models"))
     models.save_pipeline("candidate", fitted)
     answers = valid_requests(request_log(spark, data_dir))
@@ -147,73 +94,8 @@ def save_reload_and_serve_model(spark: SparkSession, data_dir: str) -> DataFrame
     return answers.selectExpr("request_id", "probability_before", "probability_after", pred)
 
 
-def train_and_promote(
-    spark: SparkSession,
-    transactions_path: str,
-    model_folder: str,
-    log_folder: str,
-    past_metrics: DataFrame | None = None,
-    settings: FitSettings = FitSettings(),
-    bootstrap: Bootstrap = Bootstrap(),
-) -> DataFrame:
-    """Train a classifier, and put it into service if it beats the best earlier run significantly.
-
-    Earlier runs are those in the log and in ``past_metrics``, a metric table from elsewhere. The new run is logged
-    only after the comparison, so it never meets itself. Its pipeline is saved as ``run-<id>`` whether or not it is
-    promoted. Returns a one-row summary.
-
-    Rows are split after oversampling, so copies of a fraud row fall on both sides and the areas are optimistic.
-    They compare with those of earlier runs; ``train_without_leakage`` tells what to expect of new data.
-    """
-    started_at, run_id = datetime.now(timezone.utc), fresh_id()
-    models, log = ModelStore(spark, model_folder), RunLog(spark, log_folder)
-
-    balanced = balanced_features(usable(read_as(spark, transactions_path, "card_transactions")))
-    split = sampling.assign_side(balanced, ["transaction_id", *FEATURES, "copy_no"], TEST_SHARE, SPLIT_SEED)
-    rows = checkpoint(split.select(*FEATURES, "tx_fraud", "side"))
-    pipeline = fit_classifier(rows.where("side = 'train'"), settings, scale_on=rows)
-    models.save_pipeline(f"run-{run_id}", pipeline)
-
-    model = as_linear_model(pipeline)
-    accuracy, train_auc, areas = _evaluate(rows, model, bootstrap)
-    verdict = _challenge(areas, log.metrics() if past_metrics is None else log.metrics().unionByName(past_metrics))
-    if verdict.promoted:
-        models.publish(model)
-
-    log.log_run(run_id, EXPERIMENT, {**asdict(settings), **asdict(bootstrap), "promoted": verdict.promoted}, started_at)
-    histories = {
-        "train_accuracy": [accuracy],
-        "train_roc_auc": [train_auc],
-        experiments.SCORE_KEY: areas,
-        "roc_auc_mean": [verdict.auc_mean],
-        "p_value": [verdict.p_value],
-    }
-    log.log_values(run_id, histories)
-    return local_frame(spark, [(rows.count(), accuracy, train_auc, areas, *verdict)], _SUMMARY_SCHEMA)
-
-
 def train_and_promote_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``train_and_promote`` on the stored history, against the best run in the stored metric log."""
+    """Train on the stored history, and promote the model if it beats the best logged run significantly."""
     folder = scratch_folder(spark, "training")
     history, past_metrics = table_path(data_dir, "card_transactions"), read_table(spark, data_dir, "run_metrics")
     return train_and_promote(spark, history, f"{folder}/models", f"{folder}/log", past_metrics)
-
-
-def _evaluate(rows: DataFrame, model: LinearModel, bootstrap: Bootstrap) -> tuple[float, float, list[float | None]]:
-    """Accuracy and ROC area of the train side, and the ROC areas of the test side's resamples."""
-    train, test = (score(rows.where(f"side = '{side}'"), model) for side in ("train", "test"))
-    whole_train = classification.margin_counts(train, []).selectExpr("0 AS replicate", "*")
-    resamples = classification.resample(classification.margin_counts(test, []), [], bootstrap)
-    ranked = classification.roc_area(whole_train.unionByName(resamples), ["replicate"])
-    areas = dict(ranked.select("replicate", "auc").collect())
-    accuracy = classification.confusion(train, []).first().accuracy
-    return accuracy, areas.get(0), [areas.get(replicate + 1) for replicate in range(bootstrap.replicates)]
-
-
-def _challenge(areas: list[float | None], earlier_metrics: DataFrame) -> Row:
-    """``auc_mean``, ``best_run_id``, ``p_value`` and ``promoted`` for a run with these ROC areas."""
-    own = local_frame(earlier_metrics.sparkSession, [(area,) for area in areas], "auc double")
-    scores = own.selectExpr(experiments.score_summary("auc")).scalar()
-    rival = experiments.best_runs(experiments.run_scores(earlier_metrics), [])
-    decision = experiments.decide_promotion(rival.withColumn("scores", scores))
-    return decision.selectExpr("scores.mean AS auc_mean", "best.run_id AS best_run_id", "p_value", "promoted").first()

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from sparkrisk.frames import measure
+from sparkrisk.jobs.transactions import clean_day
 from sparkrisk.operators import cleaning, risk
+from sparkrisk.plans.inputs import usable_history
+from sparkrisk.scratch import scratch_folder
 from sparkrisk.sources.daily_table import DailyTable
-from sparkrisk.sources.keyed_table import KeyedTable
-from sparkrisk.sources.scratch import scratch_folder
 from sparkrisk.sources.tables import read_table
 
 
-def usable_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored transactions that are fit for training and evaluation."""
-    return cleaning.usable(read_table(spark, data_dir, "card_transactions"))
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rows before cleaning, without the incomplete ones, and without repeated ids as well."""
+    return cleaning.count_survivors(read_table(spark, data_dir, "card_transactions"))
 
 
 def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +32,9 @@ def overwrite_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history by day, clean the latest day in place, and return the whole table."""
     table = DailyTable(spark, f"{scratch_folder(spark, 'daily')}/transactions")
     table.create(read_table(spark, data_dir, "card_transactions"))
-    latest = table.read().agg(F.max("tx_date")).first()[0]
+    latest = measure(table.read(), latest="max(tx_date)")["latest"]
     if latest is not None:
-        table.replace_day(latest, cleaning.drop_incomplete(table.read_day(latest)))
+        clean_day(table, latest)
     return table.read()
 
 
@@ -51,15 +52,3 @@ def terminal_risk_before_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its terminal's record on earlier days, so that no label leaks into its own feature."""
     history = usable_history(spark, data_dir).select("transaction_id", "tx_datetime", "terminal_id", "tx_fraud")
     return risk.narrow_percent(risk.attach_prior_risk(history), "prior_percent")
-
-
-def add_load_to_risk_table(table: KeyedTable, load_name: str, transactions: DataFrame) -> None:
-    """Count a load of transactions into the stored table keyed by ``terminal_id``, without reading history.
-
-    Counting isn't repeatable, so the names of the loads are committed together with their counts, and a load whose
-    name is known is ignored.
-    """
-    loaded = table.progress() or []
-    if load_name not in loaded:
-        counts = risk.count_frauds(cleaning.usable(transactions).where("terminal_id IS NOT NULL"))
-        table.upsert(counts, risk.merge_counts, progress=[*loaded, load_name])

@@ -16,6 +16,12 @@ def with_features(transactions: str) -> str:
     """
 
 
+SURVIVORS_PER_DAY = f"""
+SELECT tx_datetime::DATE AS tx_date, count(*) AS n_rows, count(*) FILTER ({IS_COMPLETE}) AS n_complete,
+    count(DISTINCT transaction_id) FILTER ({IS_COMPLETE}) AS n_kept, n_kept / n_rows AS kept_share
+FROM card_transactions GROUP BY tx_date
+"""
+
 LATEST_COMPLETE_ROWS = f"""
 SELECT *, count(*) OVER (PARTITION BY transaction_id) AS copies
 FROM card_transactions WHERE {IS_COMPLETE}

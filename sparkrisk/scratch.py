@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkrisk.sources.files import FileSystem
+from sparkrisk.files import FileSystem
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,32 +27,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into shared storage and continue from there."""
+    """Compute the rows once into shared storage and continue from there, with the same partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def measure(rows: DataFrame, **aggregates: str) -> dict[str, Any]:
-    """The values of SQL aggregates over all rows.
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the rows as a new Parquet table, in a scratch folder unless a path is given, and read them back.
 
-    An ``Observation`` would save this pass, but in Spark 4.1 it leaves the session unserializable, after which no
-    freshly fitted Spark ML classifier can be applied.
+    For many rows that are read several times this beats ``checkpoint``, since each reader takes only its columns.
     """
-    return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).collect()[0].asDict()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for the actions inside the block. Lost partitions are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def store(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the rows as a new Parquet table, in a scratch folder unless a path is given, and read them back."""
     path = path or f"{scratch_folder(rows.sparkSession, 'table')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+# The library's own settings: the fewest rows that are worth a task of their own in an ordered scan, the largest
+# table that is broadcast, and how much input a batch of a file stream takes for each core.
 ROWS_PER_SLICE = "spark.sparkrisk.rowsPerSlice"
 MAX_BROADCAST_BYTES = "spark.sparkrisk.maxBroadcastBytes"
+BATCH_BYTES_PER_CORE = "spark.sparkrisk.batchBytesPerCore"
 
-_LIMITS = {ROWS_PER_SLICE: 100_000, MAX_BROADCAST_BYTES: 64 * 1024 * 1024}
+_LIMITS = {ROWS_PER_SLICE: 100_000, MAX_BROADCAST_BYTES: 64 * 2**20, BATCH_BYTES_PER_CORE: 128 * 2**20}
 
 # Applied only where the session doesn't say otherwise.
 _PREFERRED = {
@@ -47,11 +51,26 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def in_utc(time: datetime) -> datetime:
+    """A time without a zone means UTC here, where PySpark would take it as the machine's local time."""
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def limit(spark: SparkSession, key: str) -> int:
-    """The session's value for ``ROWS_PER_SLICE`` or ``MAX_BROADCAST_BYTES``."""
+    """The session's value for one of the library's own settings."""
     return int(spark.conf.get(key, str(_LIMITS[key])))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that read a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def bytes_per_batch(spark: SparkSession) -> int:
+    """How much input one batch of a file stream may take: about one task for every core."""
+    return limit(spark, BATCH_BYTES_PER_CORE) * cores(spark)

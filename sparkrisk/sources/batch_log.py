@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -9,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
-from sparkrisk.sources.files import FileSystem
-from sparkrisk.sources.scratch import measure
-from sparkrisk.sources.tables import local_frame
+from sparkrisk.files import FileSystem
+from sparkrisk.frames import local_frame, measure
 
 _PREFIX = "batch="
 _NOTE = "_committed.json"
@@ -59,8 +59,11 @@ class BatchLog:
 
     def numbers(self) -> list[int]:
         """The batches that count, ascending."""
-        names = (name for name in self._files.names_in(self.folder) if name.startswith(_PREFIX))
-        return sorted(filter(self.has, (int(name.removeprefix(_PREFIX)) for name in names)))
+        return [number for number in self._attempted() if self.has(number)]
+
+    def latest(self, up_to: float = math.inf) -> int:
+        """The highest batch that counts and isn't above ``up_to``, or -1."""
+        return next((number for number in reversed(self._attempted()) if number <= up_to and self.has(number)), -1)
 
     def read(self, numbers: Sequence[int] | None = None, empty_schema: str | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their number as ``batch``."""
@@ -72,5 +75,9 @@ class BatchLog:
         schema = StructType.fromJson(self.note(numbers[-1])["schema"]).add("batch", LongType())
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*map(self._path, numbers))
 
+    def _attempted(self) -> list[int]:
+        names = self._files.names_in(self.folder)
+        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+
     def _path(self, number: int) -> str:
         return f"{self.folder}/{_PREFIX}{number}"

@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrisk.frames import measure
+from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
+from sparkrisk.scratch import checkpoint
 from sparkrisk.session import configure
-from sparkrisk.sources.scratch import checkpoint, measure
-from sparkrisk.sources.tables import TRANSACTION_FIELDS, ddl
 
 
 @dataclass(frozen=True)

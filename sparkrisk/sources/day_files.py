@@ -14,9 +14,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.session import configure
-from sparkrisk.sources.files import FileSystem
-from sparkrisk.sources.tables import TRANSACTION_FIELDS, ddl, local_frame
+from sparkrisk.files import FileSystem
+from sparkrisk.frames import local_frame
+from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
+from sparkrisk.session import bytes_per_batch, configure
 
 SUFFIX = ".txt"
 
@@ -57,11 +58,10 @@ class LandingFolder:
         line_id = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS line)"
         return text.selectExpr(f"{_FILE_NAME} AS file_name", f"{line_id} AS line_id", "value AS line_text")
 
-    def watch(self, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The lines of the day files as a stream: ``file_name``, ``line_text``."""
-        reader = configure(self.spark).readStream.options(**self._options())
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    def watch(self) -> DataFrame:
+        """The lines of the day files as a stream of bounded batches: ``file_name``, ``line_text``."""
+        options = {**self._options(), "maxBytesPerTrigger": bytes_per_batch(self.spark)}
+        reader = configure(self.spark).readStream.options(**options)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         text = reader.option("maxFileAge", "36500d").text(self.path)
         return only_day_files(text.selectExpr(f"{_FILE_NAME} AS file_name", "value AS line_text"))
@@ -85,17 +85,14 @@ class OutputFolder:
     spark: SparkSession
     path: str
 
-    def listing(self) -> DataFrame:
-        """The names of the folder's entries, as ``object_key``."""
-        entries = FileSystem(self.spark, self.path).names_in(self.path)
-        visible = [(unquote(entry),) for entry in entries if not _is_hidden(entry)]
-        return local_frame(self.spark, visible, "object_key string")
+    def lacking(self, names: Collection[str]) -> list[str]:
+        """Those of the day files that have no output."""
+        present = set(FileSystem(self.spark, self.path).names_in(self.path))
+        return [name for name in names if _output_name(name) not in present]
 
     def location(self, name: str) -> str:
-        """The output of a day file. Characters that mean something in a path are percent-encoded."""
-        special = r"^[_.]|[\x00-\x1f%/:\\*?\[\]{}]"
-        entry = re.sub(special, lambda match: f"%{ord(match[0]):02X}", f"{name.removesuffix(SUFFIX)}.parquet")
-        return f"{self.path}/{entry}"
+        """Where the output of a day file lies."""
+        return f"{self.path}/{_output_name(name)}"
 
     def write(self, transactions: DataFrame, names: Collection[str]) -> None:
         """Write the outputs of the named files, replacing any that exist; a file without rows gets an empty one.
@@ -103,6 +100,8 @@ class OutputFolder:
         All files are written by one job, into a hidden folder. A new output is then renamed into place, so a run
         that stops leaves whole outputs or none.
         """
+        if not names:
+            return
         files = FileSystem(self.spark, self.path)
         staging = files.make_temporary_folder(self.path, "_staging")
         rows = transactions.select("file_name", *TRANSACTION_FIELDS)
@@ -130,6 +129,12 @@ def only_day_files(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_name").endswith(SUFFIX))
 
 
+def _output_name(name: str) -> str:
+    """Characters that would hide the output, or that mean something in a path, are percent-encoded."""
+    special = r"^[_.]|[\x00-\x1f%/:\\*?\[\]{}]"
+    return re.sub(special, lambda match: f"%{ord(match[0]):02X}", f"{name.removesuffix(SUFFIX)}.parquet")
+
+
 def _is_hidden(entry: str) -> bool:
     return entry.startswith(("_", "."))
 

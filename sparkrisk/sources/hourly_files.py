@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkrisk.schemas import SCHEMAS
 from sparkrisk.session import configure
-from sparkrisk.sources.tables import SCHEMAS
 
 _FORMAT = {"header": "true", "dateFormat": "yyyy-MM-dd", "nullValue": ""}
 

@@ -8,17 +8,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from sparkrisk.frames import cached
 from sparkrisk.operators.rows import keep_greatest
 from sparkrisk.sources.batch_log import BatchLog
-from sparkrisk.sources.scratch import cached
 
 
 class KeyedTable:
     """Versions 0, 1, 2, ... of a table, for one writer at a time. Keys must not be null.
 
-    A version stores only the rows that it inserts or replaces, in ``changes``, which doubles as a change feed.
-    So an upsert writes as much as it brings, and one that stops midway leaves the earlier version as it was.
-    Every ``snapshot_every`` versions the whole table is written out, and readers need nothing older than that.
+    A version stores only the rows that it brings, in ``changes``. So a load writes no more than its own size, and
+    one that stops midway leaves the earlier version as it was. Every ``snapshot_every`` versions the whole table is
+    written out, and readers need nothing older than that.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot_every: int = 20):
@@ -30,7 +30,7 @@ class KeyedTable:
 
     def latest_version(self) -> int:
         """The newest version, or -1 before the first."""
-        return max(self.changes.numbers(), default=-1)
+        return self.changes.latest()
 
     def progress(self) -> Any:
         """What the writer stored with the newest version to know where to continue; None before the first."""
@@ -42,7 +42,7 @@ class KeyedTable:
     ) -> DataFrame:
         """The table at a version, by default the newest; only the keys that occur in ``among``, if given."""
         version = self.latest_version() if version is None else version
-        base = max((number for number in self._snapshots.numbers() if number <= version), default=-1)
+        base = self._snapshots.latest(up_to=version)
         if base < 0:
             rows = self.changes.read(range(version + 1), empty_schema)
         elif base == version:
@@ -52,35 +52,40 @@ class KeyedTable:
         if among is not None:
             rows = rows.join(among, self.keys, "left_semi").select(rows.columns)
         if version not in (0, base):
-            rows = keep_greatest(rows, self.keys, ["batch"])
+            rows = keep_greatest(rows, self.keys, [*self.changes.note(version)["precedence"], "batch"])
         return rows.drop("batch")
 
-    def publish(self, changed: DataFrame, version: int, progress: Any = None) -> None:
-        """Store the new rows of some keys as the given version."""
-        self.changes.write(changed, version, {"progress": progress})
-        if (version + 1) % self._snapshot_every == 0:
-            self._snapshots.write(self.read(version), version)
+    def upsert(self, load: DataFrame, precedence: Sequence[str], progress: Any = None) -> None:
+        """Add a load as the next version. Of a key's rows, old or new, the greatest by ``precedence`` counts.
 
-    def sink(self, aggregate: DataFrame) -> DataStreamWriter:
-        """Have a streaming aggregate publish the rows that each batch changes."""
-        return aggregate.writeStream.outputMode("update").foreachBatch(self.publish)
+        The choice between old and new is left to readers and snapshots, so the stored rows aren't even read.
+        """
+        self._commit(keep_greatest(load, self.keys, precedence), self.latest_version() + 1, progress, precedence)
 
-    def upsert(
-        self,
-        load: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-        version: int | None = None,
-        progress: Any = None,
+    def accumulate(
+        self, load: DataFrame, merge: Callable[[DataFrame], DataFrame], version: int | None = None, progress: Any = None
     ) -> None:
-        """Merge a load into the table as the given version, by default the next.
+        """Combine a load with the stored rows of its keys, as the given version or else the next.
 
-        ``merge`` reduces rows to one per key. It is applied to the load, and then to the result together with the
-        stored rows of the same keys.
+        ``merge`` reduces rows to one per key, for example by adding up their counts.
         """
         version = self.latest_version() + 1 if version is None else version
         if version == 0:
-            self.publish(merge(load), version, progress)
+            self._commit(merge(load), version, progress)
             return
         with cached(merge(load)) as incoming:
             stored = self.read(version - 1, among=incoming)
-            self.publish(merge(stored.unionByName(incoming)), version, progress)
+            self._commit(merge(stored.unionByName(incoming)), version, progress)
+
+    def publish(self, changed: DataFrame, version: int) -> None:
+        """Replace the rows of some keys, as the given version. Publishing a version again changes nothing."""
+        self._commit(changed, version)
+
+    def sink(self, aggregate: DataFrame) -> DataStreamWriter:
+        """Have a streaming aggregate publish the rows that each batch changes."""
+        return aggregate.writeStream.outputMode("update").foreachBatch(self.publish)
+
+    def _commit(self, rows: DataFrame, version: int, progress: Any = None, precedence: Sequence[str] = ()) -> None:
+        self.changes.write(rows, version, {"progress": progress, "precedence": list(precedence)})
+        if (version + 1) % self._snapshot_every == 0:
+            self._snapshots.write(self.read(version), version)

@@ -9,10 +9,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrisk.files import FileSystem
+from sparkrisk.frames import at_most, local_frame, measure
 from sparkrisk.operators.risk import SHORT_NAMES
 from sparkrisk.operators.scoring import LinearModel
-from sparkrisk.sources.files import FileSystem
-from sparkrisk.sources.tables import SCHEMAS, local_frame, read_table, table_path
+from sparkrisk.schemas import SCHEMAS
+from sparkrisk.sources.tables import read_table, table_path
 
 # Weights become literals in the plan, so the number of models that are evaluated together has to be bounded.
 MAX_MODELS = 1_000
@@ -26,21 +28,18 @@ class ModelStore:
     folder: str
 
     def in_service(self) -> LinearModel:
-        newest = self._newest(1)
-        if not newest:
+        newest = self._table().orderBy(F.desc("model_id")).first()
+        if newest is None:
             raise LookupError(f"No model has been published in {self.folder}")
-        return _as_model(newest[0])
+        return _as_model(newest)
 
     def all_models(self) -> dict[int, LinearModel]:
-        """Every published model by its id, ascending."""
-        rows = self._newest(MAX_MODELS + 1)
-        if len(rows) > MAX_MODELS:
-            raise ValueError(f"{self.folder} holds more than {MAX_MODELS} models; evaluate them in smaller sets")
-        return {row.model_id: _as_model(row) for row in reversed(rows)}
+        """Every published model by its id."""
+        return {row.model_id: _as_model(row) for row in at_most(self._table(), MAX_MODELS, "saved models")}
 
     def publish(self, model: LinearModel) -> int:
         """Put a model into service under the next id, and return that id."""
-        model_id = max((row.model_id for row in self._newest(1)), default=0) + 1
+        model_id = measure(self._table(), next_id="coalesce(max(model_id), 0) + 1")["next_id"]
         row = (model_id, datetime.now(timezone.utc), model.intercept, *model.weights)
         published = local_frame(self.spark, [row], SCHEMAS["saved_models"])
         published.write.mode("append").parquet(table_path(self.folder, "saved_models"))
@@ -53,11 +52,10 @@ class ModelStore:
     def load_pipeline(self, name: str) -> PipelineModel:
         return PipelineModel.load(f"{self.folder}/pipelines/{name}")
 
-    def _newest(self, count: int) -> list[Row]:
-        if not FileSystem(self.spark, self.folder).exists(table_path(self.folder, "saved_models")):
-            return []
-        table: DataFrame = read_table(self.spark, self.folder, "saved_models")
-        return table.orderBy(F.desc("model_id")).take(count)
+    def _table(self) -> DataFrame:
+        if FileSystem(self.spark, self.folder).exists(table_path(self.folder, "saved_models")):
+            return read_table(self.spark, self.folder, "saved_models")
+        return local_frame(self.spark, [], SCHEMAS["saved_models"])
 
 
 def _as_model(row: Row) -> LinearModel:

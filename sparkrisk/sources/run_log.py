@@ -10,9 +10,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrisk.frames import local_frame
 from sparkrisk.operators.joins import lookup_join
+from sparkrisk.schemas import SCHEMAS
 from sparkrisk.sources.batch_log import BatchLog
-from sparkrisk.sources.tables import SCHEMAS, local_frame
 
 METRIC_COLUMNS = ["run_id", "metric_key", "metric_value", "metric_step", "logged_at"]
 
@@ -87,8 +88,11 @@ class RunLog:
         ``params`` maps parameter names to columns, and ``metrics`` names columns that are logged under their name.
         """
         write_id = fresh_id()
-        rows = results.selectExpr("*", f"shiftrightunsigned(xxhash64({write_id}L, {key}), 1) AS run_id")
-        entries = (f"struct('{name}' AS param_key, string({column}) AS param_value)" for name, column in params.items())
+        rows = results.withColumn("run_id", F.shiftrightunsigned(F.xxhash64(F.lit(write_id), key), 1))
+        entries = [
+            F.struct(F.lit(name).alias("param_key"), F.col(column).cast("string").alias("param_value"))
+            for name, column in params.items()
+        ]
         runs = rows.select(
             "run_id",
             F.lit(stable_id(experiment)).alias("experiment_id"),
@@ -96,7 +100,7 @@ class RunLog:
             F.lit("FINISHED").alias("run_status"),
             F.now().alias("started_at"),
             F.now().alias("ended_at"),
-            F.expr(f"array({', '.join(entries)})").alias("params"),
+            F.array(*entries).alias("params"),
         )
         self._runs.write(runs, write_id)
         values = rows.unpivot("run_id", list(metrics), "metric_key", "metric_value").where("metric_value IS NOT NULL")

@@ -1,65 +1,11 @@
-"""The input tables and their declared schemas. Timestamps carry no zone and mean UTC."""
+"""Reading the input tables, which lie side by side in one folder."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from sparkrisk.session import configure
-
-# The nine fields of a transaction, in the order in which files and messages carry them.
-TRANSACTION_FIELDS = {
-    "transaction_id": "bigint",
-    "tx_datetime": "timestamp",
-    "customer_id": "bigint",
-    "terminal_id": "bigint",
-    "tx_amount": "double",
-    "tx_time_seconds": "bigint",
-    "tx_time_days": "bigint",
-    "tx_fraud": "bigint",
-    "tx_fraud_scenario": "bigint",
-}
-
 
-def ddl(fields: Mapping[str, str]) -> str:
-    """A schema string for a mapping from column name to type."""
-    return ", ".join(f"{name} {sql_type}" for name, sql_type in fields.items())
-
-
-SCHEMAS = {
-    "card_transactions": ddl(TRANSACTION_FIELDS),
-    "day_file_lines": "line_id bigint, file_name string, line_text string",
-    "result_objects": "object_key string, size_bytes bigint, modified_at timestamp",
-    "tx_messages": (
-        "message_id bigint, poll_id bigint, topic_partition int, msg_offset bigint, sent_at timestamp, "
-        "msg_key binary, msg_value binary"
-    ),
-    "scoring_requests": "request_id bigint, received_at timestamp, pod string, request_body string",
-    "saved_models": (
-        "model_id bigint, saved_at timestamp, intercept double, w_terminal double, w_hour double, "
-        "w_amount double, w_percent double"
-    ),
-    "order_items": (
-        "order_item_id bigint, customer_id bigint, order_item_work_dt timestamp, order_item_create_dt timestamp, "
-        "order_qty_cnt bigint, order_cost_with_tax_amt float, item_name string"
-    ),
-    "feature_requests": "lookup_id bigint, customer_id bigint, event_timestamp timestamp, tax_value float",
-    "rental_hours": (
-        "reading_id bigint, station_id bigint, dteday date, hr int, season int, mnth int, weekday int, "
-        "holiday int, workingday int, weathersit int, temp double, atemp double, hum double, windspeed double, "
-        "cnt bigint, forecast double"
-    ),
-    "monitor_batches": "batch_id bigint, begin_ts timestamp, end_ts timestamp",
-    "model_runs": (
-        "run_id bigint, experiment_id bigint, run_name string, run_status string, started_at timestamp, "
-        "ended_at timestamp, params array<struct<param_key: string, param_value: string>>"
-    ),
-    "run_metrics": "run_id bigint, metric_key string, metric_value double, metric_step bigint, logged_at timestamp",
-}
+from sparkrisk.schemas import SCHEMAS
+from sparkrisk.session import bytes_per_batch, configure
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -77,11 +23,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A handful of Python rows, such as a job's summary, as a DataFrame.
-
-    Going through Arrow embeds the rows in the plan, where a list would start a Python worker on every core.
-    """
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of the input tables in place as a stream, in bounded batches of whole files and in no set order."""
+    reader = configure(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch(spark))
+    # A stream refuses the path of a single file, but takes a pattern that matches only that file or folder.
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -8,9 +8,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from sparkrisk.session import configure
-from sparkrisk.sources.tables import SCHEMAS
+from sparkrisk.schemas import SCHEMAS
+from sparkrisk.session import bytes_per_batch, configure
 
+MESSAGES_PER_BATCH = 30_000
+
+_KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
 
 
@@ -21,7 +24,7 @@ class KafkaTopic:
     servers: str
     name: str
     settings: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_messages_per_batch: int = 30_000
+    max_messages_per_batch: int = MESSAGES_PER_BATCH
 
     def source_options(self) -> dict[str, str]:
         """Start from the earliest message, and wait up to three seconds for a batch to fill a little."""
@@ -58,11 +61,10 @@ class FolderTopic:
     """The same interface over Parquet files. To be subscribed to, they need the columns of ``tx_messages``."""
 
     path: str
-    max_bytes_per_batch: int = 256 * 1024 * 1024
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         reader = configure(spark).readStream.schema(SCHEMAS["tx_messages"])
-        return reader.option("maxBytesPerTrigger", self.max_bytes_per_batch).parquet(self.path)
+        return reader.option("maxBytesPerTrigger", bytes_per_batch(spark)).parquet(self.path)
 
     def send(self, messages: DataFrame) -> None:
         messages.write.mode("append").parquet(self.path)
@@ -78,6 +80,16 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
+def topic_at(location: str, settings: Mapping[str, str], max_messages_per_batch: int = MESSAGES_PER_BATCH) -> Topic:
+    """The topic that ``kafka://SERVERS/TOPIC`` names; any other location is a folder."""
+    if not location.startswith(_KAFKA_SCHEME):
+        return FolderTopic(location)
+    servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not (servers and name):
+        raise ValueError(f"Expected kafka://SERVERS/TOPIC, not {location}")
+    return KafkaTopic(servers, name, settings, max_messages_per_batch)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Give Kafka's records the columns of ``tx_messages``.
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sparkrisk.files import FileSystem
+from sparkrisk.frames import measure
 from sparkrisk.operators.cleaning import clean_lines
-from sparkrisk.sources.files import FileSystem
-from sparkrisk.sources.scratch import cached
-from sparkrisk.sources.tables import TRANSACTION_FIELDS, ddl
+from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
 
 _KEY = ["file_name", "transaction_id"]
 
@@ -23,12 +23,14 @@ def clean_arriving_files(lines: DataFrame, output: str) -> DataStreamWriter:
     FileSystem(lines.sparkSession, output).make_folder(output)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(clean_lines(batch)) as cleaned:
-            names = cleaned.agg(F.collect_set("file_name")).first()[0]
+        cleaned = clean_lines(batch)
+        if batch_id > 0:
+            # The names, no more than the stream has just listed, keep all other files' outputs from being read.
+            names = measure(batch, names="collect_set(file_name)")["names"]
             same_files = F.col("file_name").isin(names) & (F.col("batch") < batch_id)
-            fresh = cleaned.join(read_cleaned(batch.sparkSession, output).where(same_files), _KEY, "left_anti")
-            writer = fresh.withColumn("batch", F.lit(batch_id)).write.partitionBy("file_name", "batch")
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output)
+            cleaned = cleaned.join(read_cleaned(batch.sparkSession, output).where(same_files), _KEY, "left_anti")
+        writer = cleaned.withColumn("batch", F.lit(batch_id)).write.partitionBy("file_name", "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output)
 
     return lines.writeStream.foreachBatch(write)
 

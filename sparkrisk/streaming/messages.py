@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from sparkrisk.operators.cleaning import repair
 from sparkrisk.operators.rows import keep_least
 from sparkrisk.operators.wire import parse_messages, well_formed
+from sparkrisk.schemas import TRANSACTION_FIELDS
 from sparkrisk.sources.batch_log import BatchLog
-from sparkrisk.sources.tables import TRANSACTION_FIELDS
 
 
 def store_parsed(messages: DataFrame, output: BatchLog) -> DataStreamWriter:

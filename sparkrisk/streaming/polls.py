@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sparkrisk.frames import cached, local_frame
 from sparkrisk.functions.numeric import double
 from sparkrisk.operators.cleaning import repair
 from sparkrisk.operators.joins import Lookup, lookup_join
@@ -21,11 +22,10 @@ from sparkrisk.operators.risk import PERCENT, count_frauds, merge_counts, narrow
 from sparkrisk.operators.rows import keep_least
 from sparkrisk.operators.scoring import LinearModel, score
 from sparkrisk.operators.wire import JSON_KEYS, as_keyed_json, parse_messages, well_formed
+from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
 from sparkrisk.sources.batch_log import BatchLog
 from sparkrisk.sources.keyed_table import KeyedTable
 from sparkrisk.sources.run_log import RunLog, stable_id
-from sparkrisk.sources.scratch import cached
-from sparkrisk.sources.tables import TRANSACTION_FIELDS, ddl, local_frame
 from sparkrisk.sources.topics import Topic
 from sparkrisk.streaming.journal import Journal
 
@@ -121,7 +121,7 @@ def track_terminal_risk(messages: DataFrame, table: KeyedTable) -> DataStreamWri
         if batch.earlier is not None:
             counted_before = count_frauds(first_per_poll(batch.earlier))
             counts = counts.union(counted_before.selectExpr("terminal_id", "-cnt_transactions", "-cnt_frauds"))
-        table.upsert(counts, merge_counts, batch.batch_id)
+        table.accumulate(counts, merge_counts, batch.batch_id)
 
     return for_each_poll_batch(messages, table.folder, process)
 

@@ -7,9 +7,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sparkrisk.files import FileSystem
 from sparkrisk.operators.loads import load_ends, number_loads
-from sparkrisk.sources.files import FileSystem
-from sparkrisk.sources.scratch import scratch_folder
+from sparkrisk.scratch import scratch_folder
+from sparkrisk.session import cores
 
 _MIN_DELIVERIES = 2
 _MAX_ROWS_PER_CORE = 500_000
@@ -28,7 +29,7 @@ def run_available(writer: DataStreamWriter, progress: str) -> None:
 
 
 class Replay:
-    """An archived table as a stream, for backfills and for trying a job on past traffic.
+    """An archived table as a stream in its original order, for backfills and for trying a job on past traffic.
 
     The rows are divided, unchanged, into deliveries of bounded size in the order of the integer SQL expression
     ``position``. Each delivery is moved whole into the folder that ``stream`` watches.
@@ -40,9 +41,9 @@ class Replay:
         self.progress = f"{self.folder}/progress"
         self._files = FileSystem(spark, self.folder)
 
-        n_rows, cores = rows.count(), spark.sparkContext.defaultParallelism
-        n_deliveries = n_deliveries or max(_MIN_DELIVERIES, math.ceil(n_rows / cores / _MAX_ROWS_PER_CORE))
-        rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(n_rows / n_deliveries / cores))
+        n_rows = rows.count()
+        n_deliveries = n_deliveries or max(_MIN_DELIVERIES, math.ceil(n_rows / cores(spark) / _MAX_ROWS_PER_CORE))
+        rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(n_rows / n_deliveries / cores(spark)))
         numbered = number_loads(rows, position, load_ends(rows, position, n_deliveries), "delivery")
         numbered.write.option("maxRecordsPerFile", rows_per_file).partitionBy("delivery").parquet(self._at("waiting"))
         if n_rows == 0:

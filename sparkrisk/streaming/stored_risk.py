@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from sparkrisk.operators.risk import PERCENT, narrow_percent, risk_lookup, with_known_features
 from sparkrisk.operators.scoring import LinearModel, score
 from sparkrisk.operators.wire import as_keyed_json, parse_messages, well_formed
-from sparkrisk.sources.tables import ddl
+from sparkrisk.schemas import ddl
 from sparkrisk.sources.topics import Topic
 
 ANSWER_FIELDS = {

@@ -11,7 +11,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparkrisk.sources.tables import SCHEMAS, table_path
+from sparkrisk.schemas import SCHEMAS
+from sparkrisk.sources.tables import table_path
 
 
 def duck(data_dir: str, sql: str) -> pa.Table:

@@ -15,7 +15,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sparkrisk.sources.tables import SCHEMAS, table_path
+from sparkrisk.schemas import SCHEMAS
+from sparkrisk.sources.tables import table_path
 
 NAN, INF = float("nan"), float("inf")
 LOWEST, HIGHEST = -(2**63), 2**63 - 1

@@ -34,6 +34,7 @@ STATEMENTS = {
     day_files.day_file_rejects: day_files_sql.REJECTED_LINES,
     day_files.merge_day_files: day_files_sql.MERGED_TRANSACTIONS,
     day_files.stream_day_files: day_files_sql.CLEANED_FILE_SUMMARY,
+    transactions.cleaning_funnel: transactions_sql.SURVIVORS_PER_DAY,
     transactions.dedup_transactions: transactions_sql.LATEST_COMPLETE_ROWS,
     transactions.repair_transactions: transactions_sql.REPAIRED_ROWS,
     transactions.overwrite_one_day: transactions_sql.TABLE_WITH_LAST_DAY_CLEANED,
@@ -50,6 +51,7 @@ STATEMENTS = {
     evaluation.confusion_metrics: evaluation_sql.CONFUSION_METRICS,
     evaluation.roc_auc: evaluation_sql.ROC_AREAS,
     evaluation.threshold_within_reject_limit: evaluation_sql.BEST_THRESHOLDS,
+    evaluation.recall_by_scenario: evaluation_sql.RECALL_PER_SCENARIO,
     evaluation.daily_reject_rate: evaluation_sql.DAILY_REJECT_RATES,
     experiments.run_overview: experiments_sql.RUN_OVERVIEW,
     experiments.metric_history: experiments_sql.METRIC_HISTORY,
@@ -86,8 +88,10 @@ STATEMENTS = {
     drift.drift_share_by_station: drift_sql.STATION_DRIFT,
     drift.training_serving_skew: drift_sql.TRAINING_SERVING_SKEW,
     demand.monitor_logged_forecasts: demand_sql.MONITORED_FORECASTS,
+    service.request_outcomes: service_sql.OUTCOMES_PER_MINUTE,
     service.zero_answers: service_sql.ZERO_ANSWERS,
     service.count_since_reset: service_sql.ALERT_COUNTERS,
+    service.alert_episodes: service_sql.ALERTS_FROM_100,
     service.stream_service_counters: service_sql.FINAL_COUNTERS,
     messages.stream_parse_messages: messages_sql.PARSED_MESSAGES,
     messages.stream_rejected_messages: messages_sql.REJECTED_MESSAGES,
@@ -114,6 +118,8 @@ SIZE_DEPENDENT = [
     quality.error_groups,
     quality.stream_batch_quality,
     drift.drift_wasserstein,
+    drift.drift_share_by_station,
+    demand.monitor_logged_forecasts,
     service.count_since_reset,
     messages.stream_score_transactions,
     messages.stream_score_stored_risk,
