@@ -51,7 +51,8 @@ def poisson(mean: str, u: str) -> str:
 def binomial(trials: str, chance: float, u: str) -> str:
     """How many of one or more ``trials`` succeed, as decided by the ``uniform`` draw ``u``."""
     p = double(chance)
-    counted = f"size(filter(sequence(1L, {trials}), trial -> {uniform([u, 'trial'], seed=0)} < {p}))"
+    each_trial = f"sequence(1L, least({trials}, {_MOST_COUNTED_TRIALS}))"
+    counted = f"size(filter({each_trial}, trial -> {uniform([u, 'trial'], seed=0)} < {p}))"
     drawn = f"bigint(rint({trials} * {p} + sqrt({trials} * {p} * (1 - {p})) * {_normal(u)}))"
     return f"""CASE
         WHEN {trials} = 1 THEN bigint({u} < {p})

@@ -101,9 +101,8 @@ def scan_in_order(
         for aggregates in passes:
             rows = _scan_within(rows, keys, order, aggregates)
     else:
-        rows = rows.withColumn("_group", F.struct(*keys)).withColumn("_place", F.struct("_group", *order))
-        cuts = _cut_points(rows, n_rows, n_slices)
-        rows = count_cuts_passed(rows, "_place", cuts, n_slices - 1, "_slice").drop("_place")
+        cuts = _cut_points(rows, keys, order, n_rows, n_slices)
+        rows = count_cuts_passed(_with_place(rows, keys, order), "_place", cuts, n_slices - 1, "_slice").drop("_place")
         for aggregates in passes:
             rows = _scan_slices(rows, keys, order, aggregates, cuts, n_slices)
     return rows.selectExpr(*map(quoted, result))
@@ -126,10 +125,15 @@ def _load_of_plain_window(rows: DataFrame, keys: Sequence[str]) -> tuple[int, in
     return sum(sizes), max(sizes, default=0)
 
 
-def _cut_points(rows: DataFrame, n_rows: int, n_slices: int) -> Column:
+def _with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_group", F.struct(*keys)).withColumn("_place", F.struct("_group", *order))
+
+
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int, n_slices: int) -> Column:
     """The last place of every slice but the final one, as a constant array."""
     fraction = min(1.0, min(_SAMPLES_PER_SLICE * n_slices, _MAX_SAMPLES) / n_rows)
-    sample = rows.select("_place").sample(fraction, seed=0).selectExpr("sort_array(collect_list(_place)) AS places")
+    places = _with_place(rows.select(*keys, *order).sample(fraction, seed=0), keys, order)
+    sample = places.selectExpr("sort_array(collect_list(_place)) AS places")
     picked = f"transform(sequence(1L, {n_slices - 1}), i -> get(places, int(i * size(places) div {n_slices})))"
     return embedded(sample.selectExpr(f"{picked} AS cuts")).scalar()
 

@@ -19,6 +19,8 @@ _LIMITS = {ROWS_PER_SLICE: 100_000, MAX_BROADCAST_BYTES: 64 * 2**20, BATCH_BYTES
 _PREFERRED = {
     # Unlike the default INT96, this type carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # By default every file counts as 4 MB more than it is, which packs a folder's few large files into one task.
+    "spark.sql.files.openCostInBytes": "256k",
     # Stream state grows with ids and customers, so it has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkrisk.files import FileSystem
 from sparkrisk.frames import local_frame
+from sparkrisk.operators.rows import compute_once
 from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
 from sparkrisk.session import bytes_per_batch, configure
 
@@ -56,7 +57,7 @@ class LandingFolder:
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", locations[name]) for name in sorted(set(names))]
         text = configure(self.spark).read.options(**self._options()).text(paths)
         line_id = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS line)"
-        return text.selectExpr(f"{_FILE_NAME} AS file_name", f"{line_id} AS line_id", "value AS line_text")
+        return _with_file_name(text, f"{line_id} AS line_id", "value AS line_text")
 
     def watch(self) -> DataFrame:
         """The lines of the day files as a stream of bounded batches: ``file_name``, ``line_text``."""
@@ -64,7 +65,7 @@ class LandingFolder:
         reader = configure(self.spark).readStream.options(**options)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         text = reader.option("maxFileAge", "36500d").text(self.path)
-        return only_day_files(text.selectExpr(f"{_FILE_NAME} AS file_name", "value AS line_text"))
+        return only_day_files(_with_file_name(text, "value AS line_text"))
 
     def _options(self) -> dict[str, str]:
         return {"recursiveFileLookup": "true", **({"lineSep": self.line_separator} if self.line_separator else {})}
@@ -107,7 +108,7 @@ class OutputFolder:
         rows = transactions.select("file_name", *TRANSACTION_FIELDS)
         rows.withColumn("output", F.col("file_name")).write.mode("append").partitionBy("output").parquet(staging)
         staged = {unquote(entry.removeprefix("output=")): f"{staging}/{entry}" for entry in files.names_in(staging)}
-        for name in set(names):
+        for name in sorted(set(names)):
             target = self.location(name)
             if name in staged and not files.exists(target):
                 files.rename(staged[name], target)
@@ -139,17 +140,20 @@ def _is_hidden(entry: str) -> bool:
     return entry.startswith(("_", "."))
 
 
+def _with_file_name(text: DataFrame, *columns: str) -> DataFrame:
+    """Select ``file_name`` and the given columns from a scan of text files.
+
+    Spark reports paths as URIs, and the name of a folder of parts was already encoded when it was written.
+    """
+    parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    placed = text.selectExpr(*columns, "_metadata.file_name AS _own", f"{parent} AS _parent")
+    folder_name = _percent_decoded(f"substr(_parent, {len(_PARTS) + 1})", times=2)
+    name = f"if(startswith(_parent, '{_PARTS}'), {folder_name}, {_percent_decoded('_own', times=1)})"
+    return compute_once(placed, {"file_name": name}).select("file_name", *placed.columns[: len(columns)])
+
+
 def _percent_decoded(text: str, times: int) -> str:
     decoded = text
     for _ in range(times):
         decoded = f"url_decode(replace({decoded}, '+', '%2B'))"
     return f"if(contains({text}, '%'), {decoded}, {text})"
-
-
-# Spark reports paths as URIs, and the name of a folder of parts was already encoded when it was written.
-_PARENT = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-_FILE_NAME = f"""if(
-    startswith({_PARENT}, '{_PARTS}'),
-    {_percent_decoded(f'substr({_PARENT}, {len(_PARTS) + 1})', times=2)},
-    {_percent_decoded('_metadata.file_name', times=1)}
-)"""

@@ -1,13 +1,18 @@
-"""Comparing a Spark result with DuckDB's answer over the same tables."""
+"""Comparing Spark results with DuckDB's answers and with definitions worked out by brute force."""
 
 from __future__ import annotations
 
 import io
 import math
 import os
+import re
+from collections import Counter
+from collections.abc import Sequence
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -53,9 +58,47 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
 
 
 def assert_scalable_plan(rows: DataFrame) -> None:
-    """The plan pairs no rows without a key and sends none through Python."""
+    """The plan pairs no rows without a key, sends none through Python, and has no window over all rows."""
     plan = plan_of(rows)
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas") if node in plan]
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(task for (task,) in rows.selectExpr("spark_partition_id()").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def pairwise_auc(frauds: Sequence[float], goods: Sequence[float]) -> float:
+    """The share of all (fraud, good) pairs that are in the right order, ties counting half."""
+    return float((np.sign(np.subtract.outer(np.asarray(frauds), np.asarray(goods))).mean() + 1) / 2)
+
+
+def ks_statistic(first: Sequence[float], second: Sequence[float]) -> float:
+    """The largest gap between two empirical distribution functions."""
+    values = np.union1d(first, second)
+    shares = [np.searchsorted(np.sort(side), values, side="right") / len(side) for side in (first, second)]
+    return float(np.abs(shares[0] - shares[1]).max())
+
+
+def student_t_tail(t: float, dof: int) -> float:
+    """The two-sided p-value, by integrating the density after substituting ``t = sqrt(dof) * tan(angle)``."""
+    angles = np.linspace(0, math.atan(abs(t) / math.sqrt(dof)), 200_001)
+    scale = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(math.pi)
+    return float(1 - 2 * scale * np.trapezoid(np.cos(angles) ** (dof - 1), angles))
+
+
+def pooled_t_test(first: Sequence[float], second: Sequence[float]) -> float:
+    """The two-sided p-value for a difference of means."""
+    n, m = len(first), len(second)
+    variance = (n * np.var(first) + m * np.var(second)) / (n + m - 2)
+    return student_t_tail((np.mean(first) - np.mean(second)) / math.sqrt(variance * (1 / n + 1 / m)), n + m - 2)
 
 
 def _sortable(value: object) -> tuple:

@@ -13,6 +13,7 @@ from tests import odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -25,13 +26,34 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_huge(spark):
+def setting(spark):
+    """Set session settings for one test."""
+    before = {}
+
+    def change(key: str, value: object) -> None:
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_huge(setting):
     """Make even a few rows take the paths that are meant for data too large to broadcast or to sort in one task."""
-    spark.conf.set(ROWS_PER_SLICE, "5")
-    spark.conf.set(MAX_BROADCAST_BYTES, "0")
-    yield
-    spark.conf.unset(ROWS_PER_SLICE)
-    spark.conf.unset(MAX_BROADCAST_BYTES)
+    setting(ROWS_PER_SLICE, 5)
+    setting(MAX_BROADCAST_BYTES, 0)
+
+
+@pytest.fixture(params=["ordinary", "huge"])
+def any_size(request):
+    """Run a test on the ordinary paths, and again ``as_if_huge``."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")
 
 
 @pytest.fixture(scope="session")
@@ -45,8 +67,20 @@ def small() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd(spark, tmp_path_factory) -> str:
-    return odd_tables.write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.all_tables())
+def odd(spark, tmp_path_factory, odd_rows) -> str:
+    return odd_tables.write_tables(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def odd_rows() -> dict[str, list[tuple]]:
+    return odd_tables.all_tables()
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory, odd_rows) -> str:
+    """Saved models and monitoring batches, but nothing to apply them to."""
+    tables = {name: rows if name in ("saved_models", "monitor_batches") else [] for name, rows in odd_rows.items()}
+    return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
 @pytest.fixture(params=["small", "odd"])

@@ -55,13 +55,18 @@ FILE_NAMES = [
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write rows as input tables, with zone-less timestamps, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name].replace(" timestamp", " timestamp_ntz")))
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), table_path(str(folder), name))
+        write_parquet(table_path(str(folder), name), name, rows)
     return str(folder)
 
 
+def write_parquet(path: Path | str, name: str, rows: list[tuple]) -> None:
+    """Write rows as one file with the schema of the named table."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name].replace(" timestamp", " timestamp_ntz")))
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+
+
 def all_tables(seed: int = 7) -> dict[str, list[tuple]]:
     random = Random(seed)
     return {
@@ -147,9 +152,10 @@ def day_file_lines(random: Random) -> list[tuple]:
 
 
 def _json_payload(random: Random) -> str:
+    bad_times = [None, "2024-03-31 10:00:00", "2024-03-31T24:00:00", 5, ""]
     members = {
         "tranaction_id": _mostly(random, random.randrange(60), None, "5", 5.5, 2**63),
-        "tx_datetime": _mostly(random, "2024-03-31T10:00:00", None, "2024-03-31 10:00:00", "2024-03-31T24:00:00", 5, ""),
+        "tx_datetime": _mostly(random, "2024-03-31T10:00:00", *bad_times),
         "customer_id": _mostly(random, random.randint(-2, 9), None, "3", 3.0, True, [1], {"a": 1}, LOWEST),
         "terminal_id": _mostly(random, random.choice([1, 2, 3]), None),
         "tx_amount": _mostly(random, round(random.uniform(1, 300), 2), None, "1.5", 7, 1e30),
@@ -158,7 +164,8 @@ def _json_payload(random: Random) -> str:
     }
     members.pop(_mostly(random, "", *members), None)
     text = json.dumps(members)
-    endings = [', "terminal_id": 13}', ', "terminal_id": null}', ', "TX_AMOUNT": "x", "tx_fraud": 1}', "} x", "},{}", ""]
+    more_keys = [', "terminal_id": 13}', ', "terminal_id": null}', ', "TX_AMOUNT": "x", "tx_fraud": 1}']
+    endings = [*more_keys, "} x", "},{}", ""]
     return text if random.random() < 0.8 else text[:-1] + random.choice(endings)
 
 
@@ -186,7 +193,8 @@ def scoring_requests(random: Random) -> list[tuple]:
             "percent_fraud_on_terminal": random.choice([0, 0.5, 8.33, 50]),
         }
         text = json.dumps(members)
-        odd = [None, "", "[]", "null", f"[{text}]", text[:-1], text + "}", text.upper(), f' \n{text[:-1]},"tx_amount":1}}']
+        repeated_key = f' \n{text[:-1]},"tx_amount":1}}'
+        odd = [None, "", "[]", "null", f"[{text}]", text[:-1], text + "}", text.upper(), repeated_key]
         received_at = MARCH + timedelta(seconds=number // 5 + random.choice([0, 0, -40, 9.999999]))
         rows.append((number, received_at, pod, _mostly(random, text, *odd, json.dumps({"nested": members}))))
     return random.sample(rows, len(rows))

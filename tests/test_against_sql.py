@@ -133,6 +133,13 @@ def test_query_matches_its_sql(spark, data_dir, query):
     assert_scalable_plan(result)
 
 
+@pytest.mark.parametrize(
+    "query", [query for query in STATEMENTS if query is not training.oversample_fraud], ids=lambda query: query.__name__
+)
+def test_query_matches_its_sql_without_any_rows(spark, empty, query):
+    assert_same_rows(query(spark, empty), duck(empty, STATEMENTS[query]))
+
+
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=lambda query: query.__name__)
 def test_result_is_the_same_on_the_paths_for_huge_data(spark, odd, as_if_huge, query):
     assert_same_rows(query(spark, odd), duck(odd, STATEMENTS[query]))
