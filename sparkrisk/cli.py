@@ -118,12 +118,25 @@ def export_features(spark: SparkSession, arguments: Namespace) -> None:
     features.export_source(spark, warehouse, arguments.sql, arguments.output)
 
 
+def retrieve(spark: SparkSession, arguments: Namespace) -> None:
+    """Give each row of an entity frame the features that were known at its moment."""
+    feature_store = features.order_store(read_as(spark, arguments.input, "order_items"))
+    entities = read_as(spark, arguments.entities, "feature_requests")
+    feature_store.historical(entities, arguments.features).write.parquet(arguments.output)
+
+
 def materialize(spark: SparkSession, arguments: Namespace) -> None:
     """Bring the table of each customer's newest feature values up to date."""
     order_items = read_as(spark, arguments.input, "order_items")
     features.materialize(order_items, features.online_table(spark, arguments.table), arguments.through)
 
 
+def forecast(spark: SparkSession, arguments: Namespace) -> None:
+    """Fit the demand forest to the reference period, and write the complete readings with its forecast."""
+    readings = read_as(spark, arguments.input, "rental_hours")
+    monitoring.with_own_forecast(readings, Period(*arguments.reference)).write.parquet(arguments.output)
+
+
 def monitor(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Check logged forecasts for error and drift, and log one run per time batch."""
     results = monitoring.check_batches(**_monitored(spark, arguments))
@@ -181,7 +194,7 @@ def _parser() -> ArgumentParser:
         return options
 
     landing, cleaned, history = "landing folder", "folder of cleaned outputs", "Parquet transactions"
-    models, log = "model folder", "run log folder"
+    models, log, source, new_folder = "model folder", "run log folder", "Parquet feature source", "new Parquet folder"
 
     command(clean, _file_options, input=landing, output=cleaned)
     options = command(clean_new, input=landing, output=cleaned)
@@ -196,12 +209,15 @@ def _parser() -> ArgumentParser:
     options.add_argument("--topic", help=f"also send the predictions to {_TOPIC_HELP}")
     command(answer_stream, _subscription_options, models=models, risk="folder of the risk table", topic=_TOPIC_HELP)
 
-    command(export_features, _warehouse_options, output="Parquet feature source")
-    options = command(materialize, input="Parquet feature source", table="folder of the table")
+    command(export_features, _warehouse_options, output=source)
+    options = command(retrieve, input=source, entities="Parquet customers and moments", output=new_folder)
+    options.add_argument("--features", nargs="+", required=True, metavar="VIEW:FEATURE")
+    options = command(materialize, input=source, table="folder of the table")
     options.add_argument("--through", required=True, type=datetime.fromisoformat, help="last creation time to load")
 
+    command(forecast, _series_options, output=new_folder)
     command(monitor, _monitoring_options, log=log).set_defaults(test="anderson")
-    command(report, _monitoring_options, output="new Parquet folder")
+    command(report, _monitoring_options, output=new_folder)
 
     options = command(query, tables="folder of input tables")
     options.add_argument("name", choices=named_queries(), metavar="NAME")
@@ -245,9 +261,13 @@ def _warehouse_options(options: ArgumentParser) -> None:
     _connection_options(options)
 
 
-def _monitoring_options(options: ArgumentParser) -> None:
+def _series_options(options: ArgumentParser) -> None:
     options.add_argument("--input", required=True, help="Parquet hourly readings")
-    options.add_argument("--batches", required=True, help="Parquet time ranges")
     options.add_argument("--reference", nargs=2, required=True, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+
+
+def _monitoring_options(options: ArgumentParser) -> None:
+    _series_options(options)
+    options.add_argument("--batches", required=True, help="Parquet time ranges")
     options.add_argument("--test", help="anderson, ks, wasserstein, chisquare or jensenshannon")
     options.add_argument("--threshold", type=float, help="by default the test's own")

@@ -6,7 +6,7 @@ after the closing brace. Payments must not be guessed at, so a field has to matc
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 _PADDING = r"[ \t\r\n]*"
 
@@ -17,6 +17,13 @@ _FORMS = {
     "timestamp": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
 }
 
+# How producers usually spell each type in JSON, with the value as the only group.
+_USUAL_JSON_FORMS = {
+    "bigint": r"(-?(?:0|[1-9][0-9]*))",
+    "double": r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?)",
+    "timestamp": f'"({_FORMS["timestamp"].replace(" ", "T")})"',
+}
+
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -35,11 +42,22 @@ def is_plain_record(text: str, sql_types: Iterable[str]) -> str:
     return rf"({text} RLIKE r'\A{','.join(_FORMS[sql_type] for sql_type in sql_types)}\z')"
 
 
+def usual_json_values(text: str, fields: Mapping[str, str]) -> str:
+    """The values, spelt for ``parse_text``, of a JSON object with just these keys, in order and well-formed.
+
+    It is null for any other text, which then needs ``json_object``. That takes several times as long.
+    """
+    members = ", ?".join(f'"{key}": ?{_USUAL_JSON_FORMS[sql_type]}' for key, sql_type in fields.items())
+    groups = ",".join(f"${number + 1}" for number in range(len(fields)))
+    values = rf"nullif(regexp_replace({text}, r'\A[{{]{members}[}}]\z', '{groups}'), {text})"
+    return f"split(replace({values}, 'T', ' '), ',')"
+
+
 def parse_text(text: str, sql_type: str, padded: bool = False, vouched: str = "false") -> str:
     """The text as a bigint, finite double or timestamp; null if it doesn't have that form.
 
-    Where ``vouched`` is true the form isn't checked again. One ``is_plain_record`` for a whole line costs much less
-    than a check for each of its fields.
+    Where ``vouched`` is true the form isn't checked again. One check of a whole record costs much less than one for
+    each of its fields.
     """
     padding = _PADDING if padded else ""
     value = f"try_cast({text} AS {sql_type})"

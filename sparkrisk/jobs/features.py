@@ -18,9 +18,8 @@ from sparkrisk.operators.feature_store import (
     RequestInput,
 )
 from sparkrisk.session import in_utc
-from sparkrisk.sources.batch_log import BatchLog
+from sparkrisk.sources.batch_log import BatchLog, fresh_id
 from sparkrisk.sources.keyed_table import KeyedTable
-from sparkrisk.sources.run_log import fresh_id
 from sparkrisk.sources.warehouse import Warehouse
 
 CUSTOMER = Entity("customer", ("customer_id",))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrisk.operators.demand_model import NUMERIC_FEATURES, TARGET, fit_forest, predict
+from sparkrisk.operators.demand_model import NUMERIC_FEATURES, TARGET, complete_readings, fit_forest, predict
 from sparkrisk.operators.drift import check_drift
 from sparkrisk.operators.drift_tests import anderson_darling, register
 from sparkrisk.operators.periods import Batches, Period
@@ -36,6 +36,13 @@ def forecast_and_report(rows: DataFrame, training: DataFrame, part: str, report_
     return predictions
 
 
+def with_own_forecast(readings: DataFrame, reference: Period) -> DataFrame:
+    """The complete readings, with the forecast of a forest that is fitted to those of the reference period."""
+    complete = complete_readings(readings).drop(LOGGED_FORECAST)
+    forest = fit_forest(complete.where(reference.holds()))
+    return predict(complete, forest).withColumnRenamed("prediction", LOGGED_FORECAST)
+
+
 def check_batches(
     readings: DataFrame,
     predicted: str,

@@ -20,8 +20,9 @@ from sparkrisk.operators.rows import keep_greatest
 from sparkrisk.operators.scaling import SCALED_COLUMNS, feature_ranges, scale
 from sparkrisk.operators.scoring import score
 from sparkrisk.scratch import store
+from sparkrisk.sources.batch_log import fresh_id
 from sparkrisk.sources.models import ModelStore
-from sparkrisk.sources.run_log import RunLog, fresh_id
+from sparkrisk.sources.run_log import RunLog
 from sparkrisk.sources.tables import read_as
 
 EXPERIMENT = "fraud_classifier"

@@ -76,12 +76,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def latest_complete_per_id(transactions: DataFrame) -> DataFrame:
-    """One complete row per id, the latest, with the number of complete ``copies`` it stands for.
-
-    The remaining fields break ties, so the result doesn't depend on the order of the input.
-    """
-    key, *others = TRANSACTION_FIELDS
-    return keep_greatest(drop_incomplete(transactions), [key], others, copies="count(1)")
+    """One complete row per id, the latest, with the number of complete ``copies`` it stands for."""
+    return keep_greatest(drop_incomplete(transactions), ["transaction_id"], ["tx_datetime"], copies="count(1)")
 
 
 def count_survivors(transactions: DataFrame) -> DataFrame:

@@ -16,15 +16,17 @@ from sparkrisk.session import MAX_BROADCAST_BYTES, limit, shuffle_partitions
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
+# A hot key is cut into pieces well below a task's share of the rows, because several may hash to the same task.
+_PIECES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Lookup:
     """A table of known size to be joined on ``keys``.
 
     A table within the broadcast limit is sent to every executor, and the other side isn't shuffled at all. A
-    larger one is joined by shuffle, with each hot key spread over as many tasks as its share of the rows calls
-    for. ``traffic`` may name a column of the table that tells how many rows ask for the key, which saves
-    counting them.
+    larger one is joined by shuffle, with each hot key salted in proportion to its share of the rows.
+    ``traffic`` may name a column of the table that tells how many rows ask for the key, which saves counting them.
     """
 
     table: DataFrame
@@ -53,7 +55,7 @@ class Lookup:
         if self.n_bytes <= limit(rows.sparkSession, MAX_BROADCAST_BYTES):
             joined = rows.join(F.broadcast(self.table), list(self.keys), how)
         elif rows.isStreaming and not self.traffic:
-            # A stream can't be counted ahead, and its batches are bounded anyway.
+            # A stream can't be counted ahead. Where it may have hot keys, join each of its batches instead.
             joined = rows.join(self.table, list(self.keys), how)
         else:
             joined = self._join_salted(rows, how)
@@ -75,11 +77,11 @@ class Lookup:
         return salted.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The keys with more than one task's share of the rows. There are fewer of them than tasks."""
+        """The keys with more than one piece of the rows. However many keys there are, these are a few per task."""
         source, weight = (self.table, self.traffic) if self.traffic else (rows, "1")
         counts = source.groupBy(*self.keys).agg(F.expr(f"sum({weight})").alias("_rows"))
         share = F.try_divide("_rows", counts.agg(F.sum("_rows")).scalar())
-        ways = F.ceil(share * shuffle_partitions(rows.sparkSession)).cast("int")
+        ways = F.ceil(share * shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK).cast("int")
         return counts.select(F.struct(*self.keys).alias("_key"), ways.alias("_ways")).where("_ways > 1")
 
 

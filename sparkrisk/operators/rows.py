@@ -2,41 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrisk.functions.numeric import is_finite, quoted
-from sparkrisk.session import cores
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
     """Keep the row that is greatest by the ``order`` columns for each key; null is least.
 
-    ``aggregates`` adds SQL aggregates over all of the key's rows. Every task reduces its own rows before the
-    shuffle, so a key may have any number of them.
+    The other columns break ties, so the choice doesn't depend on the order of the input. ``aggregates`` adds SQL
+    aggregates over all of the key's rows. Every task reduces its own rows before the shuffle, so a key may have any
+    number of them.
     """
-    return _keep_one(rows, keys, order, "max_by", aggregates)
+    return _keep_one(rows, keys, order, "max", aggregates)
 
 
 def keep_least(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
     """The counterpart of ``keep_greatest``."""
-    return _keep_one(rows, keys, order, "min_by", aggregates)
+    return _keep_one(rows, keys, order, "min", aggregates)
 
 
 def _keep_one(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], choice: str, aggregates: Mapping[str, str]
 ) -> DataFrame:
-    values = ", ".join(quoted(name) for name in rows.columns if name not in keys)
+    values = dict.fromkeys(name for name in (*order, *rows.columns) if name not in keys)
     aggregated = rows.groupBy(*keys).agg(
-        F.expr(f"{choice}(struct({values}), struct({', '.join(map(quoted, order))})) AS _kept"),
+        F.expr(f"{choice}(struct({', '.join(map(quoted, values))})) AS _kept"),
         *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()),
     )
     columns = [quoted(name) if name in keys else f"_kept.{quoted(name)}" for name in rows.columns]
     return aggregated.selectExpr(*columns, *aggregates)
 
 
+def thin_out_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per integer key, which must not be null, in every few thousand rows. Nothing is shuffled.
+
+    On a stream, Spark's own deduplication sends all of a key's rows to one task before it drops any.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch.column(key).to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def compute_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add columns from costly SQL expressions, such as parsing, that later filters depend on.
 
@@ -47,15 +62,6 @@ def compute_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({values})))")
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan by a unique key if it has fewer tasks than there are cores; a large one is left alone.
-
-    Spark sizes tasks by stored bytes, which says little about well-compressed text that is costly to parse.
-    """
-    tasks = cores(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() >= tasks else scan.repartition(tasks, key)
-
-
 def only_finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn numeric columns into doubles that are null unless they are finite."""
     return rows.withColumns(

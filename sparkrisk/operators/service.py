@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrisk.functions.fields import json_object, parse_text
+from sparkrisk.functions.fields import json_object, parse_text, usual_json_values
 from sparkrisk.operators.ordered import max_before, running_sum, scan_in_order
 from sparkrisk.operators.risk import PERCENT
 from sparkrisk.operators.rows import compute_once
@@ -24,15 +24,20 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     A body is valid if it is a JSON object with all four fields as numbers, quoted or not. Ranges aren't checked.
     An invalid request has null fields, and an error that names what is wrong.
     """
-    bodies = requests.selectExpr("*", f"{json_object('request_body', REQUEST_FIELDS, 'string')} AS _body")
-    values = {name: parse_text(f"_body.{name}", sql_type) for name, sql_type in REQUEST_FIELDS.items()}
+    any_json = json_object("request_body", REQUEST_FIELDS, "string")
+    bodies = requests.selectExpr("*", f"{usual_json_values('request_body', REQUEST_FIELDS)} AS _usual")
+    bodies = bodies.selectExpr("*", f"if(_usual IS NULL, {any_json}, NULL) AS _body")
+    values = {
+        name: parse_text(f"coalesce(_usual[{position}], _body.{name})", sql_type, vouched="_usual IS NOT NULL")
+        for position, (name, sql_type) in enumerate(REQUEST_FIELDS.items())
+    }
     unusable = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in REQUEST_FIELDS)
     error = f"""CASE
         WHEN NOT _is_object THEN '{_NOT_AN_OBJECT}'
         WHEN NOT valid THEN concat('missing or not a number of the right kind: ', concat_ws(', ', {unusable}))
     END"""
     return (
-        compute_once(bodies, {"_is_object": "_body IS NOT NULL", **values})
+        compute_once(bodies, {"_is_object": "_usual IS NOT NULL OR _body IS NOT NULL", **values})
         .selectExpr("*", " AND ".join(f"{name} IS NOT NULL" for name in REQUEST_FIELDS) + " AS valid")
         .selectExpr(
             *(name for name in requests.columns if name != "request_body"),

@@ -12,6 +12,7 @@ from sparkrisk.functions.fields import (
     json_value_as_text,
     opens_json_object,
     parse_text,
+    usual_json_values,
 )
 from sparkrisk.functions.numeric import is_finite
 from sparkrisk.operators.rows import compute_once
@@ -28,6 +29,7 @@ JSON_KEYS = {
     "tx_time_days": "tx_time_days",
 }
 
+_JSON_FIELDS = {key: TRANSACTION_FIELDS[name] for name, key in JSON_KEYS.items()}
 _REQUIRED = ("transaction_id", "tx_datetime")
 
 
@@ -38,17 +40,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     field_count and bad_field that applies. The id and the time are required; any other number that is left out
     means 0. Padding around the payload or a field is ignored. No payload can make the query fail.
     """
-    n_fields = len(TRANSACTION_FIELDS)
-    members = ", ".join(json_value_as_text(f"_json.{key}", TRANSACTION_FIELDS[name]) for name, key in JSON_KEYS.items())
-    split = (
-        messages.selectExpr("*", "try_validate_utf8(string(msg_value)) AS _text")
-        .selectExpr("*", f"{is_plain_record('_text', TRANSACTION_FIELDS.values())} AS _is_plain")
-        .selectExpr("*", f"NOT _is_plain AND {opens_json_object('_text')} AS _is_json")
-        .selectExpr("*", f"if(_is_json, {json_object('_text', JSON_KEYS.values(), 'variant')}, NULL) AS _json")
-        .selectExpr("*", f"if(_is_json, array({members}), split(_text, ',', {n_fields + 1})) AS _fields")
-    )
     unreadable = f"""CASE
-        WHEN if(_is_json, _json IS NOT NULL, size(_fields) = {n_fields}) THEN NULL
+        WHEN if(_is_json, _fields IS NOT NULL, size(_fields) = {len(TRANSACTION_FIELDS)}) THEN NULL
         WHEN msg_value IS NULL OR {is_blank('_text')} THEN 'empty'
         WHEN _text IS NULL THEN 'encoding'
         WHEN _is_json THEN 'bad_json'
@@ -58,7 +51,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     has_bad_field = " OR ".join(
         f"{name} IS NULL" if name in JSON_KEYS else f"({name} IS NULL AND NOT _is_json)" for name in TRANSACTION_FIELDS
     )
-    return compute_once(split, {"_unreadable": unreadable, **values}).selectExpr(
+    return compute_once(_split_payloads(messages), {"_unreadable": unreadable, **values}).selectExpr(
         *messages.columns,
         "if(_is_json, 'json', 'text') AS wire_format",
         *TRANSACTION_FIELDS,
@@ -66,9 +59,28 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _split_payloads(messages: DataFrame) -> DataFrame:
+    """Add ``_fields``, the texts of the transaction fields in either format; null for broken JSON or UTF-8."""
+    members = ", ".join(json_value_as_text(f"_json.{key}", sql_type) for key, sql_type in _JSON_FIELDS.items())
+    any_json = json_object("_text", _JSON_FIELDS, "variant")
+    fields = f"""CASE
+        WHEN NOT _is_json THEN split(_text, ',', {len(TRANSACTION_FIELDS) + 1})
+        WHEN _json IS NOT NULL THEN array({members})
+        ELSE _usual
+    END"""
+    return (
+        messages.selectExpr("*", "try_validate_utf8(string(msg_value)) AS _text")
+        .selectExpr("*", f"{is_plain_record('_text', TRANSACTION_FIELDS.values())} AS _is_plain")
+        .selectExpr("*", f"NOT _is_plain AND {opens_json_object('_text')} AS _is_json")
+        .selectExpr("*", f"{usual_json_values('if(_is_json, _text, NULL)', _JSON_FIELDS)} AS _usual")
+        .selectExpr("*", f"if(_is_json AND _usual IS NULL, {any_json}, NULL) AS _json")
+        .selectExpr("*", f"{fields} AS _fields")
+    )
+
+
 def _field(name: str, position: int) -> str:
     text = f"get(_fields, {position})"
-    value = parse_text(text, TRANSACTION_FIELDS[name], padded=True, vouched="_is_plain")
+    value = parse_text(text, TRANSACTION_FIELDS[name], padded=True, vouched="_is_plain OR _usual IS NOT NULL")
     return value if name in _REQUIRED else f"coalesce({value}, if({is_blank(text)}, 0, NULL))"
 
 
@@ -96,8 +108,7 @@ def encode_transactions(transactions: DataFrame) -> DataFrame:
 
 def decode_published(messages: DataFrame) -> DataFrame:
     """The exact inverse of ``encode_transactions``, for auditing what was sent: nulls and fractions are kept."""
-    schema = ddl({key: TRANSACTION_FIELDS[name] for name, key in JSON_KEYS.items()})
     texts = messages.selectExpr("string(key) AS msg_key", "string(value) AS msg_value")
-    return texts.withColumn("_json", F.from_json("msg_value", schema)).selectExpr(
+    return texts.withColumn("_json", F.from_json("msg_value", ddl(_JSON_FIELDS))).selectExpr(
         *texts.columns, *(f"_json.{key} AS {name}" for name, key in JSON_KEYS.items())
     )

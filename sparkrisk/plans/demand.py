@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.jobs.monitoring import LOGGED_FORECAST, check_batches, forecast_and_report, log_batches, plug_in_anderson
+from sparkrisk.jobs.monitoring import (
+    LOGGED_FORECAST,
+    check_batches,
+    forecast_and_report,
+    log_batches,
+    monitored_columns,
+    plug_in_anderson,
+    with_own_forecast,
+)
 from sparkrisk.jobs.report import build_report
-from sparkrisk.operators.demand_model import NUMERIC_FEATURES, TARGET, complete_readings, fit_forest, predict
+from sparkrisk.operators.demand_model import complete_readings
 from sparkrisk.operators.periods import label_periods
 from sparkrisk.operators.sampling import assign_side
 from sparkrisk.plans.drift import BEYOND_ANDERSON_CRITICAL, MONITOR_THRESHOLD
@@ -42,11 +50,10 @@ def train_and_monitor_demand(
 ) -> DataFrame:
     """Train the forest, then check and log each batch's error and drift. An empty batch has no figures."""
     batches = monitoring_batches(spark, data_dir)
-    complete = complete_readings(readings(spark, data_dir)).where(REFERENCE_PERIOD.holds() | batches.may_hold())
-    forest = fit_forest(complete.where(REFERENCE_PERIOD.holds()))
-    rows = store(predict(complete, forest).select("dteday", *NUMERIC_FEATURES, TARGET, "prediction"))
+    needed = readings(spark, data_dir).where(REFERENCE_PERIOD.holds() | batches.may_hold())
+    rows = store(with_own_forecast(needed, REFERENCE_PERIOD).select("dteday", *monitored_columns(LOGGED_FORECAST)))
     test = test or plug_in_anderson()
-    results = check_batches(rows, "prediction", batches, REFERENCE_PERIOD, test, threshold, strict="score < 0.05")
+    results = check_batches(rows, LOGGED_FORECAST, batches, REFERENCE_PERIOD, test, threshold, strict="score < 0.05")
     shares = {name: F.expr(f"if(n_rows > 0, {name}, NULL)") for name in ("drift_share", "strict_share")}
     return log_batches(results.withColumns(shares), RunLog(spark, log_folder or scratch_folder(spark, "log")))
 

@@ -42,11 +42,13 @@ FROM saved_models LEFT JOIN ranked USING (model_id) GROUP BY model_id
 """
 
 BEST_THRESHOLDS = f"""
-WITH candidates AS (
-    SELECT model_id, margin,
-        count(*) FILTER (tx_fraud = 1) OVER flagged AS tp, count(*) FILTER (tx_fraud = 0) OVER flagged AS fp,
-        count(*) FILTER (tx_fraud = 1) OVER whole - tp AS fn, count(*) FILTER (tx_fraud = 0) OVER whole - fp AS tn
-    FROM ({LABELLED_MARGINS})
+WITH counts AS (
+    SELECT model_id, margin, count(*) FILTER (tx_fraud = 1) AS frauds, count(*) FILTER (tx_fraud = 0) AS goods
+    FROM ({LABELLED_MARGINS}) GROUP BY model_id, margin
+), candidates AS (
+    SELECT model_id, margin, (sum(frauds) OVER flagged)::BIGINT AS tp, (sum(goods) OVER flagged)::BIGINT AS fp,
+        (sum(frauds) OVER whole)::BIGINT - tp AS fn, (sum(goods) OVER whole)::BIGINT - fp AS tn
+    FROM counts
     WINDOW whole AS (PARTITION BY model_id), flagged AS (PARTITION BY model_id ORDER BY margin DESC)
 )
 SELECT model_id, 1 / (1 + exp(-margin)) AS threshold, tp, fp, fn, tn, {_F1}

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkrisk.operators.cleaning import usable
 from sparkrisk.operators.periods import Batches, Period
-from sparkrisk.operators.rows import use_all_cores
 from sparkrisk.sources.day_files import only_day_files
 from sparkrisk.sources.tables import read_table
 
@@ -28,8 +27,8 @@ def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged requests, ready for parsing."""
-    return use_all_cores(read_table(spark, data_dir, "scoring_requests"), "request_id")
+    """The requests that the scoring service has logged."""
+    return read_table(spark, data_dir, "scoring_requests")
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:

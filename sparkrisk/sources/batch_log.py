@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+import re
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -13,15 +16,24 @@ from pyspark.sql.types import LongType, StructType
 from sparkrisk.files import FileSystem
 from sparkrisk.frames import local_frame, measure
 
-_PREFIX = "batch="
-_NOTE = "_committed.json"
+_NOTE_NAME = re.compile(r"(\d+)\.json")
+
+
+def stable_id(*parts: object) -> int:
+    """A positive 63-bit id that is the same whenever the parts are."""
+    return int.from_bytes(hashlib.sha256(repr(parts).encode()).digest()[:8], "big") >> 1
+
+
+def fresh_id() -> int:
+    """A random id, so that jobs can write side by side without agreeing on numbers."""
+    return stable_id(uuid.uuid4())
 
 
 class BatchLog:
     """A folder of ``batch=<number>`` folders.
 
-    A batch counts once its note exists, which is written last. An attempt that stopped before that is invisible
-    and is replaced by the next one; a batch that counts is never written again.
+    A batch counts once it has a note in ``_commits``, which is written last. An attempt that stopped before that is
+    invisible and is replaced by the next one; a batch that counts is never written again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,7 +56,7 @@ class BatchLog:
         content = {**(note or {}), "schema": rows.schema.jsonValue()}
         if aggregates:
             content.update(measure(self.spark.read.schema(rows.schema).parquet(self._path(number)), **aggregates))
-        self._files.write_json(f"{self._path(number)}/{_NOTE}", content)
+        self._files.write_json(self._note_path(number), content)
         return content
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
@@ -52,18 +64,19 @@ class BatchLog:
         return stream.writeStream.foreachBatch(self.write)
 
     def has(self, number: int) -> bool:
-        return self._files.exists(f"{self._path(number)}/{_NOTE}")
+        return self._files.exists(self._note_path(number))
 
     def note(self, number: int) -> dict[str, Any]:
-        return self._files.read_json(f"{self._path(number)}/{_NOTE}")
+        return self._files.read_json(self._note_path(number))
 
     def numbers(self) -> list[int]:
         """The batches that count, ascending."""
-        return [number for number in self._attempted() if self.has(number)]
+        notes = map(_NOTE_NAME.fullmatch, self._files.names_in(f"{self.folder}/_commits"))
+        return sorted(int(note[1]) for note in notes if note)
 
     def latest(self, up_to: float = math.inf) -> int:
         """The highest batch that counts and isn't above ``up_to``, or -1."""
-        return next((number for number in reversed(self._attempted()) if number <= up_to and self.has(number)), -1)
+        return max((number for number in self.numbers() if number <= up_to), default=-1)
 
     def read(self, numbers: Sequence[int] | None = None, empty_schema: str | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their number as ``batch``."""
@@ -75,9 +88,8 @@ class BatchLog:
         schema = StructType.fromJson(self.note(numbers[-1])["schema"]).add("batch", LongType())
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*map(self._path, numbers))
 
-    def _attempted(self) -> list[int]:
-        names = self._files.names_in(self.folder)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-
     def _path(self, number: int) -> str:
-        return f"{self.folder}/{_PREFIX}{number}"
+        return f"{self.folder}/batch={number}"
+
+    def _note_path(self, number: int) -> str:
+        return f"{self.folder}/_commits/{number}.json"

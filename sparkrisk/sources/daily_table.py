@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkrisk.frames import measure
 from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
-from sparkrisk.scratch import checkpoint
+from sparkrisk.scratch import store
 from sparkrisk.session import configure
 
 
@@ -35,7 +35,7 @@ class DailyTable:
 
     def replace_day(self, day: date, transactions: DataFrame) -> None:
         """Make ``transactions`` the day's only rows. They may be derived from the stored day itself."""
-        rows = checkpoint(transactions)
+        rows = store(transactions)
         found = measure(rows, n_rows="count(1)", strays=f"count_if(NOT date(tx_datetime) <=> DATE '{day.isoformat()}')")
         if found["strays"]:
             raise ValueError(f"{found['strays']} of the rows aren't from {day}")

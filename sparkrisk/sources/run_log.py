@@ -2,32 +2,20 @@
 
 from __future__ import annotations
 
-import hashlib
-import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.frames import local_frame
-from sparkrisk.operators.joins import lookup_join
+from sparkrisk.frames import local_frame, measure
+from sparkrisk.operators.joins import Lookup
 from sparkrisk.schemas import SCHEMAS
-from sparkrisk.sources.batch_log import BatchLog
+from sparkrisk.sources.batch_log import BatchLog, fresh_id, stable_id
 
 METRIC_COLUMNS = ["run_id", "metric_key", "metric_value", "metric_step", "logged_at"]
 
 
-def stable_id(*parts: object) -> int:
-    """A positive 63-bit id that is the same whenever the parts are."""
-    return int.from_bytes(hashlib.sha256(repr(parts).encode()).digest()[:8], "big") >> 1
-
-
-def fresh_id() -> int:
-    """A random id, so that jobs can log side by side without agreeing on numbers."""
-    return stable_id(uuid.uuid4())
-
-
 class RunLog:
     """Both tables only grow. Each write goes to a folder of its own and appears whole or not at all."""
 
@@ -44,8 +32,7 @@ class RunLog:
 
     def metrics_by_experiment(self) -> DataFrame:
         """The metrics with the ``experiment_id`` of their run."""
-        experiments = self.runs().select("run_id", "experiment_id")
-        return lookup_join(self.metrics(), experiments, ["run_id"], "inner").select("experiment_id", *METRIC_COLUMNS)
+        return self._run_lookup().join_to(self.metrics(), "inner").select("experiment_id", *METRIC_COLUMNS)
 
     def append_runs(self, runs: DataFrame) -> None:
         """Store the runs whose id isn't stored yet."""
@@ -56,8 +43,13 @@ class RunLog:
 
         Rows are compared in all columns, so a key keeps its history and a retried write adds nothing.
         """
-        known = lookup_join(metrics.select(METRIC_COLUMNS), self.runs().select("run_id"), ["run_id"], "left_semi")
-        self._metrics.write(known.distinct().join(self.metrics(), METRIC_COLUMNS, "left_anti"), fresh_id())
+        times = "unix_micros(logged_at)"
+        span = measure(metrics, first=f"coalesce(min({times}), 0)", last=f"coalesce(max({times}), 0)")
+        # Only rows of the same time span can be equal, and Parquet's statistics skip the rest of the log.
+        first, last = (F.timestamp_micros(F.lit(micros)) for micros in span.values())
+        rivals = self.metrics().where(F.col("logged_at").between(first, last))
+        known = self._run_lookup().join_to(metrics.select(METRIC_COLUMNS), "left_semi")
+        self._metrics.write(known.distinct().join(rivals, METRIC_COLUMNS, "left_anti"), fresh_id())
 
     def log_run(
         self, run_id: int, experiment: str, params: Mapping[str, object], started_at: datetime | None = None
@@ -109,3 +101,7 @@ class RunLog:
     def log_once(self, metrics: DataFrame, write_id: int) -> None:
         """Store metrics unless a write with this id came before. Unlike ``append_metrics`` this reads nothing."""
         self._metrics.write(metrics.select(METRIC_COLUMNS), write_id)
+
+    def _run_lookup(self) -> Lookup:
+        experiments = self.runs().select("run_id", "experiment_id")
+        return Lookup.of_at_most(experiments.count(), experiments, ["run_id"])

@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from sparkrisk.schemas import SCHEMAS
 from sparkrisk.session import bytes_per_batch, configure
+from sparkrisk.sources.batch_log import BatchLog, fresh_id
 
 MESSAGES_PER_BATCH = 30_000
 
@@ -44,14 +44,10 @@ class KafkaTopic:
         """The topic as a stream with the columns of ``tx_messages``."""
         return from_kafka_records(configure(spark).readStream.format("kafka").options(**self.source_options()).load())
 
-    def send(self, messages: DataFrame) -> None:
-        """Send rows of ``key`` and ``value``. Kafka receives each at least once."""
+    def send(self, messages: DataFrame, batch_id: int | None = None) -> None:
+        """Send rows of ``key`` and ``value``. Kafka can't tell a repeated ``batch_id``, and receives it again."""
         messages.write.format("kafka").options(**self.sink_options()).save()
 
-    def sender(self, messages: DataFrame) -> DataStreamWriter:
-        """``send`` for a stream."""
-        return messages.writeStream.format("kafka").options(**self.sink_options())
-
     def _client_options(self) -> dict[str, str]:
         return {f"kafka.{key}": value for key, value in {**self.settings, "bootstrap.servers": self.servers}.items()}
 
@@ -66,15 +62,13 @@ class FolderTopic:
         reader = configure(spark).readStream.schema(SCHEMAS["tx_messages"])
         return reader.option("maxBytesPerTrigger", bytes_per_batch(spark)).parquet(self.path)
 
-    def send(self, messages: DataFrame) -> None:
-        messages.write.mode("append").parquet(self.path)
-
-    def sender(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.format("parquet").option("path", self.path)
+    def send(self, messages: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows of ``key`` and ``value``. A stream's ``batch_id`` counts once, so streams can't share a folder."""
+        BatchLog(messages.sparkSession, self.path).write(messages, fresh_id() if batch_id is None else batch_id)
 
     def sent(self, spark: SparkSession) -> DataFrame:
         """Read back everything that was sent."""
-        return spark.read.schema("key binary, value binary").parquet(self.path)
+        return BatchLog(spark, self.path).read(empty_schema="key binary, value binary").drop("batch")
 
 
 Topic = KafkaTopic | FolderTopic

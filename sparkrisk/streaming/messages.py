@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sparkrisk.operators.cleaning import repair
-from sparkrisk.operators.rows import keep_least
+from sparkrisk.operators.rows import keep_least, thin_out_repeats
 from sparkrisk.operators.wire import parse_messages, well_formed
 from sparkrisk.schemas import TRANSACTION_FIELDS
 from sparkrisk.sources.batch_log import BatchLog
@@ -51,7 +51,9 @@ def pass_on_first_sightings(messages: DataFrame, output: BatchLog) -> DataStream
 def drop_recent_repeats(messages: DataFrame, output: BatchLog, memory: str = "1 hour") -> DataStreamWriter:
     """Write a transaction unless its id was sent within ``memory``; older ids are forgotten.
 
-    Time is the broker's, not the payment's, so a payment that is reported late isn't lost.
+    Time is the broker's, not the payment's, so a payment that is reported late isn't lost. Messages have to arrive
+    roughly as they were sent: one that lags more than ``memory`` behind earlier batches is dropped.
     """
     transactions = well_formed(parse_messages(messages)).select("message_id", "sent_at", *TRANSACTION_FIELDS)
-    return output.sink(transactions.withWatermark("sent_at", memory).dropDuplicatesWithinWatermark(["transaction_id"]))
+    thinned = thin_out_repeats(transactions, "transaction_id")
+    return output.sink(thinned.withWatermark("sent_at", memory).dropDuplicatesWithinWatermark(["transaction_id"]))

@@ -23,9 +23,9 @@ from sparkrisk.operators.rows import keep_least
 from sparkrisk.operators.scoring import LinearModel, score
 from sparkrisk.operators.wire import JSON_KEYS, as_keyed_json, parse_messages, well_formed
 from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
-from sparkrisk.sources.batch_log import BatchLog
+from sparkrisk.sources.batch_log import BatchLog, stable_id
 from sparkrisk.sources.keyed_table import KeyedTable
-from sparkrisk.sources.run_log import RunLog, stable_id
+from sparkrisk.sources.run_log import RunLog
 from sparkrisk.sources.topics import Topic
 from sparkrisk.streaming.journal import Journal
 
@@ -96,7 +96,7 @@ def score_polls(
         predictions = narrow_percent(score(with_hour(risk.join_to(kept)), model)).selectExpr(*PREDICTION_FIELDS)
         output.write(predictions, batch.batch_id, {"is_revision": is_revision})
         if topic is not None:
-            topic.send(as_keyed_json(output.read([batch.batch_id]).drop("batch"), "transaction_id"))
+            topic.send(as_keyed_json(output.read([batch.batch_id]).drop("batch"), "transaction_id"), batch.batch_id)
         rate = (batch.batch_id, batch.n_arrived / batch.seconds_so_far())
         log_rates(local_frame(output.spark, [rate], "metric_step bigint, metric_value double"), batch.batch_id)
 

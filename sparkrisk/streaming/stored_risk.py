@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sparkrisk.operators.risk import PERCENT, narrow_percent, risk_lookup, with_known_features
+from sparkrisk.operators.joins import Lookup
+from sparkrisk.operators.risk import PERCENT, narrow_percent, with_known_features
 from sparkrisk.operators.scoring import LinearModel, score
 from sparkrisk.operators.wire import as_keyed_json, parse_messages, well_formed
 from sparkrisk.schemas import ddl
@@ -27,9 +28,15 @@ def score_with_stored_risk(messages: DataFrame, risk: DataFrame, model: LinearMo
 
     The model gets the same feature that it was trained on, and the stream needs neither labels nor state.
     """
-    transactions = well_formed(parse_messages(messages))
-    answers = narrow_percent(score(with_known_features(transactions, risk_lookup(risk)), model))
-    return topic.sender(as_keyed_json(answers.select(*ANSWER_FIELDS), "transaction_id"))
+    # Joining batch by batch lets a table too large to broadcast be salted by the terminals that are hot right now.
+    percents = Lookup.of(risk.select("terminal_id", PERCENT).dropna(), ["terminal_id"])
+
+    def answer(transactions: DataFrame, batch_id: int) -> None:
+        answers = narrow_percent(score(with_known_features(transactions, percents), model))
+        topic.send(as_keyed_json(answers.select(*ANSWER_FIELDS), "transaction_id"), batch_id)
+
+    needed = ["message_id", "transaction_id", "terminal_id", "tx_datetime", "tx_amount"]
+    return well_formed(parse_messages(messages)).select(needed).writeStream.foreachBatch(answer)
 
 
 def decode_answers(sent: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from sparkrisk.functions.distributions import (
     student_t_p_value,
 )
 from sparkrisk.functions.draws import binomial, poisson, uniform
-from sparkrisk.functions.fields import json_object, parse_text
+from sparkrisk.functions.fields import json_object, parse_text, usual_json_values
 from sparkrisk.functions.numeric import day_number, double, percent
 from tests.compare import ks_statistic, student_t_tail
 from tests.odd_tables import BAD_AMOUNTS, BAD_INTEGERS, BAD_TIMES, HIGHEST, LOWEST, ODD_AMOUNTS, ODD_INTEGERS
@@ -140,3 +140,13 @@ def test_only_one_whole_json_object_is_accepted(evaluate):
     refused = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', '[{"a": 1}]', "{'a': 1}", '{"a": NaN}', "null", "", None]
     found = evaluate(json_object("text", ["a"], "string"), "text string", [(text,) for text in accepted + refused])
     assert [row and row.a for row in found] == ["1"] * len(accepted) + [None] * len(refused)
+
+
+def test_the_quick_json_reader_leaves_everything_unusual_to_the_full_one(evaluate):
+    # The broken texts are made up for the test.
+    usual = '{"n": -7, "at": "2024-03-01T10:00:00","x":0.5}'
+    changes = [("-7", "07"), ("-7", "+7"), ("-7", '"7"'), ("0.5", ".5"), ("T", " "), ("10:", "24:"), ('"n"', '"N"')]
+    others = [*(usual.replace(*change) for change in changes), usual + "\n", usual[:-1] + ', "n": 1}', "-7,1,2", None]
+    sql = usual_json_values("text", {"n": "bigint", "at": "timestamp", "x": "double"})
+    found = evaluate(sql, "text string", [(text,) for text in [usual, *others]])
+    assert found == [["-7", "2024-03-01 10:00:00", "0.5"], *[None] * len(others)]

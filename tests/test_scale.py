@@ -9,7 +9,7 @@ import pytest
 from sparkrisk.frames import at_most, local_frame
 from sparkrisk.operators.joins import Lookup, lookup_join
 from sparkrisk.operators.ordered import group_sum, max_before, running_max, running_sum, scan_in_order
-from sparkrisk.operators.rows import keep_greatest
+from sparkrisk.operators.rows import keep_greatest, thin_out_repeats
 from sparkrisk.plans import drift, evaluation, features, quality, transactions
 from sparkrisk.scratch import shared_folder, store
 from tests.compare import assert_same_rows, largest_task_share, plan_of
@@ -76,7 +76,13 @@ def test_long_texts_count_towards_a_lookups_size(spark):
 
 def test_one_row_per_key_is_chosen_before_the_shuffle(rows):
     plan = plan_of(keep_greatest(rows, ["key"], ["id"]))
-    assert plan.index("Exchange") < plan.index("partial_max_by")
+    assert plan.index("Exchange") < plan.index("partial_max")
+
+
+def test_thinning_keeps_every_key_and_few_copies_of_a_hot_one(spark):
+    thinned = thin_out_repeats(spark.range(3_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS key"), "key")
+    assert "Exchange" not in plan_of(thinned)
+    assert Counter(row.key for row in thinned.collect()) == {0: 2, **{key: 1 for key in range(3_000) if key % 3}}
 
 
 def test_a_table_of_settings_is_never_fetched_beyond_its_bound(spark):

@@ -9,15 +9,18 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from sparkrisk.frames import local_frame
 from sparkrisk.jobs.features import CUSTOMER, online_table, order_source
 from sparkrisk.jobs.transactions import risk_table
 from sparkrisk.operators.regression import forecast_errors
 from sparkrisk.operators.risk import narrow_percent, risk_by_terminal
 from sparkrisk.plans import features_sql, messages, messages_sql, quality_sql, service_sql
 from sparkrisk.plans.inputs import monitoring_batches, usable_history
+from sparkrisk.schemas import SCHEMAS
 from sparkrisk.scratch import store
-from sparkrisk.session import BATCH_BYTES_PER_CORE
+from sparkrisk.session import BATCH_BYTES_PER_CORE, shuffle_partitions
 from sparkrisk.sources.batch_log import BatchLog
 from sparkrisk.sources.keyed_table import KeyedTable
 from sparkrisk.sources.models import ModelStore
@@ -151,6 +154,19 @@ def test_every_message_is_answered_once_under_its_transaction_id(spark, feed, ou
     assert all(int(key) == json.loads(value)["transaction_id"] for key, value in topic.sent(spark).collect())
 
 
+def test_a_terminal_that_is_hot_only_in_the_stream_is_spread_over_tasks(spark, tmp_path, odd, as_if_huge, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    sent = [(n, 0, 0, n, MARCH, None, f"{n},2024-03-31 10:00:00,1,3,5,0,0,0,0".encode()) for n in range(800)]
+    local_frame(spark, sent, SCHEMAS["tx_messages"]).repartition(64).write.parquet(str(tmp_path / "in"))
+    setting("spark.sql.files.minPartitionNum", 64)
+    risk, model = risk_by_terminal(usable_history(spark, odd)), ModelStore(spark, odd).in_service()
+    stream, topic = FolderTopic(str(tmp_path / "in")).subscribe(spark), FolderTopic(str(tmp_path / "out"))
+    run_available(score_with_stored_risk(stream, risk, model, topic), str(tmp_path / "progress"))
+    per_file = Counter(topic.sent(spark).select(F.input_file_name()).collect())
+    assert per_file.total() == len(sent)
+    assert max(per_file.values()) < 2 * len(sent) / shuffle_partitions(spark)
+
+
 @pytest.mark.parametrize("arrange", [sorted, list], ids=["as logged", "shuffled"])
 def test_late_requests_count_where_they_belong(spark, tmp_path, output, odd_rows, odd, arrange):
     model, table = ModelStore(spark, odd).in_service(), KeyedTable(spark, output.folder, ["pod"])
