@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_SPARK_OUTPUT = re.compile(r"part-.*\.parquet|_SUCCESS|_temporary|\..*\.crc")
 
 
 class FileSystem:
@@ -56,3 +59,11 @@ class FileSystem:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
+
+
+def replace_parquet(rows: DataFrame, path: str) -> None:
+    """Write the rows in place of an earlier Spark output. A path that holds anything else is left alone."""
+    entries = FileSystem(rows.sparkSession, path).names_in(path)
+    if foreign := [name for name in entries if not _SPARK_OUTPUT.fullmatch(name)]:
+        raise FileExistsError(f"{path} isn't an earlier output: it holds {foreign[0]}")
+    rows.write.mode("overwrite").parquet(path)

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrisk.files import replace_parquet
 from sparkrisk.operators.feature_store import (
     Entity,
     FeatureService,
@@ -53,7 +54,7 @@ def order_store(order_items: DataFrame) -> FeatureStore:
 def export_source(spark: SparkSession, warehouse: Warehouse, sql: str, path: str) -> DataFrame:
     """Write the whole result of a warehouse query as a Parquet feature source, replacing an older export."""
     rows = warehouse.query(spark, sql)
-    rows.write.mode("overwrite").parquet(path)
+    replace_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

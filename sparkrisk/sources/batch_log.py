@@ -18,6 +18,9 @@ from sparkrisk.frames import local_frame, measure
 
 _NOTE_NAME = re.compile(r"(\d+)\.json")
 
+# During a batch, this property holds the stream's id, which stays the same as long as its progress folder does.
+_RUNNING_STREAM = "sql.streaming.queryId"
+
 
 def stable_id(*parts: object) -> int:
     """A positive 63-bit id that is the same whenever the parts are."""
@@ -44,16 +47,20 @@ class BatchLog:
     def write(
         self, rows: DataFrame, number: int, note: Mapping[str, Any] | None = None, **aggregates: str
     ) -> dict[str, Any]:
-        """Store a batch unless it is there already.
+        """Store a batch unless it is there already. Another stream's batch of that number is an error.
 
         Returns the batch's note: the given entries and the values of the SQL ``aggregates``.
         """
+        stream = self.spark.sparkContext.getLocalProperty(_RUNNING_STREAM)
         if self.has(number):
+            content = self.note(number)
+            if content["stream"] != stream:
+                raise FileExistsError(f"{self._path(number)} was written by another job or under other saved progress")
             # A stream that repeats a batch must still compute it, or its own state isn't brought up to date.
             rows.write.format("noop").mode("append").save()
-            return self.note(number)
+            return content
         rows.write.mode("overwrite").parquet(self._path(number))
-        content = {**(note or {}), "schema": rows.schema.jsonValue()}
+        content = {**(note or {}), "stream": stream, "schema": rows.schema.jsonValue()}
         if aggregates:
             content.update(measure(self.spark.read.schema(rows.schema).parquet(self._path(number)), **aggregates))
         self._files.write_json(self._note_path(number), content)

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrisk.files import replace_parquet
 from sparkrisk.frames import measure
 from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
 from sparkrisk.scratch import store
@@ -43,7 +44,7 @@ class DailyTable:
             self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         else:
             # A dynamic overwrite only touches days for which there are rows.
-            rows.select(*TRANSACTION_FIELDS).write.mode("overwrite").parquet(f"{self.path}/tx_date={day.isoformat()}")
+            replace_parquet(rows.select(*TRANSACTION_FIELDS), f"{self.path}/tx_date={day.isoformat()}")
 
     @staticmethod
     def _writer(transactions: DataFrame) -> DataFrameWriter:

@@ -14,7 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.files import FileSystem
+from sparkrisk.files import FileSystem, replace_parquet
 from sparkrisk.frames import local_frame
 from sparkrisk.operators.rows import compute_once
 from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
@@ -113,7 +113,7 @@ class OutputFolder:
             if name in staged and not files.exists(target):
                 files.rename(staged[name], target)
             else:
-                self._read([staged[name]] if name in staged else []).write.mode("overwrite").parquet(target)
+                replace_parquet(self._read([staged[name]] if name in staged else []), target)
 
     def read(self, names: Collection[str]) -> DataFrame:
         """The outputs of the named files: ``file_name`` and the transaction fields."""

@@ -2,5 +2,5 @@
 
 Each job takes a streaming DataFrame and its destinations and returns a ``DataStreamWriter``. Start it with
 ``runner.start``, which adds the progress folder that lets it resume after a stop. An output and its progress
-folder belong together: batch numbers are only meaningful within one progress folder.
+folder belong together: a job refuses an output that was written under other progress.
 """

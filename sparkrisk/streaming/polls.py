@@ -91,7 +91,8 @@ def score_polls(
     def process(batch: PollBatch) -> None:
         keys, is_revision = ["poll_id", "terminal_id"], batch.earlier is not None
         n_messages = batch.whole_polls().count() if is_revision else batch.n_arrived
-        kept = repair(first_per_poll(batch.whole_polls()))
+        # Spark would add this filter to the counts alone, and then couldn't share one shuffle between both uses.
+        kept = repair(first_per_poll(batch.whole_polls().where("poll_id IS NOT NULL")))
         risk = Lookup.of_at_most(n_messages, risk_from_counts(count_frauds(kept, keys)), keys, "cnt_transactions")
         predictions = narrow_percent(score(with_hour(risk.join_to(kept)), model)).selectExpr(*PREDICTION_FIELDS)
         output.write(predictions, batch.batch_id, {"is_revision": is_revision})

@@ -124,3 +124,12 @@ def test_exporting_again_replaces_the_source(spark, tmp_path, orders):
     for _ in range(2):
         exported = export_source(spark, warehouse, "SELECT * FROM {lines}", f"{tmp_path}/source")
     assert_same_rows(exported, orders)
+
+
+def test_exporting_never_replaces_other_data(spark, tmp_path, orders):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            export_source(spark, SparkWarehouse({"lines": orders}), "SELECT * FROM {lines}", str(path))
+    assert notes.read_text() == "keep me"

@@ -9,6 +9,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sparkrisk.frames import local_frame
@@ -67,6 +68,12 @@ def test_parsed_messages_are_written_once(feed, output, deliveries, odd):
     assert file_stamps(Path(output.folder)) == written
 
 
+def test_a_stream_that_lost_its_progress_fails_instead_of_skipping_batches(spark, tmp_path, feed, output, deliveries):
+    feed.run(output.sink, deliveries[0])
+    with pytest.raises(StreamingQueryException, match="other saved progress"):
+        Feed(spark, tmp_path / "anew", "tx_messages").run(output.sink, deliveries[1])
+
+
 def test_rejected_messages_keep_their_bytes(feed, output, deliveries, odd):
     feed.run_roughly(lambda stream: quarantine_rejected(stream, output), *deliveries)
     rejected = f"({messages_sql.REJECTED_MESSAGES}) JOIN tx_messages USING (message_id)"
