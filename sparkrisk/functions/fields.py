@@ -24,7 +24,9 @@ _USUAL_JSON_FORMS = {
     "timestamp": f'"({_FORMS["timestamp"].replace(" ", "T")})"',
 }
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken'
+)"""
 
 
 def is_blank(text: str) -> str:
@@ -85,11 +87,12 @@ def json_object(text: str, keys: Iterable[str], value_type: str) -> str:
     """A struct of the given top-level keys; null unless the text is exactly one JSON object.
 
     ``from_json`` stops reading at the end of the first value. To notice anything that follows, the text is
-    parsed as the first item of an array whose second and last item must be a marker derived from the text.
+    parsed as the first item of an array whose second and last item must be a marker derived from the text. It also
+    reads on after an error within a value, which only its column for corrupt records gives away.
     """
     members = ", ".join(f"{key}: {value_type}" for key in keys)
     marker = f"string(xxhash64({text}))"
-    wrapped = f"""concat('[', {text}, ',{{"_end":', {marker}, '}}]')"""
-    items = f"from_json({wrapped}, 'array<struct<{members}, _end: string>>', {_STRICT_JSON})"
-    only_item = f"if(size(items) = 2 AND get(items, 1)._end = {marker}, get(items, 0), NULL)"
-    return f"transform(array({items}), items -> {only_item})[0]"
+    wrapped = f"""concat('{{"items":[', {text}, ',{{"_end":', {marker}, '}}]}}')"""
+    parsed = f"from_json({wrapped}, 'items array<struct<{members}, _end: string>>, broken string', {_STRICT_JSON})"
+    is_whole = f"json.broken IS NULL AND size(json.items) = 2 AND get(json.items, 1)._end = {marker}"
+    return f"transform(array({parsed}), json -> if({is_whole}, get(json.items, 0), NULL))[0]"

@@ -142,6 +142,12 @@ def test_only_one_whole_json_object_is_accepted(evaluate):
     assert [row and row.a for row in found] == ["1"] * len(accepted) + [None] * len(refused)
 
 
+def test_an_error_within_a_value_spoils_the_whole_object(evaluate):
+    # The broken texts are made up for the test.
+    texts = [('{"a": [1, "b": ], "c": 2}',), ('{"a": "unclosed\n, "c": 2}',)]
+    assert evaluate(f"{json_object('text', ['a', 'c'], 'variant')} IS NULL", "text string", texts) == [True, True]
+
+
 def test_the_quick_json_reader_leaves_everything_unusual_to_the_full_one(evaluate):
     # The broken texts are made up for the test.
     usual = '{"n": -7, "at": "2024-03-01T10:00:00","x":0.5}'
