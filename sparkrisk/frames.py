@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,12 @@ def measure(rows: DataFrame, **aggregates: str) -> dict[str, Any]:
     return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).first().asDict()
 
 
+def time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """A timestamp column's first and last value as constants, which a filter can push to a scan; null if none."""
+    span = measure(rows, first=f"unix_micros(min({column}))", last=f"unix_micros(max({column}))")
+    return F.timestamp_micros(F.lit(span["first"]).cast("long")), F.timestamp_micros(F.lit(span["last"]).cast("long"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the actions inside the block. Lost partitions are recomputed from their lineage."""

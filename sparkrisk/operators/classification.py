@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from sparkrisk.functions.draws import is_poisson_zero, poisson, uniform
 from sparkrisk.functions.numeric import double, logistic
-from sparkrisk.operators.joins import attach_summary
+from sparkrisk.operators.joins import lookup_join
 from sparkrisk.operators.ordered import group_sum, running_sum, scan_in_order
 from sparkrisk.operators.rows import keep_greatest
-from sparkrisk.operators.sketches import SAFE_DISTANCE, quantiles, sketch
+from sparkrisk.operators.sketches import SAFE_DISTANCE, quantiles, sketch, sketch_by
 
 # Customers start to leave when more than this share of their good transactions is rejected.
 REJECT_LIMIT = Fraction(5, 100)
@@ -88,8 +88,8 @@ def best_cut_off(scored: DataFrame, keys: Sequence[str], limit: Fraction = REJEC
     the rows are shuffled and ranked.
     """
     if (share := 1 - float(limit) - SAFE_DISTANCE) > 0:
-        floor = quantiles("if(tx_fraud = 0, margin, NULL)", [share])
-        scored = attach_summary(scored, keys, _floor=f"{floor}[0]").withColumn("margin", F.greatest("margin", "_floor"))
+        floors = sketch_by(scored, keys, _floor=quantiles("if(tx_fraud = 0, margin, NULL)", [share]) + "[0]")
+        scored = lookup_join(scored, floors, keys).withColumn("margin", F.greatest("margin", "_floor"))
     totals = {
         "frauds_through": running_sum("frauds"),
         "goods_through": running_sum("goods"),
@@ -133,11 +133,8 @@ def sketched_roc_curve(scored: DataFrame, points: int = 500) -> DataFrame:
 
     Each class is summarized by a quantile sketch, so the curve takes one pass and no sort.
     """
-    sketches = scored.selectExpr(
-        f"{sketch('if(tx_fraud = 1, margin, NULL)', points)} AS frauds",
-        f"{sketch('if(tx_fraud = 0, margin, NULL)', points)} AS goods",
-        "min(margin) AS lowest",
-    )
+    frauds, goods = (sketch(f"if(tx_fraud = {label}, margin, NULL)", points) for label in (1, 0))
+    sketches = sketch_by(scored, [], frauds=frauds, goods=goods, lowest="min(margin)")
     thresholds = "explode(array_distinct(concat(frauds, goods, array(lowest)))) AS threshold"
     return sketches.selectExpr("*", thresholds).selectExpr(
         "threshold",

@@ -124,7 +124,7 @@ def bin_counts(rows: DataFrame, columns: Sequence[str], bins: int = 20) -> DataF
         for i, name in enumerate(columns)
     ]
     return (
-        attach_summary(values, [], **bounds)
+        attach_summary(values, **bounds)
         .selectExpr("period", *binned)
         .unpivot("period", None, "column_name", "bin")
         .groupBy("column_name", "period", "bin")

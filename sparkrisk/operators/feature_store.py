@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkrisk.frames import time_span
 from sparkrisk.operators.as_of import as_of_join
 from sparkrisk.operators.joins import lookup_join
 from sparkrisk.operators.rows import keep_greatest
@@ -208,17 +209,28 @@ def _stored_inputs(selection: Mapping[str, tuple[View, str]]) -> list[FeatureVie
 def _match_history(
     entities: DataFrame, views: Sequence[FeatureView], times_only: bool = False
 ) -> tuple[DataFrame, dict[FeatureView, Column]]:
-    """Find each view's newest fact, expired or not. Views of the same source and entity share one join."""
+    """Find each view's newest fact, or only its time however old. Views of one source and entity share a join."""
     _check_columns("A point-in-time lookup", entities, {REQUEST_TIME: "timestamp"})
-    matches = {}
+    matched, matches = entities, {}
     for number, (source, entity) in enumerate(dict.fromkeys((view.source, view.entity) for view in views)):
         sharing = [view for view in views if (view.source, view.entity) == (source, entity)]
-        recency = [source.event_time] if times_only else source.recency
-        fields = [] if times_only else [name for view in sharing for name in view.fields]
-        history = source.rows.select(*dict.fromkeys([*entity.join_keys, *recency, *fields]))
-        entities = as_of_join(entities, history, entity.join_keys, REQUEST_TIME, recency, f"_match_{number}")
+        if times_only:
+            history, recency = source.rows.select(*entity.join_keys, source.event_time), [source.event_time]
+        else:
+            history, recency = _usable_facts(sharing, *time_span(entities, REQUEST_TIME)), source.recency
+        matched = as_of_join(matched, history, entity.join_keys, REQUEST_TIME, recency, f"_match_{number}")
         matches.update({view: F.col(f"_match_{number}") for view in sharing})
-    return entities, matches
+    return matched, matches
+
+
+def _usable_facts(views: Sequence[FeatureView], first: Column, last: Column) -> DataFrame:
+    """The facts of views with one source that hold at some moment from ``first`` to ``last``; scans skip the rest."""
+    source, lifetimes = views[0].source, [view.lifetime for view in views]
+    facts = source.rows.where(F.col(source.event_time) <= last)
+    if None not in lifetimes:
+        facts = facts.where(F.col(source.event_time) >= first - max(lifetimes))
+    fields = [name for view in views for name in view.fields]
+    return facts.select(*dict.fromkeys([*views[0].entity.join_keys, *source.recency, *fields]))
 
 
 def _feature_columns(selection: Mapping[str, tuple[View, str]], values: Mapping[FeatureView, Column]) -> list[Column]:

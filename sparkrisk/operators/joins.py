@@ -92,12 +92,9 @@ def lookup_join(
     return Lookup.of(table, keys, traffic).join_to(rows, how)
 
 
-def attach_summary(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """Give every row SQL aggregates of its group, or of all rows if there are no keys. Keys must not be null."""
-    summary = rows.groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
-    if keys:
-        return lookup_join(rows, summary, keys)
-    only_row = summary.select(F.struct(*aggregates)).scalar()
+def attach_summary(rows: DataFrame, **aggregates: str) -> DataFrame:
+    """Give every row SQL aggregates over all rows."""
+    only_row = rows.select(F.struct(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))).scalar()
     return rows.withColumn("_summary", only_row).select("*", "_summary.*").drop("_summary")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkrisk.functions.numeric import integers
 from sparkrisk.operators.ordered import count_cuts_passed
-from sparkrisk.operators.sketches import quantiles
+from sparkrisk.operators.sketches import quantiles, sketch_by
 
 
 def load_ends(rows: DataFrame, position: str, n_loads: int) -> list[int]:
@@ -17,7 +17,7 @@ def load_ends(rows: DataFrame, position: str, n_loads: int) -> list[int]:
     shares = [number / n_loads for number in range(1, n_loads)]
     if not shares:
         return []
-    return rows.selectExpr(quantiles(position, shares)).first()[0] or [0] * len(shares)
+    return sketch_by(rows, [], ends=quantiles(position, shares)).first().ends or [0] * len(shares)
 
 
 def split_into_loads(rows: DataFrame, position: str, n_loads: int) -> list[DataFrame]:

@@ -12,7 +12,7 @@ from sparkrisk.functions.numeric import double, equal_width_bin, integers, is_fi
 from sparkrisk.operators.joins import attach_summary, lookup_join
 from sparkrisk.operators.ordered import count_cuts_passed, group_sum, max_before, running_sum, scan_in_order
 from sparkrisk.operators.rows import only_finite
-from sparkrisk.operators.sketches import SAFE_DISTANCE, quantiles
+from sparkrisk.operators.sketches import SAFE_DISTANCE, quantiles, sketch_by
 
 BINS = 20
 EVERY_PERCENT = range(1, 100)
@@ -64,7 +64,7 @@ def summarize(errors: DataFrame, keys: Sequence[str], figures: Sequence[str] = Q
 
 def histogram(errors: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
     """Per key, the errors in equal bins, empty ones included. All keys share their bins."""
-    bounded = attach_summary(errors.select(*keys, "error"), [], low="min(error)", high="max(error)")
+    bounded = attach_summary(errors.select(*keys, "error"), low="min(error)", high="max(error)")
     group = [*keys, "low", "high"]
     counts = bounded.groupBy(*group, F.expr(equal_width_bin("error", "low", "high", bins)).alias("bin")).count()
     return (
@@ -85,7 +85,6 @@ def scatter_grid(errors: DataFrame, keys: Sequence[str], bins: int = BINS) -> Da
     """Per key, the occupied cells of a square grid of actual against predicted values. All keys share the grid."""
     bounded = attach_summary(
         errors.select(*keys, "actual", "predicted"),
-        [],
         low="min(least(actual, predicted))",
         high="max(greatest(actual, predicted))",
     )
@@ -123,7 +122,7 @@ def _runs_of_errors(errors: DataFrame, keys: Sequence[str], percents: Sequence[i
     """One row for each distinct error within a bracket, and one for all the errors between two brackets."""
     shares = [percent / 100 + side * SAFE_DISTANCE for percent in sorted(percents) for side in (-1, 1)]
     edges = quantiles("error", [min(max(share, 0), 1) for share in shares])
-    bracketed = attach_summary(errors.select(*keys, "error"), keys, edges=edges)
+    bracketed = lookup_join(errors.select(*keys, "error"), sketch_by(errors, keys, edges=edges), keys)
     placed = count_cuts_passed(bracketed, "error", F.col("edges"), len(shares), "passed")
     own_run = F.expr("if(passed % 2 = 1 OR error = get(edges, passed), error, NULL) AS bracketed")
     return placed.groupBy(*keys, "passed", own_run).agg(
@@ -135,8 +134,7 @@ def approximate_percentiles(errors: DataFrame, keys: Sequence[str], percents: Se
     """Per key and ``pct``, the exact ``n_rows`` and an ``error_quantile`` from a sketch, without any sort."""
     found = quantiles("error", [percent / 100 for percent in percents])
     return (
-        errors.groupBy(*keys)
-        .agg(F.expr("count(1) AS n_rows"), F.expr(f"{found} AS found"))
+        sketch_by(errors, keys, n_rows="count(1)", found=found)
         .selectExpr("*", f"posexplode(array({', '.join(map(str, percents))})) AS (position, pct)")
         .selectExpr(*keys, "pct", "n_rows", "found[position] AS error_quantile")
     )

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from sparkrisk.functions.numeric import is_finite, quoted
 
+_MOST_MERGED_TASKS = 10_000
+
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
     """Keep the row that is greatest by the ``order`` columns for each key; null is least.
@@ -52,6 +54,11 @@ def thin_out_repeats(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(first_of_each, rows.schema)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks, without a shuffle, where each sends a sizeable partial result to one final task."""
+    return rows.coalesce(_MOST_MERGED_TASKS)
+
+
 def compute_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add columns from costly SQL expressions, such as parsing, that later filters depend on.
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sparkrisk.functions.draws import binomial, uniform
 from sparkrisk.functions.numeric import double
-from sparkrisk.session import cores, shuffle_partitions
+from sparkrisk.operators.rows import in_few_tasks
+from sparkrisk.session import shuffle_partitions
 
 _COPIES_PER_BLOCK = 1_000
 
@@ -85,10 +86,9 @@ def first_rows(rows: DataFrame, count: int) -> DataFrame:
     """The first ``count`` rows in the order of all columns, nulls last.
 
     The leading column alone tells where they end, and that filter lets the scan skip nearly all of the others.
-    Every task passes its first values on to a final merge, so tasks are first reduced to one per core.
     """
     leading = rows.columns[0]
-    lowest = rows.select(leading).dropna().coalesce(cores(rows.sparkSession)).orderBy(leading).limit(count)
+    lowest = in_few_tasks(rows.select(leading).dropna()).orderBy(leading).limit(count)
     n_found, last = lowest.agg(F.count(leading), F.max(leading)).first()
     candidates = rows.where(F.col(leading) <= last) if n_found == count else rows
-    return candidates.coalesce(cores(rows.sparkSession)).orderBy(*map(F.asc_nulls_last, rows.columns)).limit(count)
+    return in_few_tasks(candidates).orderBy(*map(F.asc_nulls_last, rows.columns)).limit(count)

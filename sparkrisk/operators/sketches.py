@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrisk.functions.numeric import double
+from sparkrisk.operators.rows import in_few_tasks
 
 # The rank of an approximate quantile is off by at most one part in this many.
 ACCURACY = 10_000
@@ -29,6 +30,11 @@ def sketch(value: str, points: int) -> str:
     return quantiles(value, [(point + 0.5) / points for point in range(points)])
 
 
+def sketch_by(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Per key, SQL aggregates of which some are sketches. All tasks' sketches of a key are merged in one place."""
+    return in_few_tasks(rows).groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+
+
 def largest_gap(pairs: DataFrame, keys: Sequence[str], first: str, second: str) -> DataFrame:
     """Per row of ``keys``, the Kolmogorov-Smirnov ``statistic`` of two sketches of one size; null without both."""
     steps = f"""concat(

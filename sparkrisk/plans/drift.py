@@ -17,7 +17,7 @@ from sparkrisk.operators.joins import lookup_join
 from sparkrisk.operators.periods import CURRENT, REFERENCE, Comparison, Period, label_periods
 from sparkrisk.operators.risk import PERCENT, with_own_features
 from sparkrisk.operators.service import valid_requests
-from sparkrisk.operators.sketches import largest_gap, sketch
+from sparkrisk.operators.sketches import largest_gap, sketch, sketch_by
 from sparkrisk.plans.inputs import REFERENCE_PERIOD, monitoring_batches, readings, request_log, usable_history
 
 # The week in which the forecast's quality dropped, and the columns that are watched for the cause.
@@ -103,8 +103,8 @@ def transaction_drift_daily_approx(spark: SparkSession, data_dir: str, baseline:
     )
 
     def sketches(rows: DataFrame, keys: list[str], side: str) -> DataFrame:
-        per_column = [F.expr(sketch(name, _SKETCH_POINTS)).alias(name) for name in ("tx_amount", "hour")]
-        summary = rows.groupBy(*keys).agg(F.expr(f"count(1) AS n_{side}"), *per_column)
+        per_column = {name: sketch(name, _SKETCH_POINTS) for name in ("tx_amount", "hour")}
+        summary = sketch_by(rows, keys, **{f"n_{side}": "count(1)"}, **per_column)
         return summary.unpivot([*keys, f"n_{side}"], None, "column_name", side)
 
     first = sketches(history.where(baseline.holds("tx_date")), [], REFERENCE)

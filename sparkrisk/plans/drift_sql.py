@@ -18,6 +18,7 @@ _SIZES = "column_name, n::BIGINT AS n_reference, m::BIGINT AS n_current"
 
 
 def batches_and_reference(scope: str) -> str:
+    """Each batch's readings and those of the reference period, with ``scope`` as what is compared separately."""
     return f"""
     SELECT *, {scope} AS scope, false AS is_reference FROM ({BATCH_READINGS}) UNION ALL BY NAME
     SELECT *, {scope} AS scope, true AS is_reference FROM rental_hours, monitor_batches WHERE {IN_REFERENCE}

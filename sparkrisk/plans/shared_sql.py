@@ -40,10 +40,12 @@ def fraud_percent(frauds: str, total: str) -> str:
 
 
 def repaired_customer(customer: str) -> str:
+    """The id without its sign; null if that doesn't fit."""
     return f"try_cast(abs({customer}::HUGEINT) AS BIGINT)"
 
 
 def day_of(seconds: str) -> str:
+    """Whole days, rounded down."""
     return f"(({seconds}::HUGEINT - ({seconds} % 86400 + 86400) % 86400) // 86400)::BIGINT"
 
 

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.frames import local_frame, measure
+from sparkrisk.frames import local_frame, time_span
 from sparkrisk.operators.joins import Lookup
 from sparkrisk.schemas import SCHEMAS
 from sparkrisk.sources.batch_log import BatchLog, fresh_id, stable_id
@@ -43,11 +43,8 @@ class RunLog:
 
         Rows are compared in all columns, so a key keeps its history and a retried write adds nothing.
         """
-        times = "unix_micros(logged_at)"
-        span = measure(metrics, first=f"coalesce(min({times}), 0)", last=f"coalesce(max({times}), 0)")
         # Only rows of the same time span can be equal, and Parquet's statistics skip the rest of the log.
-        first, last = (F.timestamp_micros(F.lit(micros)) for micros in span.values())
-        rivals = self.metrics().where(F.col("logged_at").between(first, last))
+        rivals = self.metrics().where(F.col("logged_at").between(*time_span(metrics, "logged_at")))
         known = self._run_lookup().join_to(metrics.select(METRIC_COLUMNS), "left_semi")
         self._metrics.write(known.distinct().join(rivals, METRIC_COLUMNS, "left_anti"), fresh_id())
 

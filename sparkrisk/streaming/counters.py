@@ -66,7 +66,7 @@ def _advance_pods(arrived: DataFrame, table: KeyedTable, batch_id: int) -> DataF
 def _count_since_reset(candidates: DataFrame, pods: DataFrame) -> DataFrame:
     counts = f"(is_new OR has_reset) AND (last_reset IS NULL OR {_PLACE} > last_reset)"
     return (
-        lookup_join(candidates, pods, ["pod"], "inner", traffic="n_answers")
+        lookup_join(candidates, pods, ["pod"], "inner")
         .groupBy(*pods.columns)
         .agg(F.expr(f"standing + count_if({counts}) AS alert_counter"))
         .drop("has_reset", "standing")

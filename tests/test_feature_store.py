@@ -53,6 +53,15 @@ def test_a_view_without_a_lifetime_finds_the_newest_earlier_fact(orders, request
     assert dict(found.collect()) == {row[0]: newest(*row[1:3]) for row in odd_rows["feature_requests"]}
 
 
+def test_skipping_old_history_keeps_the_facts_at_the_very_end_of_their_lifetime(orders, requests, odd):
+    at_one_moment = "event_timestamp = TIMESTAMP '2024-03-30 18:00:00'"
+    features = ["daily:order_qty_cnt", "daily:order_cost_with_tax_amt", "net:order_cost_without_tax_amt"]
+    found = order_store(orders).historical(requests.where(at_one_moment), [*features, "daily:order_item_work_dt"])
+    expected = duck(odd, f"FROM ({features_sql.HISTORICAL_FEATURES}) WHERE {at_one_moment}")
+    assert_same_rows(found.drop("order_item_work_dt"), expected)
+    assert (datetime(2024, 3, 29, 18),) in rows_of(found.select("order_item_work_dt"))
+
+
 def test_views_of_different_sources_and_entities_meet_on_one_frame(spark):
     def view(name: str, keys: tuple[str, ...], *facts: tuple) -> FeatureView:
         rows = local_frame(spark, facts, f"shop string, item int, at timestamp, {name} int")

@@ -118,8 +118,8 @@ class TestRunLog:
             earlier_files = file_stamps(tmp_path)
             log.append_metrics(local_frame(spark, rows, SCHEMAS["run_metrics"]))
             assert earlier_files.items() <= file_stamps(tmp_path).items()
-        of_known_runs = "SELECT DISTINCT * FROM run_metrics SEMI JOIN model_runs USING (run_id)"
-        assert_same_rows(log.metrics(), duck(odd, of_known_runs))
+        of_known_runs = "SELECT DISTINCT experiment_id, run_metrics.* FROM run_metrics JOIN model_runs USING (run_id)"
+        assert_same_rows(log.metrics_by_experiment(), duck(odd, of_known_runs))
         assert sorted(log.runs().collect()) == sorted(read_table(spark, odd, "model_runs").collect())
 
     def test_a_key_keeps_its_history_without_undefined_values(self, spark, tmp_path):

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrisk.frames import local_frame
@@ -31,7 +32,13 @@ from sparkrisk.sources.topics import FolderTopic
 from sparkrisk.streaming import polls
 from sparkrisk.streaming.aggregates import track_batch_quality, track_newest_features
 from sparkrisk.streaming.counters import track_counters
-from sparkrisk.streaming.messages import drop_recent_repeats, pass_on_first_sightings, quarantine_rejected, store_parsed
+from sparkrisk.streaming.messages import (
+    deliver_transactions,
+    drop_recent_repeats,
+    pass_on_first_sightings,
+    quarantine_rejected,
+    store_parsed,
+)
 from sparkrisk.streaming.runner import Replay, run_available
 from sparkrisk.streaming.stored_risk import decode_answers, score_with_stored_risk
 from tests.compare import assert_same_rows, duck, file_stamps, rows_of
@@ -68,6 +75,18 @@ def test_parsed_messages_are_written_once(feed, output, deliveries, odd):
     assert file_stamps(Path(output.folder)) == written
 
 
+def test_a_batch_that_fails_after_its_write_is_delivered_once(feed, output, deliveries, odd):
+    def write_and_fail(batch: DataFrame, batch_id: int) -> None:
+        output.write(batch, batch_id)
+        raise InterruptedError("stopped on purpose")
+
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        feed.run(lambda stream: deliver_transactions(stream, write_and_fail), deliveries[0])
+    feed.run(lambda stream: deliver_transactions(stream, output.write), [*deliveries[1], *deliveries[2]])
+    expected = duck(odd, f"SELECT message_id, topic_partition, msg_offset FROM ({messages_sql.WELL_FORMED})")
+    assert_same_rows(output.read().select(expected.column_names), expected)
+
+
 def test_a_stream_that_lost_its_progress_fails_instead_of_skipping_batches(spark, tmp_path, feed, output, deliveries):
     feed.run(output.sink, deliveries[0])
     with pytest.raises(StreamingQueryException, match="other saved progress"):
