@@ -131,8 +131,8 @@ def _with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int, n_slices: int) -> Column:
     """The last place of every slice but the final one, as a constant array."""
-    fraction = min(1.0, min(_SAMPLES_PER_SLICE * n_slices, _MAX_SAMPLES) / n_rows)
-    places = _with_place(rows.select(*keys, *order).sample(fraction, seed=0), keys, order)
+    stride = math.ceil(n_rows / min(_SAMPLES_PER_SLICE * n_slices, _MAX_SAMPLES))
+    places = _with_place(rows.where(f"xxhash64(_serial) % {stride} = 0"), keys, order)
     sample = places.selectExpr("sort_array(collect_list(_place)) AS places")
     picked = f"transform(sequence(1L, {n_slices - 1}), i -> get(places, int(i * size(places) div {n_slices})))"
     return embedded(sample.selectExpr(f"{picked} AS cuts")).scalar()
@@ -156,15 +156,17 @@ def _scan_slices(
     carried = (
         rows.withColumn("_cuts", cuts)
         .where("_group = get(_cuts, _slice - 1)._group OR _group = get(_cuts, _slice)._group")
-        .groupBy("_slice", "_group")
+        .groupBy("_slice", *keys)
         .agg(*(F.expr(f"{running.subtotal()} AS {name}") for name, running in aggregates.items()))
+        .withColumn("_group", F.struct(*keys))
         .selectExpr(
             "_slice",
             "_group",
             *(f"{running.across_slices(name)} AS _carried_{name}" for name, running in aggregates.items()),
         )
     )
-    sliced = rows.drop("_group").repartitionById(n_slices, "_slice")
+    # Sorting by a single column is much cheaper than the window's own sort, and leaves that little to do.
+    sliced = rows.drop("_group").repartitionById(n_slices, "_slice").sortWithinPartitions(order[0])
     return (
         _scan_within(sliced, [*keys, "_slice"], order, aggregates)
         .withColumn("_group", F.struct(*keys))
