@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from sparkrisk.frames import measure
 from sparkrisk.functions.numeric import quoted
 from sparkrisk.scratch import checkpoint
-from sparkrisk.session import MAX_BROADCAST_BYTES, limit, shuffle_partitions
+from sparkrisk.session import max_broadcast_bytes, shuffle_partitions
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -52,7 +52,7 @@ class Lookup:
 
     def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to ``rows``; ``how`` is left, inner, left_semi or left_anti."""
-        if self.n_bytes <= limit(rows.sparkSession, MAX_BROADCAST_BYTES):
+        if self.n_bytes <= max_broadcast_bytes(rows.sparkSession):
             joined = rows.join(F.broadcast(self.table), list(self.keys), how)
         elif rows.isStreaming and not self.traffic:
             # A stream can't be counted ahead. Where it may have hot keys, join each of its batches instead.

@@ -25,7 +25,7 @@ from sparkrisk.frames import embedded
 from sparkrisk.functions.numeric import quoted
 from sparkrisk.operators.rows import compute_once
 from sparkrisk.scratch import store
-from sparkrisk.session import ROWS_PER_SLICE, limit, shuffle_partitions
+from sparkrisk.session import rows_per_slice, shuffle_partitions
 
 _TOLERATED_IMBALANCE = 2
 _SAMPLES_PER_SLICE = 500
@@ -95,7 +95,7 @@ def scan_in_order(
     # The serial number lets a cut fall between equal rows.
     rows, order = store(rows.selectExpr("*", "monotonically_increasing_id() AS _serial")), [*order, "_serial"]
     n_rows, largest_task = _load_of_plain_window(rows, keys)
-    n_slices = min(math.ceil(n_rows / limit(spark, ROWS_PER_SLICE)), shuffle_partitions(spark))
+    n_slices = min(math.ceil(n_rows / rows_per_slice(spark)), shuffle_partitions(spark))
 
     if largest_task * n_slices <= _TOLERATED_IMBALANCE * n_rows:
         for aggregates in passes:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
@@ -13,7 +14,8 @@ ROWS_PER_SLICE = "spark.sparkrisk.rowsPerSlice"
 MAX_BROADCAST_BYTES = "spark.sparkrisk.maxBroadcastBytes"
 BATCH_BYTES_PER_CORE = "spark.sparkrisk.batchBytesPerCore"
 
-_LIMITS = {ROWS_PER_SLICE: 100_000, MAX_BROADCAST_BYTES: 64 * 2**20, BATCH_BYTES_PER_CORE: 128 * 2**20}
+# A table of this size is broadcast even where Spark's own broadcasts are off: it is no larger than a task's code.
+_NEGLIGIBLE_BYTES = 64 * 1024
 
 # Applied only where the session doesn't say otherwise.
 _PREFERRED = {
@@ -58,9 +60,16 @@ def in_utc(time: datetime) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
 
 
-def limit(spark: SparkSession, key: str) -> int:
-    """The session's value for one of the library's own settings."""
-    return int(spark.conf.get(key, str(_LIMITS[key])))
+def rows_per_slice(spark: SparkSession) -> int:
+    """The fewest rows for which an ordered scan uses another task."""
+    return int(spark.conf.get(ROWS_PER_SLICE, "100000"))
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The largest table that may be broadcast. A session that limits Spark's own broadcasts limits these too."""
+    if own_limit := spark.conf.get(MAX_BROADCAST_BYTES, None):
+        return _as_bytes(own_limit)
+    return max(_NEGLIGIBLE_BYTES, _as_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "64m")))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -75,4 +84,12 @@ def cores(spark: SparkSession) -> int:
 
 def bytes_per_batch(spark: SparkSession) -> int:
     """How much input one batch of a file stream may take: about one task for every core."""
-    return limit(spark, BATCH_BYTES_PER_CORE) * cores(spark)
+    return _as_bytes(spark.conf.get(BATCH_BYTES_PER_CORE, "128m")) * cores(spark)
+
+
+def _as_bytes(size: str) -> int:
+    """A size as Spark spells them, such as ``4096``, ``10MB`` or ``1g``."""
+    match = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower())
+    if match is None:
+        raise ValueError(f"{size!r} isn't a size in bytes")
+    return int(match[1]) * 1024 ** ["", "k", "m", "g", "t", "p"].index(match[2])

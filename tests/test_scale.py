@@ -1,5 +1,6 @@
 """The building blocks that keep a hot key out of any single task, and the plans that they lead to."""
 
+import re
 from collections import Counter, defaultdict
 from random import Random
 from types import SimpleNamespace
@@ -67,6 +68,16 @@ def test_a_table_over_the_limit_is_joined_by_shuffle_with_hot_keys_spread(spark,
     assert largest_task_share(joined) < 0.2
 
 
+@pytest.mark.parametrize(
+    ("threshold", "n_rows", "join"),
+    [("1MB", 10_000, "BroadcastHashJoin"), ("100k", 10_000, "SortMergeJoin"), ("-1", 10, "BroadcastHashJoin")],
+)
+def test_the_sessions_limit_on_broadcasts_is_obeyed_unless_a_table_is_tiny(spark, setting, threshold, n_rows, join):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = plan_of(lookup_join(spark.range(5), spark.range(n_rows), ["id"]))
+    assert re.search(r"\w+Join", plan)[0] == join
+
+
 def test_long_texts_count_towards_a_lookups_size(spark):
     table = spark.range(10).selectExpr("id AS key", "repeat('x', 5000) AS text")
     assert Lookup.of(table, ["key"]).n_bytes > 50_000
