@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -49,13 +48,3 @@ def time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
     """A timestamp column's first and last value as constants, which a filter can push to a scan; null if none."""
     span = measure(rows, first=f"unix_micros(min({column}))", last=f"unix_micros(max({column}))")
     return F.timestamp_micros(F.lit(span["first"]).cast("long")), F.timestamp_micros(F.lit(span["last"]).cast("long"))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for the actions inside the block. Lost partitions are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -11,7 +11,7 @@ from sparkrisk.operators.ordered import running_sum, scan_in_order
 from sparkrisk.operators.periods import label_periods, with_hour_ts
 from sparkrisk.plans.inputs import CURRENT_PERIOD, REFERENCE_PERIOD, monitoring_batches, readings
 from sparkrisk.scratch import scratch_folder
-from sparkrisk.session import cores
+from sparkrisk.session import at_most_partitions, cores
 from sparkrisk.sources.hourly_files import read_hourly_files, write_hourly_files
 from sparkrisk.sources.keyed_table import KeyedTable
 from sparkrisk.sources.tables import stream_table
@@ -95,7 +95,8 @@ def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitoring batch's error figures, kept current from a stream of the readings."""
     errors, batches = _errors(stream_table(spark, data_dir, "rental_hours")), monitoring_batches(spark, data_dir)
     table = KeyedTable(spark, scratch_folder(spark, "quality"), ["batch_id"])
-    run_available(track_batch_quality(errors, batches, table), scratch_folder(spark, "progress"))
+    with at_most_partitions(spark, len(batches.ids)):
+        run_available(track_batch_quality(errors, batches, table), scratch_folder(spark, "progress"))
     return table.read()
 
 

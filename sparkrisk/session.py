@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,8 @@ ROWS_PER_SLICE = "spark.sparkrisk.rowsPerSlice"
 MAX_BROADCAST_BYTES = "spark.sparkrisk.maxBroadcastBytes"
 BATCH_BYTES_PER_CORE = "spark.sparkrisk.batchBytesPerCore"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # A table of this size is broadcast even where Spark's own broadcasts are off: it is no larger than a task's code.
 _NEGLIGIBLE_BYTES = 64 * 1024
 
@@ -74,7 +77,21 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that read a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def at_most_partitions(spark: SparkSession, bound: int) -> Iterator[None]:
+    """Lower the shuffle partitions for the streams that start inside the block.
+
+    A stream opens a state store for every partition, however little it has to keep, and Spark never merges them.
+    """
+    before = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, max(1, min(before, bound)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
 
 
 def cores(spark: SparkSession) -> int:

@@ -8,8 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from sparkrisk.frames import cached
 from sparkrisk.operators.rows import keep_greatest
+from sparkrisk.scratch import checkpoint
 from sparkrisk.sources.batch_log import BatchLog
 
 
@@ -70,12 +70,11 @@ class KeyedTable:
         ``merge`` reduces rows to one per key, for example by adding up their counts.
         """
         version = self.latest_version() + 1 if version is None else version
-        if version == 0:
-            self._commit(merge(load), version, progress)
-            return
-        with cached(merge(load)) as incoming:
-            stored = self.read(version - 1, among=incoming)
-            self._commit(merge(stored.unionByName(incoming)), version, progress)
+        changed = merge(load)
+        if version > 0:
+            incoming = checkpoint(changed)
+            changed = merge(self.read(version - 1, among=incoming).unionByName(incoming))
+        self._commit(changed, version, progress)
 
     def publish(self, changed: DataFrame, version: int) -> None:
         """Replace the rows of some keys, as the given version. Publishing a version again changes nothing."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sparkrisk.frames import cached, local_frame
+from sparkrisk.frames import local_frame
 from sparkrisk.functions.numeric import double
 from sparkrisk.operators.cleaning import repair
 from sparkrisk.operators.joins import Lookup, lookup_join
@@ -23,6 +23,7 @@ from sparkrisk.operators.rows import keep_least
 from sparkrisk.operators.scoring import LinearModel, score
 from sparkrisk.operators.wire import JSON_KEYS, as_keyed_json, parse_messages, well_formed
 from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
+from sparkrisk.scratch import checkpoint
 from sparkrisk.sources.batch_log import BatchLog, stable_id
 from sparkrisk.sources.keyed_table import KeyedTable
 from sparkrisk.sources.run_log import RunLog
@@ -135,10 +136,9 @@ def measure_throughput(messages: DataFrame, output: BatchLog, run_log: RunLog) -
     log_rates = _rate_logger(run_log, "stream_throughput", output)
 
     def process(batch: PollBatch) -> None:
-        with cached(_tally(batch)) as tallies:
-            tallies.count()
-            per_message = double(batch.seconds_so_far() / max(batch.n_arrived, 1))
-            output.write(tallies.selectExpr("*", f"n_messages * {per_message} AS seconds"), batch.batch_id)
+        tallies = checkpoint(_tally(batch))
+        per_message = double(batch.seconds_so_far() / max(batch.n_arrived, 1))
+        output.write(tallies.selectExpr("*", f"n_messages * {per_message} AS seconds"), batch.batch_id)
         timed = output.read([batch.batch_id])
         log_rates(timed.selectExpr("poll_id AS metric_step", "n_messages / seconds AS metric_value"), batch.batch_id)
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from sparkrisk.files import FileSystem
 from sparkrisk.operators.loads import load_ends, number_loads
 from sparkrisk.scratch import scratch_folder
-from sparkrisk.session import cores
+from sparkrisk.session import at_most_partitions, cores
 
 _MIN_DELIVERIES = 2
 _MAX_ROWS_PER_CORE = 500_000
@@ -42,6 +42,7 @@ class Replay:
         self._files = FileSystem(spark, self.folder)
 
         n_rows = rows.count()
+        self._useful_partitions = max(cores(spark), math.ceil(n_rows / _MAX_ROWS_PER_CORE))
         n_deliveries = n_deliveries or max(_MIN_DELIVERIES, math.ceil(n_rows / cores(spark) / _MAX_ROWS_PER_CORE))
         rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(n_rows / n_deliveries / cores(spark)))
         numbered = number_loads(rows, position, load_ends(rows, position, n_deliveries), "delivery")
@@ -67,7 +68,8 @@ class Replay:
     def run(self, writer: DataStreamWriter) -> None:
         """Run a job on ``stream`` through all remaining deliveries, one batch for each."""
         self.deliver()
-        query = start(writer, self.progress)
+        with at_most_partitions(self.stream.sparkSession, self._useful_partitions):
+            query = start(writer, self.progress)
         try:
             query.processAllAvailable()
             while self.deliver():

@@ -22,7 +22,7 @@ from sparkrisk.plans import features_sql, messages, messages_sql, quality_sql, s
 from sparkrisk.plans.inputs import monitoring_batches, usable_history
 from sparkrisk.schemas import SCHEMAS
 from sparkrisk.scratch import store
-from sparkrisk.session import BATCH_BYTES_PER_CORE, shuffle_partitions
+from sparkrisk.session import BATCH_BYTES_PER_CORE, cores, shuffle_partitions
 from sparkrisk.sources.batch_log import BatchLog
 from sparkrisk.sources.keyed_table import KeyedTable
 from sparkrisk.sources.models import ModelStore
@@ -230,6 +230,14 @@ def test_a_replay_delivers_all_rows_in_order(spark, output, odd):
     assert batches == sorted(batches) and set(batches) == {0, 1, 2, 3}
 
 
+def test_a_small_replay_opens_few_state_stores_and_leaves_the_session_as_it_was(spark, output, odd, setting):
+    setting("spark.sql.shuffle.partitions", 5_000)
+    replay = Replay(read_table(spark, odd, "tx_messages"), "message_id")
+    replay.run(pass_on_first_sightings(replay.stream, output))
+    assert len(list(Path(replay.progress).glob("state/0/[0-9]*"))) == cores(spark)
+    assert shuffle_partitions(spark) == 5_000
+
+
 def test_a_table_of_many_files_is_streamed_in_bounded_batches(spark, tmp_path, output, odd, setting):
     archive = read_table(spark, odd, "tx_messages")
     archive.repartition(3).write.parquet(table_path(str(tmp_path), "tx_messages"))
