@@ -13,7 +13,7 @@ from sparkrisk.operators.sketches import quantiles, sketch_by
 
 
 def load_ends(rows: DataFrame, position: str, n_loads: int) -> list[int]:
-    """Where each load but the last ends, along the integer SQL expression ``position``."""
+    """About where each load but the last ends, along the integer SQL expression ``position``."""
     shares = [number / n_loads for number in range(1, n_loads)]
     if not shares:
         return []

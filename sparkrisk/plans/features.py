@@ -87,7 +87,7 @@ def materialize_online_features(spark: SparkSession, data_dir: str, n_loads: int
     table = online_table(spark, scratch_folder(spark, "online"))
     last_created = measure(order_items, last=f"coalesce(max({created}), 0)")["last"]
     for micros in [*load_ends(order_items, created, n_loads), last_created]:
-        materialize(order_items, table, _EPOCH + timedelta(microseconds=micros))
+        materialize(order_items, table, _EPOCH + timedelta(microseconds=min(micros, last_created)))
     return table.read()
 
 

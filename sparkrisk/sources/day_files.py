@@ -37,8 +37,8 @@ class LandingFolder:
     @classmethod
     def restore(cls, lines: DataFrame, path: str) -> LandingFolder:
         """Write archived lines (``file_name``, ``line_id``, ``line_text``) into a landing folder, unchanged."""
-        in_order = lines.sortWithinPartitions("file_name", "line_id").select("file_name", "line_text")
-        in_order.write.mode("append").partitionBy("file_name").text(path)
+        in_order = lines.where("file_name != ''").sortWithinPartitions("file_name", "line_id")
+        in_order.select("file_name", "line_text").write.mode("append").partitionBy("file_name").text(path)
         return cls(lines.sparkSession, path, line_separator="\n")
 
     def names(self) -> list[str]:

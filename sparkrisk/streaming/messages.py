@@ -55,5 +55,7 @@ def drop_recent_repeats(messages: DataFrame, output: BatchLog, memory: str = "1
     roughly as they were sent: one that lags more than ``memory`` behind earlier batches is dropped.
     """
     transactions = well_formed(parse_messages(messages)).select("message_id", "sent_at", *TRANSACTION_FIELDS)
-    thinned = thin_out_repeats(transactions, "transaction_id")
-    return output.sink(thinned.withWatermark("sent_at", memory).dropDuplicatesWithinWatermark(["transaction_id"]))
+    # The watermark starts in 1970, so anything sent before then would count as late from the outset.
+    clock = "greatest(sent_at, timestamp_seconds(1)) AS clock"
+    watched = thin_out_repeats(transactions, "transaction_id").selectExpr("*", clock).withWatermark("clock", memory)
+    return output.sink(watched.dropDuplicatesWithinWatermark(["transaction_id"]).drop("clock"))

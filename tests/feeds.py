@@ -21,6 +21,13 @@ def pieces(rows: Sequence[tuple], *cuts: int) -> list[Sequence[tuple]]:
     return [rows[start:end] for start, end in pairwise([0, *cuts, len(rows)])]
 
 
+def forget_last_batch(progress: Path) -> None:
+    """Leave a stream's progress as a crash would that comes after a batch's output and before its commit."""
+    last = max(int(path.name) for path in (progress / "commits").iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (progress / "commits" / name).unlink(missing_ok=True)
+
+
 class Feed:
     """A folder into which rows of the named table arrive, and the progress of the job that reads it."""
 
@@ -35,16 +42,9 @@ class Feed:
             write_parquet(self._arrivals / f"{len(list(self._arrivals.iterdir()))}.parquet", self._table, rows)
         run_available(job(self._stream), str(self._progress))
 
-    def forget_last_batch(self) -> None:
-        """Leave the progress as a crash would that comes after a batch's output and before its commit."""
-        commits = self._progress / "commits"
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        for name in (f"{last}", f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
     def run_roughly(self, job: Job, first: Sequence[tuple], second: Sequence[tuple], third: Sequence[tuple]) -> None:
         """Stop in order after the first piece, crash during the second, and finish with the third."""
         self.run(job, first)
         self.run(job, second)
-        self.forget_last_batch()
+        forget_last_batch(self._progress)
         self.run(job, third)

@@ -21,12 +21,12 @@ from sparkrisk.jobs.features import (
 )
 from sparkrisk.operators.feature_store import Entity, FeatureSource, FeatureStore, FeatureView, OnDemandView
 from sparkrisk.plans import features_sql
-from sparkrisk.plans.features import SNAPSHOT_TIME
+from sparkrisk.plans.features import SNAPSHOT_TIME, materialize_online_features
 from sparkrisk.sources.batch_log import BatchLog
 from sparkrisk.sources.tables import read_table
 from sparkrisk.sources.warehouse import SparkWarehouse
 from tests.compare import assert_same_rows, duck, rows_of
-from tests.odd_tables import MARCH
+from tests.odd_tables import MARCH, write_tables
 
 
 @pytest.fixture
@@ -128,6 +128,11 @@ def test_materializing_continues_where_it_stopped(spark, tmp_path, orders, odd):
     assert min(rows_of(table.changes.read([2]).select("order_item_create_dt")))[0] > steps[1]
 
 
+def test_a_backfill_copes_with_the_last_possible_creation_time(spark, tmp_path):
+    lines = [(number, number, MARCH, datetime.max, 1, 1.0, "") for number in range(3)]
+    assert materialize_online_features(spark, write_tables(tmp_path, order_items=lines)).count() == 3
+
+
 def test_exporting_again_replaces_the_source(spark, tmp_path, orders):
     warehouse = SparkWarehouse({"lines": orders})
     for _ in range(2):

@@ -4,7 +4,7 @@ import json
 import time
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -122,6 +122,12 @@ def test_quick_repeats_are_dropped_and_old_ids_forgotten(feed, output):
     assert rows_of(output.read().select("message_id")) == [(1,), (2,), (4,), (6,)]
 
 
+def test_a_message_sent_before_the_first_watermark_is_passed_on(feed, output):
+    message = (1, 0, 0, 1, datetime(1969, 12, 31), None, b"7,2024-03-31 10:00:00,1,1,5,0,0,0,0")
+    feed.run(lambda stream: drop_recent_repeats(stream, output), [message])
+    assert rows_of(output.read().select("transaction_id", "sent_at")) == [(7, datetime(1969, 12, 31))]
+
+
 def test_bounded_deduplication_loses_no_transaction(spark, data_dir):
     passed = messages.stream_dedup_bounded_memory(spark, data_dir)
     sent = rows_of(duck(data_dir, f"SELECT {', '.join(passed.columns)} FROM ({messages_sql.WELL_FORMED})"))
