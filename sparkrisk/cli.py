@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -41,6 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in named_queries().items():
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("sparkrisk").setLevel(logging.INFO)
     summary = arguments.job(build_session(f"sparkrisk {arguments.command}"), arguments)
     if summary is not None:
         summary.show(_SHOWN_ROWS, truncate=False)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,14 @@ from sparkrisk.operators.cleaning import clean_lines, complete_lines, data_lines
 from sparkrisk.sources.day_files import LandingFolder, OutputFolder
 from sparkrisk.sources.keyed_table import KeyedTable
 
+_log = logging.getLogger(__name__)
+
 
 def clean_files(landing: LandingFolder, output: OutputFolder, names: Collection[str] | None = None) -> DataFrame:
     """Clean the named files, or all, replacing their outputs. Returns the outputs as written."""
     names = landing.names() if names is None else names
     output.write(clean_lines(landing.read(names)), names)
+    _log.info("Cleaned %d day files into %s", len(names), output.path)
     return output.read(names)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
@@ -30,6 +31,8 @@ DAILY_SALES = FeatureService("daily_sales", ("daily:order_qty_cnt", "net:order_c
 
 ONLINE_COLUMNS = ["customer_id", "order_item_create_dt", "order_item_id", "order_item_work_dt", *ORDER_FIELDS]
 
+_log = logging.getLogger(__name__)
+
 
 def cost_without_tax(inputs: Mapping[str, Column]) -> dict[str, Column]:
     """The on-demand feature: the order's cost less the tax rate that comes with the request."""
@@ -84,6 +87,7 @@ def materialize(order_items: DataFrame, table: KeyedTable, created_through: date
     elif (since := datetime.fromisoformat(reached)) < created_through:
         is_due = (created > since) & (created <= created_through)
     else:
+        _log.info("%s already holds the lines created through %s", table.folder, reached)
         return
     load = order_source(order_items.where(is_due).select(ONLINE_COLUMNS))
     table.upsert(load.facts_about(CUSTOMER), precedence=load.recency, progress=created_through.isoformat())

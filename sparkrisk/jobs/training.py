@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict
 from datetime import datetime, timezone
 from typing import NamedTuple
@@ -34,6 +35,8 @@ _SUMMARY_SCHEMA = (
     "best_run_id bigint, p_value double, promoted boolean"
 )
 
+_log = logging.getLogger(__name__)
+
 
 class _Evaluation(NamedTuple):
     n_rows: int
@@ -105,7 +108,10 @@ def train_and_promote(
     earlier_metrics = log.metrics() if past_metrics is None else log.metrics().unionByName(past_metrics)
     verdict = _challenge(found.bootstrap_aucs, earlier_metrics)
     if verdict.promoted:
-        models.publish(model)
+        model_id = models.publish(model)
+        _log.info("Run %d is now in service as model %d", run_id, model_id)
+    else:
+        _log.info("Run %d isn't significantly better than run %d", run_id, verdict.best_run_id)
 
     log.log_run(run_id, EXPERIMENT, {**asdict(settings), **asdict(bootstrap), "promoted": verdict.promoted}, started_at)
     histories = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from sparkrisk.sources.daily_table import DailyTable
 from sparkrisk.sources.keyed_table import KeyedTable
 from sparkrisk.sources.topics import Topic
 
+_log = logging.getLogger(__name__)
+
 
 def clean_day(table: DailyTable, day: date) -> None:
     """Drop one day's incomplete rows. No other day is read or rewritten."""
@@ -36,6 +39,8 @@ def add_load_to_risk_table(table: KeyedTable, load_name: str, transactions: Data
     name is known is ignored.
     """
     loaded = table.progress() or []
-    if load_name not in loaded:
-        counts = count_frauds(usable(transactions).where("terminal_id IS NOT NULL"))
-        table.accumulate(counts, merge_counts, progress=[*loaded, load_name])
+    if load_name in loaded:
+        _log.info("The load %r is already counted in %s", load_name, table.folder)
+        return
+    counts = count_frauds(usable(transactions).where("terminal_id IS NOT NULL"))
+    table.accumulate(counts, merge_counts, progress=[*loaded, load_name])

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrisk.frames import embedded
-from sparkrisk.functions.numeric import quoted
+from sparkrisk.functions.draws import uniform
+from sparkrisk.functions.numeric import double, quoted
 from sparkrisk.operators.rows import compute_once
 from sparkrisk.scratch import store
 from sparkrisk.session import rows_per_slice, shuffle_partitions
@@ -130,9 +131,9 @@ def _with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int, n_slices: int) -> Column:
-    """The last place of every slice but the final one, as a constant array."""
-    stride = math.ceil(n_rows / min(_SAMPLES_PER_SLICE * n_slices, _MAX_SAMPLES))
-    places = _with_place(rows.where(f"xxhash64(_serial) % {stride} = 0"), keys, order)
+    """The last place of every slice but the final one, as a constant array. Any cuts give the same result."""
+    fraction = min(_SAMPLES_PER_SLICE * n_slices, _MAX_SAMPLES) / n_rows
+    places = _with_place(rows.where(f"{uniform(['_serial'], seed=0)} < {double(fraction)}"), keys, order)
     sample = places.selectExpr("sort_array(collect_list(_place)) AS places")
     picked = f"transform(sequence(1L, {n_slices - 1}), i -> get(places, int(i * size(places) div {n_slices})))"
     return embedded(sample.selectExpr(f"{picked} AS cuts")).scalar()
