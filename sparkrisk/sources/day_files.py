@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -23,6 +24,7 @@ from sparkrisk.session import bytes_per_batch, configure
 SUFFIX = ".txt"
 
 _PARTS = "file_name="
+_CONCURRENT_WRITES = 16
 _OUTPUT_SCHEMA = f"file_name string, {ddl(TRANSACTION_FIELDS)}"
 
 
@@ -87,9 +89,9 @@ class OutputFolder:
     path: str
 
     def lacking(self, names: Collection[str]) -> list[str]:
-        """Those of the day files that have no output."""
-        present = set(FileSystem(self.spark, self.path).names_in(self.path))
-        return [name for name in names if _output_name(name) not in present]
+        """Those of the day files that have no output. A write that stopped may leave a folder without any data."""
+        files = FileSystem(self.spark, self.path)
+        return [name for name in names if all(map(_is_hidden, files.names_in(self.location(name))))]
 
     def location(self, name: str) -> str:
         """Where the output of a day file lies."""
@@ -99,7 +101,7 @@ class OutputFolder:
         """Write the outputs of the named files, replacing any that exist; a file without rows gets an empty one.
 
         All files are written by one job, into a hidden folder. A new output is then renamed into place, so a run
-        that stops leaves whole outputs or none.
+        that stops leaves whole outputs or none. Existing outputs are overwritten from there, several at a time.
         """
         if not names:
             return
@@ -108,12 +110,18 @@ class OutputFolder:
         rows = transactions.select("file_name", *TRANSACTION_FIELDS)
         rows.withColumn("output", F.col("file_name")).write.mode("append").partitionBy("output").parquet(staging)
         staged = {unquote(entry.removeprefix("output=")): f"{staging}/{entry}" for entry in files.names_in(staging)}
+        rewritten = []
         for name in sorted(set(names)):
-            target = self.location(name)
-            if name in staged and not files.exists(target):
-                files.rename(staged[name], target)
+            if name in staged and not files.exists(self.location(name)):
+                files.rename(staged[name], self.location(name))
             else:
-                replace_parquet(self._read([staged[name]] if name in staged else []), target)
+                rewritten.append(name)
+
+        def rewrite(name: str) -> None:
+            replace_parquet(self._read([staged[name]] if name in staged else []), self.location(name))
+
+        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+            list(pool.map(rewrite, rewritten))
 
     def read(self, names: Collection[str]) -> DataFrame:
         """The outputs of the named files: ``file_name`` and the transaction fields."""

@@ -35,8 +35,8 @@ class RunLog:
         return self._run_lookup().join_to(self.metrics(), "inner").select("experiment_id", *METRIC_COLUMNS)
 
     def append_runs(self, runs: DataFrame) -> None:
-        """Store the runs whose id isn't stored yet."""
-        self._runs.write(runs.join(self.runs(), "run_id", "left_anti"), fresh_id())
+        """Store, once each, the runs whose id isn't stored yet."""
+        self._runs.write(runs.dropDuplicates(["run_id"]).join(self.runs(), "run_id", "left_anti"), fresh_id())
 
     def append_metrics(self, metrics: DataFrame) -> None:
         """Store the metric rows that aren't stored yet, refusing those of unknown runs.

@@ -113,7 +113,7 @@ class TestRunLog:
     def test_retried_and_overlapping_writes_add_nothing(self, spark, tmp_path, odd, odd_rows):
         log, metrics = RunLog(spark, str(tmp_path)), odd_rows["run_metrics"]
         for _ in range(2):
-            log.append_runs(read_table(spark, odd, "model_runs"))
+            log.append_runs(local_frame(spark, odd_rows["model_runs"] * 2, SCHEMAS["model_runs"]))
         for rows in (metrics[:200], metrics[150:], metrics[:200]):
             earlier_files = file_stamps(tmp_path)
             log.append_metrics(local_frame(spark, rows, SCHEMAS["run_metrics"]))
