@@ -63,7 +63,7 @@ class Lookup:
         return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
 
     def _join_salted(self, rows: DataFrame, how: str) -> DataFrame:
-        hot_keys = F.broadcast(self._hot_keys(rows))
+        hot_keys = F.broadcast(checkpoint(self._hot_keys(rows)))
 
         def with_ways(side: DataFrame) -> DataFrame:
             # Keys are compared as a struct so that null, which is often the hottest, is spread too.
@@ -78,11 +78,14 @@ class Lookup:
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """The keys with more than one piece of the rows. However many keys there are, these are a few per task."""
-        source, weight = (self.table, self.traffic) if self.traffic else (rows, "1")
-        counts = source.groupBy(*self.keys).agg(F.expr(f"sum({weight})").alias("_rows"))
+        if self.traffic:
+            counts = self.table.select(*self.keys, F.col(self.traffic).alias("_rows"))
+        else:
+            counts = rows.groupBy(*self.keys).agg(F.expr("count(1) AS _rows"))
         share = F.try_divide("_rows", counts.agg(F.sum("_rows")).scalar())
         ways = F.ceil(share * shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK).cast("int")
-        return counts.select(F.struct(*self.keys).alias("_key"), ways.alias("_ways")).where("_ways > 1")
+        hot = counts.select(F.struct(*self.keys).alias("_key"), ways.alias("_ways")).where("_ways > 1")
+        return hot.groupBy("_key").agg(F.expr("max(_ways) AS _ways"))
 
 
 def lookup_join(

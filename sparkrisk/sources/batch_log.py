@@ -18,9 +18,6 @@ from sparkrisk.frames import local_frame, measure
 
 _NOTE_NAME = re.compile(r"(\d+)\.json")
 
-# During a batch, this property holds the stream's id, which stays the same as long as its progress folder does.
-_RUNNING_STREAM = "sql.streaming.queryId"
-
 
 def stable_id(*parts: object) -> int:
     """A positive 63-bit id that is the same whenever the parts are."""
@@ -32,6 +29,11 @@ def fresh_id() -> int:
     return stable_id(uuid.uuid4())
 
 
+def running_stream(spark: SparkSession) -> str | None:
+    """During a stream's batch, the stream's id, which stays the same as long as its progress folder does."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 class BatchLog:
     """A folder of ``batch=<number>`` folders.
 
@@ -51,7 +53,7 @@ class BatchLog:
 
         Returns the batch's note: the given entries and the values of the SQL ``aggregates``.
         """
-        stream = self.spark.sparkContext.getLocalProperty(_RUNNING_STREAM)
+        stream = running_stream(self.spark)
         if self.has(number):
             content = self.note(number)
             if content["stream"] != stream:

@@ -24,7 +24,7 @@ from sparkrisk.operators.scoring import LinearModel, score
 from sparkrisk.operators.wire import JSON_KEYS, as_keyed_json, parse_messages, well_formed
 from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
 from sparkrisk.scratch import checkpoint
-from sparkrisk.sources.batch_log import BatchLog, stable_id
+from sparkrisk.sources.batch_log import BatchLog, running_stream, stable_id
 from sparkrisk.sources.keyed_table import KeyedTable
 from sparkrisk.sources.run_log import RunLog
 from sparkrisk.sources.topics import Topic
@@ -174,6 +174,6 @@ def _rate_logger(run_log: RunLog, experiment: str, output: BatchLog) -> Callable
 
     def log_rates(rates: DataFrame, batch_id: int) -> None:
         metrics = rates.selectExpr("*", f"{run_id}L AS run_id", f"'{RATE_KEY}' AS metric_key", "now() AS logged_at")
-        run_log.log_once(metrics, stable_id(run_id, batch_id))
+        run_log.log_once(metrics, stable_id(running_stream(run_log.spark), batch_id))
 
     return log_rates

@@ -169,6 +169,14 @@ def test_throughput_counts_a_cut_poll_once(feed, output, log, deliveries, odd):
     assert {row.metric_step for row in log.metrics().collect()} == set(expected["poll_id"].to_pylist())
 
 
+def test_a_stream_started_from_scratch_adds_to_its_old_log(spark, tmp_path, output, log, deliveries):
+    for attempt in ("first", "second"):
+        feed = Feed(spark, tmp_path / attempt, "tx_messages")
+        feed.run(lambda stream: polls.measure_throughput(stream, output, log), deliveries[1])
+        Path(output.folder).rename(tmp_path / attempt / "archived output")
+    assert log.metrics().count() == 2
+
+
 def test_throughput_accounts_for_time_that_was_really_spent(spark, data_dir):
     started = time.perf_counter()
     measured = messages.stream_throughput(spark, data_dir)
