@@ -84,17 +84,19 @@ def max_before(value: str) -> Running:
 
 
 def scan_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *passes: Mapping[str, Running]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *passes: Mapping[str, Running], is_stored: bool = False
 ) -> DataFrame:
     """Add running aggregates per group of ``keys``, taking rows ascending by ``order``.
 
     Nulls come first and NaN last. Rows that tie on ``order`` are taken one after the other. Each pass maps new
-    column names to aggregates and may use the columns of the passes before it.
+    column names to aggregates and may use the columns of the passes before it. ``is_stored`` says that the rows
+    come straight from a table, so that counting them needs no copy.
     """
     spark = rows.sparkSession
     result = [*rows.columns, *(name for aggregates in passes for name in aggregates)]
     # The serial number lets a cut fall between equal rows.
-    rows, order = store(rows.selectExpr("*", "monotonically_increasing_id() AS _serial")), [*order, "_serial"]
+    rows, order = rows.selectExpr("*", "monotonically_increasing_id() AS _serial"), [*order, "_serial"]
+    rows = rows if is_stored else store(rows)
     n_rows, largest_task = _load_of_plain_window(rows, keys)
     n_slices = min(math.ceil(n_rows / rows_per_slice(spark)), shuffle_partitions(spark))
 
@@ -102,6 +104,8 @@ def scan_in_order(
         for aggregates in passes:
             rows = _scan_within(rows, keys, order, aggregates)
     else:
+        # Slices read the rows several times, and need the same serial numbers each time.
+        rows = store(rows) if is_stored else rows
         cuts = _cut_points(rows, keys, order, n_rows, n_slices)
         rows = count_cuts_passed(_with_place(rows, keys, order), "_place", cuts, n_slices - 1, "_slice").drop("_place")
         for aggregates in passes:

@@ -7,6 +7,9 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkrisk.files import FileSystem
+from sparkrisk.session import with_setting
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,5 +41,7 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     For many rows that are read several times this beats ``checkpoint``, since each reader takes only its columns.
     """
     path = path or f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(path)
+    # Nothing reads the write's shuffles again, but Spark would keep them until the next garbage collection.
+    with with_setting(rows.sparkSession, _RELEASE_SHUFFLES, True):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

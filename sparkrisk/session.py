@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -26,6 +26,8 @@ _PREFERRED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # By default every file counts as 4 MB more than it is, which packs a folder's few large files into one task.
     "spark.sql.files.openCostInBytes": "256k",
+    # A Python worker needs several times the size of its batch, and that memory lies outside Spark's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Stream state grows with ids and customers, so it has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -81,17 +83,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def at_most_partitions(spark: SparkSession, bound: int) -> Iterator[None]:
+def with_setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change a setting of the session for the work that starts inside the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def at_most_partitions(spark: SparkSession, bound: int) -> AbstractContextManager[None]:
     """Lower the shuffle partitions for the streams that start inside the block.
 
     A stream opens a state store for every partition, however little it has to keep, and Spark never merges them.
     """
-    before = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_PARTITIONS, max(1, min(before, bound)))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+    return with_setting(spark, _SHUFFLE_PARTITIONS, max(1, min(shuffle_partitions(spark), bound)))
 
 
 def cores(spark: SparkSession) -> int:
