@@ -1,0 +1,26 @@
+"""Models and vocabularies that every task needs."""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Callable
+
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+
+def share[T](spark: SparkSession, value: T) -> Callable[[], T]:
+    """Broadcast an object of bounded size, and return the function with which a task gets it.
+
+    Each Python worker unpacks the object once and keeps it for its later tasks. Unlike with a plain broadcast, the
+    object's class travels with it.
+    """
+    broadcast = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def fetch():
+        held = broadcast.value
+        if "unpacked" not in held:
+            held["unpacked"] = pickle.loads(held["packed"])
+        return held["unpacked"]
+
+    return fetch
