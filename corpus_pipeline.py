@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrisk.llm.language import keep_identified
+from sparkrisk.llm.packing import pack_pieces
 from sparkrisk.llm.quality import keep_good
-from sparkrisk.llm.queries import fit_language_model, fit_quality_model, packing_plan
+from sparkrisk.llm.queries import fit_language_model, fit_quality_model, training_pieces
 from sparkrisk.llm.simhash import drop_near_duplicates
 from sparkrisk.llm.substrings import drop_repeated_spans
 from sparkrisk.llm.tables import read_corpus_table
@@ -19,7 +20,7 @@ from sparkrisk.scratch import store
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that are likelier than not to be in no single known language."""
+    """Drop the documents that have no letter, or for which no known language has a probability of a half."""
     return keep_identified(docs, fit_language_model(spark, sf_dir))
 
 
@@ -40,8 +41,8 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place their pieces in sequences of 2,048 tokens."""
-    return packing_plan(docs)
+    """Tokenize the documents, and place their pieces, with their ``ids``, in sequences of 2,048 tokens."""
+    return pack_pieces(training_pieces(docs)).selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from sparkrisk.llm.sharing import share
+from sparkrisk.llm.tasks import share
 from sparkrisk.llm.texts import as_binaries, batches_by_size, concatenate_lists, map_texts, named, offsets_of, utf8
 
 _BATCH_BYTES = 4 << 20
@@ -227,7 +227,7 @@ def _check_supported(definition: dict) -> None:
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     is_plain_model = model["type"] == "BPE" and not any(map(model.get, options))
     is_plain_split = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    strips = any(token[option] for token in definition["added_tokens"] for option in ("lstrip", "rstrip", "single_word"))
+    strips = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in definition["added_tokens"])
     if definition["normalizer"] or strips or not (is_plain_model and is_plain_split):
         raise ValueError("Only plain byte-level BPE is supported, without a normalizer, prefixes or suffixes")
 

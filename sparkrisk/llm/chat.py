@@ -175,7 +175,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
 
     def digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        digests = ((*key, *_digests(turns, template)) for key, turns in groupby(rows, itemgetter("conv_id", "is_valid")))
+        conversations = groupby(rows, itemgetter("conv_id", "is_valid"))
+        digests = ((*key, *_digests(turns, template)) for key, turns in conversations)
         for some in batched(digests, _DIGESTS_AT_ONCE):
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 

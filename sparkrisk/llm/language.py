@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrisk.llm.sharing import share
+from sparkrisk.llm.tasks import share
 from sparkrisk.llm.texts import SparseRows, map_texts, named, utf8
 
 UNDETERMINED = "und"

@@ -15,14 +15,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import AddedToken, Tokenizer
 
 from sparkrisk.frames import measure
 from sparkrisk.llm.bin_completion import pack_lengths
-from sparkrisk.llm.sharing import share
+from sparkrisk.llm.tasks import share, spread
 from sparkrisk.llm.texts import as_binaries, concatenate_lists, map_texts, named, offsets_of, utf8
-from sparkrisk.llm.vectors import spread
 from sparkrisk.operators.joins import lookup_join
 from sparkrisk.scratch import store
 
@@ -30,7 +28,6 @@ _ID_BYTES = 4
 _BATCH_BYTES = 16 << 20
 _REMEMBERED_BYTES = 96 << 20
 _WORDS_AT_ONCE = 64
-_PLACE_COLUMNS = "sequence_id long, offset long"
 
 
 def cut_into_pieces(
@@ -61,18 +58,19 @@ def cut_into_pieces(
         documents.select(named(id_column).alias("doc_id"), encoded.alias("all_ids"))
         .selectExpr("*", f"explode_outer(sequence(0, int((length(all_ids) - 1) div {piece_bytes}))) AS piece")
         .selectExpr("doc_id", "piece", f"substr(all_ids, piece * {piece_bytes} + 1, {piece_bytes}) AS ids")
-        .selectExpr("doc_id", "piece", f"piece * {max_tokens}L AS start", f"length(ids) div {_ID_BYTES} AS length", "ids")
+        .withColumns({"start": F.expr(f"piece * {max_tokens}L"), "length": F.expr(f"length(ids) div {_ID_BYTES}")})
+        .select("doc_id", "piece", "start", "length", "ids")
     )
 
 
 def pack_pieces(
-    pieces: DataFrame, max_tokens: int = 2048, group_rows: int = 16_384, steps_per_piece: int = 200
+    pieces: DataFrame, max_tokens: int = 2048, group_rows: int = 16_384, max_steps: int = 3_000_000
 ) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, in place of columns of those names.
 
     ``pieces`` needs a column ``length``; it is an error if one exceeds ``max_tokens``. All columns are passed on. A
     sequence's pieces follow each other from offset 0 without a gap. Repeated rows are packed as separate pieces. A row
-    whose length is null or not positive gets no sequence. ``steps_per_piece`` bounds the search for a packing that is
+    whose length is null or not positive gets no sequence. ``max_steps`` bounds a group's search for a packing that is
     better than best-fit, which stays the result where none is found.
     """
     kept = [named(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
@@ -92,19 +90,19 @@ def pack_pieces(
     # Rows that can't be told apart would all fall into one group, so they are dealt by their place in the table.
     repeated = rows.groupBy("draw").agg(F.expr("count(1) AS copies")).where("copies > 1")
     group = F.expr(f"pmod(if(copies IS NULL, draw, xxhash64(serial)), {n_groups}) AS group")
-    rows = lookup_join(rows, repeated, ["draw"], traffic="copies").select("piece", "length", "draw", group)
+    sizes = lookup_join(rows.drop("piece"), repeated, ["draw"], traffic="copies")
+    sizes = sizes.select("serial", "length", "draw", group)
 
     def pack_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by("draw")
-        lengths = group["length"].fill_null(0).to_numpy()
-        sequences, offsets = _places(lengths, max_tokens, steps_per_piece * max(len(lengths), group_rows // 8))
-        sequence_ids, is_empty = sequences * n_groups + group["group"][0].as_py(), lengths <= 0
-        places = {"sequence_id": pa.array(sequence_ids, mask=is_empty), "offset": pa.array(offsets, mask=is_empty)}
-        return pa.table({"piece": group["piece"], **places})
+        group = group.filter(pc.field("length") > 0).sort_by("draw")
+        sequences, offsets = _places(group["length"].to_numpy(), max_tokens, max_steps)
+        sequence_ids = sequences * n_groups + group["group"].to_numpy()
+        return pa.table({"serial": group["serial"], "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = StructType([rows.schema["piece"], *StructType.fromDDL(_PLACE_COLUMNS)])
-    packed = spread(rows, n_groups, F.col("group")).groupBy("task", "group").applyInArrow(pack_group, schema)
-    return packed.select("piece.*", "sequence_id", "offset")
+    # Only lengths go through Python. The pieces, which may hold all their ids, meet their places in a join.
+    groups = spread(sizes, n_groups, F.col("group")).groupBy("task", "group")
+    places = groups.applyInArrow(pack_group, "serial long, sequence_id long, offset long")
+    return rows.join(places, "serial", "left").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -168,16 +166,15 @@ class WordwiseEncoder:
 
 
 def _places(lengths: np.ndarray, capacity: int, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pack the positive lengths, and return the number of each one's sequence and its offset there."""
-    rows = np.flatnonzero(lengths > 0)
-    bins = pack_lengths(lengths[rows].tolist(), capacity, max_steps)
+    """Pack the lengths, and return the number of each one's sequence and its offset there."""
+    bins = pack_lengths(lengths.tolist(), capacity, max_steps)
     sizes = [len(filled) for filled in bins]
     slots, slot_bins = np.fromiter(chain.from_iterable(bins), np.int64), np.repeat(np.arange(len(bins)), sizes)
     ends = offsets_of(slots)
     slot_offsets = ends[:-1] - ends[offsets_of(sizes)][slot_bins]
 
     # Pieces of one length are interchangeable, so the n-th shortest piece takes the n-th shortest slot.
-    rows, slot_order = rows[np.argsort(lengths[rows], kind="stable")], np.argsort(slots, kind="stable")
+    rows, slot_order = np.argsort(lengths, kind="stable"), np.argsort(slots, kind="stable")
     sequences, offsets = np.zeros((2, len(lengths)), np.int64)
     sequences[rows], offsets[rows] = slot_bins[slot_order], slot_offsets[slot_order]
     return sequences, offsets

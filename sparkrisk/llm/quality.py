@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrisk.llm.sharing import share
+from sparkrisk.llm.tasks import share
 from sparkrisk.llm.texts import SparseRows, as_lists, hash_words, map_texts, named, utf8
 from sparkrisk.operators.rows import keep_least
 from sparkrisk.scratch import checkpoint

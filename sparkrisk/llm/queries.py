@@ -88,7 +88,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2,048 tokens."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"))
+    return packing.pack_pieces(training_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def fit_language_model(spark: SparkSession, data_dir: str) -> language.LanguageModel:
@@ -102,7 +102,7 @@ def fit_quality_model(spark: SparkSession, data_dir: str) -> quality.QualityMode
     return quality.train_quality_model(read_corpus_table(spark, data_dir, "documents"), labels)
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Pack documents, with a checksum in place of each piece's ids so that only the plan is shuffled."""
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """Documents as pieces of word-level token ids, each with a checksum of its ids as ``ids_crc32``."""
     pieces = packing.cut_into_pieces(documents, tokenizer_file("word_bpe_49k.json"))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -124,7 +124,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, shard_rows
     return units.select("own", "others", "is_diagonal").mapInArrow(link_units, "a long, b long")
 
 
-def _members(documents: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int) -> DataFrame:
+def _members(
+    documents: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int
+) -> DataFrame:
     """Every row's id, key and fingerprint, and one of the connected fingerprints as its ``component``."""
 
     def fingerprint(texts: list[bytes]) -> pa.Array:
@@ -137,7 +139,8 @@ def _members(documents: DataFrame, id_column: str, text_column: str, shingle_wor
     )
     rows = store(rows)
     components = connected_components(link_fingerprints(rows, max_distance)).withColumnRenamed("node", "fingerprint")
-    return lookup_join(rows, components, ["fingerprint"]).withColumn("component", F.coalesce("component", "fingerprint"))
+    members = lookup_join(rows, components, ["fingerprint"])
+    return members.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _bands(n_bands: int) -> list[Column]:

@@ -1,4 +1,4 @@
-"""Models and vocabularies that every task needs."""
+"""Getting models and work to the tasks that run Python."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import pickle
 from collections.abc import Callable
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from sparkrisk.session import cores, shuffle_partitions
 
 
 def share[T](spark: SparkSession, value: T) -> Callable[[], T]:
@@ -24,3 +26,9 @@ def share[T](spark: SparkSession, value: T) -> Callable[[], T]:
         return held["unpacked"]
 
     return fetch
+
+
+def spread(rows: DataFrame, n_groups: int, group: Column) -> DataFrame:
+    """Deal numbered groups to tasks in turn, with the task's number as ``task``. A hash would double some up."""
+    n_tasks = min(n_groups, max(shuffle_partitions(rows.sparkSession), cores(rows.sparkSession)))
+    return rows.withColumn("task", (group % n_tasks).cast("int")).repartitionById(n_tasks, "task")

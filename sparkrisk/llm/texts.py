@@ -36,7 +36,7 @@ def utf8(column: str) -> Column:
 def row_key(id_column: str, text_column: str) -> list[Column]:
     """The ``ROW_KEY`` columns, which tell documents with different texts apart even if their id is null or repeated."""
     text = utf8(text_column)
-    return [F.coalesce(named(id_column).cast("long"), F.xxhash64(text)).alias("id"), F.hash(text).alias("tag")]
+    return [F.coalesce(named(id_column).try_cast("long"), F.xxhash64(text)).alias("id"), F.hash(text).alias("tag")]
 
 
 def map_texts(

@@ -116,7 +116,8 @@ def judge_urls(
     learned = F.when(F.col("purity") >= min_purity, BLOCK).otherwise(ALLOW)
     rows = rows.withColumns({"rule": F.col("fit.name"), "verdict": F.coalesce("fit.verdict", learned)})
     added = ["host", "path", "template", "purity", "rule", "verdict"]
-    return rows.select(*(F.col("page")[name].alias(name) for name in pages.columns if name.lower() not in added), *added)
+    kept = [F.col("page")[name].alias(name) for name in pages.columns if name.lower() not in added]
+    return rows.select(*kept, *added)
 
 
 def _segments(max_depth: int) -> Column:

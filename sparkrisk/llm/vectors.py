@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from sparkrisk.frames import measure
 from sparkrisk.functions.numeric import is_finite
+from sparkrisk.llm.tasks import spread
 from sparkrisk.llm.texts import named
 from sparkrisk.scratch import store
-from sparkrisk.session import cores, shuffle_partitions
 
 _ARROW_TYPES = {"long": pa.int64(), "double": pa.float64()}
 
@@ -66,12 +66,6 @@ def as_matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows["id"].to_numpy(), matrix
 
 
-def spread(rows: DataFrame, n_groups: int, group: Column) -> DataFrame:
-    """Deal numbered groups to tasks in turn, with the task's number as ``task``. A hash would double some up."""
-    n_tasks = min(n_groups, max(shuffle_partitions(rows.sparkSession), cores(rows.sparkSession)))
-    return rows.withColumn("task", (group % n_tasks).cast("int")).repartitionById(n_tasks, "task")
-
-
 def search_tiles(
     shards: DataFrame,
     n_shards: int,
@@ -91,7 +85,9 @@ def search_tiles(
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": _ARROW_TYPES[score_type]})
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.table(list(search(shard, block)), schema=schema) if len(shard) and len(block) else schema.empty_table()
+        if not (len(shard) and len(block)):
+            return schema.empty_table()
+        return pa.table(list(search(shard, block)), schema=schema)
 
     tiles = by_tile(shards, "block", n_blocks).cogroup(by_tile(blocks, "shard", n_shards))
     return tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")

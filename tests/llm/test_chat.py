@@ -23,7 +23,8 @@ def turns_of(spark, rows: list[tuple]) -> DataFrame:
 def digests(turns: list[tuple[str, str]]) -> tuple:
     whole = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)
     learned = "".join(text or "" for role, text in turns if role == "assistant")
-    return len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()
+    of_whole, of_learned = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, learned))
+    return len(turns), of_whole, len(learned), of_learned
 
 
 def test_segments_worked_by_hand(spark):
@@ -45,7 +46,7 @@ def test_the_machine_finds_every_violation(spark, any_size):
         "uasu": {3: "bad_order"},
         "ut-a": {2: "unknown_role", 3: "unknown_role"},
     }
-    rows = [(key, turn, ROLES[letter], "") for key, letters in enumerate(expected) for turn, letter in enumerate(letters)]
+    rows = [(key, turn, ROLES[role], "") for key, roles in enumerate(expected) for turn, role in enumerate(roles)]
     found = format_turns(turns_of(spark, rows[::-1])).collect()
     assert len(found) == len(rows)
     for row in found:
@@ -70,7 +71,8 @@ def test_the_sample_is_read_back_after_one_shuffle(spark, small):
         conversations.setdefault(row["conv_id"], []).append((row["role"], row["text"]))
     found = read_back(format_turns(read_corpus_table(spark, small, "conversations")))
     assert plan_of(found).count("Exchange") == 1
-    assert [row[:-1] for row in rows_of(found)] == sorted((key, True, *digests(turns)) for key, turns in conversations.items())
+    expected = sorted((key, True, *digests(turns)) for key, turns in conversations.items())
+    assert [row[:-1] for row in rows_of(found)] == expected
 
 
 def test_turns_with_one_number_are_all_kept_in_a_fixed_order(spark):

@@ -50,7 +50,8 @@ def test_a_saved_index_of_many_shards_ranks_copies_by_id(spark, tmp_path):
     build_forests(vectors, shard_rows=400).write.parquet(str(tmp_path / "index"))
     forests = spark.read.parquet(str(tmp_path / "index"))
     assert forests.count() == 4
-    assert rows_of(nearest_neighbours(forests, vectors.where("id % 20 = 0"), 10, block_rows=30)) == brute_force(matrix, 20)
+    found = nearest_neighbours(forests, vectors.where("id % 20 = 0"), k=10, block_rows=30)
+    assert rows_of(found) == brute_force(matrix, every=20)
 
 
 def test_odd_vectors(spark):

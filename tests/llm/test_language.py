@@ -27,7 +27,8 @@ def posterior(text: str) -> dict[str, float]:
     counts = {lang: sum((ngrams(own) for own, label in EXAMPLES if label == lang), Counter()) for _, lang in EXAMPLES}
     known, joint = set().union(*counts.values()), {}
     for lang, own in counts.items():
-        chances = (((own[gram] + 0.1) / (own.total() + 0.1 * len(known))) for gram in ngrams(text).elements() if gram in known)
+        grams = [gram for gram in ngrams(text).elements() if gram in known]
+        chances = [(own[gram] + 0.1) / (own.total() + 0.1 * len(known)) for gram in grams]
         joint[lang] = sum(label == lang for _, label in EXAMPLES) * math.prod(chances)
     return {lang: value / sum(joint.values()) for lang, value in joint.items()}
 
@@ -48,10 +49,12 @@ def test_scores_are_the_posteriors_of_naive_bayes(spark, model):
 def test_held_out_documents_are_identified_and_never_learned_from(spark, tmp_path, small):
     found = language_predictions(spark, small)
     assert found.schema.simpleString() == "struct<doc_id:bigint,held_out:boolean,lang_pred:string,score:double>"
-    documents, tested = rows_in(small, "documents"), {row.doc_id: row.lang_pred for row in found.collect() if row.held_out}
+    documents = rows_in(small, "documents")
+    tested = {row.doc_id: row.lang_pred for row in found.collect() if row.held_out}
     assert np.mean([tested[row["doc_id"]] == row["lang"] for row in documents if row["doc_id"] in tested]) > 0.97
 
-    relabelled = [(row["doc_id"], row["text"], "xx" if row["doc_id"] in tested else row["lang"], "", 0) for row in documents]
+    labels = {row["doc_id"]: row["lang"] for row in documents} | dict.fromkeys(tested, "xx")
+    relabelled = [(row["doc_id"], row["text"], labels[row["doc_id"]], "", 0) for row in documents]
     assert_same_rows(language_predictions(spark, write_corpus(tmp_path, documents=relabelled)), found)
 
 

@@ -17,7 +17,6 @@ from sparkrisk.llm.bin_completion import best_fit_decreasing, lower_bound, pack_
 from sparkrisk.llm.packing import WordwiseEncoder, assemble_sequences, cut_into_pieces, pack_pieces
 from sparkrisk.llm.queries import packed_documents
 from sparkrisk.llm.tables import tokenizer_file
-from tests.compare import largest_task_share
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, rows_in, with_clutter
 
 WORDS = "word_bpe_49k.json"
@@ -104,11 +103,13 @@ def test_odd_documents_come_back_from_their_sequences(spark):
 
 
 def test_repeated_rows_are_spread_over_groups(spark):
-    pieces = local_frame(spark, [(None, 0, 5)] * 4000 + [(1, 0, None), (2, 0, 0)], "doc_id bigint, piece int, length int")
+    rows = [(None, 0, 5)] * 4000 + [(1, 0, None), (2, 0, 0)]
+    pieces = local_frame(spark, rows, "doc_id bigint, piece int, length int")
     packed = pack_pieces(with_clutter(pieces, "offset", "group"), max_tokens=10, group_rows=501)
     assert 2000 <= count_sequences(packed.where("length > 0").collect(), 10) <= 2004
     assert packed.where("sequence_id IS NULL AND group = 'mine'").count() == 2
-    assert largest_task_share(packed) < 0.2
+    # The eight groups number their sequences in turn.
+    assert max(size for _, size in packed.groupBy(packed.sequence_id % 8).count().collect()) < 0.2 * len(rows)
 
 
 def test_a_piece_that_cannot_fit_is_an_error(spark):

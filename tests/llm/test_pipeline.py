@@ -23,7 +23,8 @@ def test_every_stage_takes_out_its_own_cases_and_leaves_clean_documents(spark, t
         -7: f"{first}\n{passage}",
         -8: f"{passage}\n{second}",
     }
-    rows = [*(tuple(row.values()) for row in documents), *((key, text, "en", "", len(text)) for key, text in planted.items())]
+    rows = [tuple(row.values()) for row in documents]
+    rows += [(key, text, "en", "", len(text)) for key, text in planted.items()]
     data_dir = write_corpus(tmp_path, documents=rows, labels=[tuple(row.values()) for row in labels])
 
     docs, survivors = read_corpus_table(spark, data_dir, "documents"), []

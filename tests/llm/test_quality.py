@@ -38,7 +38,8 @@ def test_held_out_labels_are_predicted_and_never_learned_from(spark, tmp_path, s
     rows, labels = scores.collect(), {row["doc_id"]: row["quality"] for row in rows_in(small, "labels")}
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.5) for row in rows)
     for label, least in ((0, 0.9), (1, 0.98)):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) >= least
+        tested = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in tested]) >= least
 
     flipped = [(key, label ^ is_held_out(key), None) for key, label in labels.items()]
     bare = [(row["doc_id"], row["text"], None, None, None) for row in reversed(rows_in(small, "documents"))]
@@ -50,7 +51,8 @@ def test_shards_of_a_bounded_sample_learn_that_repetition_is_bad_whatever_the_wo
     texts = [prose(random, 40) if key % 2 else f"{prose(random, 1)} " * 40 for key in range(600)]
     labels = local_frame(spark, [(key, key % 2) for key in range(-3000, 500)], LABELS)
     model = train_quality_model(documents_of(spark, texts), labels, max_examples=200, examples_per_shard=50)
-    assert sorted(row.doc_id for row in keep_good(documents_of(spark, texts), model).collect()) == list(range(1, 600, 2))
+    kept = keep_good(documents_of(spark, texts), model)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(1, 600, 2))
 
 
 def test_odd_rows_and_the_end_of_a_very_long_text(spark):

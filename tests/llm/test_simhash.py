@@ -43,7 +43,8 @@ def test_the_query_matches_a_comparison_of_all_pairs(spark, tiny):
     groups = groups_of((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2)
     first = {member: min(group) for group in groups for member in group}
     assert first
-    assert rows_of(simhash_groups(spark, tiny)) == sorted((key, f"{prints[key]:016x}", first.get(key, key)) for key in prints)
+    expected = sorted((key, f"{prints[key]:016x}", first.get(key, key)) for key in prints)
+    assert rows_of(simhash_groups(spark, tiny)) == expected
 
 
 @pytest.mark.parametrize(("radius", "shard_rows"), [(2, 2048), (2, 16), (3, 100)])
@@ -76,7 +77,8 @@ def test_null_and_repeated_ids_and_texts(spark):
 
     kept = drop_near_duplicates(documents.union(documents))
     assert kept.dtypes == documents.dtypes
-    assert rows_of(kept.selectExpr("doc_id", "lower(text)")) == [(None, third), *sorted([(5, first), (5, second)]), (8, "")]
+    assert kept.count() == 4
+    assert set(kept.selectExpr("doc_id", "lower(text)").collect()) == {(None, third), (5, first), (5, second), (8, "")}
 
 
 def test_an_empty_table(spark):

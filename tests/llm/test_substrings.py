@@ -32,7 +32,8 @@ def patchwork(random: Random, window: int) -> list[str]:
         for _ in range(random.randint(0, 5)):
             source, size = random.choice(texts), random.choice([window - 1, window, random.randint(1, 3 * window)])
             start, loop = random.randint(0, len(source)), prose(random, random.randint(1, 4)).split()
-            words += random.choice([source[start : start + size], prose(random, size).split(), (loop * size)[: size + 2]])
+            quotation, repetition = source[start : start + size], (loop * size)[: size + 2]
+            words += random.choice([quotation, prose(random, size).split(), repetition])
         texts.append(words)
     return [" ".join(words) for words in texts]
 
