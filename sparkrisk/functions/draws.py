@@ -2,19 +2,20 @@
 
 ``rand()`` depends on partitioning and row order, so a task that is run again may draw differently. These draws
 hash a key and a seed instead, and are the same on any cluster, in any order and after any retry.
+
+Counts follow their exact distribution at every size, and cost the same whether their mean is ten or a trillion.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from sparkrisk.functions.numeric import double
 
-# Beyond this mean exp(-mean) nears underflow, and the skew-corrected normal is within 1e-4 of the Poisson.
-_LARGEST_INVERTED_MEAN = 500
-
-# Beyond this many trials their successes are drawn from the normal distribution rather than counted.
-_MOST_COUNTED_TRIALS = 10_000
+# An attempt succeeds with a chance of at least 0.23, so that all of them fail with one below 1e-22. Spark can't leave
+# a loop early, so the first few attempts are a loop of their own.
+_ATTEMPTS = ((1, 5), (6, 200))
 
 
 def uniform(keys: Sequence[str], seed: int) -> str:
@@ -28,39 +29,54 @@ def is_poisson_zero(mean: str, u: str) -> str:
 
 
 def poisson(mean: str, u: str) -> str:
-    """A Poisson count, by inverting the distribution function at the ``uniform`` draw ``u``."""
-    normal = _normal(u)
-    inverted = f"""aggregate(
-        sequence(1, int({mean} + 9 * sqrt({mean}) + 9)),
-        named_struct('draws', 0L, 'mass', exp(-{mean}), 'rest', {u} - exp(-{mean})),
-        (at, k) -> if(
-            at.rest <= 0,
-            at,
-            named_struct('draws', bigint(k), 'mass', at.mass * {mean} / k, 'rest', at.rest - at.mass * {mean} / k)
-        ),
-        at -> at.draws
-    )"""
+    """A Poisson count, as decided by the ``uniform`` draw ``u``.
+
+    It counts the arrivals within a time of ``mean``. The first two are waited for one by one, which settles most
+    draws of a bootstrap, and those in the time that is left are drawn at once.
+    """
+    time_left = f"({mean} + ln({u} * {uniform([u], seed=0)}))"
+    log_ratio = f"(k - floor(rest)) * ln(rest) - {_log_factorial_ratio('k', 'floor(rest)')}"
     return f"""CASE
         WHEN {is_poisson_zero(mean, u)} THEN 0L
-        WHEN {u} <= exp(-{mean}) * (1 + {mean}) THEN 1L
-        WHEN {mean} <= {_LARGEST_INVERTED_MEAN} THEN {inverted}
-        ELSE bigint(rint({mean} + sqrt({mean}) * {normal} + (pow({normal}, 2) - 1) / 6))
+        WHEN {time_left} <= 0 THEN 1L
+        ELSE 2 + transform(array({time_left}), rest -> {_by_rejection('rest', 'rest', log_ratio, u)})[0]
     END"""
 
 
 def binomial(trials: str, chance: float, u: str) -> str:
-    """How many of one or more ``trials`` succeed, as decided by the ``uniform`` draw ``u``."""
-    p = double(chance)
-    each_trial = f"sequence(1L, least({trials}, {_MOST_COUNTED_TRIALS}))"
-    counted = f"size(filter({each_trial}, trial -> {uniform([u, 'trial'], seed=0)} < {p}))"
-    drawn = f"bigint(rint({trials} * {p} + sqrt({trials} * {p} * (1 - {p})) * {_normal(u)}))"
-    return f"""CASE
-        WHEN {trials} = 1 THEN bigint({u} < {p})
-        WHEN {trials} <= {_MOST_COUNTED_TRIALS} THEN {counted}
-        ELSE least(greatest({drawn}, 0), {trials})
-    END"""
-
-
-def _normal(u: str) -> str:
-    """A standard normal number, by the Box-Muller transform."""
-    return f"(sqrt(-2 * ln({u})) * cos(2 * pi() * {uniform([u], seed=0)}))"
+    """How many of one or more ``trials`` succeed. The ``uniform`` draw ``u`` decides the first and seeds the others."""
+    if chance in (0, 1):
+        return f"bigint({trials} * {int(chance)})"
+    p, others = double(chance), f"({trials} - 1)"
+    mode = f"floor({trials} * {p})"
+    log_ratio = f"""if(k <= {others}, (k - {mode}) * {double(math.log(chance / (1 - chance)))}
+        - {_log_factorial_ratio('k', mode)} - {_log_factorial_ratio(f'{others} - k', f'{others} - {mode}')}, NULL)"""
+    drawn = _by_rejection(f"{others} * {p}", f"{others} * {p} * (1 - {p})", log_ratio, u)
+    return f"(bigint({u} < {p}) + if({others} > 0, {drawn}, 0))"
+
+
+def _by_rejection(mean: str, variance: str, log_ratio: str, u: str) -> str:
+    """A count by the ratio-of-uniforms method, with the bounding box of Stadlober (1990).
+
+    ``log_ratio`` is SQL for the log of the probability of the count ``k`` over that of the likeliest count.
+    """
+    half_width = f"(sqrt({double(2 / math.e)} * ({variance} + 0.5D)) + {double(1.5 - math.sqrt(3 / math.e))})"
+    height, side = (uniform([u, "attempt"], seed) for seed in (1, 2))
+    proposal = f"floor({mean} + 0.5D + {half_width} * (2 * {side} - 1) / {height})"
+    accepted = f"transform(array({proposal}), k -> if(k >= 0 AND 2 * ln({height}) <= {log_ratio}, k, NULL))[0]"
+    loops = ", ".join(f"sequence({first}, {last})" for first, last in _ATTEMPTS)
+    loop = f"aggregate(attempts, bigint(NULL), (found, attempt) -> coalesce(found, {accepted}))"
+    return f"aggregate(array({loops}), bigint(NULL), (earlier, attempts) -> coalesce(earlier, {loop}))"
+
+
+def _log_factorial_ratio(a: str, b: str) -> str:
+    """``ln(a! / b!)``, arranged so that nothing cancels when both counts are huge."""
+    x, y = f"({a} + 1D)", f"({b} + 1D)"
+    leading = f"({x} - 0.5D) * log1p(({x} - {y}) / {y}) + ({x} - {y}) * (ln({y}) - 1)"
+    return f"({leading} + {_stirling_error(x)} - {_stirling_error(y)})"
+
+
+def _stirling_error(x: str) -> str:
+    """What Stirling's formula lacks of ``ln((x - 1)!)``, to within 1e-9 for every whole ``x`` from 1."""
+    formula = f"({x} - 0.5D) * ln({x}) - {x} + {double(math.log(2 * math.pi) / 2)}"
+    return f"if({x} <= 20, ln(factorial(int({x}) - 1)) - ({formula}), (1 - 1 / (30 * {x} * {x})) / (12 * {x}))"

@@ -96,7 +96,7 @@ def test_uniform_draws_fill_the_unit_interval_evenly(draw):
     assert ks_statistic(values, np.linspace(0, 1, 100_000)) < 0.015
 
 
-@pytest.mark.parametrize("mean", [0.2, 7.0, 499.0, 1e6])
+@pytest.mark.parametrize("mean", [0.2, 7.0, 499.0, 1e6, 1e13])
 def test_poisson_draws_have_the_right_mean_and_variance(draw, mean):
     values = draw(poisson(double(mean), "u"))
     assert values.mean() == pytest.approx(mean, abs=4 * math.sqrt(mean / len(values)))
@@ -111,6 +111,20 @@ def test_binomial_draws_have_the_right_mean_and_variance(draw, trials):
     assert values.var() == pytest.approx(variance, rel=0.08)
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 9, 40, 3_000, 20_000])
+def test_counts_follow_their_exact_distribution_at_every_size(draw, size):
+    counts, mean = np.arange(size + 30), 0.7 * size
+    log_factorials = np.array([math.lgamma(count + 1) for count in counts])
+    of_trials = log_factorials[size] - log_factorials[: size + 1] - log_factorials[size::-1]
+    log_masses = {
+        poisson(double(mean), "u"): counts * math.log(mean) - mean - log_factorials,
+        binomial(f"{size}L", 0.2, "u"): of_trials + counts[: size + 1] * math.log(0.25) + size * math.log(0.8),
+    }
+    for sql, expected in log_masses.items():
+        drawn = np.bincount(draw(sql), minlength=len(expected))
+        assert np.abs(np.cumsum(drawn / drawn.sum() - np.exp(expected))).max() < 1.95 / math.sqrt(drawn.sum())
+
+
 def test_percent_rounds_exact_halves_up(evaluate):
     cases = [(1, 800), (23, 160), (201, 20_000), (1, 3), (5, 5), (1, 0), (10**12, 3 * 10**12)]
     found = evaluate(percent("part", "whole"), "part bigint, whole bigint", cases)
