@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame
 
 from sparkrisk.functions.numeric import is_finite
 from sparkrisk.scratch import checkpoint
-from sparkrisk.session import shuffle_partitions
 
 TARGET = "cnt"
 NUMERIC_FEATURES = ("temp", "atemp", "hum", "windspeed", "mnth", "hr", "weekday")
 CATEGORICAL_FEATURES = ("season", "holiday", "workingday")
 
 _FEATURES = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
-_MIN_ROWS_PER_TASK = 10_000
+
+# Training uses this many tasks if each then gets between so many rows, and otherwise fewer or more.
+_USUAL_TASKS = 64
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 10_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -40,12 +42,12 @@ def fit_forest(readings: DataFrame, settings: ForestSettings = ForestSettings())
     """Fit the forest to complete readings.
 
     Bagging draws by partition and row order. Both are fixed here by ``reading_id``, so the same readings give the
-    same forest however they were stored and whichever tasks had to be run again.
+    same forest however they were stored, on any cluster, and whichever tasks had to be run again.
     """
     n_rows = readings.count()
     if n_rows == 0:
         raise ValueError("Cannot fit the demand forest: there are no complete readings to train on")
-    tasks = min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), shuffle_partitions(readings.sparkSession))
+    tasks = math.ceil(min(max(_USUAL_TASKS, n_rows / _MAX_ROWS_PER_TASK), n_rows / _MIN_ROWS_PER_TASK))
     rows = readings.repartition(tasks, "reading_id").sortWithinPartitions("reading_id").select(*_FEATURES, TARGET)
     forest = RandomForestRegressor(
         labelCol=TARGET,
