@@ -78,11 +78,16 @@ def json_value_as_text(variant: str, sql_type: str) -> str:
     accepted = {
         "bigint": f"WHEN {kind} = 'BIGINT' THEN {text}",
         "double": f"WHEN {kind} != 'STRING' THEN {text}",
-        "timestamp": rf"WHEN {text} RLIKE r'\A[0-9-]+T[0-9:]+\z' THEN replace({text}, 'T', ' ')",
+        "timestamp": f"ELSE {json_time_as_text(text)}",
     }[sql_type]
     return f"CASE WHEN {variant} IS NULL OR is_variant_null({variant}) THEN '' {accepted} END"
 
 
+def json_time_as_text(text: str) -> str:
+    """A time with a ``T`` spelt for ``parse_text``; null for any other text."""
+    return rf"if({text} RLIKE r'\A[0-9-]+T[0-9:]+\z', replace({text}, 'T', ' '), NULL)"
+
+
 def json_object(text: str, keys: Iterable[str], value_type: str) -> str:
     """A struct of the given top-level keys; null unless the text is exactly one JSON object.
 

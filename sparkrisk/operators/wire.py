@@ -14,6 +14,7 @@ from sparkrisk.functions.fields import (
     parse_text,
     usual_json_values,
 )
+from sparkrisk.functions.json_members import first_tokens, token_as_text
 from sparkrisk.functions.numeric import is_finite
 from sparkrisk.operators.rows import compute_once
 from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
@@ -62,11 +63,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def _split_payloads(messages: DataFrame) -> DataFrame:
     """Add ``_fields``, the texts of the transaction fields in either format; null for broken JSON or UTF-8."""
     members = ", ".join(json_value_as_text(f"_json.{key}", sql_type) for key, sql_type in _JSON_FIELDS.items())
+    tokens = ", ".join(token_as_text(f"found[{slot}]", sql_type) for slot, sql_type in enumerate(_JSON_FIELDS.values()))
     any_json = json_object("_text", _JSON_FIELDS, "variant")
+    reread = first_tokens("_text", _JSON_FIELDS)
     fields = f"""CASE
         WHEN NOT _is_json THEN split(_text, ',', {len(TRANSACTION_FIELDS) + 1})
         WHEN _json IS NOT NULL THEN array({members})
-        ELSE _usual
+        WHEN _usual IS NOT NULL THEN _usual
+        ELSE transform(array({reread}), found -> if(found IS NULL, NULL, array({tokens})))[0]
     END"""
     return (
         messages.selectExpr("*", "try_validate_utf8(string(msg_value)) AS _text")
