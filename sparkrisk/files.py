@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,8 @@ class FileSystem:
     """The file system that holds ``location``, reached with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -26,7 +29,14 @@ class FileSystem:
         """The sorted names of a folder's entries; none if there is no such folder."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        # Joining the paths in the JVM saves three calls from Python for every entry.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path(folder)))
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
@@ -61,9 +71,26 @@ class FileSystem:
             stream.close()
 
 
+def escape_glob(path: str) -> str:
+    """The pattern that matches just this path, for Spark's readers."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def check_is_output(spark: SparkSession, path: str) -> None:
+    """Refuse a path that is about to be replaced if it holds anything but an earlier Spark output."""
+    if foreign := [name for name in FileSystem(spark, path).names_in(path) if not _SPARK_OUTPUT.fullmatch(name)]:
+        raise FileExistsError(f"{path} isn't an earlier output: it holds {foreign[0]}")
+
+
 def replace_parquet(rows: DataFrame, path: str) -> None:
     """Write the rows in place of an earlier Spark output. A path that holds anything else is left alone."""
-    entries = FileSystem(rows.sparkSession, path).names_in(path)
-    if foreign := [name for name in entries if not _SPARK_OUTPUT.fullmatch(name)]:
-        raise FileExistsError(f"{path} isn't an earlier output: it holds {foreign[0]}")
+    check_is_output(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
+
+
+def count_from_zero(exists: Callable[[int], bool]) -> int:
+    """How many files there are that are numbered 0, 1, 2, ... without a gap, by bisection instead of a listing."""
+    bound = 1
+    while exists(bound - 1):
+        bound *= 2
+    return bisect_left(range(bound - 1), True, lo=bound // 2, key=lambda number: not exists(number))

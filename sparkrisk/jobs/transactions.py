@@ -7,9 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkrisk.files import FileSystem
 from sparkrisk.operators.cleaning import drop_incomplete, usable
 from sparkrisk.operators.risk import count_frauds, merge_counts
 from sparkrisk.operators.wire import encode_transactions
+from sparkrisk.sources.batch_log import stable_id
 from sparkrisk.sources.daily_table import DailyTable
 from sparkrisk.sources.keyed_table import KeyedTable
 from sparkrisk.sources.topics import Topic
@@ -35,12 +37,18 @@ def risk_table(spark: SparkSession, folder: str) -> KeyedTable:
 def add_load_to_risk_table(table: KeyedTable, load_name: str, transactions: DataFrame) -> None:
     """Count a load of transactions into the ``risk_table``, without reading the history again.
 
-    Counting isn't repeatable, so the names of the loads are committed together with their counts, and a load whose
-    name is known is ignored.
+    Counting isn't repeatable, so a load's name is committed together with its counts, and a load whose name is known
+    is ignored. Before the next commit, the name gets a small file of its own, by which it is found from then on.
     """
-    loaded = table.progress() or []
-    if load_name in loaded:
+    files = FileSystem(table.spark, table.folder)
+
+    def receipt(name: str) -> str:
+        return f"{table.folder}/loads/{stable_id(name)}.json"
+
+    if (last_name := table.progress()) is not None and not files.exists(receipt(last_name)):
+        files.write_json(receipt(last_name), last_name)
+    if files.exists(receipt(load_name)):
         _log.info("The load %r is already counted in %s", load_name, table.folder)
         return
     counts = count_frauds(usable(transactions).where("terminal_id IS NOT NULL"))
-    table.accumulate(counts, merge_counts, progress=[*loaded, load_name])
+    table.accumulate(counts, merge_counts, progress=load_name)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import math
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
-from sparkrisk.files import FileSystem
+from sparkrisk.files import FileSystem, count_from_zero
 from sparkrisk.frames import local_frame, measure
 
 _NOTE_NAME = re.compile(r"(\d+)\.json")
@@ -83,9 +82,16 @@ class BatchLog:
         notes = map(_NOTE_NAME.fullmatch, self._files.names_in(f"{self.folder}/_commits"))
         return sorted(int(note[1]) for note in notes if note)
 
-    def latest(self, up_to: float = math.inf) -> int:
-        """The highest batch that counts and isn't above ``up_to``, or -1."""
-        return max((number for number in self.numbers() if number <= up_to), default=-1)
+    def latest(self) -> int:
+        """The last of batches that are numbered from 0 without a gap, or -1."""
+        return count_from_zero(self.has) - 1
+
+    def schema(self, number: int) -> StructType:
+        return StructType.fromJson(self.note(number)["schema"])
+
+    def size(self, number: int) -> int:
+        """A batch's bytes in storage."""
+        return self._files.size(self._path(number))
 
     def read(self, numbers: Sequence[int] | None = None, empty_schema: str | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their number as ``batch``."""
@@ -94,7 +100,7 @@ class BatchLog:
             if empty_schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.folder} yet")
             return local_frame(self.spark, [], f"{empty_schema}, batch bigint")
-        schema = StructType.fromJson(self.note(numbers[-1])["schema"]).add("batch", LongType())
+        schema = self.schema(numbers[-1]).add("batch", LongType())
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*map(self._path, numbers))
 
     def _path(self, number: int) -> str:

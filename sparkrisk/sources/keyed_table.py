@@ -2,31 +2,54 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sparkrisk.files import FileSystem
+from sparkrisk.frames import local_frame
+from sparkrisk.operators.ordered import count_cuts_passed
 from sparkrisk.operators.rows import keep_greatest
 from sparkrisk.scratch import checkpoint
 from sparkrisk.sources.batch_log import BatchLog
 
 
+class _Range(NamedTuple):
+    """A snapshot's file. It holds the keys above those of the range before it; the last range has no upper end."""
+
+    last_key: int | str
+    path: str
+    n_bytes: int
+    newest: int | None
+
+
 class KeyedTable:
-    """Versions 0, 1, 2, ... of a table, for one writer at a time. Keys must not be null.
+    """Versions 0, 1, 2, ... of a table, for one writer at a time. Keys are integers or strings, and never null.
+
+    A version stores only the rows that it brings, in ``changes``, so one that stops midway leaves the earlier version
+    as it was. After ``snapshot_every`` versions or ``range_bytes`` of changes, these are folded into a snapshot, which
+    is divided by ranges of the first key. Only the ranges with a changed key are joined or rewritten.
 
-    A version stores only the rows that it brings, in ``changes``. So a load writes no more than its own size, and
-    one that stops midway leaves the earlier version as it was. Every ``snapshot_every`` versions the whole table is
-    written out, and readers need nothing older than that.
+    With a ``clock``, the name of an integer column, writers may let the rows before some time expire.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot_every: int = 20):
-        self.folder = folder
-        self.keys = list(keys)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        snapshot_every: int = 20,
+        range_bytes: int = 64 << 20,
+        clock: str | None = None,
+    ):
+        self.spark, self.folder, self.keys = spark, folder, list(keys)
         self.changes = BatchLog(spark, f"{folder}/changes")
-        self._snapshots = BatchLog(spark, f"{folder}/snapshots")
-        self._snapshot_every = snapshot_every
+        self._files = FileSystem(spark, folder)
+        self._snapshot_every, self._range_bytes, self._clock = snapshot_every, range_bytes, clock
 
     def latest_version(self) -> int:
         """The newest version, or -1 before the first."""
@@ -40,20 +63,20 @@ class KeyedTable:
     def read(
         self, version: int | None = None, among: DataFrame | None = None, empty_schema: str | None = None
     ) -> DataFrame:
-        """The table at a version, by default the newest; only the keys that occur in ``among``, if given."""
+        """The table at a version, by default the newest; only the keys of ``among``, if given, which has each once."""
         version = self.latest_version() if version is None else version
-        base = self._snapshots.latest(up_to=version)
-        if base < 0:
-            rows = self.changes.read(range(version + 1), empty_schema)
-        elif base == version:
-            rows = self._snapshots.read([base])
+        if version < 0:
+            return self.changes.read([], empty_schema).drop("batch")
+        base = self._base(version)
+        ranges = self._ranges(base)
+        wanted = set(ranges) if among is None else self._touched(ranges, among)
+        if base == version:
+            rows = self._scan(wanted, version)
         else:
-            rows = self._snapshots.read([base]).unionByName(self.changes.read(range(base + 1, version + 1)))
-        if among is not None:
-            rows = rows.join(among, self.keys, "left_semi").select(rows.columns)
-        if version not in (0, base):
-            rows = keep_greatest(rows, self.keys, [*self.changes.note(version)["precedence"], "batch"])
-        return rows.drop("batch")
+            changes = self.changes.read(range(base + 1, version + 1))
+            touched = wanted & self._touched(ranges, changes)
+            rows = self._scan(wanted - touched, version).unionByName(self._apply(changes, touched, version))
+        return rows if among is None else rows.join(among, self.keys, "left_semi").select(rows.columns)
 
     def upsert(self, load: DataFrame, precedence: Sequence[str], progress: Any = None) -> None:
         """Add a load as the next version. Of a key's rows, old or new, the greatest by ``precedence`` counts.
@@ -76,15 +99,92 @@ class KeyedTable:
             changed = merge(self.read(version - 1, among=incoming).unionByName(incoming))
         self._commit(changed, version, progress)
 
-    def publish(self, changed: DataFrame, version: int) -> None:
-        """Replace the rows of some keys, as the given version. Publishing a version again changes nothing."""
-        self._commit(changed, version)
+    def publish(self, changed: DataFrame, version: int, expire_before: int | None = None) -> None:
+        """Replace the rows of some keys, as the given version. Publishing a version again changes nothing.
+
+        If this makes a snapshot, rows whose clock is below ``expire_before`` may be left out of it.
+        """
+        self._commit(changed, version, expire_before=expire_before)
 
     def sink(self, aggregate: DataFrame) -> DataStreamWriter:
         """Have a streaming aggregate publish the rows that each batch changes."""
         return aggregate.writeStream.outputMode("update").foreachBatch(self.publish)
 
-    def _commit(self, rows: DataFrame, version: int, progress: Any = None, precedence: Sequence[str] = ()) -> None:
-        self.changes.write(rows, version, {"progress": progress, "precedence": list(precedence)})
-        if (version + 1) % self._snapshot_every == 0:
-            self._snapshots.write(self.read(version), version)
+    def _commit(
+        self,
+        rows: DataFrame,
+        version: int,
+        progress: Any = None,
+        precedence: Sequence[str] = (),
+        expire_before: int | None = None,
+    ) -> None:
+        base = self._base(version - 1)
+        earlier_bytes = 0 if base == version - 1 else self._pending_bytes(version - 1)
+        note = {"progress": progress, "precedence": list(precedence), "base": base, "earlier_bytes": earlier_bytes}
+        self.changes.write(rows, version, note)
+        is_due = version - base >= self._snapshot_every or self._pending_bytes(version) >= self._range_bytes
+        if is_due and self._base(version) != version:
+            self._write_snapshot(base, version, expire_before)
+
+    def _write_snapshot(self, base: int, version: int, expire_before: int | None) -> None:
+        ranges, changes = self._ranges(base), self.changes.read(range(base + 1, version + 1))
+        touched = self._touched(ranges, changes)
+        rows, kept = self._apply(changes, touched, version), set(ranges) - touched
+        if expire_before is not None:
+            rows = rows.where(F.col(self._clock) >= expire_before)
+            kept = {key_range for key_range in kept if key_range.newest >= expire_before}
+
+        # Each old range gets a folder of its own, so that no new file reaches across a range that is kept.
+        n_bytes = self._pending_bytes(version) + sum(key_range.n_bytes for key_range in touched)
+        in_order = rows.repartitionByRange(max(1, math.ceil(n_bytes / self._range_bytes)), self.keys[0])
+        placed = self._place(ranges, in_order).sortWithinPartitions("key_range", *self.keys)
+        name = f"snapshots/{version}"
+        placed.write.mode("overwrite").partitionBy("key_range").parquet(f"{self.folder}/{name}")
+
+        written = self.spark.read.schema(placed.schema).parquet(f"{self.folder}/{name}")
+        path = F.expr(f"concat('{name}/key_range=', key_range, '/', _metadata.file_name) AS path")
+        files = written.groupBy(path, F.expr("_metadata.file_size AS n_bytes")).agg(
+            F.max(self.keys[0]).alias("last_key"), F.max(self._clock or F.lit(None)).alias("newest")
+        )
+        new = [_Range(**row.asDict()) for row in files.collect()]
+        self._files.write_json(self._snapshot_path(version), sorted([*kept, *new]))
+
+    def _apply(self, changes: DataFrame, ranges: set[_Range], version: int) -> DataFrame:
+        """Some ranges after the changes. Their rows with other keys pass through without being ranked."""
+        precedence = [*self.changes.note(version)["precedence"], "batch"]
+        if not ranges:
+            return (changes if version == 0 else keep_greatest(changes, self.keys, precedence)).drop("batch")
+        stored = self._scan(ranges, version).withColumn("batch", F.lit(-1))
+        contested, others = (stored.join(changes, self.keys, how) for how in ("left_semi", "left_anti"))
+        return keep_greatest(changes.unionByName(contested), self.keys, precedence).unionByName(others).drop("batch")
+
+    def _touched(self, ranges: Sequence[_Range], rows: DataFrame) -> set[_Range]:
+        """The ranges that a key of the rows falls into."""
+        if len(ranges) < 2:
+            return set(ranges)
+        return {ranges[number] for (number,) in self._place(ranges, rows).select("key_range").distinct().collect()}
+
+    def _place(self, ranges: Sequence[_Range], rows: DataFrame) -> DataFrame:
+        key, cuts = self.keys[0], [key_range.last_key for key_range in ranges[:-1]]
+        constant = local_frame(rows.sparkSession, [(cuts,)], f"cuts array<{dict(rows.dtypes)[key]}>").scalar()
+        return count_cuts_passed(rows, key, constant, len(cuts), "key_range")
+
+    def _scan(self, ranges: set[_Range], version: int) -> DataFrame:
+        paths = [f"{self.folder}/{key_range.path}" for key_range in sorted(ranges)]
+        rows = self.spark.read.schema(self.changes.schema(version)).parquet(*paths)
+        return rows if paths else rows.limit(0)
+
+    def _base(self, version: int) -> int:
+        """The version of the last snapshot up to this one, or -1."""
+        if version < 0 or self._files.exists(self._snapshot_path(version)):
+            return version
+        return self.changes.note(version)["base"]
+
+    def _ranges(self, base: int) -> list[_Range]:
+        return [] if base < 0 else [_Range(*entry) for entry in self._files.read_json(self._snapshot_path(base))]
+
+    def _pending_bytes(self, version: int) -> int:
+        return self.changes.note(version)["earlier_bytes"] + self.changes.size(version)
+
+    def _snapshot_path(self, version: int) -> str:
+        return f"{self.folder}/snapshots/{version}.json"
