@@ -12,6 +12,8 @@ from sparkrisk.schemas import TRANSACTION_FIELDS
 
 UNKNOWN_TERMINAL = 0
 
+IS_USABLE = "customer_id > 0 AND tx_amount > 0 AND tx_amount < double('inf')"
+
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The rows whose ``line_text`` is neither blank nor a ``#`` comment."""
@@ -52,6 +54,11 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return transactions.dropDuplicates(["file_name", "transaction_id"])
 
 
+def last_complete_lines(lines: DataFrame) -> DataFrame:
+    """``clean_lines`` with a fixed choice: the line with the highest ``line_id`` survives."""
+    return keep_greatest(complete_lines(lines), ["file_name", "transaction_id"], ["line_id"])
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The incomplete data lines, with their number of bad fields and what is wrong with the leftmost one."""
     is_bad = ", ".join(f"{name} IS NULL" for name in TRANSACTION_FIELDS)
@@ -105,7 +112,7 @@ def repair(transactions: DataFrame) -> DataFrame:
 
 def usable(transactions: DataFrame) -> DataFrame:
     """The rows that models learn from and are judged on: a positive customer and a finite, positive amount."""
-    return transactions.where("customer_id > 0 AND tx_amount > 0 AND tx_amount < double('inf')")
+    return transactions.where(IS_USABLE)
 
 
 def narrow_for_training(transactions: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from sparkrisk.jobs.cleaning import clean_files, clean_new_files, merge_lines, transaction_table
 from sparkrisk.operators.cleaning import parse_lines, rejected_lines
 from sparkrisk.operators.loads import split_into_loads
-from sparkrisk.plans.inputs import archived_lines
+from sparkrisk.plans.inputs import archived_lines, restored_landing_folder
 from sparkrisk.schemas import TRANSACTION_FIELDS
 from sparkrisk.scratch import scratch_folder, store
-from sparkrisk.sources.day_files import LandingFolder, OutputFolder
+from sparkrisk.sources.day_files import OutputFolder
 from sparkrisk.sources.tables import read_table
 from sparkrisk.streaming.day_files import clean_arriving_files, read_cleaned
 from sparkrisk.streaming.runner import run_available
@@ -19,19 +19,19 @@ from sparkrisk.streaming.runner import run_available
 
 def read_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of every day file as a typed row, with bad fields as nulls."""
-    return parse_lines(_restored_landing_folder(spark, data_dir).read()).select("file_name", *TRANSACTION_FIELDS)
+    return parse_lines(restored_landing_folder(spark, data_dir).read()).select("file_name", *TRANSACTION_FIELDS)
 
 
 def clean_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every day file into its own Parquet output, and return the outputs."""
-    return clean_files(_restored_landing_folder(spark, data_dir), OutputFolder(spark, scratch_folder(spark, "cleaned")))
+    return clean_files(restored_landing_folder(spark, data_dir), OutputFolder(spark, scratch_folder(spark, "cleaned")))
 
 
 def clean_new_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the day files that the output bucket doesn't list, and report on all of them."""
     output = OutputFolder(spark, scratch_folder(spark, "cleaned"))
     inventory = read_table(spark, data_dir, "result_objects")
-    return clean_new_files(_restored_landing_folder(spark, data_dir), output, inventory)
+    return clean_new_files(restored_landing_folder(spark, data_dir), output, inventory)
 
 
 def day_file_rejects(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -50,8 +50,8 @@ def merge_day_files(spark: SparkSession, data_dir: str, n_loads: int = 3) -> Dat
 def stream_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the day files by watching their folder, and describe each file's output."""
     folder = scratch_folder(spark, "watched")
-    lines = _restored_landing_folder(spark, data_dir).watch()
-    run_available(clean_arriving_files(lines, f"{folder}/cleaned"), f"{folder}/progress")
+    landing = restored_landing_folder(spark, data_dir)
+    run_available(clean_arriving_files(landing, f"{folder}/cleaned"), f"{folder}/progress")
     return (
         read_cleaned(spark, f"{folder}/cleaned")
         .groupBy("file_name")
@@ -61,7 +61,3 @@ def stream_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max(transaction_id) AS max_transaction_id"),
         )
     )
-
-
-def _restored_landing_folder(spark: SparkSession, data_dir: str) -> LandingFolder:
-    return LandingFolder.restore(read_table(spark, data_dir, "day_file_lines"), scratch_folder(spark, "landing"))

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkrisk.operators.cleaning import usable
 from sparkrisk.operators.periods import Batches, Period
-from sparkrisk.sources.day_files import only_day_files
+from sparkrisk.scratch import scratch_folder
+from sparkrisk.session import cores
+from sparkrisk.sources.day_files import LandingFolder, only_day_files
+from sparkrisk.sources.hourly_files import write_hourly_files
 from sparkrisk.sources.tables import read_table
 
 # The weeks that the demand model learns from and is compared with, and the month that follows.
@@ -26,6 +29,11 @@ def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return only_day_files(read_table(spark, data_dir, "day_file_lines"))
 
 
+def restored_landing_folder(spark: SparkSession, data_dir: str) -> LandingFolder:
+    """A new landing folder with the archived lines as text files."""
+    return LandingFolder.restore(read_table(spark, data_dir, "day_file_lines"), scratch_folder(spark, "landing"))
+
+
 def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that the scoring service has logged."""
     return read_table(spark, data_dir, "scoring_requests")
@@ -36,6 +44,13 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rental_hours")
 
 
+def exported_hourly_files(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with the hourly readings as text files, at least one per core."""
+    series, folder = readings(spark, data_dir), scratch_folder(spark, "hourly")
+    write_hourly_files(series, folder, max_rows_per_file=series.count() // cores(spark) + 1)
+    return folder
+
+
 def monitoring_batches(spark: SparkSession, data_dir: str) -> Batches:
     """The time ranges to monitor."""
     return Batches(read_table(spark, data_dir, "monitor_batches"))

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.files import FileSystem, replace_parquet
+from sparkrisk.files import FileSystem, check_is_output, escape_glob
 from sparkrisk.frames import local_frame
 from sparkrisk.operators.rows import compute_once
 from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
@@ -24,7 +24,6 @@ from sparkrisk.session import bytes_per_batch, configure
 SUFFIX = ".txt"
 
 _PARTS = "file_name="
-_CONCURRENT_WRITES = 16
 _OUTPUT_SCHEMA = f"file_name string, {ddl(TRANSACTION_FIELDS)}"
 
 
@@ -40,7 +39,9 @@ class LandingFolder:
     def restore(cls, lines: DataFrame, path: str) -> LandingFolder:
         """Write archived lines (``file_name``, ``line_id``, ``line_text``) into a landing folder, unchanged."""
         in_order = lines.where("file_name != ''").sortWithinPartitions("file_name", "line_id")
-        in_order.select("file_name", "line_text").write.mode("append").partitionBy("file_name").text(path)
+        # Readers take U+FEFF at the start of a part for a byte order mark. A blank line keeps it from standing there.
+        line = F.expr("if(startswith(line_text, '\ufeff'), '\n' || line_text, line_text)")
+        in_order.select("file_name", line).write.mode("append").partitionBy("file_name").text(path)
         return cls(lines.sparkSession, path, line_separator="\n")
 
     def names(self) -> list[str]:
@@ -56,19 +57,28 @@ class LandingFolder:
         names = locations if names is None else names
         if missing := sorted(set(names) - set(locations)):
             raise FileNotFoundError(f"No such day files in {self.path}: {missing}")
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", locations[name]) for name in sorted(set(names))]
+        self.check_readable(names)
+        paths = [escape_glob(locations[name]) for name in sorted(set(names))]
         text = configure(self.spark).read.options(**self._options()).text(paths)
         line_id = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS line)"
         return _with_file_name(text, f"{line_id} AS line_id", "value AS line_text")
 
     def watch(self) -> DataFrame:
         """The lines of the day files as a stream of bounded batches: ``file_name``, ``line_text``."""
+        self.check_readable()
         options = {**self._options(), "maxBytesPerTrigger": bytes_per_batch(self.spark)}
         reader = configure(self.spark).readStream.options(**options)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         text = reader.option("maxFileAge", "36500d").text(self.path)
         return only_day_files(_with_file_name(text, "value AS line_text"))
 
+    def check_readable(self, names: Collection[str] | None = None) -> None:
+        """Fail if Spark would silently skip one of the named files, or of all, as it does with ``_a.txt``."""
+        locations = self._locations()
+        names = locations if names is None else names
+        if hidden := sorted(name for name in names if _is_hidden(locations[name].rpartition("/")[2])):
+            raise ValueError(f"Spark skips files whose names start with '_' or '.'; rename {hidden} in {self.path}")
+
     def _options(self) -> dict[str, str]:
         return {"recursiveFileLookup": "true", **({"lineSep": self.line_separator} if self.line_separator else {})}
 
@@ -77,7 +87,7 @@ class LandingFolder:
         return {
             unquote(entry.removeprefix(_PARTS)) if entry.startswith(_PARTS) else entry: f"{self.path}/{entry}"
             for entry in entries
-            if entry.endswith(SUFFIX) and not _is_hidden(entry)
+            if entry.endswith(SUFFIX)
         }
 
 
@@ -100,28 +110,28 @@ class OutputFolder:
     def write(self, transactions: DataFrame, names: Collection[str]) -> None:
         """Write the outputs of the named files, replacing any that exist; a file without rows gets an empty one.
 
-        All files are written by one job, into a hidden folder. A new output is then renamed into place, so a run
-        that stops leaves whole outputs or none. Existing outputs are overwritten from there, several at a time.
+        All files are written by one job, into a hidden folder, and then renamed into place. So a run that stops leaves
+        whole outputs or none. An output that is replaced is kept under ``_replaced`` until its owner expires it.
         """
         if not names:
             return
         files = FileSystem(self.spark, self.path)
+        for name in names:
+            check_is_output(self.spark, self.location(name))
         staging = files.make_temporary_folder(self.path, "_staging")
         rows = transactions.select("file_name", *TRANSACTION_FIELDS)
         rows.withColumn("output", F.col("file_name")).write.mode("append").partitionBy("output").parquet(staging)
         staged = {unquote(entry.removeprefix("output=")): f"{staging}/{entry}" for entry in files.names_in(staging)}
-        rewritten = []
-        for name in sorted(set(names)):
-            if name in staged and not files.exists(self.location(name)):
-                files.rename(staged[name], self.location(name))
-            else:
-                rewritten.append(name)
-
-        def rewrite(name: str) -> None:
-            replace_parquet(self._read([staged[name]] if name in staged else []), self.location(name))
-
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            list(pool.map(rewrite, rewritten))
+
+        replaced = f"{self.path}/_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+        for number, name in enumerate(sorted(set(names))):
+            if name not in staged:
+                staged[name] = f"{staging}/empty-{number}"
+                self._read([]).write.parquet(staged[name])
+            if files.exists(self.location(name)):
+                files.make_folder(replaced)
+                files.rename(self.location(name), f"{replaced}/{_output_name(name)}")
+            files.rename(staged[name], self.location(name))
 
     def read(self, names: Collection[str]) -> DataFrame:
         """The outputs of the named files: ``file_name`` and the transaction fields."""

@@ -10,19 +10,21 @@ from sparkrisk.files import FileSystem
 from sparkrisk.frames import measure
 from sparkrisk.operators.cleaning import clean_lines
 from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
+from sparkrisk.sources.day_files import LandingFolder
 
 _KEY = ["file_name", "transaction_id"]
 
 
-def clean_arriving_files(lines: DataFrame, output: str) -> DataStreamWriter:
+def clean_arriving_files(landing: LandingFolder, output: str) -> DataStreamWriter:
     """Write one complete row per file and id as Parquet, divided by ``file_name`` and then by batch.
 
     A file that comes in parts may span batches, so ids that an earlier batch wrote for it are left out. A batch
     that is repeated replaces its own folders.
     """
-    FileSystem(lines.sparkSession, output).make_folder(output)
+    FileSystem(landing.spark, output).make_folder(output)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        landing.check_readable()
         cleaned = clean_lines(batch)
         if batch_id > 0:
             # The names, no more than the stream has just listed, keep all other files' outputs from being read.
@@ -32,7 +34,7 @@ def clean_arriving_files(lines: DataFrame, output: str) -> DataStreamWriter:
         writer = cleaned.withColumn("batch", F.lit(batch_id)).write.partitionBy("file_name", "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output)
 
-    return lines.writeStream.foreachBatch(write)
+    return landing.watch().writeStream.foreachBatch(write)
 
 
 def read_cleaned(spark: SparkSession, output: str) -> DataFrame:
