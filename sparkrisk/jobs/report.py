@@ -1,22 +1,75 @@
-"""The complete monitoring report: every quality and drift section for every batch, in one long table."""
+"""Complete reports, each one long table of numbers: on monitoring batches, and on the demand forest."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrisk.functions.numeric import integers
+from sparkrisk.frames import embedded
 from sparkrisk.jobs.monitoring import monitored_columns
 from sparkrisk.operators import drift, regression
-from sparkrisk.operators.demand_model import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
-from sparkrisk.operators.periods import CURRENT, REFERENCE, Batches, Period, with_hour_ts
-from sparkrisk.scratch import checkpoint
+from sparkrisk.operators.demand_model import (
+    CATEGORICAL_FEATURES,
+    NUMERIC_FEATURES,
+    TARGET,
+    complete_readings,
+    fit_forest,
+    predict,
+)
+from sparkrisk.operators.periods import CURRENT, REFERENCE, Batches, Comparison, Period, label_periods, with_hour_ts
+from sparkrisk.operators.sampling import assign_side
+from sparkrisk.scratch import checkpoint, store
+
+VALIDATION_SHARE = 0.3
+VALIDATION_SEED = 0
 
 _PERIOD = ["period"]
 
+# A table of results, and its key columns besides the period or batch.
+_Section = tuple[DataFrame, Sequence[str]]
+
+# The monitoring report's own names for two of the sections.
+_SHORT_NAMES = {"regression_quality": "quality", "error_bias_table": "error_bias"}
+
+
+class ForestReport(NamedTuple):
+    """The stored ``reading_id``, ``period``, target and ``prediction`` of every reading, and the stored report on them.
+
+    Each row of the report is one number: ``period``, ``section``, ``subject``, ``metric``, ``value``. The subject lists
+    the keys of the section's row, such as an hour or a bin, and is ``all`` if there are none.
+    """
+
+    predictions: DataFrame
+    report: DataFrame
+
+
+def validate_forest(readings: DataFrame, reference: Period, report_path: str | None = None) -> ForestReport:
+    """Fit the forest to 70% of the reference period, and report on that side, ``train``, next to the rest, ``test``."""
+    period = complete_readings(readings).where(reference.holds())
+    sides = assign_side(period, ["reading_id"], VALIDATION_SHARE, VALIDATION_SEED).withColumnRenamed("side", "period")
+    return _fit_and_report(sides, sides.where("period = 'train'"), report_path)
+
+
+def train_forest(
+    readings: DataFrame, reference: Period, current: Period, report_path: str | None = None
+) -> ForestReport:
+    """Fit the forest to the whole reference period, and report on that next to the current one."""
+    complete = complete_readings(readings)
+    return _fit_and_report(label_periods(complete, reference, current), complete.where(reference.holds()), report_path)
+
+
+def write_forest_reports(readings: DataFrame, reference: Period, current: Period, folder: str) -> DataFrame:
+    """Write the reports ``validation`` and ``production`` into a folder, and return both, told apart by ``report``."""
+    needed = complete_readings(readings).where(reference.holds() | current.holds())
+    needed = store(needed.select("reading_id", "dteday", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, TARGET))
+    validation = validate_forest(needed, reference, f"{folder}/validation").report
+    production = train_forest(needed, reference, current, f"{folder}/production").report
+    return validation.selectExpr("'validation' AS report", "*").union(production.selectExpr("'production'", "*"))
+
 
 def build_report(
     readings: DataFrame,
@@ -35,39 +88,58 @@ def build_report(
     A ``test`` is applied to the monitored columns. Without one, the categorical features are included and each
     column gets the test that suits it.
     """
-    columns, comparison = monitored_columns(predicted), batches.against(reference)
+    # Every batch is a period of its own, so the reference is described once and all of them share their bins.
+    columns = monitored_columns(predicted)
+    in_reference = with_hour_ts(readings.where(reference.holds()))
+    both = batches.assign(readings).unionByName(in_reference, allowMissingColumns=True)
+    period = f"coalesce(string(batch_id), '{REFERENCE}') AS period"
+    rows = store(both.selectExpr("batch_id", period, "hour_ts", *columns, *CATEGORICAL_FEATURES))
+    comparison = Comparison(F.col("batch_id").isNull(), batches)
+
+    sections = {_SHORT_NAMES.get(name, name): section for name, section in _quality_sections(rows, predicted).items()}
+    sections["column_histogram"] = drift.bin_counts(rows, columns), ["column_name", "bin"]
+    described = checkpoint(_long_form("period", sections, ":"))
+    of_reference = comparison.for_each_batch(described.where(F.col("period") == REFERENCE))
+    of_batches = described.where(F.col("period") != REFERENCE).selectExpr(
+        "bigint(period) AS batch_id", f"'{CURRENT}' AS period", "* EXCEPT (period)"
+    )
+
     if test is None:
-        checks = drift.check_drift_by_size(readings, comparison, columns, CATEGORICAL_FEATURES)
+        checks = drift.check_drift_by_size(rows, comparison, columns, CATEGORICAL_FEATURES)
     else:
-        checks = drift.check_drift(readings, comparison, columns, test, threshold)
+        checks = drift.check_drift(rows, comparison, columns, test, threshold)
+    return of_batches.unionByName(of_reference).unionByName(_drift_sections(checks), allowMissingColumns=True)
 
-    # Every batch is a period of its own, so the reference is described once and all of them share their bins.
-    in_batches = batches.assign(readings).withColumn("period", F.col("batch_id").cast("string")).drop("batch_id")
-    in_reference = with_hour_ts(readings.where(reference.holds())).withColumn("period", F.lit(REFERENCE))
-    described = _period_sections(in_batches.unionByName(in_reference), predicted).selectExpr(
-        f"explode(if(period = '{REFERENCE}', {integers(batches.ids)}, array(bigint(period)))) AS batch_id",
-        f"if(period = '{REFERENCE}', period, '{CURRENT}') AS period",
-        "* EXCEPT (period)",
-    )
-    return described.unionByName(_drift_sections(checks), allowMissingColumns=True)
 
+def _fit_and_report(rows: DataFrame, training: DataFrame, report_path: str | None) -> ForestReport:
+    described = ["reading_id", "period", TARGET, "prediction"]
+    predicted = with_hour_ts(predict(rows, fit_forest(training)))
+    predicted = store(predicted.select(*described, "hour_ts", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES))
+    sections = _quality_sections(predicted, "prediction")
+    sections["predictions"] = predicted.select("period", "reading_id", "prediction"), ["reading_id"]
+    report = _long_form("period", sections, ",").fillna({"subject": "all"})
+    return ForestReport(predicted.select(described), store(report, report_path))
 
-def _period_sections(rows: DataFrame, predicted: str) -> DataFrame:
+
+def _quality_sections(rows: DataFrame, predicted: str) -> dict[str, _Section]:
+    """Every section on the errors of stored rows, by their ``period``."""
     errors = regression.forecast_errors(rows, TARGET, predicted)
+    aggregates = regression.ERROR_BOUNDS | regression.GRID_BOUNDS
+    bounds = embedded(errors.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())))
     percentiles = checkpoint(regression.exact_percentiles(errors, _PERIOD, regression.EVERY_PERCENT))
     grouped = regression.with_error_group(errors, _PERIOD, percentiles)
     per_group = regression.summarize(grouped, [*_PERIOD, "error_group"], regression.PER_ERROR_GROUP)
-    sections = {
-        "quality": (regression.summarize(errors, _PERIOD), []),
+    bias = regression.bias_table(grouped, _PERIOD, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    grid = regression.scatter_grid(errors, _PERIOD, bounds=bounds)
+    return {
+        "regression_quality": (regression.summarize(errors, _PERIOD), []),
         "error_over_time": (regression.summarize(errors, [*_PERIOD, "hour_ts"], regression.OVER_TIME), ["hour_ts"]),
-        "error_histogram": (regression.histogram(errors, _PERIOD), ["bin"]),
+        "error_histogram": (regression.histogram(errors, _PERIOD, bounds=bounds), ["bin"]),
         "error_normality": (regression.normality(percentiles), ["pct"]),
-        "predicted_vs_actual": (regression.scatter_grid(errors, _PERIOD), ["actual_bin", "forecast_bin"]),
+        "predicted_vs_actual": (grid, ["actual_bin", "forecast_bin"]),
         "error_groups": (per_group, ["error_group"]),
-        "error_bias": (regression.bias_table(grouped, _PERIOD, NUMERIC_FEATURES, CATEGORICAL_FEATURES), ["feature"]),
-        "column_histogram": (drift.bin_counts(rows, monitored_columns(predicted)), ["column_name", "bin"]),
+        "error_bias_table": (bias, ["feature"]),
     }
-    return _long_form("period", sections)
 
 
 def _drift_sections(checks: DataFrame) -> DataFrame:
@@ -77,11 +149,11 @@ def _drift_sections(checks: DataFrame) -> DataFrame:
         "column_drift": (tested.select(figures), ["column_name", "test_name"]),
         "dataset_drift": (drift.dataset_verdicts(tested).drop("drifted_columns"), []),
     }
-    return _long_form("batch_id", sections)
+    return _long_form("batch_id", sections, ":")
 
 
-def _long_form(key: str, sections: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """Stack tables, each given with the columns that make its subject. All of their other columns are metrics."""
+def _long_form(key: str, sections: Mapping[str, _Section], separator: str) -> DataFrame:
+    """Stack tables. Their keys, joined by the separator, make the subject, and all other columns are metrics."""
 
     def numbers(section: str, table: DataFrame, subject: Sequence[str]) -> DataFrame:
         metrics = [name for name in table.columns if name not in (key, *subject)]
@@ -89,7 +161,7 @@ def _long_form(key: str, sections: Mapping[str, tuple[DataFrame, Sequence[str]]]
         return table.selectExpr(
             key,
             f"'{section}' AS section",
-            f"concat_ws(':', {', '.join(subject)}) AS subject" if subject else "string(NULL) AS subject",
+            f"concat_ws('{separator}', {', '.join(subject)}) AS subject" if subject else "string(NULL) AS subject",
             f"stack({len(metrics)}, {pairs}) AS (metric, value)",
         )
 

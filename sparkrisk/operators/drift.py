@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import logging
-import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkrisk.functions.numeric import double, equal_width_bin, integers, quoted
+from sparkrisk.functions.numeric import double, equal_width_bin, quoted
 from sparkrisk.operators.drift_tests import (
     CHI_SQUARE,
     JENSEN_SHANNON,
@@ -32,9 +29,6 @@ MAX_DISCRETE_VALUES = 5
 MAX_SMALL_SAMPLE = 1_000
 DATASET_DRIFT_SHARE = 0.5
 
-# Each batch adds four columns to a pass over the rows, and Spark generates no code for very wide rows.
-_BATCHES_PER_PASS = 12
-
 _log = logging.getLogger(__name__)
 
 
@@ -109,10 +103,29 @@ def dataset_verdicts(checks: DataFrame, keys: Sequence[str] = (), **aggregates:
 def distributions(
     rows: DataFrame, comparison: Comparison, columns: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """The table that ``drift_tests`` describes, for every ``batch_id``, key and ``column_name``."""
-    passes = list(batched(comparison.batches.items(), _BATCHES_PER_PASS)) or [()]
-    parts = (_distributions_in_one_pass(rows, comparison.reference, dict(some), columns, keys) for some in passes)
-    return reduce(DataFrame.unionByName, parts)
+    """The table that ``drift_tests`` describes, for every ``batch_id``, key and ``column_name``.
+
+    The reference is read and counted once. Only its distinct values are repeated for each batch.
+    """
+
+    def values(sample: DataFrame, *ids: str) -> DataFrame:
+        long = only_finite(sample, columns).unpivot([*ids, *keys], list(map(quoted, columns)), "column_name", "value")
+        return long.where("value IS NOT NULL")
+
+    group = ["batch_id", *keys, "column_name"]
+    reference = values(rows.where(comparison.reference)).groupBy(*group[1:], "value").count()
+    counts = (
+        comparison.for_each_batch(reference)
+        .selectExpr(*group, "value", "count AS in_reference", "0L AS in_current")
+        .union(values(comparison.current(rows), "batch_id").selectExpr(*group, "value", "0L", "1L"))
+        .groupBy(*group, "value")
+        .agg(F.expr("sum(in_reference) AS in_reference"), F.expr("sum(in_current) AS in_current"))
+    )
+    running = {"previous_value": max_before("value"), "reference_mean": group_sum("value * in_reference")}
+    for side in (REFERENCE, CURRENT):
+        running |= {f"{side}_through": running_sum(f"in_{side}"), f"n_{side}": group_sum(f"in_{side}")}
+    scanned = scan_in_order(counts, group, ["value"], running)
+    return scanned.withColumn("reference_mean", F.try_divide("reference_mean", "n_reference"))
 
 
 def bin_counts(rows: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
@@ -145,52 +158,6 @@ def side_by_side(counts: DataFrame) -> DataFrame:
     )
 
 
-def _distributions_in_one_pass(
-    rows: DataFrame, reference: Column, batches: Mapping[int, Column], columns: Sequence[str], keys: Sequence[str]
-) -> DataFrame:
-    """Count and scan the samples side by side, so that the reference is read, shuffled and sorted only once.
-
-    Sample 0 is the reference, and the batches follow. Only the last step gives each batch rows of its own.
-    """
-    flags = {f"_is_{sample}": holds for sample, holds in enumerate([reference, *batches.values()])}
-    samples, group = range(len(flags)), [*keys, "column_name"]
-    counts = (
-        only_finite(rows.where(reduce(operator.or_, flags.values())).withColumns(flags), columns)
-        .unpivot([*keys, *flags], [quoted(name) for name in columns], "column_name", "value")
-        .where("value IS NOT NULL")
-        .groupBy(*group, "value")
-        .agg(*(F.expr(f"count_if(_is_{sample}) AS _in_{sample}") for sample in samples))
-    )
-
-    running = {"_reference_sum": group_sum("value * _in_0")}
-    for sample in samples:
-        running[f"_through_{sample}"] = running_sum(f"_in_{sample}")
-        running[f"_n_{sample}"] = group_sum(f"_in_{sample}")
-        running[f"_previous_{sample}"] = max_before(f"if(_in_0 + _in_{sample} > 0, value, NULL)")
-
-    def of_batch(prefix: str) -> str:
-        return f"CASE _position + 1 {' '.join(f'WHEN {sample} THEN {prefix}_{sample}' for sample in samples)} END"
-
-    return (
-        scan_in_order(counts, group, ["value"], running)
-        .selectExpr("*", f"posexplode({integers(batches)}) AS (_position, batch_id)")
-        .selectExpr(
-            "batch_id",
-            *group,
-            "value",
-            f"{of_batch('_previous')} AS previous_value",
-            "_in_0 AS in_reference",
-            f"{of_batch('_in')} AS in_current",
-            "_through_0 AS reference_through",
-            f"{of_batch('_through')} AS current_through",
-            "_n_0 AS n_reference",
-            f"{of_batch('_n')} AS n_current",
-            "try_divide(_reference_sum, _n_0) AS reference_mean",
-        )
-        .where("in_reference + in_current > 0")
-    )
-
-
 def _measure(values: DataFrame, keys: Sequence[str], tests: Sequence[DriftTest]) -> DataFrame:
     """Reduce each of the ``distributions`` to its sizes, its means and the aggregates of all tests."""
     aggregates = {name: sql for test in tests for name, sql in test.aggregates.items()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.Tim
 # A hot key is cut into pieces well below a task's share of the rows, because several may hash to the same task.
 _PIECES_PER_TASK = 8
 
+_VARIANTS_PER_BLOCK = 1_000
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -37,26 +40,32 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str], traffic: str | None = None) -> Lookup:
         """Compute the table once and measure it."""
+        return cls.of_stored(checkpoint(table), keys, traffic)
+
+    @classmethod
+    def of_stored(cls, table: DataFrame, keys: Sequence[str], traffic: str | None = None) -> Lookup:
+        """Measure a table that is cheap to read again."""
         widths = [str(_fixed_bytes(table))]
         widths += [f"coalesce(octet_length(string({quoted(name)})), 0)" for name in _variable_columns(table)]
-        table = checkpoint(table)
         size = measure(table, n_bytes=f"coalesce(sum({' + '.join(widths)}), 0)")
         return cls(table, keys, size["n_bytes"], traffic)
 
     @classmethod
     def of_at_most(cls, n_rows: int, table: DataFrame, keys: Sequence[str], traffic: str | None = None) -> Lookup:
-        """Take a table of fixed-width columns as it is, when a bound on its rows is already known."""
+        """Take a table of fixed-width columns as it is if a bound on its rows proves it small; else measure it."""
         if _variable_columns(table):
             raise ValueError(f"A row count doesn't bound the size of {_variable_columns(table)}")
-        return cls(table, keys, n_rows * _fixed_bytes(table), traffic)
+        if (n_bytes := n_rows * _fixed_bytes(table)) > max_broadcast_bytes(table.sparkSession):
+            return cls.of(table, keys, traffic)
+        return cls(table, keys, n_bytes, traffic)
 
     def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join the table to ``rows``; ``how`` is left, inner, left_semi or left_anti."""
+        """Join the table to ``rows``; ``how`` is left, inner, left_semi or left_anti.
+
+        Hot keys can't be counted ahead on a stream, so join each of its batches.
+        """
         if self.n_bytes <= max_broadcast_bytes(rows.sparkSession):
             joined = rows.join(F.broadcast(self.table), list(self.keys), how)
-        elif rows.isStreaming and not self.traffic:
-            # A stream can't be counted ahead. Where it may have hot keys, join each of its batches instead.
-            joined = rows.join(self.table, list(self.keys), how)
         else:
             joined = self._join_salted(rows, how)
         added = [name for name in joined.columns if name not in rows.columns]
@@ -95,9 +104,21 @@ def lookup_join(
     return Lookup.of(table, keys, traffic).join_to(rows, how)
 
 
-def attach_summary(rows: DataFrame, **aggregates: str) -> DataFrame:
-    """Give every row SQL aggregates over all rows."""
-    only_row = rows.select(F.struct(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))).scalar()
+def repeat_for_each(rows: DataFrame, variants: DataFrame, n_variants: int) -> DataFrame:
+    """Every row once for each of ``n_variants`` rows of settings, such as models, with the settings' columns.
+
+    The settings stay data, so there may be any number of them. They are looked up in blocks of bounded size.
+    """
+    n_blocks = max(1, math.ceil(n_variants / _VARIANTS_PER_BLOCK))
+    blocks = variants.withColumn("_block", F.pmod(F.hash(*variants.columns), F.lit(n_blocks)))
+    copies = rows.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS _block")
+    return Lookup.of_at_most(n_variants, blocks, ["_block"]).join_to(copies, "inner").drop("_block")
+
+
+def attach_summary(rows: DataFrame, known: DataFrame | None = None, /, **aggregates: str) -> DataFrame:
+    """Give every row SQL aggregates over all rows. ``known`` is a row that already has them, if one is at hand."""
+    summary = rows.select(*(F.expr(sql).alias(name) for name, sql in aggregates.items())) if known is None else known
+    only_row = summary.select(F.struct(*aggregates)).scalar()
     return rows.withColumn("_summary", only_row).select("*", "_summary.*").drop("_summary")
 
 

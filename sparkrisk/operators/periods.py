@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrisk.frames import at_most
-from sparkrisk.functions.numeric import SECONDS_PER_DAY
-from sparkrisk.operators.joins import Lookup
+from sparkrisk.frames import measure
+from sparkrisk.functions.numeric import SECONDS_PER_DAY, integers
+from sparkrisk.operators.joins import Lookup, repeat_for_each
 
 # The two sides of every comparison, as values of the column ``period``.
 REFERENCE, CURRENT = "reference", "current"
 
-# Batches are a schedule that becomes part of the plan, so their number is checked.
-MAX_BATCHES = 10_000
-
 _HOUR_TS = f"timestamp_seconds(unix_date(dteday) * {SECONDS_PER_DAY}L + hr * 3600L)"
 
 
@@ -35,16 +34,35 @@ class Period:
 
 @dataclass(frozen=True, eq=False)
 class Comparison:
-    """Conditions that pick the reference rows and, by ``batch_id``, the rows to compare with them. They may overlap."""
+    """A condition that picks the reference rows, and the batches of rows to compare with them. They may overlap.
+
+    The batches are a table of time ranges, or a few conditions by ``batch_id``.
+    """
 
     reference: Column
-    batches: Mapping[int, Column]
+    batches: Batches | Mapping[int, Column]
 
     @classmethod
     def of_two(cls, reference: Column, current: Column) -> Comparison:
         """One current sample, as batch 0, against the reference."""
         return cls(reference, {0: current})
 
+    def current(self, rows: DataFrame) -> DataFrame:
+        """One row per row and batch that holds it, with ``batch_id``. Rows with that column are assigned already."""
+        if "batch_id" in rows.columns:
+            return rows.where("batch_id IS NOT NULL")
+        if isinstance(self.batches, Batches):
+            return self.batches.assign(rows)
+        ids = F.array(*(F.when(holds, batch_id) for batch_id, holds in self.batches.items())).cast("array<bigint>")
+        held = rows.where(reduce(operator.or_, self.batches.values(), F.lit(False)))
+        return held.withColumn("batch_id", F.explode(ids)).where("batch_id IS NOT NULL")
+
+    def for_each_batch(self, rows: DataFrame) -> DataFrame:
+        """Every row once for each batch, with ``batch_id``."""
+        if isinstance(self.batches, Batches):
+            return repeat_for_each(rows, self.batches.ranges.select("batch_id"), self.batches.count)
+        return rows.selectExpr("*", f"explode({integers(self.batches)}) AS batch_id")
+
 
 def with_hour_ts(readings: DataFrame) -> DataFrame:
     """Add ``hour_ts``, the start of the reading's hour."""
@@ -61,30 +79,26 @@ def label_periods(readings: DataFrame, reference: Period, current: Period) -> Da
 
 
 class Batches:
-    """Time ranges (``batch_id``, ``begin_ts``, ``end_ts``), both ends included, that may overlap."""
+    """Any number of time ranges (``batch_id``, ``begin_ts``, ``end_ts``), both ends included, that may overlap."""
 
     def __init__(self, ranges: DataFrame):
         self.ranges = ranges
-        spans = ranges.selectExpr(
-            "batch_id",
-            "unix_micros(begin_ts) AS begin",
-            "unix_micros(end_ts) AS end",
-            "unix_date(date(begin_ts)) AS first_day",
-            "unix_date(date(end_ts)) AS last_day",
-        )
-        self._spans = sorted(at_most(spans, MAX_BATCHES, "monitoring batches"), key=lambda span: span.begin)
-
-    @property
-    def ids(self) -> list[int]:
-        return [span.batch_id for span in self._spans]
+        self.count, self._first_day, self._last_day, self._n_days = measure(
+            ranges.selectExpr("unix_date(date(begin_ts)) AS first", "unix_date(date(end_ts)) AS last"),
+            n_batches="count(1)",
+            first_day="coalesce(min(first), 0)",
+            last_day="coalesce(max(last), -1)",
+            n_days="coalesce(sum(greatest(0, last - first + 1)), 0)",
+        ).values()
 
     def may_hold(self) -> Column:
         """A coarse filter for the readings of all batches that Spark can push to the scan."""
-        first_day = min((span.first_day for span in self._spans), default=0)
-        return F.expr(_around(first_day, max((span.last_day for span in self._spans), default=-1)))
+        days = f"date_from_unix_date({self._first_day}) AND date_from_unix_date({self._last_day})"
+        # An hour outside 0 to 23 moves a reading to another day.
+        return F.expr(f"dteday BETWEEN {days} OR hr < 0 OR hr > 23")
 
     def assign(self, readings: DataFrame) -> DataFrame:
-        """One row per reading and batch that holds it, with ``hour_ts`` and ``batch_id``. Works on streams.
+        """One row per reading and batch that holds it, with ``hour_ts`` and ``batch_id``.
 
         Each range is listed under every day that it touches. That turns the range condition into a join on the
         day, so a reading is only ever compared with the ranges of its own day.
@@ -92,22 +106,10 @@ class Batches:
         days = self.ranges.where("begin_ts <= end_ts").selectExpr(
             "batch_id", "begin_ts", "end_ts", "explode(sequence(date(begin_ts), date(end_ts))) AS _day"
         )
-        n_days = sum(max(0, span.last_day - span.first_day + 1) for span in self._spans)
         timed = with_hour_ts(readings.where(self.may_hold())).selectExpr("*", "date(hour_ts) AS _day")
-        joined = Lookup.of_at_most(n_days, days, ["_day"]).join_to(timed, "inner")
+        joined = Lookup.of_at_most(self._n_days, days, ["_day"]).join_to(timed, "inner")
         return joined.where("hour_ts BETWEEN begin_ts AND end_ts").drop("_day", "begin_ts", "end_ts")
 
     def against(self, reference: Period) -> Comparison:
         """Every batch's readings against those of the reference period."""
-
-        def holds(span: Row) -> Column:
-            within = f"unix_micros({_HOUR_TS}) BETWEEN {span.begin} AND {span.end}"
-            return F.expr(f"{_around(span.first_day, span.last_day)} AND {within}")
-
-        return Comparison(reference.holds(), {span.batch_id: holds(span) for span in self._spans})
-
-
-def _around(first_day: int, last_day: int) -> str:
-    """The readings that can fall on these days. An hour outside 0 to 23 moves a reading to another day."""
-    days = f"date_from_unix_date({first_day}) AND date_from_unix_date({last_day})"
-    return f"(dteday BETWEEN {days} OR hr < 0 OR hr > 23)"
+        return Comparison(reference.holds(), self)

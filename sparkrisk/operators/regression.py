@@ -45,6 +45,10 @@ QUALITY = ("n_rows", "me", "mae", "mape", "rmse", "r2", "max_abs_error", "error_
 OVER_TIME = ("n_rows", "mean_actual", "mean_forecast", "mean_error", "error_std", "mape")
 PER_ERROR_GROUP = ("n_rows", "mean_error", "error_std", "min_error", "max_error")
 
+# The aggregates that fix the bins of ``histogram`` and of ``scatter_grid``. A row that has them saves either a pass.
+ERROR_BOUNDS = {"low": "min(error)", "high": "max(error)"}
+GRID_BOUNDS = {"grid_low": "min(least(actual, predicted))", "grid_high": "max(greatest(actual, predicted))"}
+
 
 def forecast_errors(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
     """The rows where both columns are finite, with ``actual``, ``predicted`` and ``error``, their difference."""
@@ -62,9 +66,9 @@ def summarize(errors: DataFrame, keys: Sequence[str], figures: Sequence[str] = Q
     return errors.groupBy(*keys).agg(*(F.expr(f"{FIGURES[name]} AS {name}") for name in figures))
 
 
-def histogram(errors: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
+def histogram(errors: DataFrame, keys: Sequence[str], bins: int = BINS, bounds: DataFrame | None = None) -> DataFrame:
     """Per key, the errors in equal bins, empty ones included. All keys share their bins."""
-    bounded = attach_summary(errors.select(*keys, "error"), low="min(error)", high="max(error)")
+    bounded = attach_summary(errors.select(*keys, "error"), bounds, **ERROR_BOUNDS)
     group = [*keys, "low", "high"]
     counts = bounded.groupBy(*group, F.expr(equal_width_bin("error", "low", "high", bins)).alias("bin")).count()
     return (
@@ -81,17 +85,15 @@ def histogram(errors: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataF
     )
 
 
-def scatter_grid(errors: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
+def scatter_grid(
+    errors: DataFrame, keys: Sequence[str], bins: int = BINS, bounds: DataFrame | None = None
+) -> DataFrame:
     """Per key, the occupied cells of a square grid of actual against predicted values. All keys share the grid."""
-    bounded = attach_summary(
-        errors.select(*keys, "actual", "predicted"),
-        low="min(least(actual, predicted))",
-        high="max(greatest(actual, predicted))",
-    )
+    bounded = attach_summary(errors.select(*keys, "actual", "predicted"), bounds, **GRID_BOUNDS)
     cells = bounded.selectExpr(
         "*",
-        f"{equal_width_bin('actual', 'low', 'high', bins)} AS actual_bin",
-        f"{equal_width_bin('predicted', 'low', 'high', bins)} AS forecast_bin",
+        f"{equal_width_bin('actual', 'grid_low', 'grid_high', bins)} AS actual_bin",
+        f"{equal_width_bin('predicted', 'grid_low', 'grid_high', bins)} AS forecast_bin",
     )
     return summarize(cells, [*keys, "actual_bin", "forecast_bin"], ["n_rows", "mean_actual", "mean_forecast"])
 

@@ -8,37 +8,34 @@ from pyspark.sql import functions as F
 from sparkrisk.jobs.monitoring import (
     LOGGED_FORECAST,
     check_batches,
-    forecast_and_report,
     log_batches,
     monitored_columns,
     plug_in_anderson,
     with_own_forecast,
 )
-from sparkrisk.jobs.report import build_report
-from sparkrisk.operators.demand_model import complete_readings
-from sparkrisk.operators.periods import label_periods
-from sparkrisk.operators.sampling import assign_side
+from sparkrisk.jobs.report import build_report, train_forest, validate_forest, write_forest_reports
 from sparkrisk.plans.drift import BEYOND_ANDERSON_CRITICAL, MONITOR_THRESHOLD
-from sparkrisk.plans.inputs import CURRENT_PERIOD, REFERENCE_PERIOD, monitoring_batches, readings
+from sparkrisk.plans.inputs import CURRENT_PERIOD, REFERENCE_PERIOD, exported_hourly_files, monitoring_batches, readings
 from sparkrisk.scratch import scratch_folder, store
+from sparkrisk.sources.hourly_files import read_hourly_files
 from sparkrisk.sources.run_log import RunLog
 
-VALIDATION_SHARE = 0.3
-VALIDATION_SEED = 0
-
 
 def validate_demand_model(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
-    """Fit the forest to 70% of the reference period, predict all of it, and write both sides' quality."""
-    period = complete_readings(readings(spark, data_dir)).where(REFERENCE_PERIOD.holds())
-    split = assign_side(period, ["reading_id"], VALIDATION_SHARE, VALIDATION_SEED)
-    return forecast_and_report(split, split.where("side = 'train'"), "side", report_path)
+    """Fit the forest to 70% of the reference period, predict all of it, and write the report on both sides."""
+    validated = validate_forest(readings(spark, data_dir), REFERENCE_PERIOD, report_path)
+    return validated.predictions.withColumnRenamed("period", "side")
 
 
 def train_demand_model(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
-    """Fit the forest to the reference period, predict it and the next month, and write both periods' quality."""
-    complete = complete_readings(readings(spark, data_dir))
-    periods = label_periods(complete, REFERENCE_PERIOD, CURRENT_PERIOD)
-    return forecast_and_report(periods, complete.where(REFERENCE_PERIOD.holds()), "period", report_path)
+    """Fit the forest to the reference period, predict it and the next month, and write the report on both."""
+    return train_forest(readings(spark, data_dir), REFERENCE_PERIOD, CURRENT_PERIOD, report_path).predictions
+
+
+def demand_reports_from_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From hourly text files to the forest's two reports: train against test, and reference against next month."""
+    series = read_hourly_files(spark, exported_hourly_files(spark, data_dir))
+    return write_forest_reports(series, REFERENCE_PERIOD, CURRENT_PERIOD, scratch_folder(spark, "reports"))
 
 
 def train_and_monitor_demand(

@@ -9,10 +9,9 @@ from sparkrisk.operators import regression
 from sparkrisk.operators.demand_model import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 from sparkrisk.operators.ordered import running_sum, scan_in_order
 from sparkrisk.operators.periods import label_periods, with_hour_ts
-from sparkrisk.plans.inputs import CURRENT_PERIOD, REFERENCE_PERIOD, monitoring_batches, readings
+from sparkrisk.plans.inputs import CURRENT_PERIOD, REFERENCE_PERIOD, exported_hourly_files, monitoring_batches, readings
 from sparkrisk.scratch import scratch_folder
-from sparkrisk.session import at_most_partitions, cores
-from sparkrisk.sources.hourly_files import read_hourly_files, write_hourly_files
+from sparkrisk.sources.hourly_files import read_hourly_files
 from sparkrisk.sources.keyed_table import KeyedTable
 from sparkrisk.sources.tables import stream_table
 from sparkrisk.streaming.aggregates import track_batch_quality
@@ -21,9 +20,7 @@ from sparkrisk.streaming.runner import run_available
 
 def load_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the readings as text files, at least one per core, then load those and index each row by its hour."""
-    series, folder = readings(spark, data_dir), scratch_folder(spark, "hourly")
-    write_hourly_files(series, folder, max_rows_per_file=series.count() // cores(spark) + 1)
-    return with_hour_ts(read_hourly_files(spark, folder))
+    return with_hour_ts(read_hourly_files(spark, exported_hourly_files(spark, data_dir)))
 
 
 def batch_time_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +92,7 @@ def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitoring batch's error figures, kept current from a stream of the readings."""
     errors, batches = _errors(stream_table(spark, data_dir, "rental_hours")), monitoring_batches(spark, data_dir)
     table = KeyedTable(spark, scratch_folder(spark, "quality"), ["batch_id"])
-    with at_most_partitions(spark, len(batches.ids)):
-        run_available(track_batch_quality(errors, batches, table), scratch_folder(spark, "progress"))
+    run_available(track_batch_quality(errors, batches, table), scratch_folder(spark, "progress"))
     return table.read()
 
 

@@ -1,8 +1,9 @@
-"""Aggregates that Spark keeps in stream state. They have no watermark, so no row is too late to count."""
+"""Aggregates that are kept current from a stream. They have no watermark, so no row is too late to count."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sparkrisk.operators.feature_store import Entity, FeatureSource
@@ -10,7 +11,14 @@ from sparkrisk.operators.periods import Batches
 from sparkrisk.operators.regression import summarize
 from sparkrisk.sources.keyed_table import KeyedTable
 
-BATCH_FIGURES = ("n_rows", "me", "mae", "rmse", "max_abs_error")
+# Each figure of a set of readings, from the figures of its parts.
+_MERGED_FIGURES = {
+    "n_rows": "sum(n_rows)",
+    "me": "sum(me * n_rows) / sum(n_rows)",
+    "mae": "sum(mae * n_rows) / sum(n_rows)",
+    "rmse": "sqrt(sum(rmse * rmse * n_rows) / sum(n_rows))",
+    "max_abs_error": "max(max_abs_error)",
+}
 
 
 def track_newest_features(source: FeatureSource, entity: Entity, table: KeyedTable) -> DataStreamWriter:
@@ -20,4 +28,11 @@ def track_newest_features(source: FeatureSource, entity: Entity, table: KeyedTab
 
 def track_batch_quality(errors: DataFrame, batches: Batches, table: KeyedTable) -> DataStreamWriter:
     """Publish the error figures of a monitoring batch whenever one of its readings arrives."""
-    return table.sink(summarize(batches.assign(errors), ["batch_id"], BATCH_FIGURES))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("batch_id").agg(*(F.expr(sql).alias(name) for name, sql in _MERGED_FIGURES.items()))
+
+    def update(arrived: DataFrame, version: int) -> None:
+        table.accumulate(summarize(batches.assign(arrived), ["batch_id"], list(_MERGED_FIGURES)), merge, version)
+
+    return errors.select("dteday", "hr", "error").writeStream.foreachBatch(update)
