@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.files import replace_parquet
+from sparkrisk.files import escape_glob, replace_parquet
 from sparkrisk.operators.feature_store import (
     Entity,
     FeatureService,
@@ -19,7 +19,8 @@ from sparkrisk.operators.feature_store import (
     OnDemandView,
     RequestInput,
 )
-from sparkrisk.session import in_utc
+from sparkrisk.schemas import SCHEMAS, ddl
+from sparkrisk.session import configure, in_utc
 from sparkrisk.sources.batch_log import BatchLog, fresh_id
 from sparkrisk.sources.keyed_table import KeyedTable
 from sparkrisk.sources.warehouse import Warehouse
@@ -28,9 +29,20 @@ CUSTOMER = Entity("customer", ("customer_id",))
 ORDER_FIELDS = {"order_qty_cnt": "bigint", "order_cost_with_tax_amt": "float"}
 TAX = RequestInput("tax", {"tax_value": "float"})
 DAILY_SALES = FeatureService("daily_sales", ("daily:order_qty_cnt", "net:order_cost_without_tax_amt"))
+RECENT_SALES = FeatureService(
+    "recent_sales",
+    {
+        "order_qty_cnt": "daily:order_qty_cnt",
+        "order_cost_without_tax_amt": "net:order_cost_without_tax_amt",
+        "hourly_qty": "hourly:order_qty_cnt",
+        "hourly_cost": "hourly:order_cost_with_tax_amt",
+    },
+)
 
 ONLINE_COLUMNS = ["customer_id", "order_item_create_dt", "order_item_id", "order_item_work_dt", *ORDER_FIELDS]
 
+_FILE_FIELDS = {"path": "string", "length": "bigint", "modificationTime": "timestamp"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -40,14 +52,14 @@ def cost_without_tax(inputs: Mapping[str, Column]) -> dict[str, Column]:
     return {"order_cost_without_tax_amt": cost * (1 - tax)}
 
 
-def order_source(order_items: DataFrame) -> FeatureSource:
+def order_source(order_items: DataFrame, newest_only: bool = False) -> FeatureSource:
     """Order lines as facts. Of two with the same event time, the one created later is the correction."""
-    return FeatureSource(order_items, "order_item_work_dt", ("order_item_create_dt", "order_item_id"))
+    return FeatureSource(order_items, "order_item_work_dt", ("order_item_create_dt", "order_item_id"), newest_only)
 
 
-def order_store(order_items: DataFrame) -> FeatureStore:
+def order_store(order_items: DataFrame, newest_only: bool = False) -> FeatureStore:
     """The views ``daily`` and ``hourly`` of a customer's last order, and ``net``, its cost without tax."""
-    source = order_source(order_items)
+    source = order_source(order_items, newest_only)
     daily = FeatureView("daily", CUSTOMER, source, ORDER_FIELDS, timedelta(days=1))
     hourly = FeatureView("hourly", CUSTOMER, source, ORDER_FIELDS, timedelta(hours=1))
     net = OnDemandView("net", [daily, TAX], {"order_cost_without_tax_amt": "double"}, cost_without_tax)
@@ -75,8 +87,39 @@ def online_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, CUSTOMER.join_keys)
 
 
-def materialize(order_items: DataFrame, table: KeyedTable, created_through: datetime) -> None:
-    """Bring the ``online_table`` up to a creation time.
+def serve_online(
+    table: KeyedTable, service: FeatureService, requests: DataFrame, now: datetime, log_folder: str
+) -> DataFrame:
+    """``serve_and_log`` from the ``online_table`` alone. A value that has expired at ``now`` is served as null."""
+    stored = table.read(among=requests.select(*table.keys).distinct())
+    return serve_and_log(order_store(stored, newest_only=True), service, requests, now, log_folder)
+
+
+def materialize(source_path: str, table: KeyedTable) -> None:
+    """Bring the ``online_table`` up to date with the files of a feature source that it hasn't loaded yet.
+
+    Files are told apart by path, size and time, so a line counts however old its own times are. They are recorded
+    after their rows, and a load that is repeated after a stop changes nothing.
+    """
+    spark, loaded = table.spark, BatchLog(table.spark, f"{table.folder}/files")
+    listed = configure(spark).read.format("binaryFile").load(source_path).select(*_FILE_FIELDS)
+    new = listed.join(loaded.read(empty_schema=ddl(_FILE_FIELDS)), list(_FILE_FIELDS), "left_anti").toArrow()
+    if not len(new):
+        _log.info("%s already holds all files of %s", table.folder, source_path)
+        return
+    paths = map(escape_glob, new["path"].to_pylist())
+    load_online(spark.read.schema(SCHEMAS["order_items"]).parquet(*paths), table, table.progress())
+    loaded.write(spark.createDataFrame(new, listed.schema).coalesce(1), loaded.latest() + 1)
+
+
+def load_online(order_items: DataFrame, table: KeyedTable, progress: str | None = None) -> None:
+    """Upsert order lines into the ``online_table``. An older line never replaces a newer one."""
+    load = order_source(order_items.select(ONLINE_COLUMNS))
+    table.upsert(load.facts_about(CUSTOMER), precedence=load.recency, progress=progress)
+
+
+def backfill(order_items: DataFrame, table: KeyedTable, created_through: datetime) -> None:
+    """Load the next stretch of an archive that no longer changes; a source that still grows needs ``materialize``.
 
     The table records how far it has come, and only the lines created since then are read. Lines without a creation
     time belong to the first load.
@@ -89,5 +132,4 @@ def materialize(order_items: DataFrame, table: KeyedTable, created_through: date
     else:
         _log.info("%s already holds the lines created through %s", table.folder, reached)
         return
-    load = order_source(order_items.where(is_due).select(ONLINE_COLUMNS))
-    table.upsert(load.facts_about(CUSTOMER), precedence=load.recency, progress=created_through.isoformat())
+    load_online(order_items.where(is_due), table, created_through.isoformat())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -28,11 +28,15 @@ class Entity:
 
 @dataclass(frozen=True, eq=False)
 class FeatureSource:
-    """A history of facts. Of two with the same ``event_time``, the one greater in ``tie_breakers`` counts."""
+    """A history of facts. Of two with the same ``event_time``, the one greater in ``tie_breakers`` counts.
+
+    ``newest_only`` says that there is just one fact about each entity, as in an online table.
+    """
 
     rows: DataFrame
     event_time: str
     tie_breakers: tuple[str, ...] = ()
+    newest_only: bool = False
 
     @property
     def recency(self) -> list[str]:
@@ -44,7 +48,8 @@ class FeatureSource:
 
     def newest(self, entity: Entity) -> DataFrame:
         """The newest fact about each entity. Works on streams."""
-        return keep_greatest(self.facts_about(entity), entity.join_keys, self.recency)
+        facts = self.facts_about(entity)
+        return facts if self.newest_only else keep_greatest(facts, entity.join_keys, self.recency)
 
 
 @dataclass(frozen=True, eq=False)
@@ -76,7 +81,7 @@ class FeatureView:
         source = self.source
         fresh = source.rows.where(self.is_fresh(F.col(source.event_time), F.lit(in_utc(now))))
         needed = dict.fromkeys([*self.entity.join_keys, *source.recency, *self.fields])
-        return FeatureSource(fresh.select(*needed), source.event_time, source.tie_breakers).newest(self.entity)
+        return replace(source, rows=fresh.select(*needed)).newest(self.entity)
 
 
 @dataclass(frozen=True, eq=False)
@@ -107,10 +112,10 @@ class OnDemandView:
 
 @dataclass(frozen=True)
 class FeatureService:
-    """The features of one model version, as ``view:feature`` names."""
+    """The features of one model version, as ``view:feature`` names or as such names by column."""
 
     name: str
-    features: tuple[str, ...]
+    features: tuple[str, ...] | Mapping[str, str]
 
 
 View = FeatureView | OnDemandView

@@ -14,12 +14,15 @@ from sparkrisk.jobs.features import (
     DAILY_SALES,
     ONLINE_COLUMNS,
     ORDER_FIELDS,
+    RECENT_SALES,
+    backfill,
     export_source,
-    materialize,
+    load_online,
     online_table,
     order_source,
     order_store,
     serve_and_log,
+    serve_online,
 )
 from sparkrisk.operators.feature_store import FeatureStore
 from sparkrisk.operators.joins import lookup_join
@@ -81,13 +84,30 @@ def serve_feature_service(spark: SparkSession, data_dir: str, now: datetime = SN
     return serve_and_log(_store(spark, data_dir), DAILY_SALES, requests, now, scratch_folder(spark, "served"))
 
 
+def serve_from_online_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer all requests from the online table alone: after each of two daily loads, and again half a day later."""
+    order_items, worked = read_table(spark, data_dir, "order_items"), F.col("order_item_work_dt")
+    requests = read_table(spark, data_dir, "feature_requests").drop("event_timestamp")
+    table, log_folder = online_table(spark, scratch_folder(spark, "online")), scratch_folder(spark, "served")
+
+    def serve(now: datetime) -> DataFrame:
+        served = serve_online(table, RECENT_SALES, requests.withColumn("served_at", F.lit(now)), now, log_folder)
+        return served.select("served_at", "lookup_id", *RECENT_SALES.features)
+
+    day_before = SNAPSHOT_TIME - timedelta(days=1)
+    load_online(order_items.where(worked <= day_before), table)
+    first = serve(day_before)
+    load_online(order_items.where((worked > day_before) & (worked <= SNAPSHOT_TIME)), table)
+    return first.union(serve(SNAPSHOT_TIME)).union(serve(SNAPSHOT_TIME + timedelta(hours=12)))
+
+
 def materialize_online_features(spark: SparkSession, data_dir: str, n_loads: int = 3) -> DataFrame:
     """Backfill the table of each customer's newest values in several loads, in order of creation."""
     order_items, created = read_table(spark, data_dir, "order_items"), "unix_micros(order_item_create_dt)"
     table = online_table(spark, scratch_folder(spark, "online"))
     last_created = measure(order_items, last=f"coalesce(max({created}), 0)")["last"]
     for micros in [*load_ends(order_items, created, n_loads), last_created]:
-        materialize(order_items, table, _EPOCH + timedelta(microseconds=min(micros, last_created)))
+        backfill(order_items, table, _EPOCH + timedelta(microseconds=min(micros, last_created)))
     return table.read()
 
 

@@ -57,6 +57,25 @@ SELECT lookup_id, customer_id, tax_value, order_qty_cnt, {_WITHOUT_TAX}
 FROM feature_requests LEFT JOIN (FROM ({UNEXPIRED_FEATURES}) WHERE view_name = 'daily') USING (customer_id)
 """
 
+
+def _served_online(served_at: str, loaded_through: str) -> str:
+    stored = _newest("customer_id", f"order_item_work_dt <= {loaded_through}")
+    is_recent = f"order_item_work_dt >= {served_at} - INTERVAL 1 HOUR"
+    return f"""
+    SELECT {served_at} AS served_at, lookup_id, order_qty_cnt, {_WITHOUT_TAX},
+        if({is_recent}, order_qty_cnt, NULL) AS hourly_qty,
+        if({is_recent}, order_cost_with_tax_amt, NULL) AS hourly_cost
+    FROM feature_requests
+    LEFT JOIN (FROM ({stored}) WHERE order_item_work_dt >= {served_at} - INTERVAL 24 HOUR) USING (customer_id)
+    """
+
+
+_DAY_BEFORE = f"({_NOW} - INTERVAL 1 DAY)"
+
+SERVED_ONLINE = " UNION ALL ".join(
+    _served_online(*call) for call in ((_DAY_BEFORE, _DAY_BEFORE), (_NOW, _NOW), (f"({_NOW} + INTERVAL 12 HOUR)", _NOW))
+)
+
 ONLINE_TABLE = f"SELECT customer_id, order_item_create_dt, {_VALUES} FROM ({_newest('customer_id')})"
 
 NEWEST_FEATURES = f"SELECT customer_id, {_VALUES} FROM ({ONLINE_TABLE})"
