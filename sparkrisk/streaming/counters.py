@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sparkrisk.operators.joins import lookup_join
+from sparkrisk.frames import measure
+from sparkrisk.operators.joins import Lookup
 from sparkrisk.operators.scoring import LinearModel, score
 from sparkrisk.operators.service import mark_resets, valid_requests
+from sparkrisk.scratch import checkpoint
 from sparkrisk.sources.keyed_table import KeyedTable
 from sparkrisk.streaming.journal import Journal
 
@@ -25,17 +27,18 @@ def track_counters(requests: DataFrame, model: LinearModel, table: KeyedTable) -
 
     The alert counter is the number of requests after the pod's last reset. While that reset stays the same, a
     batch only adds to it. When a batch brings a later one, requests that have already arrived may lie after it,
-    and those are counted from the journal.
+    and those are counted from the journal. A reset that is older than its pod's last one reads nothing.
     """
     journal = Journal(requests.sparkSession, f"{table.folder}/_journal", "unix_micros(received_at)")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        first_reset = "min(if(is_reset, unix_micros(received_at), NULL))"
-        arrived, note = journal.record(batch, batch_id, first_reset=first_reset)
+        arrived, _ = journal.record(batch, batch_id)
+        pods = checkpoint(_advance_pods(arrived, table, batch_id))
+        since = measure(pods.where("has_reset"), since="unix_micros(min(last_reset.received_at))")["since"]
         candidates = arrived.withColumn("is_new", F.lit(True))
-        if (earlier := journal.earlier(batch_id, note["first_reset"])) is not None:
+        if (earlier := journal.earlier(batch_id, since)) is not None:
             candidates = candidates.unionByName(earlier.withColumn("is_new", F.lit(False)))
-        table.publish(_count_since_reset(candidates, _advance_pods(arrived, table, batch_id)), batch_id)
+        table.publish(_count_since_reset(candidates, pods), batch_id)
 
     answered = mark_resets(score(valid_requests(requests), model))
     needed = answered.select("pod", "received_at", "request_id", "is_reset", "prediction")
@@ -66,7 +69,8 @@ def _advance_pods(arrived: DataFrame, table: KeyedTable, batch_id: int) -> DataF
 def _count_since_reset(candidates: DataFrame, pods: DataFrame) -> DataFrame:
     counts = f"(is_new OR has_reset) AND (last_reset IS NULL OR {_PLACE} > last_reset)"
     return (
-        lookup_join(candidates, pods, ["pod"], "inner")
+        Lookup.of_stored(pods, ["pod"])
+        .join_to(candidates, "inner")
         .groupBy(*pods.columns)
         .agg(F.expr(f"standing + count_if({counts}) AS alert_counter"))
         .drop("has_reset", "standing")

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sparkrisk.frames import measure
 from sparkrisk.operators.cleaning import repair
-from sparkrisk.operators.rows import keep_least, thin_out_repeats
+from sparkrisk.operators.rows import keep_least
 from sparkrisk.operators.wire import parse_messages, well_formed
 from sparkrisk.schemas import TRANSACTION_FIELDS
+from sparkrisk.scratch import checkpoint
 from sparkrisk.sources.batch_log import BatchLog
+from sparkrisk.sources.keyed_table import KeyedTable
+
+_ID = ["transaction_id"]
+
+# Every batch reads a range of remembered ids, so these are kept smaller than those of other tables.
+_SEEN_RANGE_BYTES = 8 << 20
 
 
 def store_parsed(messages: DataFrame, output: BatchLog) -> DataStreamWriter:
@@ -39,23 +47,41 @@ def deliver_transactions(messages: DataFrame, write_batch: Callable[[DataFrame,
 def pass_on_first_sightings(messages: DataFrame, output: BatchLog) -> DataStreamWriter:
     """Write each transaction once, repaired, from its lowest message id, however late its repeats come.
 
-    Every id ever seen stays in the stream's state. ``dropDuplicates`` would keep any of an id's messages within a
-    batch, so this aggregates instead and passes an id on if the current batch is the only one that has had it.
+    Only the ids are remembered, in a table beside the output. A batch reads just the ranges that its own ids fall into.
     """
+    seen = KeyedTable(output.spark, f"{output.folder}/_seen", _ID, range_bytes=_SEEN_RANGE_BYTES)
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        first = keep_least(batch, _ID, ["message_id"])
+        if batch_id > 0:
+            first = checkpoint(first)
+            first = first.join(seen.read(batch_id - 1, among=first), _ID, "left_anti")
+        output.write(repair(first).select(batch.columns), batch_id)
+        seen.publish(output.read([batch_id]).select(_ID), batch_id)
+
     transactions = well_formed(parse_messages(messages)).select("message_id", *TRANSACTION_FIELDS)
-    stamped = transactions.withColumn("batch_time", F.current_timestamp())
-    first = keep_least(stamped, ["transaction_id"], ["message_id"], is_new="min(batch_time) = max(batch_time)")
-    return output.sink(repair(first.where("is_new")).select(transactions.columns)).outputMode("update")
+    return transactions.writeStream.foreachBatch(pass_on)
 
 
-def drop_recent_repeats(messages: DataFrame, output: BatchLog, memory: str = "1 hour") -> DataStreamWriter:
-    """Write a transaction unless its id was sent within ``memory``; older ids are forgotten.
+def drop_recent_repeats(
+    messages: DataFrame, output: BatchLog, memory: timedelta = timedelta(hours=1)
+) -> DataStreamWriter:
+    """Write a transaction unless its id was passed on less than ``memory`` before it was sent; older ids are forgotten.
 
-    Time is the broker's, not the payment's, so a payment that is reported late isn't lost. Messages have to arrive
-    roughly as they were sent: one that lags more than ``memory`` behind earlier batches is dropped.
+    Time is the broker's, not the payment's. No message is too late: one whose id isn't remembered is passed on.
     """
+    seen = KeyedTable(output.spark, f"{output.folder}/_seen", _ID, range_bytes=_SEEN_RANGE_BYTES, clock="passed_at")
+    memory_micros = memory // timedelta(microseconds=1)
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        first, horizon = keep_least(batch, _ID, ["sent_at", "message_id"]), None
+        if batch_id > 0:
+            first = checkpoint(first)
+            horizon = measure(first, horizon=f"unix_micros(min(sent_at)) - {memory_micros}")["horizon"]
+            known = first.join(seen.read(batch_id - 1, among=first), _ID, "left")
+            first = known.where(f"passed_at IS NULL OR passed_at <= unix_micros(sent_at) - {memory_micros}")
+        output.write(first.select(batch.columns), batch_id)
+        seen.publish(output.read([batch_id]).selectExpr(*_ID, "unix_micros(sent_at) AS passed_at"), batch_id, horizon)
+
     transactions = well_formed(parse_messages(messages)).select("message_id", "sent_at", *TRANSACTION_FIELDS)
-    # The watermark starts in 1970, so anything sent before then would count as late from the outset.
-    clock = "greatest(sent_at, timestamp_seconds(1)) AS clock"
-    watched = thin_out_repeats(transactions, "transaction_id").selectExpr("*", clock).withWatermark("clock", memory)
-    return output.sink(watched.dropDuplicatesWithinWatermark(["transaction_id"]).drop("clock"))
+    return transactions.writeStream.foreachBatch(pass_on)

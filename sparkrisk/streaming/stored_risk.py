@@ -26,10 +26,11 @@ ANSWER_FIELDS = {
 def score_with_stored_risk(messages: DataFrame, risk: DataFrame, model: LinearModel, topic: Topic) -> DataStreamWriter:
     """Answer every well-formed message with a JSON message keyed by its transaction id.
 
-    The model gets the same feature that it was trained on, and the stream needs neither labels nor state.
+    The model gets the same feature that it was trained on, and the stream needs neither labels nor state. Every batch
+    reads ``risk``, so it should be a stored table.
     """
     # Joining batch by batch lets a table too large to broadcast be salted by the terminals that are hot right now.
-    percents = Lookup.of(risk.select("terminal_id", PERCENT).dropna(), ["terminal_id"])
+    percents = Lookup.of_stored(risk.select("terminal_id", PERCENT).dropna(), ["terminal_id"])
 
     def answer(transactions: DataFrame, batch_id: int) -> None:
         answers = narrow_percent(score(with_known_features(transactions, percents), model))
