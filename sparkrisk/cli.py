@@ -6,21 +6,25 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from sparkrisk.files import FileSystem
-from sparkrisk.jobs import cleaning, features, monitoring, training, transactions
-from sparkrisk.jobs.report import build_report
+from sparkrisk.jobs import cleaning, features, monitoring, scoring, training, transactions, tuning
+from sparkrisk.jobs.report import build_report, write_forest_reports
+from sparkrisk.operators.experiments import life_cycles
 from sparkrisk.operators.fraud_model import FitSettings
 from sparkrisk.operators.periods import Batches, Period
+from sparkrisk.operators.scoring import LinearModel
 from sparkrisk.plans.catalog import named_queries
+from sparkrisk.scratch import store
 from sparkrisk.session import build_session
 from sparkrisk.sources.batch_log import BatchLog
 from sparkrisk.sources.day_files import LandingFolder, OutputFolder
+from sparkrisk.sources.hourly_files import read_hourly_files
 from sparkrisk.sources.models import ModelStore
 from sparkrisk.sources.run_log import RunLog
 from sparkrisk.sources.tables import read_as
@@ -28,11 +32,11 @@ from sparkrisk.sources.topics import MESSAGES_PER_BATCH, topic_at
 from sparkrisk.sources.warehouse import JdbcWarehouse
 from sparkrisk.streaming import runner
 from sparkrisk.streaming.day_files import clean_arriving_files
-from sparkrisk.streaming.polls import score_polls
 from sparkrisk.streaming.stored_risk import score_with_stored_risk
 
 _TOPIC_HELP = "kafka://SERVERS/TOPIC, or a folder of Parquet files"
 _SHOWN_ROWS = 100
+_SERVICES = {service.name: service for service in (features.DAILY_SALES, features.RECENT_SALES)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -63,7 +67,7 @@ def clean_new(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def watch(spark: SparkSession, arguments: Namespace) -> None:
     """Clean day files as they land."""
-    _run_stream(clean_arriving_files(LandingFolder(spark, arguments.input).watch(), arguments.output), arguments)
+    _run_stream(clean_arriving_files(LandingFolder(spark, arguments.input), arguments.output), arguments)
 
 
 def merge(spark: SparkSession, arguments: Namespace) -> None:
@@ -81,7 +85,42 @@ def update_risk(spark: SparkSession, arguments: Namespace) -> None:
 def train(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Train the fraud classifier, log the run, and promote it if it is significantly the best."""
     settings = FitSettings(arguments.max_iterations, arguments.reg_param, arguments.elastic_net)
-    return training.train_and_promote(spark, arguments.input, arguments.models, arguments.log, settings=settings)
+    history, models = read_as(spark, arguments.input, "card_transactions"), ModelStore(spark, arguments.models)
+    return training.train_and_promote(history, models, RunLog(spark, arguments.log), settings=settings)
+
+
+def tune(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Choose the classifier's penalty and mix by cross-validation, and log the winner."""
+    history = read_as(spark, arguments.input, "card_transactions")
+    candidates = tuning.grid(arguments.reg_params, arguments.elastic_nets)
+    return tuning.cross_validate(history, candidates, RunLog(spark, arguments.log), arguments.folds)
+
+
+def runs(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Show the newest runs with their status, their model and the run that made it."""
+    return life_cycles(RunLog(spark, arguments.log).runs()).orderBy("started_at", ascending=False)
+
+
+def roll_back(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
+    """Put another saved model into service; with --input, show the decisions that this reverses."""
+    models = ModelStore(spark, arguments.models)
+    replaced = scoring.roll_back(models, arguments.model_id)
+    if arguments.input is None:
+        return None
+    history = read_as(spark, arguments.input, "card_transactions")
+    return scoring.reversed_decisions(history, models, replaced, arguments.model_id)
+
+
+def score(spark: SparkSession, arguments: Namespace) -> None:
+    """Score stored transactions."""
+    history = read_as(spark, arguments.input, "card_transactions")
+    scoring.score_history(history, _model(spark, arguments)).write.parquet(arguments.output)
+
+
+def answer(spark: SparkSession, arguments: Namespace) -> None:
+    """Validate and answer a log of scoring requests."""
+    requests = read_as(spark, arguments.input, "scoring_requests")
+    scoring.answer_requests(requests, _model(spark, arguments)).write.parquet(arguments.output)
 
 
 def publish(spark: SparkSession, arguments: Namespace) -> None:
@@ -92,15 +131,19 @@ def publish(spark: SparkSession, arguments: Namespace) -> None:
 
 def score_stream(spark: SparkSession, arguments: Namespace) -> None:
     """Score a topic's transactions with terminal risk from each poll, continuing where the last run stopped."""
-    settings = _settings(spark, arguments)
-    writer = score_polls(
-        topic_at(arguments.source, settings, arguments.max_messages).subscribe(spark),
-        ModelStore(spark, arguments.models).in_service(),
-        BatchLog(spark, arguments.output),
+    _score_polls(spark, arguments, model_id=arguments.model_id)
+
+
+def go_live(spark: SparkSession, arguments: Namespace) -> None:
+    """Clean day files, train on them and score a topic with that model; a restart goes on without retraining."""
+    run_id = scoring.clean_and_train_once(
+        LandingFolder(spark, arguments.input),
+        OutputFolder(spark, arguments.cleaned),
+        ModelStore(spark, arguments.models),
         RunLog(spark, arguments.log),
-        topic_at(arguments.topic, settings) if arguments.topic else None,
+        BatchLog(spark, arguments.output),
     )
-    _run_stream(writer, arguments)
+    _score_polls(spark, arguments, model_run_id=run_id)
 
 
 def answer_stream(spark: SparkSession, arguments: Namespace) -> None:
@@ -108,8 +151,8 @@ def answer_stream(spark: SparkSession, arguments: Namespace) -> None:
     settings = _settings(spark, arguments)
     writer = score_with_stored_risk(
         topic_at(arguments.source, settings, arguments.max_messages).subscribe(spark),
-        transactions.risk_table(spark, arguments.risk).read(),
-        ModelStore(spark, arguments.models).in_service(),
+        store(transactions.risk_table(spark, arguments.risk).read()),
+        _model(spark, arguments),
         topic_at(arguments.topic, settings),
     )
     _run_stream(writer, arguments)
@@ -130,14 +173,26 @@ def retrieve(spark: SparkSession, arguments: Namespace) -> None:
 
 def materialize(spark: SparkSession, arguments: Namespace) -> None:
     """Bring the table of each customer's newest feature values up to date."""
-    order_items = read_as(spark, arguments.input, "order_items")
-    features.materialize(order_items, features.online_table(spark, arguments.table), arguments.through)
+    features.materialize(arguments.input, features.online_table(spark, arguments.table))
+
+
+def serve(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Answer lookups from the table of newest feature values alone, and log what was served."""
+    table, service = features.online_table(spark, arguments.table), _SERVICES[arguments.service]
+    requests = read_as(spark, arguments.lookups, "feature_requests").drop("event_timestamp")
+    return features.serve_online(table, service, requests, arguments.at or datetime.now(timezone.utc), arguments.log)
 
 
 def forecast(spark: SparkSession, arguments: Namespace) -> None:
     """Fit the demand forest to the reference period, and write the complete readings with its forecast."""
-    readings = read_as(spark, arguments.input, "rental_hours")
-    monitoring.with_own_forecast(readings, Period(*arguments.reference)).write.parquet(arguments.output)
+    forecasts = monitoring.with_own_forecast(_readings(spark, arguments), Period(*arguments.reference))
+    forecasts.write.parquet(arguments.output)
+
+
+def forest_reports(spark: SparkSession, arguments: Namespace) -> None:
+    """Write the demand forest's reports: train against test, and the reference period against the current one."""
+    periods = Period(*arguments.reference), Period(*arguments.current)
+    write_forest_reports(_readings(spark, arguments), *periods, arguments.output)
 
 
 def monitor(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -160,6 +215,27 @@ def query(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     return None
 
 
+def _score_polls(spark: SparkSession, arguments: Namespace, **model: int | None) -> None:
+    settings = _settings(spark, arguments)
+    source = topic_at(arguments.source, settings, arguments.max_messages)
+    topic = topic_at(arguments.topic, settings) if arguments.topic else None
+    models, output = ModelStore(spark, arguments.models), BatchLog(spark, arguments.output)
+    with scoring.scoring_run(models, output, RunLog(spark, arguments.log), topic, **model) as scorer:
+        _run_stream(scorer.score(source.subscribe(spark), source.delivers_whole_polls), arguments)
+        if arguments.input_complete:
+            scorer.finish()
+
+
+def _model(spark: SparkSession, arguments: Namespace) -> LinearModel:
+    return ModelStore(spark, arguments.models).in_service(arguments.model_id)
+
+
+def _readings(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    if arguments.text_files:
+        return read_hourly_files(spark, arguments.input)
+    return read_as(spark, arguments.input, "rental_hours")
+
+
 def _run_stream(writer: DataStreamWriter, arguments: Namespace) -> None:
     if arguments.until_caught_up:
         runner.run_available(writer, arguments.progress)
@@ -174,7 +250,7 @@ def _settings(spark: SparkSession, arguments: Namespace) -> dict[str, str]:
 def _monitored(spark: SparkSession, arguments: Namespace) -> dict[str, Any]:
     monitoring.plug_in_anderson()
     return {
-        "readings": read_as(spark, arguments.input, "rental_hours"),
+        "readings": _readings(spark, arguments),
         "predicted": monitoring.LOGGED_FORECAST,
         "batches": Batches(read_as(spark, arguments.batches, "monitor_batches")),
         "reference": Period(*arguments.reference),
@@ -206,19 +282,31 @@ def _parser() -> ArgumentParser:
     command(merge, _file_options, input=landing, table="folder of the transaction table")
     command(update_risk, input=history, name="what the load is called", table="folder of the risk table")
     command(train, _fit_options, input=history, models=models, log=log)
-
+    command(tune, _tuning_options, input=history, log=log)
+    command(runs, log=log)
+    options = command(roll_back, models=models)
+    options.add_argument("--model-id", required=True, type=int, help="the model to put into service")
+    options.add_argument("--input", help=history)
+    command(score, _model_options, input=history, output=new_folder)
+    command(answer, _model_options, input="Parquet request log", output=new_folder)
+
+    predictions = "folder for predictions"
     command(publish, _connection_options, input=history, topic=_TOPIC_HELP)
-    options = command(score_stream, _subscription_options, models=models, output="folder for predictions", log=log)
-    options.add_argument("--topic", help=f"also send the predictions to {_TOPIC_HELP}")
-    command(answer_stream, _subscription_options, models=models, risk="folder of the risk table", topic=_TOPIC_HELP)
+    command(score_stream, _poll_options, _model_options, output=predictions, log=log)
+    command(go_live, _poll_options, input=landing, cleaned=cleaned, models=models, output=predictions, log=log)
+    command(answer_stream, _subscription_options, _model_options, risk="folder of the risk table", topic=_TOPIC_HELP)
 
     command(export_features, _warehouse_options, output=source)
     options = command(retrieve, input=source, entities="Parquet customers and moments", output=new_folder)
     options.add_argument("--features", nargs="+", required=True, metavar="VIEW:FEATURE")
-    options = command(materialize, input=source, table="folder of the table")
-    options.add_argument("--through", required=True, type=datetime.fromisoformat, help="last creation time to load")
+    command(materialize, input=source, table="folder of the table")
+    options = command(serve, table="folder of the table", lookups="Parquet customers", log="folder for served rows")
+    options.add_argument("--service", choices=_SERVICES, default=features.DAILY_SALES.name)
+    options.add_argument("--at", type=datetime.fromisoformat, help="time of serving; by default now")
 
     command(forecast, _series_options, output=new_folder)
+    options = command(forest_reports, _series_options, output=new_folder)
+    options.add_argument("--current", nargs=2, required=True, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     command(monitor, _monitoring_options, log=log).set_defaults(test="anderson")
     command(report, _monitoring_options, output=new_folder)
 
@@ -239,6 +327,17 @@ def _fit_options(options: ArgumentParser) -> None:
     options.add_argument("--elastic-net", type=float, default=FitSettings.elastic_net, help="its share of lasso")
 
 
+def _tuning_options(options: ArgumentParser) -> None:
+    options.add_argument("--reg-params", nargs="+", type=float, required=True, help="strengths of the penalty to try")
+    options.add_argument("--elastic-nets", nargs="+", type=float, required=True, help="shares of lasso to try")
+    options.add_argument("--folds", type=int, default=3)
+
+
+def _model_options(options: ArgumentParser) -> None:
+    options.add_argument("--models", required=True, help="model folder")
+    options.add_argument("--model-id", type=int, help="by default the model in service")
+
+
 def _connection_options(options: ArgumentParser) -> None:
     options.add_argument("--settings", help="JSON file of connection settings, to keep secrets off the command line")
 
@@ -256,6 +355,12 @@ def _subscription_options(options: ArgumentParser) -> None:
     _stream_options(options)
 
 
+def _poll_options(options: ArgumentParser) -> None:
+    _subscription_options(options)
+    options.add_argument("--topic", help=f"also send the predictions to {_TOPIC_HELP}")
+    options.add_argument("--input-complete", action="store_true", help="on stopping, score a folder's last poll too")
+
+
 def _warehouse_options(options: ArgumentParser) -> None:
     options.add_argument("--url", required=True, help="JDBC address")
     options.add_argument("--sql", required=True, help="source query")
@@ -265,7 +370,8 @@ def _warehouse_options(options: ArgumentParser) -> None:
 
 
 def _series_options(options: ArgumentParser) -> None:
-    options.add_argument("--input", required=True, help="Parquet hourly readings")
+    options.add_argument("--input", required=True, help="folder of hourly readings")
+    options.add_argument("--text-files", action="store_true", help="they are comma-separated text, not Parquet")
     options.add_argument("--reference", nargs=2, required=True, type=date.fromisoformat, metavar=("FIRST", "LAST"))
 
 

@@ -4,27 +4,32 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict
-from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sparkrisk.frames import local_frame, measure
 from sparkrisk.operators import classification, experiments, sampling
 from sparkrisk.operators.classification import Bootstrap
-from sparkrisk.operators.cleaning import complete_lines, usable
-from sparkrisk.operators.fraud_model import TRAINING_COLUMNS, FitSettings, as_linear_model, fit_classifier
-from sparkrisk.operators.risk import FEATURES, risk_by_terminal, risk_lookup, with_known_features, with_own_features
-from sparkrisk.operators.rows import keep_greatest
+from sparkrisk.operators.cleaning import IS_USABLE, last_complete_lines, usable
+from sparkrisk.operators.fraud_model import TRAINING_COLUMNS, FitSettings, TrainingSet, as_linear_model
+from sparkrisk.operators.joins import Lookup
+from sparkrisk.operators.risk import (
+    FEATURES,
+    count_frauds,
+    risk_by_terminal,
+    risk_from_counts,
+    risk_lookup,
+    with_known_features,
+    with_own_features,
+)
 from sparkrisk.operators.scaling import SCALED_COLUMNS, feature_ranges, scale
-from sparkrisk.operators.scoring import score
-from sparkrisk.scratch import store
-from sparkrisk.sources.batch_log import fresh_id
+from sparkrisk.operators.scoring import LinearModel, score
+from sparkrisk.scratch import checkpoint, store
 from sparkrisk.sources.models import ModelStore
 from sparkrisk.sources.run_log import RunLog
-from sparkrisk.sources.tables import read_as
 
 EXPERIMENT = "fraud_classifier"
 TEST_SHARE = 0.2
@@ -32,7 +37,7 @@ SPLIT_SEED = 42
 
 _SUMMARY_SCHEMA = (
     "n_rows bigint, train_accuracy double, train_auc double, bootstrap_aucs array<double>, auc_mean double, "
-    "best_run_id bigint, p_value double, promoted boolean"
+    "best_run_id bigint, p_value double, promoted boolean, run_id bigint"
 )
 
 _log = logging.getLogger(__name__)
@@ -47,9 +52,8 @@ class _Evaluation(NamedTuple):
 
 def build_training_set(lines: DataFrame, folder: str) -> DataFrame:
     """Clean, balance and scale raw lines into ``folder/rows``; ``folder/ranges`` keeps the scaling for later."""
-    last_lines = keep_greatest(complete_lines(lines), ["file_name", "transaction_id"], ["line_id"])
     needed = ["file_name", "transaction_id", "tx_datetime", "terminal_id", "tx_amount", "tx_fraud"]
-    transactions = store(usable(last_lines).select(needed))
+    transactions = store(usable(last_complete_lines(lines)).select(needed))
     # Without any fraud no terminal has a percent, so the set is empty whatever the factor.
     factor = sampling.count_classes(transactions).first().factor or 1
     rows = sampling.labelled(with_own_features(transactions))
@@ -62,7 +66,8 @@ def build_training_set(lines: DataFrame, folder: str) -> DataFrame:
 
 def fit_to_all(transactions: DataFrame, settings: FitSettings = FitSettings()) -> PipelineModel:
     """Fit the classifier to all usable transactions, balanced, holding nothing back for a test."""
-    return fit_classifier(store(_balanced_features(transactions).select(TRAINING_COLUMNS)), settings)
+    balanced, _ = _balanced_features(transactions)
+    return TrainingSet(store(balanced.select(TRAINING_COLUMNS))).fit(settings)
 
 
 def fit_and_score_held_out(transactions: DataFrame, settings: FitSettings, seed: int = SPLIT_SEED) -> DataFrame:
@@ -72,63 +77,80 @@ def fit_and_score_held_out(transactions: DataFrame, settings: FitSettings, seed:
     train = split.where("side = 'train'")
     risk = risk_lookup(risk_by_terminal(train))
     balanced = sampling.with_copies(with_known_features(train, risk), sampling.balancing_factor(train))
-    pipeline = fit_classifier(store(balanced.select(TRAINING_COLUMNS)), settings)
+    pipeline = TrainingSet(store(balanced.select(TRAINING_COLUMNS))).fit(settings)
     return score(with_known_features(split, risk), as_linear_model(pipeline))
 
 
 def train_and_promote(
-    spark: SparkSession,
-    transactions_path: str,
-    model_folder: str,
-    log_folder: str,
+    transactions: DataFrame,
+    models: ModelStore,
+    log: RunLog,
     past_metrics: DataFrame | None = None,
     settings: FitSettings = FitSettings(),
     bootstrap: Bootstrap = Bootstrap(),
 ) -> DataFrame:
     """Train a classifier, and put it into service if it beats the best earlier run significantly.
 
-    Earlier runs are those in the log and in ``past_metrics``, a metric table from elsewhere. The new run is logged
-    only after the comparison, so it never meets itself. Its pipeline is saved as ``run-<id>`` whether or not it is
-    promoted. Returns a one-row summary.
+    Earlier runs are those in the log that didn't fail, and those in ``past_metrics``, a metric table from elsewhere.
+    The run's own figures are logged after the comparison, so it never meets itself, and before its model is published,
+    so no model serves without a record. Its pipeline is saved either way. Returns a one-row summary.
 
     Rows are split after balancing, so copies of a fraud row fall on both sides and the areas are optimistic. They
     compare with those of earlier runs; ``fit_and_score_held_out`` tells what to expect of new data.
     """
-    started_at, run_id = datetime.now(timezone.utc), fresh_id()
-    models, log = ModelStore(spark, model_folder), RunLog(spark, log_folder)
-
-    balanced = _balanced_features(read_as(spark, transactions_path, "card_transactions"))
-    split = sampling.split_copies(balanced, ["transaction_id", *FEATURES], TEST_SHARE, SPLIT_SEED)
-    rows = store(split.select(*TRAINING_COLUMNS, "side"))
-    pipeline = fit_classifier(rows.where("side = 'train'"), settings, scale_on=rows)
-    models.save_pipeline(f"run-{run_id}", pipeline)
-
-    model = as_linear_model(pipeline)
-    found = _evaluate(score(rows, model), bootstrap)
-    earlier_metrics = log.metrics() if past_metrics is None else log.metrics().unionByName(past_metrics)
-    verdict = _challenge(found.bootstrap_aucs, earlier_metrics)
-    if verdict.promoted:
-        model_id = models.publish(model)
-        _log.info("Run %d is now in service as model %d", run_id, model_id)
-    else:
-        _log.info("Run %d isn't significantly better than run %d", run_id, verdict.best_run_id)
-
-    log.log_run(run_id, EXPERIMENT, {**asdict(settings), **asdict(bootstrap), "promoted": verdict.promoted}, started_at)
-    histories = {
-        "train_accuracy": [found.train_accuracy],
-        "train_roc_auc": [found.train_auc],
-        experiments.SCORE_KEY: found.bootstrap_aucs,
-        "roc_auc_mean": [verdict.auc_mean],
-        "p_value": [verdict.p_value],
-    }
-    log.log_values(run_id, histories)
-    return local_frame(spark, [(*found, *verdict)], _SUMMARY_SCHEMA)
-
-
-def _balanced_features(transactions: DataFrame) -> DataFrame:
-    """The rows that the classifier is fitted to. The balancing factor counts rows that lack a feature too."""
-    history = usable(transactions)
-    return sampling.with_copies(with_own_features(history), sampling.balancing_factor(history))
+    rivals = log.metrics().join(log.runs().where("run_status = 'FAILED'"), "run_id", "left_anti")
+    with log.run(EXPERIMENT, {**asdict(settings), **asdict(bootstrap)}) as run:
+        balanced, n_input = _balanced_features(transactions)
+        run.add_input(n_input)
+        split = sampling.split_copies(balanced, ["transaction_id", *FEATURES], TEST_SHARE, SPLIT_SEED)
+        rows = store(split.select(*TRAINING_COLUMNS, "side"))
+        pipeline = TrainingSet(rows, is_fitted="side = 'train'").fit(settings)
+        models.save_pipeline(_pipeline_name(run.run_id), pipeline)
+
+        model = as_linear_model(pipeline)
+        found = _evaluate(score(rows, model), bootstrap)
+        verdict = _challenge(found.bootstrap_aucs, rivals if past_metrics is None else rivals.unionByName(past_metrics))
+        histories = {
+            "train_accuracy": [found.train_accuracy],
+            "train_roc_auc": [found.train_auc],
+            experiments.SCORE_KEY: found.bootstrap_aucs,
+            "roc_auc_mean": [verdict.auc_mean],
+            "p_value": [verdict.p_value],
+        }
+        run.log_values(histories)
+        if verdict.promoted:
+            model_id = models.next_id()
+            run.log_params(published_model_id=model_id)
+            models.publish(model, model_id)
+            _log.info("Run %d is now in service as model %d", run.run_id, model_id)
+        else:
+            _log.info("Run %d isn't significantly better than run %d", run.run_id, verdict.best_run_id)
+    return local_frame(log.spark, [(*found, *verdict, run.run_id)], _SUMMARY_SCHEMA)
+
+
+def model_of_run(models: ModelStore, run_id: int) -> LinearModel:
+    """The model of a training run, from its saved pipeline alone, whether or not it was promoted."""
+    return as_linear_model(models.load_pipeline(_pipeline_name(run_id)))
+
+
+def _pipeline_name(run_id: int) -> str:
+    return f"run-{run_id}"
+
+
+def _balanced_features(transactions: DataFrame) -> tuple[DataFrame, int]:
+    """The rows that the classifier is fitted to, and the number of all transactions.
+
+    One pass gives the terminals' risk, the size of the input and the balancing factor, which also counts the rows
+    that lack a feature.
+    """
+    marked = transactions.withColumn("is_usable", F.expr(IS_USABLE))
+    counts = checkpoint(count_frauds(marked, ["is_usable", "terminal_id"], cnt_goods="count_if(tx_fraud = 0)"))
+    classes = {name: f"sum(if(is_usable, cnt_{name}, 0))" for name in ("goods", "frauds")}
+    sizes = measure(counts, n_terminals="count(1)", n_input="sum(cnt_transactions)", **classes)
+    factor = sampling.factor_for(sizes["goods"], sizes["frauds"])
+    risk = risk_from_counts(counts.where("is_usable").drop("is_usable", "cnt_goods"))
+    lookup = Lookup.of_at_most(sizes["n_terminals"], risk, ["terminal_id"], traffic="cnt_transactions")
+    return sampling.with_copies(with_own_features(usable(transactions), lookup), factor), sizes["n_input"]
 
 
 def _evaluate(scored: DataFrame, bootstrap: Bootstrap) -> _Evaluation:

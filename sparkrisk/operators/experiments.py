@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrisk.functions.distributions import student_t_p_value
@@ -82,14 +82,31 @@ def number_history(metrics: DataFrame) -> DataFrame:
     return scan_in_order(metrics, ["run_id", "metric_key"], order, {"position": running_sum("1")})
 
 
+def param(key: str) -> Column:
+    """The first value of a key among a run's ``params``; null if there is none."""
+    return F.get(F.filter("params", lambda entry: entry["param_key"] == key), 0)["param_value"]
+
+
+def life_cycles(runs: DataFrame) -> DataFrame:
+    """Each run's status and times, with its ``error`` if it failed, and otherwise its input and its model.
+
+    ``model_id`` is the model that the run published or scored with, and ``model_run_id`` the run that made it.
+    """
+    published = param("published_model_id")
+    outcome = {
+        "n_input": param("n_input"),
+        "model_id": F.coalesce(published, param("model_id")),
+        "model_run_id": F.when(published.isNull(), param("model_run_id")).otherwise(F.col("run_id").cast("string")),
+    }
+    has_outcome = F.col("run_status") != "FAILED"
+    known = (F.when(has_outcome, value.try_cast("long")).alias(name) for name, value in outcome.items())
+    return runs.select("run_id", "run_status", "started_at", "ended_at", *known, param("error").alias("error"))
+
+
 def overview(runs: DataFrame, metrics: DataFrame, params: Sequence[str], metric_keys: Sequence[str]) -> DataFrame:
     """One row per run, with a column for each named parameter and for the latest finite value of each metric."""
     recency = F.when(F.expr(is_finite("metric_value")), F.struct("metric_step", "logged_at", "metric_value"))
     latest = [F.max(F.when(F.col("metric_key") == key, recency))["metric_value"].alias(key) for key in metric_keys]
     logged = metrics.groupBy("run_id").agg(*latest, F.expr("count(1) AS n_metrics"))
-
-    def first_value(key: str):
-        return F.get(F.filter("params", lambda entry: entry["param_key"] == key), 0)["param_value"].alias(key)
-
-    described = runs.select("run_id", "experiment_id", "run_status", *map(first_value, params))
+    described = runs.select("run_id", "experiment_id", "run_status", *(param(key).alias(key) for key in params))
     return described.join(logged, "run_id", "left").fillna({"n_metrics": 0})

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrisk.frames import embedded, measure
+from sparkrisk.frames import embedded
 from sparkrisk.operators.risk import FEATURES, SHORT_NAMES
 from sparkrisk.operators.sampling import MissingClassError
 from sparkrisk.operators.scaling import SCALED_COLUMNS, feature_ranges, scale
@@ -31,31 +31,41 @@ class FitSettings:
     tolerance: float = 1e-6
 
 
-def fit_classifier(rows: DataFrame, settings: FitSettings, scale_on: DataFrame | None = None) -> PipelineModel:
-    """Fit the pipeline to rows with the ``TRAINING_COLUMNS``, as if each were there ``copies`` times.
+class TrainingSet:
+    """Rows with the ``TRAINING_COLUMNS``, each of which counts ``copies`` times, measured once for any number of fits.
 
-    Feature ranges come from ``scale_on``, by default the same rows. Rows that lack a feature are skipped. The rows
-    are read several times, so store them if they are costly to compute.
+    Only the rows for which the SQL ``is_fitted`` holds are learned from, but all of them give the features' ranges.
+    Rows that lack a feature are skipped. The rows are read several times, so store them if they are costly to compute.
     """
-    rows = rows.dropna(subset=FEATURES)
-    weights = measure(
-        rows, has_both="min(tx_fraud) < max(tx_fraud)", total="sum(copies)", squares="sum(double(copies) * copies)"
-    )
-    if not weights["has_both"]:
-        raise MissingClassError("Cannot fit the classifier: it needs both good and fraud rows with all features")
-    ranges = embedded(feature_ranges(rows if scale_on is None else scale_on.dropna(subset=FEATURES)))
-    regression = LogisticRegression(
-        featuresCol="scaled_features",
-        labelCol="tx_fraud",
-        weightCol="copies",
-        family="binomial",
-        maxIter=settings.max_iterations,
-        tol=settings.tolerance,
-        **_penalty_for_copies(settings, weights["total"], weights["squares"]),
-    )
-    # Scaling plain columns gives the same vectors as the pipeline's first stages, in half the time.
-    vectors = scale(rows, ranges).withColumn("scaled_features", array_to_vector(F.array(*SCALED_COLUMNS)))
-    return PipelineModel([*_scaling_stages(ranges), regression.fit(vectors)])
+
+    def __init__(self, rows: DataFrame, is_fitted: str = "true"):
+        rows, only = rows.dropna(subset=FEATURES), f"FILTER (WHERE {is_fitted})"
+        weights = (
+            f"min(tx_fraud) {only} < max(tx_fraud) {only} AS has_both",
+            f"sum(copies) {only} AS total",
+            f"sum(double(copies) * copies) {only} AS squares",
+        )
+        summary = embedded(feature_ranges(rows, *weights))
+        self._weights = summary.first()
+        if not self._weights.has_both:
+            raise MissingClassError("Cannot fit the classifier: it needs both good and fraud rows with all features")
+        self._scaling = _scaling_stages(summary)
+        # Scaling plain columns gives the same vectors as the pipeline's first stages, in half the time.
+        scaled = scale(rows.where(is_fitted), summary)
+        self._vectors = scaled.withColumn("scaled_features", array_to_vector(F.array(*SCALED_COLUMNS)))
+
+    def fit(self, settings: FitSettings) -> PipelineModel:
+        """The whole pipeline, with a regression that is fitted under these settings."""
+        regression = LogisticRegression(
+            featuresCol="scaled_features",
+            labelCol="tx_fraud",
+            weightCol="copies",
+            family="binomial",
+            maxIter=settings.max_iterations,
+            tol=settings.tolerance,
+            **_penalty_for_copies(settings, self._weights.total, self._weights.squares),
+        )
+        return PipelineModel([*self._scaling, regression.fit(self._vectors)])
 
 
 def _scaling_stages(ranges: DataFrame) -> list[Transformer]:

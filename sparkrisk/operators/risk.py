@@ -21,11 +21,10 @@ FEATURES = ("terminal_id", "hour_tx_datetime", "tx_amount", PERCENT)
 SHORT_NAMES = dict(zip(FEATURES, ("terminal", "hour", "amount", "percent")))
 
 
-def count_frauds(transactions: DataFrame, keys: Sequence[str] = ("terminal_id",)) -> DataFrame:
-    """``cnt_transactions`` and ``cnt_frauds`` per key, in one pass. Counts of separate loads can be added."""
-    return transactions.groupBy(*keys).agg(
-        F.expr("count(1) AS cnt_transactions"), F.expr("count_if(tx_fraud = 1) AS cnt_frauds")
-    )
+def count_frauds(transactions: DataFrame, keys: Sequence[str] = ("terminal_id",), **aggregates: str) -> DataFrame:
+    """``cnt_transactions``, ``cnt_frauds`` and any other SQL aggregates per key. Counts of loads can be added."""
+    counts = {"cnt_transactions": "count(1)", "cnt_frauds": "count_if(tx_fraud = 1)", **aggregates}
+    return transactions.groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in counts.items()))
 
 
 def risk_from_counts(counts: DataFrame) -> DataFrame:
@@ -63,12 +62,13 @@ def with_hour(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("hour_tx_datetime", F.hour("tx_datetime"))
 
 
-def with_own_features(transactions: DataFrame) -> DataFrame:
-    """Add the model's features from these same transactions, and skip the rows that lack one.
+def with_own_features(transactions: DataFrame, risk: Lookup | None = None) -> DataFrame:
+    """Add the model's features from these same transactions, whose ``risk`` may be known, and skip rows that lack one.
 
     Terminals without any fraud have no percent, so their transactions drop out.
     """
-    return with_hour(attach_risk(transactions)).where(f"{PERCENT} IS NOT NULL AND tx_datetime IS NOT NULL")
+    attached = attach_risk(transactions) if risk is None else risk.join_to(transactions)
+    return with_hour(attached).where(f"{PERCENT} IS NOT NULL AND tx_datetime IS NOT NULL")
 
 
 def with_known_features(transactions: DataFrame, risk: Lookup) -> DataFrame:

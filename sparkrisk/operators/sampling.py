@@ -34,10 +34,15 @@ def count_classes(transactions: DataFrame) -> DataFrame:
 
 def balancing_factor(transactions: DataFrame) -> int:
     """How often each fraud row has to appear to roughly match the good rows."""
-    factor = count_classes(transactions).first().factor
-    if factor is None:
+    counts = count_classes(transactions).first()
+    return factor_for(counts.n_good, counts.n_fraud)
+
+
+def factor_for(n_good: int, n_fraud: int) -> int:
+    """The ``balancing_factor`` of classes that have been counted already."""
+    if not n_fraud:
         raise MissingClassError("Cannot balance the classes: there is no fraud row (tx_fraud = 1)")
-    return factor
+    return max(1, n_good // n_fraud)
 
 
 def labelled(transactions: DataFrame) -> DataFrame:

@@ -10,11 +10,10 @@ from sparkrisk.operators.risk import SHORT_NAMES
 SCALED_COLUMNS = [f"scaled_{short}" for short in SHORT_NAMES.values()]
 
 
-def feature_ranges(rows: DataFrame) -> DataFrame:
-    """One row with ``min_<feature>`` and ``max_<feature>`` for every feature."""
-    return rows.selectExpr(
-        *(f"double({end}({name})) AS {end}_{short}" for name, short in SHORT_NAMES.items() for end in ("min", "max"))
-    )
+def feature_ranges(rows: DataFrame, *aggregates: str) -> DataFrame:
+    """One row with ``min_<feature>`` and ``max_<feature>`` for every feature, and with any other SQL aggregates."""
+    ends = (f"double({end}({name})) AS {end}_{short}" for name, short in SHORT_NAMES.items() for end in ("min", "max"))
+    return rows.selectExpr(*ends, *aggregates)
 
 
 def scale(rows: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from sparkrisk.frames import local_frame
 from sparkrisk.functions.numeric import double, logistic
-from sparkrisk.operators.risk import FEATURES
+from sparkrisk.operators.joins import repeat_for_each
+from sparkrisk.operators.risk import FEATURES, SHORT_NAMES
+
+WEIGHT_COLUMNS = [f"w_{name}" for name in SHORT_NAMES.values()]
 
 
 @dataclass(frozen=True)
@@ -31,7 +35,15 @@ def score(rows: DataFrame, model: LinearModel) -> DataFrame:
     )
 
 
-def score_with_each(rows: DataFrame, models: Mapping[int, LinearModel]) -> DataFrame:
-    """One row per input row and model, with ``model_id`` and ``margin``, from a single pass over the input."""
-    margins = ", ".join(f"struct({model_id}L, {model.margin()})" for model_id, model in models.items())
-    return rows.selectExpr("*", f"inline(CAST(array({margins}) AS array<struct<model_id: bigint, margin: double>>))")
+def score_with_each(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """One row per input row and row of a table of models, with ``model_id`` and ``margin``, in a single pass."""
+    weights = models.select("model_id", "intercept", *WEIGHT_COLUMNS)
+    margin = " + ".join(["intercept", *(f"{weight} * {name}" for weight, name in zip(WEIGHT_COLUMNS, FEATURES))])
+    return repeat_for_each(rows, weights, weights.count()).selectExpr(*rows.columns, "model_id", f"{margin} AS margin")
+
+
+def models_as_table(spark: SparkSession, models: Sequence[LinearModel]) -> DataFrame:
+    """Models as ``score_with_each`` takes them, with their positions as ids."""
+    schema = ", ".join(["model_id bigint", *(f"{name} double" for name in ("intercept", *WEIGHT_COLUMNS))])
+    rows = [(number, model.intercept, *model.weights) for number, model in enumerate(models)]
+    return local_frame(spark, rows, schema)

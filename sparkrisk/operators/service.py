@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrisk.functions.fields import json_object, parse_text, usual_json_values
+from sparkrisk.functions.json_members import first_tokens, without_quotes
+from sparkrisk.operators.joins import lookup_join
 from sparkrisk.operators.ordered import max_before, running_sum, scan_in_order
 from sparkrisk.operators.risk import PERCENT
 from sparkrisk.operators.rows import compute_once
@@ -27,8 +29,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     any_json = json_object("request_body", REQUEST_FIELDS, "string")
     bodies = requests.selectExpr("*", f"{usual_json_values('request_body', REQUEST_FIELDS)} AS _usual")
     bodies = bodies.selectExpr("*", f"if(_usual IS NULL, {any_json}, NULL) AS _body")
+    members = f"""CASE
+        WHEN _usual IS NOT NULL THEN _usual
+        WHEN _body IS NOT NULL THEN array({', '.join(f'_body.{name}' for name in REQUEST_FIELDS)})
+        ELSE transform({first_tokens('request_body', REQUEST_FIELDS)}, found -> {without_quotes('found')})
+    END"""
+    bodies = bodies.selectExpr("*", f"{members} AS _members")
     values = {
-        name: parse_text(f"coalesce(_usual[{position}], _body.{name})", sql_type, vouched="_usual IS NOT NULL")
+        name: parse_text(f"_members[{position}]", sql_type, vouched="_usual IS NOT NULL")
         for position, (name, sql_type) in enumerate(REQUEST_FIELDS.items())
     }
     unusable = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in REQUEST_FIELDS)
@@ -37,7 +45,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         WHEN NOT valid THEN concat('missing or not a number of the right kind: ', concat_ws(', ', {unusable}))
     END"""
     return (
-        compute_once(bodies, {"_is_object": "_usual IS NOT NULL OR _body IS NOT NULL", **values})
+        compute_once(bodies, {"_is_object": "_members IS NOT NULL", **values})
         .selectExpr("*", " AND ".join(f"{name} IS NOT NULL" for name in REQUEST_FIELDS) + " AS valid")
         .selectExpr(
             *(name for name in requests.columns if name != "request_body"),
@@ -108,6 +116,22 @@ def episodes(counters: DataFrame, threshold: int) -> DataFrame:
     )
 
 
+def fired_alerts(answered: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row each time that a request raises one of its pod's counters to the ``threshold`` of a rule.
+
+    The counters are ``alert_counter`` and ``zero_answered``. Both rise in steps of one, so this is a join on equal
+    values. A rule for any other name, or whose threshold isn't positive, never fires.
+    """
+    described = ["pod", "request_id", "received_at"]
+    zeros = answered.where("prediction = 0").select(described)
+    zeros = scan_in_order(zeros, ["pod"], ["received_at", "request_id"], {"threshold": running_sum("1")})
+    reached = zeros.selectExpr("*", "'zero_answered' AS counter_name").union(
+        alert_counters(answered).selectExpr(*described, "alert_counter", "'alert_counter'")
+    )
+    fired = lookup_join(reached, rules.where("threshold > 0"), ["counter_name", "threshold"], "inner")
+    return fired.selectExpr("rule_id", "counter_name", "threshold", "pod", "request_id", "received_at AS fired_at")
+
+
 def _interval_start(seconds: int) -> Column:
     micros = "unix_micros(received_at)"
     return F.expr(f"timestamp_micros({micros} - pmod({micros}, {seconds * 1_000_000})) AS interval_start")

@@ -2,42 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrisk.frames import local_frame
+from sparkrisk.jobs.scoring import REVERSAL_SCHEMA, reversed_decisions, roll_back, score_history
 from sparkrisk.operators import classification
 from sparkrisk.operators.classification import OUTCOMES, Bootstrap
 from sparkrisk.operators.experiments import score_summary, t_test
-from sparkrisk.operators.risk import PERCENT, narrow_percent, with_own_features
+from sparkrisk.operators.risk import with_own_features
 from sparkrisk.operators.sampling import labelled
-from sparkrisk.operators.scoring import LinearModel, score, score_with_each
+from sparkrisk.operators.scoring import score, score_with_each
 from sparkrisk.plans.inputs import usable_history
-from sparkrisk.scratch import checkpoint
+from sparkrisk.scratch import checkpoint, scratch_folder, store
 from sparkrisk.sources.models import ModelStore
+from sparkrisk.sources.tables import read_table, table_path
 
 
-def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_transactions(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
     """The chance of fraud and the prediction of the model in service, for every transaction it can score."""
-    return narrow_percent(_scored_in_service(spark, data_dir)).select(
-        "transaction_id", "tx_datetime", "terminal_id", "tx_amount", PERCENT, "probability", "prediction"
-    )
+    model = ModelStore(spark, data_dir).in_service(model_id)
+    return score_history(read_table(spark, data_dir, "card_transactions"), model)
+
+
+def roll_back_model(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """Roll a copy of the saved models back, by default by one model, and list the decisions that this reverses."""
+    models = ModelStore(spark, scratch_folder(spark, "models"))
+    saved = store(ModelStore(spark, data_dir).table(), table_path(models.folder, "saved_models"))
+    if model_id is None:
+        newest = saved.orderBy(F.desc("model_id")).take(2)
+        if len(newest) < 2:
+            return local_frame(spark, [], REVERSAL_SCHEMA)
+        model_id = newest[1].model_id
+    replaced = roll_back(models, model_id)
+    history = read_table(spark, data_dir, "card_transactions")
+    return reversed_decisions(history, models, replaced, models.id_in_service())
 
 
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's confusion counts, accuracy, precision, recall, F1 and share of good rows rejected."""
-    models, scored = _scored_by_all(spark, data_dir)
+    model_ids, scored = _scored_by_all(spark, data_dir)
     found = classification.confusion(scored, ["model_id"])
-    return _model_ids(spark, models).join(found, "model_id", "left").fillna(0, OUTCOMES)
+    return model_ids.join(found, "model_id", "left").fillna(0, OUTCOMES)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's exact area under the ROC curve."""
-    models, scored = _scored_by_all(spark, data_dir)
+    model_ids, scored = _scored_by_all(spark, data_dir)
     areas = classification.roc_area(classification.margin_counts(scored, ["model_id"]), ["model_id"])
-    return _model_ids(spark, models).join(areas, "model_id", "left").fillna(0, ["n_fraud", "n_good"])
+    return model_ids.join(areas, "model_id", "left").fillna(0, ["n_fraud", "n_good"])
 
 
 def roc_curve_compact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +101,7 @@ def bootstrap_auc(spark: SparkSession, data_dir: str, bootstrap: Bootstrap = Boo
 
 def compare_saved_models(spark: SparkSession, data_dir: str, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """A/B-test the newest saved model against each older one, on independent resamples."""
-    models, scored = _scored_by_all(spark, data_dir)
+    model_ids, scored = _scored_by_all(spark, data_dir)
     resamples = classification.resample(classification.margin_counts(scored, ["model_id"]), ["model_id"], bootstrap)
     per_model = checkpoint(
         classification.roc_area(resamples, ["model_id", "replicate"])
@@ -99,8 +112,8 @@ def compare_saved_models(spark: SparkSession, data_dir: str, bootstrap: Bootstra
         )
     )
     aucs = f"transform(sequence(1, {bootstrap.replicates}), replicate -> found[replicate]) AS aucs"
-    results = _model_ids(spark, models).join(per_model, "model_id", "left").selectExpr("model_id", aucs, "scores")
-    is_newest = F.col("model_id") == max(models, default=None)
+    results = model_ids.join(per_model, "model_id", "left").selectExpr("model_id", aucs, "scores")
+    is_newest = F.col("model_id") == model_ids.agg(F.max("model_id")).first()[0]
     pairs = results.where(~is_newest).withColumn("newest", results.where(is_newest).select(F.struct("*")).scalar())
     return t_test(pairs, "newest.scores", "scores").selectExpr(
         "model_id",
@@ -116,11 +129,7 @@ def _scored_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(with_own_features(usable_history(spark, data_dir)), ModelStore(spark, data_dir).in_service())
 
 
-def _scored_by_all(spark: SparkSession, data_dir: str) -> tuple[Mapping[int, LinearModel], DataFrame]:
-    models = ModelStore(spark, data_dir).all_models()
-    return models, score_with_each(labelled(with_own_features(usable_history(spark, data_dir))), models)
-
-
-def _model_ids(spark: SparkSession, models: Mapping[int, LinearModel]) -> DataFrame:
-    """Joined to results so that a model keeps its row even when there is nothing to judge it on."""
-    return local_frame(spark, [(model_id,) for model_id in models], "model_id bigint")
+def _scored_by_all(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The models' ids, so that each keeps its row even with nothing to judge it on, and the rows that they score."""
+    models, rows = ModelStore(spark, data_dir).table(), labelled(with_own_features(usable_history(spark, data_dir)))
+    return models.select("model_id"), score_with_each(rows, models)

@@ -21,6 +21,17 @@ SELECT transaction_id, tx_datetime, terminal_id, tx_amount, fraud_percent::FLOAT
 FROM ({MARGINS}) WHERE in_service
 """
 
+REVERSED_DECISIONS = f"""
+WITH ranked AS (SELECT *, row_number() OVER (ORDER BY model_id DESC) AS age FROM saved_models),
+before AS (
+    SELECT t.*, model_id AS from_model_id, {MARGIN} > 0 AS was_flagged
+    FROM ({with_features(USABLE)}) t, ranked WHERE age = 1
+)
+SELECT transaction_id, tx_datetime, customer_id, terminal_id, tx_amount, from_model_id, model_id AS to_model_id,
+    if(was_flagged, 'released', 'flagged') AS decision, 1 / (1 + exp(-({MARGIN}))) AS probability
+FROM before, ranked WHERE age = 2 AND was_flagged != ({MARGIN} > 0)
+"""
+
 CONFUSION_METRICS = f"""
 SELECT model_id, {_OUTCOMES}, (tp + tn) / nullif(tp + fp + fn + tn, 0) AS accuracy,
     tp / nullif(tp + fp, 0) AS fraud_precision, tp / nullif(tp + fn, 0) AS fraud_recall, {_F1},

@@ -7,18 +7,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkrisk.jobs.scoring import clean_and_train_once, scoring_run
 from sparkrisk.jobs.transactions import publish, risk_table
-from sparkrisk.operators.risk import narrow_percent, risk_by_terminal
+from sparkrisk.operators.risk import PERCENT, narrow_percent, risk_by_terminal
 from sparkrisk.operators.wire import decode_published
-from sparkrisk.plans.inputs import usable_history
+from sparkrisk.plans.inputs import restored_landing_folder, usable_history
 from sparkrisk.scratch import scratch_folder, store
 from sparkrisk.sources.batch_log import BatchLog
+from sparkrisk.sources.day_files import OutputFolder
 from sparkrisk.sources.models import ModelStore
 from sparkrisk.sources.run_log import RunLog
 from sparkrisk.sources.tables import read_table, stream_table
 from sparkrisk.sources.topics import FolderTopic
 from sparkrisk.streaming import messages, polls, stored_risk
 from sparkrisk.streaming.runner import Replay, run_available
+from sparkrisk.streaming.scoring import read_predictions
 
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +59,31 @@ def stream_dedup_bounded_memory(spark: SparkSession, data_dir: str) -> DataFrame
     return output.read().select("message_id", "sent_at", "transaction_id", "tx_datetime", "tx_amount")
 
 
-def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_transactions(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
     """The predictions of the model in service, with terminal risk taken from each message's own poll."""
     replay, output = _replay(spark, data_dir, "poll_id")
-    model, log = ModelStore(spark, data_dir).in_service(), RunLog(spark, f"{replay.folder}/log")
-    replay.run(polls.score_polls(replay.stream, model, output, log))
-    return polls.read_predictions(output)
+    log = RunLog(spark, f"{replay.folder}/log")
+    with scoring_run(ModelStore(spark, data_dir), output, log, model_id=model_id) as scorer:
+        replay.run(scorer.score(replay.stream, whole_polls=True))
+    return read_predictions(output).drop("tx_fraud", "probability")
 
 
-def stream_score_stored_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_train_and_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw day files to live predictions: clean them, train on them, and score the stream with that very model."""
+    replay, output = _replay(spark, data_dir, "poll_id")
+    models, log = ModelStore(spark, f"{replay.folder}/models"), RunLog(spark, f"{replay.folder}/log")
+    landing, cleaned = restored_landing_folder(spark, data_dir), OutputFolder(spark, f"{replay.folder}/cleaned")
+    run_id = clean_and_train_once(landing, cleaned, models, log, output)
+    with scoring_run(models, output, log, model_run_id=run_id) as scorer:
+        replay.run(scorer.score(replay.stream, whole_polls=True))
+    described = ["poll_id", "transaction_id", "message_id", "tx_datetime", "terminal_id", "tx_amount", "tx_fraud"]
+    return read_predictions(output).select(*described, PERCENT, "probability", "prediction")
+
+
+def stream_score_stored_risk(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
     """The answers of the model in service, with terminal risk stored beforehand from the training history."""
-    risk, model = store(risk_by_terminal(usable_history(spark, data_dir))), ModelStore(spark, data_dir).in_service()
+    risk = store(risk_by_terminal(usable_history(spark, data_dir)))
+    model = ModelStore(spark, data_dir).in_service(model_id)
     stream, topic = stream_table(spark, data_dir, "tx_messages"), FolderTopic(scratch_folder(spark, "answers"))
     run_available(stored_risk.score_with_stored_risk(stream, risk, model, topic), scratch_folder(spark, "progress"))
     return stored_risk.decode_answers(topic.sent(spark))
@@ -83,7 +100,8 @@ def stream_running_terminal_risk(spark: SparkSession, data_dir: str) -> DataFram
 def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each poll held, and how fast it was processed."""
     replay, output = _replay(spark, data_dir, "poll_id")
-    replay.run(polls.measure_throughput(replay.stream, output, RunLog(spark, f"{replay.folder}/log")))
+    with RunLog(spark, f"{replay.folder}/log").run("stream_throughput", {"output": output.folder}) as run:
+        replay.run(polls.measure_throughput(replay.stream, output, run))
     return polls.read_throughput(output)
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkrisk.jobs.scoring import answer_requests
 from sparkrisk.operators import service
 from sparkrisk.operators.scoring import score
 from sparkrisk.plans.inputs import request_log
+from sparkrisk.scratch import store
 from sparkrisk.sources.keyed_table import KeyedTable
 from sparkrisk.sources.models import ModelStore
 from sparkrisk.sources.tables import read_table
@@ -17,10 +19,9 @@ from sparkrisk.streaming.runner import Replay
 ALERT_THRESHOLD = 100
 
 
-def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
     """Answer every request with the model in service; a bad request gets an error instead of failing the job."""
-    answered = score(service.parse_requests(request_log(spark, data_dir)), ModelStore(spark, data_dir).in_service())
-    return answered.selectExpr("request_id", "valid", *service.REQUEST_FIELDS, "prediction AS pred", "error")
+    return answer_requests(request_log(spark, data_dir), ModelStore(spark, data_dir).in_service(model_id))
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,13 @@ def alert_episodes(spark: SparkSession, data_dir: str, threshold: int = ALERT_TH
     return service.episodes(service.alert_counters(service.valid_requests(request_log(spark, data_dir))), threshold)
 
 
+def alerts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that one of the alert rules fired on a process, with the request that set it off."""
+    answered = score(service.valid_requests(request_log(spark, data_dir)), ModelStore(spark, data_dir).in_service())
+    answered = store(answered.select("pod", "request_id", "received_at", "terminal_id", "prediction"))
+    return service.fired_alerts(answered, read_table(spark, data_dir, "alert_rules"))
+
+
 def stream_service_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both counters of each process, kept current from the requests in the order in which they were logged."""
     replay = Replay(read_table(spark, data_dir, "scoring_requests"), "request_id")

@@ -57,6 +57,16 @@ SELECT pod, received_at AS fired_at, resolved_at, max(alert_counter) OVER (PARTI
 FROM looking_ahead QUALIFY alert_counter = 100
 """
 
+FIRED_RULES = f"""
+WITH counters AS (
+    SELECT c.*, pred, count(*) FILTER (pred = 0) OVER (PARTITION BY c.pod ORDER BY c.received_at, request_id) AS zeros
+    FROM ({ALERT_COUNTERS}) c JOIN ({ANSWERED_REQUESTS}) USING (request_id)
+)
+SELECT alert_rules.*, pod, request_id, received_at AS fired_at FROM counters, alert_rules
+WHERE counter_name = 'alert_counter' AND NOT is_reset AND alert_counter = threshold
+    OR counter_name = 'zero_answered' AND pred = 0 AND zeros = threshold
+"""
+
 FINAL_COUNTERS = f"""
 SELECT c.pod, count(*) AS n_answers, count(*) FILTER (pred = 0) AS zero_total,
     max(c.received_at) FILTER (is_reset) AS last_reset_at,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkrisk.frames import local_frame
@@ -13,6 +15,7 @@ from sparkrisk.jobs.training import (
     fit_to_all,
     train_and_promote,
 )
+from sparkrisk.jobs.tuning import cross_validate, grid
 from sparkrisk.operators import sampling
 from sparkrisk.operators.cleaning import narrow_for_training
 from sparkrisk.operators.fraud_model import FitSettings, scaled_coefficients, with_probability
@@ -22,7 +25,8 @@ from sparkrisk.operators.service import valid_requests
 from sparkrisk.plans.inputs import archived_lines, request_log, usable_history
 from sparkrisk.scratch import scratch_folder
 from sparkrisk.sources.models import ModelStore
-from sparkrisk.sources.tables import read_table, table_path
+from sparkrisk.sources.run_log import RunLog
+from sparkrisk.sources.tables import read_table
 
 QUICK_RUN_ROWS = 20_000
 
@@ -96,6 +100,18 @@ def save_reload_and_serve_model(spark: SparkSession, data_dir: str) -> DataFrame
 
 def train_and_promote_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the stored history, and promote the model if it beats the best logged run significantly."""
-    folder = scratch_folder(spark, "training")
-    history, past_metrics = table_path(data_dir, "card_transactions"), read_table(spark, data_dir, "run_metrics")
-    return train_and_promote(spark, history, f"{folder}/models", f"{folder}/log", past_metrics)
+    history, past_metrics = read_table(spark, data_dir, "card_transactions"), read_table(spark, data_dir, "run_metrics")
+    models, log = ModelStore(spark, scratch_folder(spark, "models")), RunLog(spark, scratch_folder(spark, "log"))
+    return train_and_promote(history, models, log, past_metrics).drop("run_id")
+
+
+def tune_fraud_model(
+    spark: SparkSession,
+    data_dir: str,
+    reg_params: Sequence[float] = (0.01, 0.2),
+    elastic_nets: Sequence[float] = (0.0, 0.8),
+    log_folder: str | None = None,
+) -> DataFrame:
+    """The cross-validated ROC areas of every penalty and elastic-net mix, with the winner marked and logged."""
+    log = RunLog(spark, log_folder or scratch_folder(spark, "log"))
+    return cross_validate(read_table(spark, data_dir, "card_transactions"), grid(reg_params, elastic_nets), log)

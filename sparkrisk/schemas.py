@@ -52,4 +52,5 @@ SCHEMAS = {
         "ended_at timestamp, params array<struct<param_key: string, param_value: string>>"
     ),
     "run_metrics": "run_id bigint, metric_key string, metric_value double, metric_step bigint, logged_at timestamp",
+    "alert_rules": "rule_id bigint, counter_name string, threshold bigint",
 }

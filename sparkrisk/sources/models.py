@@ -1,4 +1,4 @@
-"""Saved fraud models: a table of linear weights, and the fitted Spark ML pipelines behind them."""
+"""Saved fraud models: a table of linear weights, the choice among them, and the fitted Spark ML pipelines."""
 
 from __future__ import annotations
 
@@ -9,40 +9,55 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.files import FileSystem
-from sparkrisk.frames import at_most, local_frame, measure
-from sparkrisk.operators.risk import SHORT_NAMES
-from sparkrisk.operators.scoring import LinearModel
+from sparkrisk.files import FileSystem, count_from_zero
+from sparkrisk.frames import local_frame, measure
+from sparkrisk.operators.scoring import WEIGHT_COLUMNS, LinearModel
 from sparkrisk.schemas import SCHEMAS
 from sparkrisk.sources.tables import read_table, table_path
 
-# Weights become literals in the plan, so the number of models that are evaluated together has to be bounded.
-MAX_MODELS = 1_000
-
 
 @dataclass(frozen=True)
 class ModelStore:
-    """A folder with the table ``saved_models``, whose highest ``model_id`` is in service, and named pipelines."""
+    """A folder with the table ``saved_models`` and with named pipelines. No model is ever removed.
+
+    The model in service is the one that was chosen last, or without any choice that with the highest id.
+    """
 
     spark: SparkSession
     folder: str
 
-    def in_service(self) -> LinearModel:
-        newest = self._table().orderBy(F.desc("model_id")).first()
-        if newest is None:
-            raise LookupError(f"No model has been published in {self.folder}")
-        return _as_model(newest)
+    def table(self) -> DataFrame:
+        """Every published model."""
+        if self._files.exists(table_path(self.folder, "saved_models")):
+            return read_table(self.spark, self.folder, "saved_models")
+        return local_frame(self.spark, [], SCHEMAS["saved_models"])
+
+    def in_service(self, model_id: int | None = None) -> LinearModel:
+        """The model to score with: that of ``model_id`` if one is given. An unknown id is an error."""
+        row = self._find(model_id)
+        return LinearModel(row.intercept, tuple(row[name] for name in WEIGHT_COLUMNS))
+
+    def id_in_service(self, model_id: int | None = None) -> int:
+        """The id of the model that ``in_service`` returns."""
+        return self._find(model_id).model_id
 
-    def all_models(self) -> dict[int, LinearModel]:
-        """Every published model by its id."""
-        return {row.model_id: _as_model(row) for row in at_most(self._table(), MAX_MODELS, "saved models")}
+    def choose(self, model_id: int) -> None:
+        """Put a published model into service, as for a rollback. An unknown id leaves the choice as it was."""
+        choice = {"model_id": self.id_in_service(model_id), "chosen_at": datetime.now(timezone.utc).isoformat()}
+        self._files.write_json(self._choice_path(self._count_choices()), choice)
 
-    def publish(self, model: LinearModel) -> int:
-        """Put a model into service under the next id, and return that id."""
-        model_id = measure(self._table(), next_id="coalesce(max(model_id), 0) + 1")["next_id"]
+    def next_id(self) -> int:
+        """The id that ``publish`` will give next."""
+        return measure(self.table(), next_id="coalesce(max(model_id), 0) + 1")["next_id"]
+
+    def publish(self, model: LinearModel, model_id: int | None = None) -> int:
+        """Put a new model into service, by default under the next id, and return its id."""
+        model_id = self.next_id() if model_id is None else model_id
         row = (model_id, datetime.now(timezone.utc), model.intercept, *model.weights)
         published = local_frame(self.spark, [row], SCHEMAS["saved_models"])
         published.write.mode("append").parquet(table_path(self.folder, "saved_models"))
+        if self._count_choices():
+            self.choose(model_id)
         return model_id
 
     def save_pipeline(self, name: str, pipeline: PipelineModel) -> None:
@@ -52,11 +67,22 @@ class ModelStore:
     def load_pipeline(self, name: str) -> PipelineModel:
         return PipelineModel.load(f"{self.folder}/pipelines/{name}")
 
-    def _table(self) -> DataFrame:
-        if FileSystem(self.spark, self.folder).exists(table_path(self.folder, "saved_models")):
-            return read_table(self.spark, self.folder, "saved_models")
-        return local_frame(self.spark, [], SCHEMAS["saved_models"])
-
-
-def _as_model(row: Row) -> LinearModel:
-    return LinearModel(row.intercept, tuple(row[f"w_{name}"] for name in SHORT_NAMES.values()))
+    @property
+    def _files(self) -> FileSystem:
+        return FileSystem(self.spark, self.folder)
+
+    def _find(self, model_id: int | None) -> Row:
+        if model_id is None and (n_choices := self._count_choices()):
+            model_id = self._files.read_json(self._choice_path(n_choices - 1))["model_id"]
+        candidates = self.table() if model_id is None else self.table().where(F.col("model_id") == model_id)
+        row = candidates.orderBy(F.desc("model_id")).first()
+        if row is None:
+            wanted = "model" if model_id is None else f"model {model_id}"
+            raise LookupError(f"No {wanted} has been published in {self.folder}")
+        return row
+
+    def _count_choices(self) -> int:
+        return count_from_zero(lambda number: self._files.exists(self._choice_path(number)))
+
+    def _choice_path(self, number: int) -> str:
+        return f"{self.folder}/choices/{number}.json"

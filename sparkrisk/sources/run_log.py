@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import time
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrisk.frames import local_frame, time_span
+from sparkrisk.operators.experiments import param
 from sparkrisk.operators.joins import Lookup
+from sparkrisk.operators.rows import keep_greatest
 from sparkrisk.schemas import SCHEMAS
 from sparkrisk.sources.batch_log import BatchLog, fresh_id, stable_id
 
 METRIC_COLUMNS = ["run_id", "metric_key", "metric_value", "metric_step", "logged_at"]
 
+# A stream's values are written in groups, this far apart, so that its batches don't each add a folder to the log.
+_SECONDS_BETWEEN_WRITES = 300
+
 
 class RunLog:
     """Both tables only grow. Each write goes to a folder of its own and appears whole or not at all."""
@@ -25,7 +32,29 @@ class RunLog:
         self._metrics = BatchLog(spark, f"{folder}/metrics")
 
     def runs(self) -> DataFrame:
-        return self._runs.read(empty_schema=SCHEMAS["model_runs"]).drop("batch")
+        """Every run in its last logged state. A run only ever gains parameters, and has an end once it is over."""
+        states = self._runs.read(empty_schema=SCHEMAS["model_runs"]).withColumn("n_params", F.size("params"))
+        return keep_greatest(states.drop("batch"), ["run_id"], ["ended_at", "n_params"]).drop("n_params")
+
+    def run_that_made(self, model_id: int) -> int | None:
+        """The id of the last run that published a model under this id, if the log has it."""
+        made = param("published_model_id") == str(model_id)
+        found = self.runs().where(made).where("run_status != 'FAILED'").orderBy(F.desc("started_at")).first()
+        return found and found.run_id
+
+    @contextmanager
+    def run(self, experiment: str, params: Mapping[str, object]) -> Iterator[Run]:
+        """Log the block as a run: RUNNING before it starts, then FINISHED, or FAILED with the parameter ``error``.
+
+        A failure still reaches the caller.
+        """
+        run = Run(self, experiment, params)
+        try:
+            yield run
+        except BaseException as error:
+            run.close("FAILED", error=f"{type(error).__name__}: {error}")
+            raise
+        run.close("FINISHED")
 
     def metrics(self) -> DataFrame:
         return self._metrics.read(empty_schema=SCHEMAS["run_metrics"]).drop("batch")
@@ -48,15 +77,9 @@ class RunLog:
         known = self._run_lookup().join_to(metrics.select(METRIC_COLUMNS), "left_semi")
         self._metrics.write(known.distinct().join(rivals, METRIC_COLUMNS, "left_anti"), fresh_id())
 
-    def log_run(
-        self, run_id: int, experiment: str, params: Mapping[str, object], started_at: datetime | None = None
-    ) -> None:
-        """Record one run: as finished now if ``started_at`` is given, else as running. Repeating it adds nothing."""
-        now = datetime.now(timezone.utc)
-        status, times = ("FINISHED", (started_at, now)) if started_at else ("RUNNING", (now, None))
-        entries = [{"param_key": key, "param_value": str(value)} for key, value in params.items()]
-        row = (run_id, stable_id(experiment), experiment, status, *times, entries)
-        self._runs.write(local_frame(self.spark, [row], SCHEMAS["model_runs"]), run_id)
+    def log_state(self, state: Sequence) -> None:
+        """Record a row of the run table, which takes the place of the run's earlier ones."""
+        self._runs.write(local_frame(self.spark, [state], SCHEMAS["model_runs"]), fresh_id())
 
     def log_values(self, run_id: int, histories: Mapping[str, Sequence[float | None]]) -> None:
         """Record a few values per key for one run, numbered from step 0. Undefined values are left out."""
@@ -102,3 +125,45 @@ class RunLog:
     def _run_lookup(self) -> Lookup:
         experiments = self.runs().select("run_id", "experiment_id")
         return Lookup.of_at_most(experiments.count(), experiments, ["run_id"])
+
+
+class Run:
+    """A run that is under way; see ``RunLog.run``."""
+
+    def __init__(self, log: RunLog, experiment: str, params: Mapping[str, object]):
+        self.log, self.run_id = log, fresh_id()
+        self._experiment, self._started_at, self._params = experiment, datetime.now(timezone.utc), {}
+        self._steps, self._written_at = [], time.monotonic()
+        self.log_params(**params)
+
+    def log_params(self, **params: object) -> None:
+        """Record more parameters now. Those that are None are left out."""
+        self._log_state("RUNNING", None, params)
+
+    def add_input(self, n_rows: int) -> None:
+        """Count rows into the parameter ``n_input``, which is recorded with the run's next state."""
+        self._params["n_input"] = self._params.get("n_input", 0) + n_rows
+
+    def log_values(self, histories: Mapping[str, Sequence[float | None]]) -> None:
+        self.log.log_values(self.run_id, histories)
+
+    def log_step(self, key: str, step: int, value: float) -> None:
+        """Record one value of a long history, within a few minutes or when the run is closed."""
+        self._steps.append((self.run_id, key, value, step, datetime.now(timezone.utc)))
+        if time.monotonic() - self._written_at >= _SECONDS_BETWEEN_WRITES:
+            self._write_steps()
+
+    def close(self, status: str, **params: object) -> None:
+        self._write_steps()
+        self._log_state(status, datetime.now(timezone.utc), params)
+
+    def _write_steps(self) -> None:
+        if self._steps:
+            self.log.log_once(local_frame(self.log.spark, self._steps, SCHEMAS["run_metrics"]).coalesce(1), fresh_id())
+        self._steps, self._written_at = [], time.monotonic()
+
+    def _log_state(self, status: str, ended_at: datetime | None, params: Mapping[str, object]) -> None:
+        self._params |= {key: value for key, value in params.items() if value is not None}
+        entries = [{"param_key": key, "param_value": str(value)} for key, value in self._params.items()]
+        named = self.run_id, stable_id(self._experiment), self._experiment
+        self.log.log_state((*named, status, self._started_at, ended_at, entries))

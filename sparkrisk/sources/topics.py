@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,8 @@ class KafkaTopic:
     settings: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_messages_per_batch: int = MESSAGES_PER_BATCH
 
+    delivers_whole_polls: ClassVar[bool] = True
+
     def source_options(self) -> dict[str, str]:
         """Start from the earliest message, and wait up to three seconds for a batch to fill a little."""
         return {
@@ -58,6 +61,8 @@ class FolderTopic:
 
     path: str
 
+    delivers_whole_polls: ClassVar[bool] = False
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         reader = configure(spark).readStream.schema(SCHEMAS["tx_messages"])
         return reader.option("maxBytesPerTrigger", bytes_per_batch(spark)).parquet(self.path)

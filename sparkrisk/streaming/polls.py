@@ -1,4 +1,4 @@
-"""Streams whose unit of work is the poll: the set of messages that the broker delivered together.
+"""Streams that count by poll: the set of messages that the broker delivered together.
 
 A batch usually holds whole polls. If one is cut in two, its earlier messages are fetched from a journal and the
 poll's result is corrected, so the outcome is the same however the stream is cut.
@@ -14,31 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sparkrisk.frames import local_frame
 from sparkrisk.functions.numeric import double
-from sparkrisk.operators.cleaning import repair
-from sparkrisk.operators.joins import Lookup, lookup_join
-from sparkrisk.operators.risk import PERCENT, count_frauds, merge_counts, narrow_percent, risk_from_counts, with_hour
+from sparkrisk.operators.joins import lookup_join
+from sparkrisk.operators.risk import count_frauds, merge_counts
 from sparkrisk.operators.rows import keep_least
-from sparkrisk.operators.scoring import LinearModel, score
-from sparkrisk.operators.wire import JSON_KEYS, as_keyed_json, parse_messages, well_formed
+from sparkrisk.operators.wire import parse_messages, well_formed
 from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
 from sparkrisk.scratch import checkpoint
 from sparkrisk.sources.batch_log import BatchLog, running_stream, stable_id
 from sparkrisk.sources.keyed_table import KeyedTable
-from sparkrisk.sources.run_log import RunLog
-from sparkrisk.sources.topics import Topic
+from sparkrisk.sources.run_log import Run
 from sparkrisk.streaming.journal import Journal
 
 RATE_KEY = "transactions_per_second"
 
-PREDICTION_FIELDS = {
-    "poll_id": "bigint",
-    "message_id": "bigint",
-    **{name: TRANSACTION_FIELDS[name] for name in JSON_KEYS},
-    PERCENT: "float",
-    "prediction": "int",
-}
 _TALLIES = {"n_messages": "bigint", "n_well_formed": "bigint", "n_kept": "bigint", "seconds": "double"}
 
 
@@ -71,8 +60,12 @@ def for_each_poll_batch(messages: DataFrame, folder: str, process: Callable[[Pol
             earlier = lookup_join(earlier, arrived.select("poll_id").distinct(), ["poll_id"], "left_semi")
         process(PollBatch(batch_id, arrived, note["n_rows"], earlier, started))
 
-    parsed = parse_messages(messages).select("poll_id", "message_id", *TRANSACTION_FIELDS, "reason")
-    return parsed.writeStream.foreachBatch(admit)
+    return parse_polls(messages).writeStream.foreachBatch(admit)
+
+
+def parse_polls(messages: DataFrame) -> DataFrame:
+    """Every message's poll, id and transaction fields, and the ``reason`` if it isn't well-formed."""
+    return parse_messages(messages).select("poll_id", "message_id", *TRANSACTION_FIELDS, "reason")
 
 
 def first_per_poll(parsed: DataFrame) -> DataFrame:
@@ -80,41 +73,6 @@ def first_per_poll(parsed: DataFrame) -> DataFrame:
     return keep_least(well_formed(parsed), ["poll_id", "transaction_id"], ["message_id"])
 
 
-def score_polls(
-    messages: DataFrame, model: LinearModel, output: BatchLog, run_log: RunLog, topic: Topic | None = None
-) -> DataStreamWriter:
-    """Clean each poll, take terminal risk from the poll itself, predict, and log the rate of every batch.
-
-    Predictions go to ``output`` exactly once, for ``read_predictions``, and to ``topic`` at least once.
-    """
-    log_rates = _rate_logger(run_log, "stream_scoring", output)
-
-    def process(batch: PollBatch) -> None:
-        keys, is_revision = ["poll_id", "terminal_id"], batch.earlier is not None
-        n_messages = batch.whole_polls().count() if is_revision else batch.n_arrived
-        # Spark would add this filter to the counts alone, and then couldn't share one shuffle between both uses.
-        kept = repair(first_per_poll(batch.whole_polls().where("poll_id IS NOT NULL")))
-        risk = Lookup.of_at_most(n_messages, risk_from_counts(count_frauds(kept, keys)), keys, "cnt_transactions")
-        predictions = narrow_percent(score(with_hour(risk.join_to(kept)), model)).selectExpr(*PREDICTION_FIELDS)
-        output.write(predictions, batch.batch_id, {"is_revision": is_revision})
-        if topic is not None:
-            topic.send(as_keyed_json(output.read([batch.batch_id]).drop("batch"), "transaction_id"), batch.batch_id)
-        rate = (batch.batch_id, batch.n_arrived / batch.seconds_so_far())
-        log_rates(local_frame(output.spark, [rate], "metric_step bigint, metric_value double"), batch.batch_id)
-
-    return for_each_poll_batch(messages, output.folder, process)
-
-
-def read_predictions(output: BatchLog) -> DataFrame:
-    """The result of ``score_polls``. A poll that was scored again counts as of its last scoring."""
-    numbers = output.numbers()
-    predictions = output.read(numbers, ddl(PREDICTION_FIELDS))
-    if revisions := [number for number in numbers if output.note(number)["is_revision"]]:
-        last_scored = output.read(revisions).groupBy("poll_id").agg(F.max("batch").alias("last_batch"))
-        predictions = lookup_join(predictions, last_scored, ["poll_id"]).where("batch = coalesce(last_batch, batch)")
-    return predictions.select(*PREDICTION_FIELDS)
-
-
 def track_terminal_risk(messages: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep each terminal's counts and fraud percent over all polls, publishing the changed terminals per batch."""
 
@@ -128,19 +86,24 @@ def track_terminal_risk(messages: DataFrame, table: KeyedTable) -> DataStreamWri
     return for_each_poll_batch(messages, table.folder, process)
 
 
-def measure_throughput(messages: DataFrame, output: BatchLog, run_log: RunLog) -> DataStreamWriter:
+def measure_throughput(messages: DataFrame, output: BatchLog, run: Run) -> DataStreamWriter:
     """Time the parsing and deduplication of each poll, and log its rate while the stream runs.
 
     Polls that share a batch divide its time in proportion to their messages.
     """
-    log_rates = _rate_logger(run_log, "stream_throughput", output)
 
     def process(batch: PollBatch) -> None:
         tallies = checkpoint(_tally(batch))
         per_message = double(batch.seconds_so_far() / max(batch.n_arrived, 1))
         output.write(tallies.selectExpr("*", f"n_messages * {per_message} AS seconds"), batch.batch_id)
-        timed = output.read([batch.batch_id])
-        log_rates(timed.selectExpr("poll_id AS metric_step", "n_messages / seconds AS metric_value"), batch.batch_id)
+        rates = output.read([batch.batch_id]).selectExpr(
+            f"{run.run_id}L AS run_id",
+            f"'{RATE_KEY}' AS metric_key",
+            "n_messages / seconds AS metric_value",
+            "poll_id AS metric_step",
+            "now() AS logged_at",
+        )
+        run.log.log_once(rates, stable_id(running_stream(output.spark), batch.batch_id))
 
     return for_each_poll_batch(messages, output.folder, process)
 
@@ -165,15 +128,3 @@ def _tally(batch: PollBatch) -> DataFrame:
         F.expr("sum(if(id IS NULL, 0, arrivals)) AS n_well_formed"),
         F.expr("count_if(id IS NOT NULL AND is_first) AS n_kept"),
     )
-
-
-def _rate_logger(run_log: RunLog, experiment: str, output: BatchLog) -> Callable[[DataFrame, int], None]:
-    """Open the stream's run, which is the same after a restart, and return what logs a batch's rates once."""
-    run_id = stable_id(experiment, output.folder)
-    run_log.log_run(run_id, experiment, {"output": output.folder})
-
-    def log_rates(rates: DataFrame, batch_id: int) -> None:
-        metrics = rates.selectExpr("*", f"{run_id}L AS run_id", f"'{RATE_KEY}' AS metric_key", "now() AS logged_at")
-        run_log.log_once(metrics, stable_id(running_stream(run_log.spark), batch_id))
-
-    return log_rates
