@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparkrisk.schemas import SCHEMAS
+from sparkrisk.schemas import SCHEMAS, ddl
 from sparkrisk.sources.tables import table_path
 
 
@@ -50,6 +50,11 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
         assert got == wanted or all(_close(*pair, tolerance) for pair in zip(got, wanted)), f"{got} != {wanted}"
 
 
+def types_of(rows: DataFrame) -> str:
+    """The columns with their types."""
+    return ddl(dict(rows.dtypes))
+
+
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:
@@ -57,11 +62,17 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
-def assert_scalable_plan(rows: DataFrame) -> None:
-    """The plan pairs no rows without a key, sends none through Python, and has no window over all rows."""
-    plan = plan_of(rows)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas") if node in plan]
-    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+def assert_scalable(plans: Sequence[str]) -> None:
+    """No plan pairs rows without a key, sends them through Python, or has a window over all rows."""
+    assert plans
+    for plan in plans:
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan), plan
+        assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+
+
+def count_scans(plans: Sequence[str], table: str) -> int:
+    """How often the plans read the named input table."""
+    return len(re.findall(rf"FileScan .*/{table}\.parquet", "\n".join(plans)))
 
 
 def largest_task_share(rows: DataFrame) -> float:

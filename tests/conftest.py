@@ -4,9 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sparkrisk.session import MAX_BROADCAST_BYTES, ROWS_PER_SLICE, build_session
 from tests import odd_tables
+from tests.compare import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -56,14 +59,42 @@ def any_size(request):
         request.getfixturevalue("as_if_huge")
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The plans of everything that a test writes, checkpoints or fetches, in jobs and in the batches of streams."""
+    seen, frame_type = [], type(spark.range(0))
+
+    def record(owner: type, name: str) -> None:
+        action = getattr(owner, name)
+
+        def recorded(self, *arguments, **options):
+            seen.append(plan_of(self if owner is frame_type else self._df))
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        record(frame_type, name)
+    for name in ("parquet", "text", "csv"):
+        record(DataFrameWriter, name)
+    return seen
+
+
+@pytest.fixture(scope="session")
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
-def tiny() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def tiny(samples) -> str:
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def small() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small(samples) -> str:
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -93,6 +93,15 @@ def all_tables(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "model_runs": model_runs(random),
         "run_metrics": run_metrics(random),
+        "alert_rules": [
+            (1, "alert_counter", 3),
+            (2, "alert_counter", 3),
+            (3, "zero_answered", 2),
+            (4, "Alert_Counter", 1),
+            (5, "alert_counter", 0),
+            (6, "zero_answered", None),
+            (7, None, 1),
+        ],
     }
 
 

@@ -26,7 +26,9 @@ from sparkrisk.plans import (
     transactions,
     transactions_sql,
 )
-from tests.compare import assert_same_rows, assert_scalable_plan, duck
+from sparkrisk.scratch import store
+from tests.compare import assert_same_rows, assert_scalable, duck, types_of
+from tests.result_types import RESULT_TYPES
 
 STATEMENTS = {
     day_files.read_day_files: day_files_sql.TYPED_LINES,
@@ -48,6 +50,7 @@ STATEMENTS = {
     training.scale_features: training_sql.SCALED_FEATURES,
     training.training_set_from_day_files: training_sql.TRAINING_SET,
     evaluation.score_transactions: evaluation_sql.SCORED_TRANSACTIONS,
+    evaluation.roll_back_model: evaluation_sql.REVERSED_DECISIONS,
     evaluation.confusion_metrics: evaluation_sql.CONFUSION_METRICS,
     evaluation.roc_auc: evaluation_sql.ROC_AREAS,
     evaluation.threshold_within_reject_limit: evaluation_sql.BEST_THRESHOLDS,
@@ -65,6 +68,7 @@ STATEMENTS = {
     features.feature_coverage: features_sql.FEATURE_COVERAGE,
     features.latest_features: features_sql.UNEXPIRED_FEATURES,
     features.serve_feature_service: features_sql.SERVED_FEATURES,
+    features.serve_from_online_table: features_sql.SERVED_ONLINE,
     features.materialize_online_features: features_sql.ONLINE_TABLE,
     features.stream_online_features: features_sql.NEWEST_FEATURES,
     quality.load_hourly_files: quality_sql.HOURLY_READINGS,
@@ -92,6 +96,7 @@ STATEMENTS = {
     service.zero_answers: service_sql.ZERO_ANSWERS,
     service.count_since_reset: service_sql.ALERT_COUNTERS,
     service.alert_episodes: service_sql.ALERTS_FROM_100,
+    service.alerts_by_rule: service_sql.FIRED_RULES,
     service.stream_service_counters: service_sql.FINAL_COUNTERS,
     messages.stream_parse_messages: messages_sql.PARSED_MESSAGES,
     messages.stream_rejected_messages: messages_sql.REJECTED_MESSAGES,
@@ -127,10 +132,17 @@ SIZE_DEPENDENT = [
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
+def test_query_matches_its_sql(spark, data_dir, plans, query):
     result = query(spark, data_dir)
+    assert types_of(result) == RESULT_TYPES[query.__name__]
     assert_same_rows(result, duck(data_dir, STATEMENTS[query]))
-    assert_scalable_plan(result)
+    assert_scalable(plans)
+
+
+def test_a_cross_join_is_noticed_even_behind_a_stored_result(spark, plans):
+    store(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        assert_scalable(plans)
 
 
 @pytest.mark.parametrize(

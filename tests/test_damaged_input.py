@@ -7,6 +7,7 @@ from datetime import datetime
 from random import Random
 
 from sparkrisk.frames import local_frame
+from sparkrisk.functions.json_members import first_tokens
 from sparkrisk.operators.cleaning import parse_lines
 from sparkrisk.operators.service import REQUEST_FIELDS, parse_requests
 from sparkrisk.operators.wire import JSON_KEYS, parse_messages
@@ -97,3 +98,32 @@ def test_requests(spark):
     for body, (_, valid, *found, _) in zip(bodies, rows_of(parse_requests(requests)), strict=True):
         values = [read_field((read_object(body) or {}).get(key), sql_type) for key, sql_type in REQUEST_FIELDS.items()]
         assert (valid, found) == ((False, [None] * 4) if None in values else (True, values)), body
+
+
+def test_the_second_reading_alone(spark):
+    texts = damaged(MESSAGE, '{"a": [1, {"tx_amount": [[], {}]}, "]"], "tx_amount": {"b": null}, "c": -0.5e+3}')
+    rows = local_frame(spark, zip(texts), "text string").selectExpr("text", first_tokens("text", ["tx_amount"]))
+    for text, found in rows.collect():
+        members = read_object(text)
+        assert (found is None) == (members is None), text
+        if members and isinstance(members.get("tx_amount"), Number):
+            assert found == [members["tx_amount"]], text
+
+
+def test_values_that_are_never_used_may_be_beyond_sparks_parser(spark):
+    fields = (17, datetime(2024, 2, 29, 23, 59, 50), -3, 8, 120.5, 86_400, 1, None, None)
+    expected = {
+        '"tx_amount":{"a":1,"a":2},"tx_\\u0061mount":5': (*fields[:4], 5.0, *fields[5:]),
+        '"tx_amount":{"a":1,"a":2}': "bad_field",
+        f'"other":{"9" * 1200}': fields,
+        f'"customer_id":{"9" * 1200}': "bad_field",
+        f'"other":{"[" * 1100}{"]" * 1100},"terminal_id":null': (*fields[:3], 0, *fields[4:]),
+        f'"other":{"[" * 1100}{"]" * 1099}': "bad_json",
+    }
+    payloads = [(number, f"{MESSAGE[:-1]},{member}}}".encode()) for number, member in enumerate(expected)]
+    parsed = rows_of(parse_messages(local_frame(spark, payloads, "id int, msg_value binary")))
+    assert [row[-1] or row[3:-1] for row in parsed] == list(expected.values())
+
+    body = f'{REQUEST[:-1]},"other":{"9" * 1200},"tx_amount":"2.5"}}'
+    requests = local_frame(spark, [(body,)], "request_body string")
+    assert rows_of(parse_requests(requests)) == [(True, 13, 7.0, 2.5, 0.25, None)]

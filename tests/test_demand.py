@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkrisk.functions.draws import uniform
+from sparkrisk.operators.demand_model import ForestSettings, complete_readings, fit_forest, predict
 from sparkrisk.operators.regression import exact_percentiles
 from sparkrisk.operators.sketches import ACCURACY
 from sparkrisk.plans import demand, quality, quality_sql
+from sparkrisk.plans.inputs import readings
 from sparkrisk.sources.run_log import RunLog
-from tests.compare import assert_same_rows, duck, rows_of
+from tests.compare import assert_same_rows, count_scans, duck, rows_of
 from tests.odd_tables import NAN, write_tables
 
 WEEKS = [
@@ -23,6 +25,17 @@ WEEKS = [
     (3, datetime(2012, 1, 1), datetime(2012, 1, 2)),
 ]
 
+# Each section's single report, and its number of keys besides the period.
+SECTIONS = {
+    "regression_quality": (quality_sql.PERIOD_QUALITY, 0),
+    "error_over_time": (quality_sql.HOURLY_ERRORS, 1),
+    "error_histogram": (quality_sql.ERROR_HISTOGRAM, 1),
+    "error_normality": (quality_sql.ERROR_PERCENTILES, 1),
+    "error_groups": (quality_sql.ERROR_GROUPS, 1),
+    "error_bias_table": (quality_sql.ERROR_BIAS, 1),
+    "predicted_vs_actual": (quality_sql.SCATTER_GRID, 2),
+}
+
 
 @pytest.fixture(scope="module")
 def series() -> list[tuple]:
@@ -43,6 +56,17 @@ def rentals(spark, tmp_path_factory, series) -> str:
     return write_tables(tmp_path_factory.mktemp("rentals"), rental_hours=series, monitor_batches=WEEKS)
 
 
+def numbers_of_sections(tables: str, separator: str, no_subject: str | None) -> dict[tuple, float]:
+    """Every figure of the single reports, by period, section, subject and metric."""
+    numbers = {}
+    for section, (sql, n_keys) in SECTIONS.items():
+        for row in duck(tables, sql).to_pylist():
+            period, *subject = list(row.values())[: n_keys + 1]
+            for metric, value in list(row.items())[n_keys + 1 :]:
+                numbers[period, section, separator.join(map(str, subject)) or no_subject, metric] = value
+    return numbers
+
+
 def rmse(rows: pd.DataFrame) -> float:
     return math.sqrt(((rows.prediction - rows.cnt) ** 2).mean())
 
@@ -55,8 +79,28 @@ class TestForest:
         assert len(sides["test"]) == pytest.approx(0.3 * len(rows), abs=4 * math.sqrt(0.21 * len(rows)))
         assert rmse(sides["test"]) < 0.2 * sides["test"].cnt.std()
         assert rows.prediction.between(sides["train"].cnt.min(), sides["train"].cnt.max()).all()
-        report = dict(spark.read.parquet(str(tmp_path / "report")).select("side", "rmse").collect())
-        assert report == pytest.approx({side: rmse(part) for side, part in sides.items()})
+        report = spark.read.parquet(str(tmp_path / "report"))
+        errors = dict(report.where("metric = 'rmse'").select("period", "value").collect())
+        assert errors == pytest.approx({side: rmse(part) for side, part in sides.items()})
+        assert report.select("period", "section").distinct().count() == 2 * (len(SECTIONS) + 1)
+
+    def test_the_forest_is_the_same_under_any_number_of_shuffle_partitions(self, spark, rentals, setting):
+        sample = complete_readings(readings(spark, rentals))
+        many = sample.selectExpr("* EXCEPT (reading_id)", "explode(sequence(reading_id, 30000, 1500)) AS reading_id")
+        predictions = []
+        for partitions in (2, 8):
+            setting("spark.sql.shuffle.partitions", partitions)
+            predictions.append(rows_of(predict(sample, fit_forest(many, ForestSettings(trees=3, max_depth=3)))))
+        assert predictions[0] == predictions[1]
+
+    def test_the_reports_from_text_files_describe_their_own_predictions(self, spark, tmp_path, rentals, series):
+        rows = demand.demand_reports_from_hourly_files(spark, rentals).collect()
+        assert len({row[:5] for row in rows}) == len(rows)
+        assert {row.period for row in rows if row.report == "validation"} == {"train", "test"}
+        report = {row[1:5]: row.value for row in rows if row.report == "production"}
+        forecasts = {int(key[2]): report.pop(key) for key in list(report) if key[1] == "predictions"}
+        tables = write_tables(tmp_path, rental_hours=[(*row[:-1], forecasts.get(row[0])) for row in series])
+        assert report == pytest.approx(numbers_of_sections(tables, ",", "all"))
 
     def test_only_the_reference_periods_features_and_targets_shape_the_forest(self, spark, tmp_path, rentals, series):
         predicted = demand.train_demand_model(spark, rentals)
@@ -91,8 +135,20 @@ class TestMonitoring:
             expected = dict(zip(["me", "mae", "drift_share"], result[2:5])) if result[1] else {}
             assert dict(logged.select("metric_key", "metric_value").collect()) == expected
 
-    def test_the_report_has_every_section_for_every_batch(self, spark, tiny):
+    def test_any_number_of_batches_takes_the_same_number_of_scans(self, spark, tmp_path, series, plans):
+        hours = [datetime(2011, 1, 29) + timedelta(hours=number) for number in range(10_001)]
+        results, scans = [], []
+        for count in (3, len(hours)):
+            batches = [(number, hour, hour) for number, hour in enumerate(hours[:count])]
+            tables = write_tables(tmp_path / str(count), rental_hours=series[668:680], monitor_batches=batches)
+            plans.clear()
+            results.append(rows_of(demand.monitor_logged_forecasts(spark, tables)))
+            scans.append(count_scans(plans, "rental_hours"))
+        assert (len(results[1]), results[1][:3], scans) == (len(hours), results[0], [3, 3])
+
+    def test_the_report_has_every_section_for_every_batch(self, spark, tiny, plans):
         report = demand.full_quality_and_drift_report(spark, tiny).toPandas()
+        assert count_scans(plans, "rental_hours") == 2
         assert not report.duplicated(["batch_id", "period", "section", "subject", "metric"]).any()
         assert report.groupby("batch_id").section.nunique().tolist() == [10, 10, 10]
         quality_rows = report[(report.section == "quality") & (report.period == "current")]
@@ -105,20 +161,9 @@ class TestMonitoring:
         month = [(1, datetime(2011, 1, 29), datetime(2011, 2, 28, 23))]
         tables = write_tables(tmp_path, rental_hours=within_days, monitor_batches=month)
         report = {row[1:5]: row.value for row in demand.full_quality_and_drift_report(spark, tables).collect()}
-        sections = {
-            "quality": (quality_sql.PERIOD_QUALITY, 0),
-            "error_over_time": (quality_sql.HOURLY_ERRORS, 1),
-            "error_histogram": (quality_sql.ERROR_HISTOGRAM, 1),
-            "error_normality": (quality_sql.ERROR_PERCENTILES, 1),
-            "error_groups": (quality_sql.ERROR_GROUPS, 1),
-            "error_bias": (quality_sql.ERROR_BIAS, 1),
-            "predicted_vs_actual": (quality_sql.SCATTER_GRID, 2),
-        }
-        for section, (sql, n_keys) in sections.items():
-            for row in duck(tables, sql).to_pylist():
-                period, *subject = list(row.values())[: n_keys + 1]
-                for metric, value in list(row.items())[n_keys + 1 :]:
-                    assert report[period, section, ":".join(map(str, subject)) or None, metric] == pytest.approx(value)
+        short_names = {"regression_quality": "quality", "error_bias_table": "error_bias"}
+        for (period, section, *rest), value in numbers_of_sections(tables, ":", None).items():
+            assert report[period, short_names.get(section, section), *rest] == pytest.approx(value)
         assert report[None, "column_drift", "mnth:chisquare", "drifted"] == 1
         assert report[None, "column_drift", "weekday:chisquare", "drifted"] == 0
         assert report[None, "dataset_drift", None, "n_tested"] == 12

@@ -11,13 +11,17 @@ from sparkrisk.frames import local_frame
 from sparkrisk.jobs.features import (
     CUSTOMER,
     DAILY_SALES,
+    RECENT_SALES,
     TAX,
+    backfill,
     export_source,
+    load_online,
     materialize,
     online_table,
     order_source,
     order_store,
     serve_and_log,
+    serve_online,
 )
 from sparkrisk.operators.feature_store import Entity, FeatureSource, FeatureStore, FeatureView, OnDemandView
 from sparkrisk.plans import features_sql
@@ -25,8 +29,8 @@ from sparkrisk.plans.features import SNAPSHOT_TIME, materialize_online_features
 from sparkrisk.sources.batch_log import BatchLog
 from sparkrisk.sources.tables import read_table
 from sparkrisk.sources.warehouse import SparkWarehouse
-from tests.compare import assert_same_rows, duck, rows_of
-from tests.odd_tables import MARCH, write_tables
+from tests.compare import assert_same_rows, count_scans, duck, rows_of
+from tests.odd_tables import MARCH, write_parquet, write_tables
 
 
 @pytest.fixture
@@ -121,13 +125,46 @@ def test_the_service_log_keeps_earlier_calls_and_only_the_served_features(spark,
 def test_materializing_continues_where_it_stopped(spark, tmp_path, orders, odd):
     steps = [MARCH, datetime(2024, 3, 30, 17), datetime(2024, 3, 30, 17), MARCH, datetime(2025, 1, 1)]
     for created_through in steps:
-        materialize(orders, online_table(spark, str(tmp_path)), created_through)
+        backfill(orders, online_table(spark, str(tmp_path)), created_through)
     table = online_table(spark, str(tmp_path))
     assert_same_rows(table.read(), duck(odd, features_sql.ONLINE_TABLE))
     assert table.latest_version() == 2
     assert min(rows_of(table.changes.read([2]).select("order_item_create_dt")))[0] > steps[1]
 
 
+def test_lines_count_however_late_their_file_comes(spark, tmp_path):
+    source, table = tmp_path / "source", online_table(spark, str(tmp_path / "online"))
+    source.mkdir()
+    deliveries = {
+        "first": [(1, 1, MARCH, MARCH + timedelta(days=9), 1, 1.0, "")],
+        "late [1] 100%": [
+            (2, 2, MARCH, None, 2, 1.0, ""),
+            (3, 3, MARCH, MARCH, 3, 1.0, ""),
+            (4, 1, MARCH, MARCH, 4, 1.0, ""),
+        ],
+    }
+    for name, lines in deliveries.items():
+        write_parquet(source / f"{name}.parquet", "order_items", lines)
+        for _ in range(2):
+            materialize(str(source), table)
+    assert rows_of(table.read().select("customer_id", "order_qty_cnt")) == [(1, 1), (2, 2), (3, 3)]
+    assert (table.latest_version(), table.changes.read([1]).count()) == (1, 3)
+
+
+def test_the_online_table_alone_serves_values_until_they_expire(spark, tmp_path, plans):
+    line, lookup = (1, 5, MARCH, None, 3, 10.0, ""), (1, 5, None, 0.5)
+    tables = write_tables(tmp_path, order_items=[line], feature_requests=[lookup])
+    table, requests = online_table(spark, str(tmp_path / "online")), read_table(spark, tables, "feature_requests")
+    load_online(read_table(spark, tables, "order_items"), table)
+    plans.clear()
+    expected = {3_600: (3, 5.0, 3, 10.0), 3_601: (3, 5.0, None, None), 86_401: (None,) * 4}
+    for seconds, features in expected.items():
+        served = serve_online(table, RECENT_SALES, requests, MARCH + timedelta(seconds=seconds), str(tmp_path / "log"))
+        assert served.first()[4:] == features
+    assert count_scans(plans, "order_items") == 0 < count_scans(plans, "feature_requests")
+    assert spark.read.parquet(str(tmp_path / "log" / RECENT_SALES.name)).count() == 3
+
+
 def test_a_backfill_copes_with_the_last_possible_creation_time(spark, tmp_path):
     lines = [(number, number, MARCH, datetime.max, 1, 1.0, "") for number in range(3)]
     assert materialize_online_features(spark, write_tables(tmp_path, order_items=lines)).count() == 3

@@ -7,13 +7,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from sparkrisk.frames import at_most, local_frame
+from sparkrisk.frames import local_frame
 from sparkrisk.operators.joins import Lookup, lookup_join
 from sparkrisk.operators.ordered import group_sum, max_before, running_max, running_sum, scan_in_order
-from sparkrisk.operators.rows import keep_greatest, thin_out_repeats
+from sparkrisk.operators.rows import keep_greatest
 from sparkrisk.plans import drift, evaluation, features, quality, transactions
 from sparkrisk.scratch import shared_folder, store
 from tests.compare import assert_same_rows, largest_task_share, plan_of
+from tests.odd_tables import MARCH, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -90,16 +91,11 @@ def test_one_row_per_key_is_chosen_before_the_shuffle(rows):
     assert plan.index("Exchange") < plan.index("partial_max")
 
 
-def test_thinning_keeps_every_key_and_few_copies_of_a_hot_one(spark):
-    thinned = thin_out_repeats(spark.range(3_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS key"), "key")
-    assert "Exchange" not in plan_of(thinned)
-    assert Counter(row.key for row in thinned.collect()) == {0: 2, **{key: 1 for key in range(3_000) if key % 3}}
-
-
-def test_a_table_of_settings_is_never_fetched_beyond_its_bound(spark):
-    assert len(at_most(spark.range(5), 5, "things")) == 5
-    with pytest.raises(ValueError, match="more than 5 things"):
-        at_most(spark.range(6), 5, "things")
+def test_any_number_of_models_is_judged(spark, tmp_path, any_size):
+    rows = [(key, MARCH, 1, 1, amount, 0, 0, label, 0) for key, (amount, label) in enumerate([(100.5, 0), (900.5, 1)])]
+    models = [(limit, MARCH, -float(limit), 0.0, 0.0, 1.0, 0.0) for limit in range(1_001)]
+    found = evaluation.confusion_metrics(spark, write_tables(tmp_path, card_transactions=rows, saved_models=models))
+    assert sorted(found.select("model_id", "fp", "tp").collect()) == [(n, n <= 100, n <= 900) for n in range(1_001)]
 
 
 @pytest.mark.parametrize(

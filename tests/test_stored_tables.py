@@ -1,7 +1,7 @@
 """Tables that outlive a job: what they hold after repeated, failed and late writes."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrisk.files import FileSystem, count_from_zero
 from sparkrisk.frames import local_frame
+from sparkrisk.jobs.scoring import roll_back
 from sparkrisk.jobs.transactions import add_load_to_risk_table, risk_table
 from sparkrisk.operators.risk import narrow_percent
 from sparkrisk.operators.scoring import LinearModel
@@ -33,6 +35,10 @@ def failing(spark: SparkSession) -> DataFrame:
     return spark.range(8).selectExpr("string(id) AS key", "if(id = 7, raise_error('lost on purpose'), id) AS n")
 
 
+def folders_read(rows: DataFrame) -> set[str]:
+    return {re.search(r"snapshots/\d+|changes/batch=\d+", path)[0] for path in rows.inputFiles()}
+
+
 def add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -68,7 +74,55 @@ def test_every_version_is_right_before_at_and_after_a_snapshot(spark, tmp_path):
             seen[key].append(n)
         assert dict(greatest.read(version).collect()) == {key: max(values) for key, values in seen.items()}
         assert dict(sums.read(version).collect()) == {key: sum(values) for key, values in seen.items()}
-    assert {Path(path).parent.name for path in sums.read().inputFiles()} == {"batch=3", "batch=4"}
+    assert folders_read(sums.read()) == {"snapshots/3", "changes/batch=4"}
+
+
+def test_a_small_load_neither_shuffles_nor_rewrites_the_rest_of_a_large_table(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], 2, range_bytes=40_000), dict.fromkeys(range(60_000), 1)
+    table.accumulate(spark.range(len(expected)).selectExpr("id AS key", "1L AS n"), add_up)
+    ranges = set(table.read().inputFiles())
+    assert len(ranges) >= 5
+
+    load = local_frame(spark, [(-1, 5), (7, 5), (10**9, 5)], "key bigint, n bigint")
+    assert len(table.read(among=load).inputFiles()) == 2
+    table.accumulate(load, add_up)
+    assert "SortMergeJoin" not in plan_of(table.read())
+    assert dict(table.read().collect()) == expected | {-1: 5, 7: 6, 10**9: 5}
+
+    table.accumulate(load, add_up)
+    assert len(ranges - set(table.read().inputFiles())) == 2 and "Exchange" not in plan_of(table.read())
+    table.accumulate(load.selectExpr("key + 30000 AS key", "n"), add_up)
+    changed = {-1: 10, 7: 11, 10**9: 10, 29_999: 6, 30_007: 6, 10**9 + 30_000: 5}
+    assert rows_of(table.read()) == sorted((expected | changed).items())
+
+
+def test_expired_rows_are_left_out_of_the_next_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=1, range_bytes=3_000, clock="n")
+    table.publish(spark.range(1_000).selectExpr("id AS key", "id AS n"), 0)
+    table.publish(spark.range(990, 1_010).selectExpr("id AS key", "id AS n"), 1, expire_before=1_000)
+    assert rows_of(table.read().select("key")) == [(key,) for key in range(1_000, 1_010)]
+
+
+def test_a_version_needs_no_more_file_operations_as_the_table_ages(spark, tmp_path, monkeypatch):
+    table, operations = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3), Counter()
+
+    def counted(operation):
+        return lambda *arguments: operations.update([version]) or operation(*arguments)
+
+    monkeypatch.delattr(FileSystem, "names_in")
+    for name in ("exists", "read_json", "write_json", "size"):
+        monkeypatch.setattr(FileSystem, name, counted(getattr(FileSystem, name)))
+    for version in range(12):
+        table.accumulate(local_frame(spark, [("a", 1)], SCHEMA), add_up, version)
+    assert [operations[number] for number in (3, 4, 5)] == [operations[number] for number in (9, 10, 11)]
+    assert rows_of(table.read()) == [("a", 12)]
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 7, 8, 5_000])
+def test_numbered_files_are_counted_by_few_probes(count):
+    probes = []
+    assert count_from_zero(lambda number: probes.append(number) or number < count) == count
+    assert len(probes) <= 2 * count.bit_length() + 1
 
 
 def test_a_load_repeated_after_a_stop_counts_once_in_the_risk_table(spark, tmp_path, odd, odd_rows):
@@ -124,12 +178,23 @@ class TestRunLog:
 
     def test_a_key_keeps_its_history_without_undefined_values(self, spark, tmp_path):
         log = RunLog(spark, str(tmp_path))
-        for _ in range(2):
-            log.log_run(5, "trial", {"depth": 3})
-            log.log_values(5, {"loss": [0.5, None, 0.5]})
-        [run] = log.runs().collect()
-        assert (run.run_id, run.run_status, dict(run.params)) == (5, "RUNNING", {"depth": "3"})
-        assert rows_of(log.metrics().drop("logged_at")) == [(5, "loss", 0.5, 0), (5, "loss", 0.5, 2)]
+        with log.run("trial", {"depth": 3}) as run:
+            for _ in range(2):
+                run.log_values({"loss": [0.5, None, 0.5]})
+        assert rows_of(log.metrics().drop("logged_at")) == [(run.run_id, "loss", 0.5, step) for step in (0, 2)]
+
+    def test_a_run_is_logged_before_its_work_and_closed_after_it(self, spark, tmp_path):
+        log = RunLog(spark, str(tmp_path))
+
+        def states() -> list[tuple]:
+            return [(run.run_status, dict(run.params), bool(run.ended_at)) for run in log.runs().collect()]
+
+        with pytest.raises(KeyError), log.run("trial", {"depth": 3}) as run:
+            assert states() == [("RUNNING", {"depth": "3"}, False)]
+            run.log_params(width=4, unknown=None)
+            assert states() == [("RUNNING", {"depth": "3", "width": "4"}, False)]
+            raise KeyError("lost")
+        assert states() == [("FAILED", {"depth": "3", "width": "4", "error": "KeyError: 'lost'"}, True)]
 
 
 def test_the_last_published_model_is_in_service(spark, tmp_path):
@@ -138,7 +203,18 @@ def test_the_last_published_model_is_in_service(spark, tmp_path):
         models.in_service()
     first, second = LinearModel(0.1, (1.0, 2.0, 3.0, 4.0)), LinearModel(-1e-300, (0.0, 0.0, 0.0, 1 / 3))
     assert (models.publish(first), models.publish(second)) == (1, 2)
-    assert (models.in_service(), models.all_models()) == (second, {1: first, 2: second})
+    assert (models.in_service(), models.in_service(1), models.in_service(2)) == (second, first, second)
+
+
+def test_a_rollback_holds_until_the_next_choice_or_publication(spark, tmp_path):
+    models = ModelStore(spark, str(tmp_path))
+    for intercept in (1.0, 2.0):
+        models.publish(LinearModel(intercept, (0.0,) * 4))
+    assert roll_back(models, 1) == 2
+    with pytest.raises(LookupError, match="No model 7"):
+        roll_back(models, 7)
+    assert (ModelStore(spark, str(tmp_path)).in_service().intercept, models.in_service(2).intercept) == (1.0, 2.0)
+    assert models.publish(LinearModel(3.0, (0.0,) * 4)) == models.id_in_service() == models.table().count() == 3
 
 
 def test_hourly_files_with_other_columns_are_refused(spark, tmp_path):

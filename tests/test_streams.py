@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from sparkrisk.frames import local_frame
 from sparkrisk.jobs.features import CUSTOMER, online_table, order_source
+from sparkrisk.jobs.scoring import scoring_run
 from sparkrisk.jobs.transactions import risk_table
+from sparkrisk.operators.experiments import life_cycles
 from sparkrisk.operators.regression import forecast_errors
 from sparkrisk.operators.risk import narrow_percent, risk_by_terminal
 from sparkrisk.plans import features_sql, messages, messages_sql, quality_sql, service_sql
@@ -40,8 +42,9 @@ from sparkrisk.streaming.messages import (
     store_parsed,
 )
 from sparkrisk.streaming.runner import Replay, run_available
+from sparkrisk.streaming.scoring import read_predictions
 from sparkrisk.streaming.stored_risk import decode_answers, score_with_stored_risk
-from tests.compare import assert_same_rows, duck, file_stamps, rows_of
+from tests.compare import assert_same_rows, duck, file_stamps, pairwise_auc, rows_of
 from tests.feeds import Feed, pieces
 from tests.odd_tables import MARCH
 
@@ -122,7 +125,15 @@ def test_quick_repeats_are_dropped_and_old_ids_forgotten(feed, output):
     assert rows_of(output.read().select("message_id")) == [(1,), (2,), (4,), (6,)]
 
 
-def test_a_message_sent_before_the_first_watermark_is_passed_on(feed, output):
+def test_a_new_id_from_a_lagging_partition_is_passed_on(feed, output):
+    for number, hours in enumerate((9, 10, 0)):
+        payload = f"{number},2024-03-31 10:00:00,1,1,5,0,0,0,0".encode()
+        message = number, 0, 0, number, MARCH + timedelta(hours=hours), None, payload
+        feed.run(lambda stream: drop_recent_repeats(stream, output), [message])
+    assert rows_of(output.read().select("transaction_id")) == [(0,), (1,), (2,)]
+
+
+def test_a_message_sent_before_1970_is_passed_on(feed, output):
     message = (1, 0, 0, 1, datetime(1969, 12, 31), None, b"7,2024-03-31 10:00:00,1,1,5,0,0,0,0")
     feed.run(lambda stream: drop_recent_repeats(stream, output), [message])
     assert rows_of(output.read().select("transaction_id", "sent_at")) == [(7, datetime(1969, 12, 31))]
@@ -140,16 +151,59 @@ def test_bounded_deduplication_loses_no_transaction(spark, data_dir):
     assert all(copies[key] == 1 for key in times if max(times[key]) - min(times[key]) < timedelta(hours=1))
 
 
-def test_a_poll_is_scored_whole_even_if_it_comes_in_parts(spark, tmp_path, feed, output, log, deliveries, odd):
-    model, topic = ModelStore(spark, odd).in_service(), FolderTopic(str(tmp_path / "topic"))
-    feed.run_roughly(lambda stream: polls.score_polls(stream, model, output, log, topic), *deliveries)
-    expected = duck(odd, messages_sql.POLL_PREDICTIONS)
-    assert_same_rows(polls.read_predictions(output), expected)
+def published(spark, topic: FolderTopic) -> list[tuple]:
+    sent = [(int(key), json.loads(value)) for key, value in topic.sent(spark).collect()]
+    assert not any("tx_fraud" in value for _, value in sent)
+    return sorted((value["poll_id"], key, value["message_id"], value["prediction"]) for key, value in sent)
+
+
+def test_a_cut_poll_is_scored_whole_and_published_once(spark, tmp_path, feed, output, log, deliveries, odd):
+    topic, expected = FolderTopic(str(tmp_path / "topic")), duck(odd, messages_sql.POLL_PREDICTIONS)
+    with scoring_run(ModelStore(spark, odd), output, log, topic) as scorer:
+        feed.run_roughly(scorer.score, *deliveries)
+        assert read_predictions(output).count() < expected.num_rows
+        for _ in range(2):
+            scorer.finish()
+    assert_same_rows(output.read().select(expected.column_names), expected)
+    sent_columns = ["poll_id", "transaction_id", "message_id", "prediction"]
+    assert published(spark, topic) == rows_of(expected.select(sent_columns))
 
-    sent = {(int(key), json.loads(value)["message_id"]) for key, value in topic.sent(spark).collect()}
-    assert sent == set(rows_of(expected.select(["transaction_id", "message_id"])))
+    [run] = life_cycles(log.runs()).collect()
+    assert (run.run_status, run.n_input, run.model_id) == ("FINISHED", sum(map(len, deliveries)), 9)
     rates = log.metrics().selectExpr("metric_key", "metric_step", "metric_value > 0")
-    assert (log.runs().count(), rows_of(rates)) == (1, [(polls.RATE_KEY, batch, True) for batch in range(3)])
+    assert rows_of(rates) == [(polls.RATE_KEY, batch, True) for batch in range(3)]
+    assert len(log.metrics().inputFiles()) == 1
+
+
+def test_late_messages_of_a_published_poll_add_only_their_new_transactions(spark, feed, output, log, odd):
+    def message(message_id: int, poll_id: int, transaction_id: int) -> tuple:
+        return message_id, poll_id, 0, 0, MARCH, None, f"{transaction_id},2024-03-31 10:00:00,1,1,5,0,0,1,0".encode()
+
+    with scoring_run(ModelStore(spark, odd), output, log) as scorer:
+        feed.run(scorer.score, [message(1, 1, 70), message(2, 2, 70)])
+        scorer.finish()
+        feed.run(scorer.score, [message(3, 1, 70), message(4, 1, 71), message(5, 2, 72)])
+        feed.run(scorer.score, [message(6, 2, 70), message(7, 2, 72)])
+        scorer.finish()
+    assert rows_of(read_predictions(output).select("message_id")) == [(1,), (2,), (4,), (5,)]
+
+
+def test_a_stream_that_fails_closes_its_run_as_failed(spark, tmp_path, feed, output, log, deliveries, odd):
+    feed.run(output.sink, deliveries[0])
+    with pytest.raises(StreamingQueryException), scoring_run(ModelStore(spark, odd), output, log) as scorer:
+        Feed(spark, tmp_path / "anew", "tx_messages").run(scorer.score, deliveries[1])
+    [run] = life_cycles(log.runs()).collect()
+    assert run.run_status == "FAILED" and "other saved progress" in run.error
+
+
+def test_raw_files_lead_to_predictions_of_the_model_trained_on_them(spark, small):
+    rows = messages.clean_train_and_score_stream(spark, small)
+    shared = ["poll_id", "transaction_id", "message_id", "tx_amount", "percent_fraud_on_terminal"]
+    assert_same_rows(rows.select(shared), duck(small, messages_sql.POLL_PREDICTIONS).select(shared))
+    rows = rows.collect()
+    assert all((row.probability is None) == (row.percent_fraud_on_terminal is None) for row in rows)
+    classes = ([row.probability for row in rows if row.tx_fraud == label and row.probability] for label in (1, 0))
+    assert pairwise_auc(*classes) > 0.75
 
 
 def test_running_risk_publishes_the_changed_terminals(spark, feed, output, deliveries, odd):
@@ -163,7 +217,8 @@ def test_running_risk_publishes_the_changed_terminals(spark, feed, output, deliv
 
 
 def test_throughput_counts_a_cut_poll_once(feed, output, log, deliveries, odd):
-    feed.run_roughly(lambda stream: polls.measure_throughput(stream, output, log), *deliveries)
+    with log.run("throughput", {}) as run:
+        feed.run_roughly(lambda stream: polls.measure_throughput(stream, output, run), *deliveries)
     expected = duck(odd, messages_sql.POLL_TALLIES)
     assert_same_rows(polls.read_throughput(output).select(expected.column_names), expected)
     assert {row.metric_step for row in log.metrics().collect()} == set(expected["poll_id"].to_pylist())
@@ -172,7 +227,8 @@ def test_throughput_counts_a_cut_poll_once(feed, output, log, deliveries, odd):
 def test_a_stream_started_from_scratch_adds_to_its_old_log(spark, tmp_path, output, log, deliveries):
     for attempt in ("first", "second"):
         feed = Feed(spark, tmp_path / attempt, "tx_messages")
-        feed.run(lambda stream: polls.measure_throughput(stream, output, log), deliveries[1])
+        with log.run("throughput", {}) as run:
+            feed.run(partial(polls.measure_throughput, output=output, run=run), deliveries[1])
         Path(output.folder).rename(tmp_path / attempt / "archived output")
     assert log.metrics().count() == 2
 
@@ -217,6 +273,19 @@ def test_late_requests_count_where_they_belong(spark, tmp_path, output, odd_rows
     assert_same_rows(counters.select(expected.column_names), expected)
 
 
+def test_a_stale_reset_reads_no_earlier_batch(spark, tmp_path, output, odd, plans):
+    def request(number: int, terminal: int) -> tuple:
+        body = {"terminal_id": terminal, "hour_tx_datetime": 1, "tx_amount": 1, "percent_fraud_on_terminal": 1}
+        return number, MARCH + timedelta(seconds=number), "pod", json.dumps(body)
+
+    table, feed = KeyedTable(spark, output.folder, ["pod"]), Feed(spark, tmp_path, "scoring_requests")
+    for arrivals in ([request(2, 1), request(3, 13), request(4, 1)], [request(1, 13), request(5, 1)]):
+        plans.clear()
+        feed.run(partial(track_counters, model=ModelStore(spark, odd).in_service(), table=table), arrivals)
+    assert "_journal/batch=1" in "".join(plans) and "_journal/batch=0" not in "".join(plans)
+    assert table.read().first().alert_counter == 2
+
+
 def test_newest_features_survive_restarts_in_any_order(spark, tmp_path, output, odd_rows, odd):
     table, lines = online_table(spark, output.folder), pieces(odd_rows["order_items"], 100, 105)
     feed = Feed(spark, tmp_path, "order_items")
@@ -247,7 +316,7 @@ def test_a_replay_delivers_all_rows_in_order(spark, output, odd):
 def test_a_small_replay_opens_few_state_stores_and_leaves_the_session_as_it_was(spark, output, odd, setting):
     setting("spark.sql.shuffle.partitions", 5_000)
     replay = Replay(read_table(spark, odd, "tx_messages"), "message_id")
-    replay.run(pass_on_first_sightings(replay.stream, output))
+    replay.run(output.sink(replay.stream.dropDuplicates(["message_id"])))
     assert len(list(Path(replay.progress).glob("state/0/[0-9]*"))) == cores(spark)
     assert shuffle_partitions(spark) == 5_000
 

@@ -17,11 +17,12 @@ from sparkrisk.operators.sampling import MissingClassError, first_rows, oversamp
 from sparkrisk.operators.scoring import score
 from sparkrisk.plans import service_sql, training, training_sql, transactions_sql
 from sparkrisk.plans.inputs import usable_history
+from sparkrisk.plans.transactions_sql import USABLE
 from sparkrisk.schemas import SCHEMAS
 from sparkrisk.sources.models import ModelStore
 from sparkrisk.sources.run_log import RunLog
-from sparkrisk.sources.tables import read_table, table_path
-from tests.compare import assert_same_rows, duck, largest_task_share, pairwise_auc, pooled_t_test, rows_of
+from sparkrisk.sources.tables import read_table
+from tests.compare import assert_same_rows, count_scans, duck, largest_task_share, pairwise_auc, pooled_t_test, rows_of
 from tests.odd_tables import MARCH, NAN, write_tables
 
 
@@ -159,8 +160,8 @@ class TestPromotion:
     def train(self, spark, tmp_path, history):
         def against(*rival_areas: float) -> Row:
             past = local_frame(spark, [(7, "roc_auc", area, 0, MARCH) for area in rival_areas], SCHEMAS["run_metrics"])
-            path = table_path(history, "card_transactions")
-            return train_and_promote(spark, path, str(tmp_path / "models"), str(tmp_path / "log"), past).first()
+            models, log = ModelStore(spark, str(tmp_path / "models")), RunLog(spark, str(tmp_path / "log"))
+            return train_and_promote(read_table(spark, history, "card_transactions"), models, log, past).first()
 
         return against
 
@@ -174,7 +175,7 @@ class TestPromotion:
 
         second = train()
         assert (second.best_run_id, second.p_value, second.promoted) == (run.run_id, pytest.approx(1), False)
-        assert list(models.all_models()) == [1]
+        assert rows_of(models.table().select("model_id")) == [(1,)]
         logged = Counter(row.metric_key for row in log.metrics().collect() if row.run_id != run.run_id)
         assert logged == {"train_accuracy": 1, "train_roc_auc": 1, "roc_auc": 5, "roc_auc_mean": 1, "p_value": 1}
 
@@ -183,7 +184,21 @@ class TestPromotion:
         summary = train(*rival, NAN)
         assert summary.p_value == pytest.approx(pooled_t_test(summary.bootstrap_aucs, rival), abs=1e-8)
         assert (summary.p_value < 0.05, summary.promoted) == (True, promoted)
-        assert len(ModelStore(spark, str(tmp_path / "models")).all_models()) == promoted
+        assert ModelStore(spark, str(tmp_path / "models")).table().count() == promoted
+
+    def test_a_model_is_logged_before_it_serves_and_a_failed_run_is_no_rival(self, spark, tmp_path, train, monkeypatch):
+        log = RunLog(spark, str(tmp_path / "log"))
+
+        def fail_to_publish(models: ModelStore, model: object, model_id: int) -> None:
+            assert log.run_that_made(model_id) == log.metrics().first().run_id
+            raise OSError("full on purpose")
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+            patch.setattr(ModelStore, "publish", fail_to_publish)
+            train()
+        assert log.runs().first().run_status == "FAILED"
+        second = train()
+        assert (second.best_run_id, second.promoted, log.run_that_made(1)) == (None, True, second.run_id)
 
     def test_the_training_figures_are_those_of_the_published_model(self, spark, tmp_path, history, train):
         summary, model = train(), ModelStore(spark, str(tmp_path / "models")).in_service()
@@ -193,8 +208,9 @@ class TestPromotion:
         assert summary.train_accuracy == pytest.approx(np.mean((margins > 0) == labels), abs=0.01)
         assert summary.train_auc == pytest.approx(pairwise_auc(margins[labels == 1], margins[labels == 0]), abs=0.01)
 
-    def test_the_summary_describes_all_balanced_rows(self, spark, history):
+    def test_the_summary_describes_all_balanced_rows(self, spark, history, plans):
         [summary] = training.train_and_promote_fraud_model(spark, history).collect()
+        assert count_scans(plans, "card_transactions") == 2
         best = """
             SELECT run_id FROM run_metrics WHERE metric_key = 'roc_auc' AND isfinite(metric_value)
             GROUP BY run_id ORDER BY round(avg(metric_value), 9) DESC, run_id
@@ -205,3 +221,35 @@ class TestPromotion:
         assert len(set(summary.bootstrap_aucs)) == 5
         assert summary.auc_mean == pytest.approx(np.mean(summary.bootstrap_aucs))
         assert summary.auc_mean == pytest.approx(summary.train_auc, abs=0.05)
+
+
+class TestTuning:
+    def test_every_area_is_that_of_a_model_learned_from_the_other_folds(self, spark, tmp_path, history):
+        sql = f"SELECT transaction_id % 3 AS fold, terminal_id, hour(tx_datetime), tx_amount, tx_fraud FROM ({USABLE})"
+        rows = duck(history, sql).to_pandas().dropna()
+        found = training.tune_fraud_model(spark, history, [0.2, 5.0], [0.8], str(tmp_path)).collect()
+        expected = [(penalty, fold, penalty == 0.2) for penalty in (0.2, 5.0) for fold in range(3)]
+        assert [(row.reg_param, row.fold, row.chosen) for row in found] == expected
+        assert [row.auc for row in found[3:]] == [0.5] * 3
+
+        for row in found[:3]:
+            percents = (100 * rows[rows.fold != row.fold].groupby("terminal_id").tx_fraud.mean()).round(2)
+            featured = rows.assign(percent=rows.terminal_id.map(percents))
+            train, test = featured[rows.fold != row.fold], featured[rows.fold == row.fold]
+            factor = (train.tx_fraud == 0).sum() // train.tx_fraud.sum()
+            train = train.loc[train.index.repeat(np.where(train.tx_fraud == 1, factor, 1).astype(int))]
+            x_train, x_test = (side.drop(columns=["fold", "tx_fraud"]).to_numpy() for side in (train, test))
+            _, *weights = elastic_net_optimum(x_train, train.tx_fraud.to_numpy(), lasso=0.2 * 0.8, ridge=0.2 * 0.2)
+            margins = x_test / np.ptp(x_train, axis=0) @ weights
+            assert row.n_rows == len(test)
+            area = pairwise_auc(margins[test.tx_fraud == 1], margins[test.tx_fraud == 0])
+            assert row.auc == pytest.approx(area, abs=1e-4)
+
+        log = RunLog(spark, str(tmp_path))
+        assert {("reg_param", "0.2"), ("elastic_net", "0.8")} <= set(log.runs().first().params)
+        assert log.metrics().first().metric_value == pytest.approx(np.mean([row.auc for row in found[:3]]))
+
+    def test_nothing_is_chosen_if_no_fold_has_both_classes_on_both_sides(self, spark, tmp_path):
+        rows = [transaction(number, 1, 5.0 + number, label) for number, label in ((0, 1), (3, 0), (-2, 0))]
+        found = training.tune_fraud_model(spark, write_tables(tmp_path, card_transactions=rows), [0.2], [0.0])
+        assert [row[2:] for row in rows_of(found)] == [(0, 2, None, False), (1, 1, None, False), (2, 0, None, False)]
