@@ -6,6 +6,9 @@ learns from. All but the last return documents with their columns as they were.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from sparkrisk.llm.simhash import drop_near_duplicates
 from sparkrisk.llm.substrings import drop_repeated_spans
 from sparkrisk.llm.tables import read_corpus_table
 from sparkrisk.scratch import store
+from sparkrisk.session import build_session
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +59,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to shared storage and read from there."""
+    """Apply the stages to the table ``documents``. Each reads what the one before it wrote to shared storage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, store(docs) if number else docs, sf_dir)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write the packed pieces."""
+    parser = ArgumentParser(description="Filter, deduplicate, tokenize and pack a corpus.")
+    parser.add_argument("--tables", required=True, help="folder with the tables documents and labels")
+    parser.add_argument("--output", required=True, help="new Parquet folder")
+    arguments = parser.parse_args(argv)
+    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,7 +2,7 @@
 
 from random import Random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main
 from sparkrisk.llm.tables import read_corpus_table
 from sparkrisk.scratch import store
 from tests.llm.corpus import rows_in, write_corpus
@@ -42,4 +42,6 @@ def test_every_stage_takes_out_its_own_cases_and_leaves_clean_documents(spark, t
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
-    assert run(spark, write_corpus(tmp_path)).collect() == []
+    main(["--tables", write_corpus(tmp_path), "--output", str(tmp_path / "packed")])
+    packed = spark.read.parquet(str(tmp_path / "packed"))
+    assert (packed.collect(), packed.columns[-3:]) == ([], ["sequence_id", "offset", "ids"])
