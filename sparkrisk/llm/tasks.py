@@ -1,9 +1,11 @@
-"""Getting models and work to the tasks that run Python."""
+"""Getting models, work and input to the tasks that run Python."""
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from queue import SimpleQueue
+from threading import Semaphore, Thread
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,3 +34,28 @@ def spread(rows: DataFrame, n_groups: int, group: Column) -> DataFrame:
     """Deal numbered groups to tasks in turn, with the task's number as ``task``. A hash would double some up."""
     n_tasks = min(n_groups, max(shuffle_partitions(rows.sparkSession), cores(rows.sparkSession)))
     return rows.withColumn("task", (group % n_tasks).cast("int")).repartitionById(n_tasks, "task")
+
+
+def read_ahead(batches: Iterator, patience: float = 5.0) -> Iterator:
+    """A task's input, read one batch ahead, and one more whenever none has been taken for ``patience`` seconds.
+
+    A worker's input and output share one socket. If a packet is dropped while both directions are full, the worker's
+    write can hang until it reads again. This makes it read, for functions whose output is as large as their input.
+    """
+    ready, taken = SimpleQueue(), Semaphore(0)
+
+    def read() -> None:
+        try:
+            for batch in batches:
+                ready.put(batch)
+                taken.acquire(timeout=patience)
+            ready.put(None)
+        except BaseException as error:
+            ready.put(error)
+
+    Thread(target=read, daemon=True).start()
+    while (batch := ready.get()) is not None:
+        if isinstance(batch, BaseException):
+            raise batch
+        taken.release()
+        yield batch
