@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrisk.operators.joins import Lookup
+from sparkrisk.operators.joins import Lookup, lookup_join
 from sparkrisk.scratch import checkpoint
 
 
@@ -18,19 +18,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithmically many steps. A hub is aggregated before each shuffle and salted in each join.
     """
     links, steps = checkpoint(_distinct(links)), []
-    while n_links := links.count():
-        parents = checkpoint(_parents(links, seed=len(steps)))
-        steps.append((parents, 2 * n_links))
-        for end in ("a", "b"):
-            of_end = Lookup.of_at_most(2 * n_links, parents.withColumnRenamed("node", end), [end], traffic="degree")
-            links = of_end.join_to(links, "inner").withColumn(end, F.col("parent")).select("a", "b")
+    while not links.isEmpty():
+        steps.append(parents := Lookup.of(_parents(links, seed=len(steps)), ["node"], traffic="degree"))
+        for end, other in ("ab", "ba"):
+            moved = parents.join_to(links.withColumnRenamed(end, "node"), "inner")
+            links = moved.select(F.col("parent").alias(end), other)
         links = checkpoint(_distinct(links))
-
-    components, n_nodes = links.toDF("node", "component"), 0
-    for parents, n_children in reversed(steps):
-        later = Lookup.of_at_most(n_nodes, components.withColumnRenamed("node", "parent"), ["parent"])
-        components = later.join_to(parents).select("node", F.coalesce("component", "parent").alias("component"))
-        components, n_nodes = checkpoint(components), n_children
+    if not steps:
+        return links.toDF("node", "component")
+
+    # Going back through the steps, every node takes the component of its parent. The later tables are the smaller.
+    components = steps.pop().table.selectExpr("node", "parent AS component")
+    for parents in reversed(steps):
+        joined = lookup_join(parents.table, components.withColumnRenamed("node", "parent"), ["parent"])
+        components = joined.select("node", F.coalesce("component", "parent").alias("component"))
     return components
 
 

@@ -94,7 +94,8 @@ def pack_pieces(
     sizes = sizes.select("serial", "length", "draw", group)
 
     def pack_group(group: pa.Table) -> pa.Table:
-        group = group.filter(pc.field("length") > 0).sort_by("draw")
+        # In a total order, a task that is run again gives every piece the same place.
+        group = group.filter(pc.field("length") > 0).sort_by([("draw", "ascending"), ("serial", "ascending")])
         sequences, offsets = _places(group["length"].to_numpy(), max_tokens, max_steps)
         sequence_ids = sequences * n_groups + group["group"].to_numpy()
         return pa.table({"serial": group["serial"], "sequence_id": sequence_ids, "offset": offsets})

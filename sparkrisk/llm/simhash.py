@@ -149,8 +149,11 @@ def _bands(n_bands: int) -> list[Column]:
 
 
 def _spanning_forest(own: np.ndarray, others: np.ndarray | None, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Compare fingerprints with ``others``, or with each other, and tie every linked one to a root."""
-    fingerprints = own if others is None else np.concatenate([own, others])
+    """Compare fingerprints with ``others``, or with each other, and tie every linked one to a root.
+
+    They are sorted first. A task that is run again must choose the same roots, or a mix of both runs could lose links.
+    """
+    fingerprints = np.sort(own) if others is None else np.concatenate([np.sort(own), np.sort(others)])
     bits = fingerprints.view(np.uint64)
     own_tiles, other_tiles = _tiles(bits, 0, len(own)), _tiles(bits, len(own), len(bits))
     a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]

@@ -59,6 +59,12 @@ def test_tiles_lose_no_link_even_in_crowded_shards(spark, radius, shard_rows):
     assert groups_of(links.collect()) == groups_of(close)
 
 
+def test_the_links_are_the_same_in_whatever_order_fingerprints_arrive(spark):
+    values = [(1 << bit,) for bit in range(0, 60, 3)]
+    orders = [local_frame(spark, rows, "fingerprint bigint") for rows in (values, values[::-1])]
+    assert rows_of(link_fingerprints(orders[0])) == rows_of(link_fingerprints(orders[1]))
+
+
 def test_components_of_a_long_chain_and_a_hub(spark, any_size):
     links = [*pairwise(range(60)), *((-1, leaf) for leaf in range(100, 400)), (500, 501), (501, 500)]
     found = defaultdict(set)
