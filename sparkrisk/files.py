@@ -53,16 +53,19 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Cannot rename {source} to {target}")
 
-    def write_json(self, path: str, content: Any) -> None:
-        """Create a small JSON file that appears whole or not at all."""
-        draft = f"{path}.{uuid.uuid4().hex}"
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)
 
+    def write_json(self, path: str, content: Any) -> None:
+        self.write_bytes(path, json.dumps(content).encode())
+
     def read_json(self, path: str) -> Any:
         stream = self._fs.open(self._path(path))
         try:

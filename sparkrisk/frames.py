@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,8 +20,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     Going through Arrow embeds the rows in the plan, where a list would start a Python worker on every core.
     """
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(_as_arrow(rows, struct), struct)
+
+
+def parquet_bytes(rows: Iterable[Sequence], schema: StructType) -> bytes:
+    """A handful of Python rows as the content of a Parquet file, for records that aren't worth a Spark job."""
+    pq.write_table(_as_arrow(rows, schema), content := io.BytesIO())
+    return content.getvalue()
 
 
 def embedded(summary: DataFrame) -> DataFrame:
@@ -40,3 +47,8 @@ def time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
     """A timestamp column's first and last value as constants, which a filter can push to a scan; null if none."""
     span = measure(rows, first=f"unix_micros(min({column}))", last=f"unix_micros(max({column}))")
     return F.timestamp_micros(F.lit(span["first"]).cast("long")), F.timestamp_micros(F.lit(span["last"]).cast("long"))
+
+
+def _as_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema=to_arrow_schema(schema))

@@ -38,17 +38,18 @@ def clean_new_files(landing: LandingFolder, output: OutputFolder, inventory: Dat
         new_names = [row.file_name for row in wanted.join(listed, "stem", "left_anti").collect()]
 
     written = clean_files(landing, output, new_names)
+    # A skipped file has only its row of nulls, so its sums stay null.
     tallies = (
         _as_table(landing.spark, names)
-        .selectExpr("file_name", "0 AS read", "0 AS written")
+        .selectExpr("file_name", "int(NULL) AS read", "int(NULL) AS written")
+        .union(_as_table(landing.spark, new_names).selectExpr("file_name", "0", "0"))
         .union(data_lines(landing.read(new_names)).selectExpr("file_name", "1", "0"))
         .union(written.selectExpr("file_name", "0", "1"))
     )
-    is_new = F.col("file_name").isin(new_names)
     return tallies.groupBy("file_name").agg(
-        F.when(is_new, "cleaned").otherwise("skipped").alias("status"),
-        F.when(is_new, F.sum("read")).alias("rows_before"),
-        F.when(is_new, F.sum("written")).alias("rows_after"),
+        F.expr("if(count(read) > 0, 'cleaned', 'skipped') AS status"),
+        F.expr("sum(read) AS rows_before"),
+        F.expr("sum(written) AS rows_after"),
     )
 
 

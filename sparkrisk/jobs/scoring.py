@@ -57,8 +57,8 @@ def scoring_run(
     """
     with log.run(EXPERIMENT, {"output": output.folder}) as run:
         if model_run_id is None:
-            model_id = models.id_in_service(model_id)
-            model, model_run_id = models.in_service(model_id), log.run_that_made(model_id)
+            model_id, model = models.find(model_id)
+            model_run_id = log.run_that_made(model_id)
         else:
             model = model_of_run(models, model_run_id)
         run.add_input(0)

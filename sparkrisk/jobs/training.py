@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 from typing import NamedTuple
 
@@ -105,10 +106,13 @@ def train_and_promote(
         split = sampling.split_copies(balanced, ["transaction_id", *FEATURES], TEST_SHARE, SPLIT_SEED)
         rows = store(split.select(*TRAINING_COLUMNS, "side"))
         pipeline = TrainingSet(rows, is_fitted="side = 'train'").fit(settings)
-        models.save_pipeline(_pipeline_name(run.run_id), pipeline)
-
         model = as_linear_model(pipeline)
-        found = _evaluate(score(rows, model), bootstrap)
+        # Saving is a chain of tiny jobs, which would leave the cluster idle if it ran alone.
+        with ThreadPoolExecutor(1) as pool:
+            saved = pool.submit(models.save_pipeline, _pipeline_name(run.run_id), pipeline)
+            found = _evaluate(score(rows, model), bootstrap)
+            saved.result()
+
         verdict = _challenge(found.bootstrap_aucs, rivals if past_metrics is None else rivals.unionByName(past_metrics))
         histories = {
             "train_accuracy": [found.train_accuracy],

@@ -44,6 +44,8 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the Python call site of every column expression costs several calls into the JVM each.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     if master:

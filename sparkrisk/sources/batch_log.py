@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
 from sparkrisk.files import FileSystem, count_from_zero
-from sparkrisk.frames import local_frame, measure
+from sparkrisk.frames import local_frame, measure, parquet_bytes
 
 _NOTE_NAME = re.compile(r"(\d+)\.json")
 
@@ -67,6 +67,14 @@ class BatchLog:
         self._files.write_json(self._note_path(number), content)
         return content
 
+    def write_records(self, records: Sequence[Sequence], schema: str, number: int) -> None:
+        """Store a few Python rows as a batch, without a Spark job, unless that batch is there already."""
+        if not self.has(number):
+            struct, path = StructType.fromDDL(schema), f"{self._path(number)}/part-0.parquet"
+            if not self._files.exists(path):
+                self._files.write_bytes(path, parquet_bytes(records, struct))
+            self._files.write_json(self._note_path(number), {"stream": None, "schema": struct.jsonValue()})
+
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         """Have a stream write each of its batches here."""
         return stream.writeStream.foreachBatch(self.write)

@@ -171,8 +171,8 @@ class KeyedTable:
 
     def _scan(self, ranges: set[_Range], version: int) -> DataFrame:
         paths = [f"{self.folder}/{key_range.path}" for key_range in sorted(ranges)]
-        rows = self.spark.read.schema(self.changes.schema(version)).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        schema = self.changes.schema(version)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema.toDDL())
 
     def _base(self, version: int) -> int:
         """The version of the last snapshot up to this one, or -1."""

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkrisk.files import FileSystem, count_from_zero
-from sparkrisk.frames import local_frame, measure
+from sparkrisk.frames import local_frame, measure, parquet_bytes
 from sparkrisk.operators.scoring import WEIGHT_COLUMNS, LinearModel
 from sparkrisk.schemas import SCHEMAS
 from sparkrisk.sources.tables import read_table, table_path
@@ -34,12 +35,21 @@ class ModelStore:
 
     def in_service(self, model_id: int | None = None) -> LinearModel:
         """The model to score with: that of ``model_id`` if one is given. An unknown id is an error."""
-        row = self._find(model_id)
-        return LinearModel(row.intercept, tuple(row[name] for name in WEIGHT_COLUMNS))
+        return self.find(model_id)[1]
 
     def id_in_service(self, model_id: int | None = None) -> int:
-        """The id of the model that ``in_service`` returns."""
-        return self._find(model_id).model_id
+        return self.find(model_id)[0]
+
+    def find(self, model_id: int | None = None) -> tuple[int, LinearModel]:
+        """The model that ``in_service`` describes, and before it its id."""
+        if model_id is None and (n_choices := self._count_choices()):
+            model_id = self._files.read_json(self._choice_path(n_choices - 1))["model_id"]
+        candidates = self.table() if model_id is None else self.table().where(F.col("model_id") == model_id)
+        row = candidates.orderBy(F.desc("model_id")).first()
+        if row is None:
+            wanted = "model" if model_id is None else f"model {model_id}"
+            raise LookupError(f"No {wanted} has been published in {self.folder}")
+        return row.model_id, LinearModel(row.intercept, tuple(row[name] for name in WEIGHT_COLUMNS))
 
     def choose(self, model_id: int) -> None:
         """Put a published model into service, as for a rollback. An unknown id leaves the choice as it was."""
@@ -54,8 +64,8 @@ class ModelStore:
         """Put a new model into service, by default under the next id, and return its id."""
         model_id = self.next_id() if model_id is None else model_id
         row = (model_id, datetime.now(timezone.utc), model.intercept, *model.weights)
-        published = local_frame(self.spark, [row], SCHEMAS["saved_models"])
-        published.write.mode("append").parquet(table_path(self.folder, "saved_models"))
+        content = parquet_bytes([row], StructType.fromDDL(SCHEMAS["saved_models"]))
+        self._files.write_bytes(f"{table_path(self.folder, 'saved_models')}/part-{model_id}.parquet", content)
         if self._count_choices():
             self.choose(model_id)
         return model_id
@@ -71,16 +81,6 @@ class ModelStore:
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.folder)
 
-    def _find(self, model_id: int | None) -> Row:
-        if model_id is None and (n_choices := self._count_choices()):
-            model_id = self._files.read_json(self._choice_path(n_choices - 1))["model_id"]
-        candidates = self.table() if model_id is None else self.table().where(F.col("model_id") == model_id)
-        row = candidates.orderBy(F.desc("model_id")).first()
-        if row is None:
-            wanted = "model" if model_id is None else f"model {model_id}"
-            raise LookupError(f"No {wanted} has been published in {self.folder}")
-        return row
-
     def _count_choices(self) -> int:
         return count_from_zero(lambda number: self._files.exists(self._choice_path(number)))
 

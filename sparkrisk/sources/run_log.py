@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.frames import local_frame, time_span
+from sparkrisk.frames import time_span
 from sparkrisk.operators.experiments import param
 from sparkrisk.operators.joins import Lookup
 from sparkrisk.operators.rows import keep_greatest
@@ -79,7 +79,7 @@ class RunLog:
 
     def log_state(self, state: Sequence) -> None:
         """Record a row of the run table, which takes the place of the run's earlier ones."""
-        self._runs.write(local_frame(self.spark, [state], SCHEMAS["model_runs"]), fresh_id())
+        self._runs.write_records([state], SCHEMAS["model_runs"], fresh_id())
 
     def log_values(self, run_id: int, histories: Mapping[str, Sequence[float | None]]) -> None:
         """Record a few values per key for one run, numbered from step 0. Undefined values are left out."""
@@ -90,7 +90,11 @@ class RunLog:
             for step, value in enumerate(values)
             if value is not None
         ]
-        self.log_once(local_frame(self.spark, rows, SCHEMAS["run_metrics"]).coalesce(1), stable_id(run_id, histories))
+        self.log_records(rows, stable_id(run_id, histories))
+
+    def log_records(self, records: Sequence[Sequence], write_id: int) -> None:
+        """``log_once`` for a few Python rows."""
+        self._metrics.write_records(records, SCHEMAS["run_metrics"], write_id)
 
     def log_results(
         self, results: DataFrame, experiment: str, key: str, params: Mapping[str, str], metrics: Sequence[str]
@@ -159,7 +163,7 @@ class Run:
 
     def _write_steps(self) -> None:
         if self._steps:
-            self.log.log_once(local_frame(self.log.spark, self._steps, SCHEMAS["run_metrics"]).coalesce(1), fresh_id())
+            self.log.log_records(self._steps, fresh_id())
         self._steps, self._written_at = [], time.monotonic()
 
     def _log_state(self, status: str, ended_at: datetime | None, params: Mapping[str, object]) -> None:

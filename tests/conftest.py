@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("sparkrisk tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
