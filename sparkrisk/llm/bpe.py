@@ -24,13 +24,15 @@ from tokenizers.pre_tokenizers import Split
 from sparkrisk.llm.tasks import read_ahead, share
 from sparkrisk.llm.texts import as_binaries, batches_by_size, concatenate_lists, map_texts, named, offsets_of, utf8
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 3 << 20
+_PART_CHARS = 1 << 16
 _BATCH_TOKENS = 1 << 20
 
 # The kinds of characters that pieces are runs of, and the English endings that are pieces of their own.
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
 _KIND_PATTERNS = {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _BLANK: r"\s+"}
 _ENDING = re.compile("'(?:s|t|re|ve|m|ll|d)")
+_PIECE_END = re.compile(r"(?<=\S)[ \n]")
 
 # Unicode has no letter, number or white space among the surrogates or beyond its first four planes.
 _ASSIGNED_RANGES = (range(0xD800), range(0xE000, 0x40000))
@@ -64,6 +66,18 @@ def decode_ids(documents: DataFrame, tokenizer: ByteBpe, ids_column: str = "toke
     return documents.withColumn("decoded", F.arrow_udf(decode, "string")(named(ids_column)))
 
 
+def round_trip(documents: DataFrame, tokenizer: ByteBpe, text_column: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, to audit an encoding, in one Python worker per task."""
+    shared = share(documents.sparkSession, tokenizer)
+
+    def encode_and_decode(texts: list[bytes]) -> pa.Array:
+        ids = shared().encode([text.decode(errors="replace") for text in texts])
+        return pa.StructArray.from_arrays([ids, pa.array(shared().decode(ids))], ["ids", "text"])
+
+    both = map_texts(encode_and_decode, utf8(text_column), "struct<ids: array<int>, text: string>", _BATCH_BYTES)
+    return documents.withColumns({"token_ids": both["ids"], "decoded": both["text"]})
+
+
 class ByteBpe:
     """The vocabulary and merges of a byte-level tokenizer, from the JSON file of the ``tokenizers`` library."""
 
@@ -85,10 +99,32 @@ class ByteBpe:
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each text."""
-        special = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
-        parts = [re.split(f"({special})", text) if special else [text] for text in texts]
-        pieces, first_pieces = self._split([part for of_text in parts for part in of_text])
+        parts = [list(self._parts(text)) for text in texts]
+        in_a_row = [part for of_text in parts for part in of_text]
+        batches = batches_by_size(np.array([len(part) for part in in_a_row]), 2 * _BATCH_BYTES)
+        ids = pa.concat_arrays([self._encode_parts(in_a_row[batch]) for batch in batches])
+        return concatenate_lists(ids, offsets_of([len(of_text) for of_text in parts]))
 
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids."""
+        numbers, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
+        tokens = self._tokens.take(np.where((numbers >= 0) & (numbers < unknown), numbers, unknown))
+        _, offsets, data = tokens.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[offsets_of(ids.value_lengths().fill_null(0).to_numpy())].tolist()
+        return [str(data[start:stop], "utf-8", "replace") for start, stop in zip(bounds, bounds[1:])]
+
+    def _parts(self, text: str) -> Iterator[str]:
+        """A text's special tokens and what lies between them. Long stretches are cut where a piece is sure to end."""
+        special = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
+        for part in re.split(f"({special})", text) if special else [text]:
+            start = 0
+            while end := _PIECE_END.search(part, start + _PART_CHARS):
+                yield part[start : end.start()]
+                start = end.start()
+            yield part[start:]
+
+    def _encode_parts(self, parts: Sequence[str]) -> pa.ListArray:
+        pieces, first_pieces = self._split(parts)
         pieces = pieces.dictionary_encode()
         distinct = pieces.dictionary
         offsets = np.frombuffer(distinct.buffers()[1], np.int64, len(distinct) + 1)
@@ -100,19 +136,10 @@ class ByteBpe:
         for place, token in enumerate(self._special):
             if (row := distinct.index(token.encode()).as_py()) >= 0:
                 rows[row] = len(distinct) + place
-        first_parts = offsets_of([len(of_text) for of_text in parts])
-        return concatenate_lists(ids.take(rows[pieces.indices.to_numpy()]), first_pieces[first_parts])
-
-    def decode(self, ids: pa.ListArray) -> list[str]:
-        """The text of each list of ids."""
-        numbers, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
-        tokens = self._tokens.take(np.where((numbers >= 0) & (numbers < unknown), numbers, unknown))
-        _, offsets, data = tokens.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[offsets_of(ids.value_lengths().fill_null(0).to_numpy())].tolist()
-        return [str(data[start:stop], "utf-8", "replace") for start, stop in zip(bounds, bounds[1:])]
+        return concatenate_lists(ids.take(rows[pieces.indices.to_numpy()]), first_pieces)
 
     def _split(self, parts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
-        """Cut special tokens and the texts between them into pieces, and tell at which piece each part starts.
+        """Cut parts into pieces, and tell at which piece each part starts.
 
         A piece is a run of one kind of character. The last blank of a run stands alone if something follows it, and
         if it is a space it goes with what follows.

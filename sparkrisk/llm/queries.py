@@ -71,7 +71,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of byte-level tokens, and digests of its ids and of the text they decode to."""
     tokenizer = bpe.ByteBpe(tokenizer_file("byte_bpe_50k.json"))
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.decode_ids(bpe.encode_texts(documents, tokenizer), tokenizer).selectExpr(
+    return bpe.round_trip(documents, tokenizer).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",

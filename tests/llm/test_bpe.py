@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sparkrisk.frames import local_frame
+from sparkrisk.llm import bpe
 from sparkrisk.llm.bpe import ByteBpe, Merges, decode_ids, encode_texts
 from sparkrisk.llm.queries import bpe_round_trip
 from sparkrisk.llm.tables import tokenizer_file
@@ -57,6 +58,13 @@ def test_any_texts_side_by_side(tokenizer, library, texts):
     assert tokenizer.decode(ids) == texts
 
 
+def test_a_text_is_encoded_alike_when_it_is_cut_into_many_parts_and_batches(tokenizer, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_PART_CHARS", 20)
+    monkeypatch.setattr(bpe, "_BATCH_BYTES", 500)
+    texts = ["".join(Random(seed).choices(SPLINTERS, k=5_000)) for seed in range(3)]
+    assert tokenizer.encode(texts).to_pylist() == ids_of(library, texts)
+
+
 def test_characters_from_all_over_unicode(tokenizer, library):
     codes = [*range(0x3100), *range(0x3100, 0xD800, 7), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode, 97)]
     texts = [f"a{chr(code)}'s {chr(code)}1" for code in codes]
