@@ -83,7 +83,7 @@ class _Forest:
     """Complete binary trees over one shard. A tree's root is node 1, and node n has the children 2n and 2n + 1."""
 
     ids: np.ndarray
-    vectors: np.ndarray
+    vectors: np.ndarray  # in single precision if that loses nothing
     directions: np.ndarray  # by tree and level
     splits: np.ndarray  # by tree and inner node
     leaves: np.ndarray  # by tree and leaf: the positions of its vectors
@@ -104,7 +104,10 @@ class _Forest:
                 middle = members.shape[1] // 2
                 splits[tree, 1 << level : 2 << level] = projections[members[:, middle - 1 : middle + 1]].mean(axis=1)
             leaves.append(members.reshape(1 << depth, -1))
-        return cls(ids, vectors, directions, splits, np.array(leaves, np.int32))
+        with np.errstate(over="ignore"):
+            narrow = vectors.astype(np.float32)
+        stored = narrow if np.array_equal(narrow, vectors) else vectors
+        return cls(ids, stored, directions, splits, np.array(leaves, np.min_scalar_type(len(ids))))
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> _Forest:

@@ -39,9 +39,7 @@ class Vectors:
         A row takes no part if its id or vector is null, or if a component is null or not finite. Rows that share an
         id count once, with the least of their vectors. A vector that is shorter than others continues with zeros.
         """
-        rows = table.select(
-            named(id_column).cast("long").alias("id"), named(vector_column).cast("array<double>").alias("vector")
-        )
+        rows = table.select(named(id_column).cast("long").alias("id"), named(vector_column).alias("vector"))
         usable = rows.where(f"id IS NOT NULL AND forall(vector, x -> {is_finite('x')})")
         rows = store(usable.groupBy("id").agg(F.min("vector").alias("vector")))
         return cls(rows, **measure(rows, n_rows="count(1)", width="greatest(1, max(size(vector)))"))
@@ -58,7 +56,7 @@ class Vectors:
 
 
 def as_matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of a task's rows in ascending order, and their vectors as the rows of a matrix."""
+    """The ids of a task's rows in ascending order, and their vectors as the rows of a matrix of doubles."""
     rows = rows.sort_by("id")
     vectors = rows["vector"].combine_chunks()
     matrix = np.zeros((len(rows), width))
