@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrisk.frames import local_frame
 from sparkrisk.llm import bpe, exact_search, forest_search, language, packing, quality, simhash, substrings, urls
 from sparkrisk.llm.tables import is_held_out, read_corpus_table, tokenizer_file
 from sparkrisk.llm.vectors import Vectors
 from sparkrisk.operators.joins import lookup_join
 
+# The written URL rules: verdict, host and start of the path.
 URL_RULES = (
-    urls.Rule(urls.ALLOW, "com", "/"),
-    urls.Rule(urls.BLOCK, "example.com", "/en/"),
-    urls.Rule(urls.ALLOW, "www.example.com", "/en/"),
-    urls.Rule(urls.BLOCK, "net", "/es/"),
-    urls.Rule(urls.BLOCK, "net", "/fr/"),
+    (urls.ALLOW, "com", "/"),
+    (urls.BLOCK, "example.com", "/en/"),
+    (urls.ALLOW, "www.example.com", "/en/"),
+    (urls.BLOCK, "net", "/es/"),
+    (urls.BLOCK, "net", "/fr/"),
 )
 
 
@@ -48,7 +50,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = pages.select("url", F.regexp_extract(path, r"(?<!\d)(\d++)\D*+$", 1).try_cast("long").alias("doc_id"))
     labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.expr("min(quality) = 0 AS is_bad"))
     tree = urls.learn_templates(lookup_join(shown, labels, ["doc_id"]))
-    judged = urls.judge_urls(pages, tree, URL_RULES)
+    judged = urls.judge_urls(pages, tree, local_frame(spark, URL_RULES, urls.RULE_SCHEMA))
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 

@@ -29,6 +29,9 @@ from sparkrisk.scratch import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 
+# A rule gives its verdict to the URLs of its host and all subdomains whose path starts with its own.
+RULE_SCHEMA = "verdict string, host string, path string"
+
 _NODE = ["host", "template"]
 _COUNTS = ["n_pages", "n_labelled", "n_bad"]
 
@@ -36,19 +39,6 @@ _COUNTS = ["n_pages", "n_labelled", "n_bad"]
 _N_BANDS = 5
 
 
-@dataclass(frozen=True)
-class Rule:
-    """A verdict for the URLs of a host and its subdomains whose path starts with ``path``."""
-
-    verdict: str
-    host: str
-    path: str
-
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
-
 @dataclass(frozen=True)
 class TemplateTree:
     """For each depth, the branch that a parent's segment leads to; and the purity of every labelled template."""
@@ -76,8 +66,8 @@ def learn_templates(
     """Grow the tree from all pages. Those whose label is null shape it, but say nothing about purity.
 
     A segment needs ``min_pages`` to be a branch, and ``significance`` standard deviations to stand out. A template's
-    purity is its share of bad pages after adding ``prior_pages`` with the share of the whole table. Segments below
-    ``max_depth`` form one last wildcard, ``??``. A repeated row counts again.
+    purity is its share of bad pages after adding ``prior_pages`` with the share of the whole table. All of a path below
+    ``max_depth`` is one last segment, with its numbers generalised. A repeated row counts again.
     """
     rows = pages.select(*url_parts(named(url_column)), named(bad_column).cast("boolean").alias("is_bad"))
     paths = rows.groupBy("host", F.lit("").alias("template"), _segments(max_depth).alias("rest")).agg(
@@ -97,13 +87,14 @@ def learn_templates(
 
 
 def judge_urls(
-    pages: DataFrame, tree: TemplateTree, rules: Sequence[Rule] = (), url_column: str = "url", min_purity: float = 0.7
+    pages: DataFrame, tree: TemplateTree, rules: DataFrame, url_column: str = "url", min_purity: float = 0.7
 ) -> DataFrame:
     """Add ``host``, ``path``, ``template``, ``purity``, ``rule`` and ``verdict``, replacing columns of those names.
 
-    The longest rule that fits decides; of equally long ones, the first. Without one, a URL is blocked if its template
-    has ``min_purity`` or more. A template without labelled pages has no purity and is allowed. Null and malformed URLs
-    share the empty host and path, and are judged like any others.
+    ``rules`` has the ``RULE_SCHEMA`` and any number of rows; those with a null are ignored. The longest rule that fits
+    decides, and of equally long ones a block. Without one, a URL is blocked if its template has ``min_purity`` or more.
+    A template without labelled pages has no purity and is allowed. Null and malformed URLs share the empty host and
+    path, and are judged like any others.
     """
     rows = pages.select(F.struct("*").alias("page"), *url_parts(named(url_column)))
     rows = rows.withColumns({"template": F.lit(""), "rest": _segments(tree.max_depth)})
@@ -112,7 +103,7 @@ def judge_urls(
     unseen = F.transform("rest", lambda segment: F.concat(F.lit("/"), _wildcard(segment)))
     rows = tree.purities.join_to(rows.withColumn("template", F.concat("template", F.array_join(unseen, ""))))
 
-    rows = rows.withColumn("fit", _longest_fit(rules))
+    rows = _with_longest_fit(rows, rules)
     learned = F.when(F.col("purity") >= min_purity, BLOCK).otherwise(ALLOW)
     rows = rows.withColumns({"rule": F.col("fit.name"), "verdict": F.coalesce("fit.verdict", learned)})
     added = ["host", "path", "template", "purity", "rule", "verdict"]
@@ -122,11 +113,12 @@ def judge_urls(
 
 def _segments(max_depth: int) -> Column:
     parts = f"slice(split(path, '/', {max_depth + 2}), 2, {max_depth + 1})"
-    return F.expr(f"transform({parts}, (segment, depth) -> if(depth < {max_depth}, segment, '??'))")
+    remainder = "regexp_replace(segment, '[0-9]+', '#')"
+    return F.expr(f"transform({parts}, (segment, depth) -> if(depth < {max_depth}, segment, {remainder}))")
 
 
 def _wildcard(segment: Column) -> Column:
-    return F.when(segment.isin("", "??"), segment).when(segment.rlike("[0-9]"), "#").otherwise("?")
+    return F.when(segment == "", segment).when(segment.rlike("[0-9#]"), "#").otherwise("?")
 
 
 def _add_up(rows: DataFrame, *keys: str | Column) -> DataFrame:
@@ -156,10 +148,15 @@ def _descend(rows: DataFrame, branches: Lookup) -> DataFrame:
     return rows.withColumns({"template": template, "rest": rest}).drop("segment", "branch")
 
 
-def _longest_fit(rules: Sequence[Rule]) -> Column:
-    host, path = F.col("host"), F.col("path")
-    fit = F.when(F.lit(False), F.lit(None).cast("struct<name: string, verdict: string>"))
-    for rule in sorted(rules, key=lambda rule: -len(rule.name)):
-        fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        fit = fit.when(fits, F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")))
-    return fit
+def _with_longest_fit(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``fit``, the deciding rule. A host's suffix is looked up for each number of labels that a rule's host has."""
+    rule = "struct(length(host || path) AS length, verdict, host || path AS name, path AS prefix)"
+    by_host = rules.dropna(subset=["verdict", "host", "path"]).groupBy(F.col("host").alias("suffix"))
+    lookup = Lookup.of(by_host.agg(F.expr(f"collect_set({rule}) AS rules")), ["suffix"])
+    longest = F.expr("greatest(fit, array_max(filter(rules, rule -> startswith(path, rule.prefix))))")
+    no_rule = F.lit(None).cast("struct<length: int, verdict: string, name: string, prefix: string>")
+    rows = rows.withColumn("fit", no_rule)
+    for n_labels in measure(lookup.table, sizes="collect_set(size(split(suffix, '[.]')))")["sizes"]:
+        rows = lookup.join_to(rows.withColumn("suffix", F.substring_index("host", ".", -n_labels)))
+        rows = rows.withColumn("fit", longest).drop("suffix", "rules")
+    return rows

@@ -6,7 +6,7 @@ import pytest
 
 from sparkrisk.frames import local_frame
 from sparkrisk.llm.queries import URL_RULES, url_verdicts
-from sparkrisk.llm.urls import ALLOW, BLOCK, Rule, judge_urls, learn_templates
+from sparkrisk.llm.urls import ALLOW, BLOCK, RULE_SCHEMA, judge_urls, learn_templates
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import rows_in, with_clutter, write_corpus
 
@@ -39,7 +39,7 @@ def test_hosts_paths_and_the_longest_rule(spark, tmp_path):
 
 def test_the_query_judges_every_page(spark, small):
     urls = {row["page_id"]: urlsplit(row["url"]) for row in rows_in(small, "pages")}
-    rows, verdicts = url_verdicts(spark, small).collect(), {rule.name: rule.verdict for rule in URL_RULES}
+    rows, verdicts = url_verdicts(spark, small).collect(), {host + path: verdict for verdict, host, path in URL_RULES}
     assert sorted(row[:3] for row in rows) == sorted((key, url.hostname, url.path) for key, url in urls.items())
     assert all(row.verdict == verdicts.get(row.rule, BLOCK if (row.purity or 0) >= 0.7 else ALLOW) for row in rows)
     assert any(row.purity for row in rows)
@@ -66,15 +66,26 @@ def test_templates_generalise_merge_and_reject(spark, any_size):
         "http://tiny.test/1": ("/#", pytest.approx((2 + 5 * share) / 7), ALLOW),
         "http://shop.test/spam/777.html": ("/?/#", None, ALLOW),
         "http://new.test/a/1/": ("/a/#/", None, ALLOW),
-        "http://new.test/a/1/c/d/e/f/g/h": ("/a/#/?/?/?/?/??", None, ALLOW),
+        "http://new.test/a/1/c/d/e/f/g/h": ("/a/#/?/?/?/?/?", None, ALLOW),
     }
-    tree, exception = learn_templates(local_frame(spark, known, LABELLED)), Rule(ALLOW, "blog.test", "/junk/1.")
-    judged = judge_urls(local_frame(spark, zip(expected), "url string"), tree, [exception])
+    tree = learn_templates(local_frame(spark, known, LABELLED))
+    exception = local_frame(spark, [(ALLOW, "blog.test", "/junk/1.")], RULE_SCHEMA)
+    judged = judge_urls(local_frame(spark, zip(expected), "url string"), tree, exception)
     assert {row.url: (row.template, row.purity, row.verdict) for row in judged.collect()} == expected
 
 
+def test_the_end_of_a_deep_path_still_counts_and_a_long_list_of_rules_decides_first(spark):
+    known = local_frame(spark, pages("a.test/x/ads/{}", 40, 0) + pages("a.test/x/news/{}", 0, 40), LABELLED)
+    many = spark.range(50_000).selectExpr("'block' AS verdict", "id || '.test' AS host", "'/' AS path")
+    odd = [(ALLOW, "7.test", "/"), (ALLOW, "8.test", "/ok"), (BLOCK, None, "/"), (None, "a.test", "/x/ads/")]
+    expected = {"a.test/x/ads/99": BLOCK, "a.test/x/news/99": ALLOW, "www.7.test/": BLOCK, "8.test/ok": ALLOW}
+    urls = local_frame(spark, [(f"http://{url}",) for url in expected], "url string")
+    judged = judge_urls(urls, learn_templates(known, max_depth=1), many.union(local_frame(spark, odd, RULE_SCHEMA)))
+    assert {row.host + row.path: row.verdict for row in judged.collect()} == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(None, True)] * 30], ids=["empty", "repeated nulls"])
 def test_odd_tables_with_clashing_columns(spark, rows):
     table = with_clutter(local_frame(spark, rows, LABELLED), "HOST", "page", "rest", "verdict")
-    judged = judge_urls(table, learn_templates(table))
+    judged = judge_urls(table, learn_templates(table), local_frame(spark, [], RULE_SCHEMA))
     assert rows_of(judged.select("page", "rest", "host", "verdict")) == [("mine", "mine", "", BLOCK)] * len(rows)
