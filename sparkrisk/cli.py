@@ -239,8 +239,12 @@ def _readings(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _run_stream(writer: DataStreamWriter, arguments: Namespace) -> None:
     if arguments.until_caught_up:
         runner.run_available(writer, arguments.progress)
-    else:
-        runner.start(writer, arguments.progress, arguments.interval).awaitTermination()
+        return
+    stream = runner.start(writer, arguments.progress, arguments.interval)
+    try:
+        stream.awaitTermination()
+    except KeyboardInterrupt:
+        stream.stop()
 
 
 def _settings(spark: SparkSession, arguments: Namespace) -> dict[str, str]:

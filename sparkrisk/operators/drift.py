@@ -113,7 +113,9 @@ def distributions(
         return long.where("value IS NOT NULL")
 
     group = ["batch_id", *keys, "column_name"]
-    reference = values(rows.where(comparison.reference)).groupBy(*group[1:], "value").count()
+    reference = values(rows.where(comparison.reference)).selectExpr("*", "1L AS count")
+    if len(comparison.batches) > 1:
+        reference = reference.groupBy(*group[1:], "value").count()
     counts = (
         comparison.for_each_batch(reference)
         .selectExpr(*group, "value", "count AS in_reference", "0L AS in_current")

@@ -60,7 +60,7 @@ class Comparison:
     def for_each_batch(self, rows: DataFrame) -> DataFrame:
         """Every row once for each batch, with ``batch_id``."""
         if isinstance(self.batches, Batches):
-            return repeat_for_each(rows, self.batches.ranges.select("batch_id"), self.batches.count)
+            return repeat_for_each(rows, self.batches.ranges.select("batch_id"), len(self.batches))
         return rows.selectExpr("*", f"explode({integers(self.batches)}) AS batch_id")
 
 
@@ -83,7 +83,7 @@ class Batches:
 
     def __init__(self, ranges: DataFrame):
         self.ranges = ranges
-        self.count, self._first_day, self._last_day, self._n_days = measure(
+        self._count, self._first_day, self._last_day, self._n_days = measure(
             ranges.selectExpr("unix_date(date(begin_ts)) AS first", "unix_date(date(end_ts)) AS last"),
             n_batches="count(1)",
             first_day="coalesce(min(first), 0)",
@@ -91,6 +91,9 @@ class Batches:
             n_days="coalesce(sum(greatest(0, last - first + 1)), 0)",
         ).values()
 
+    def __len__(self) -> int:
+        return self._count
+
     def may_hold(self) -> Column:
         """A coarse filter for the readings of all batches that Spark can push to the scan."""
         days = f"date_from_unix_date({self._first_day}) AND date_from_unix_date({self._last_day})"

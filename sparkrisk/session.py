@@ -68,7 +68,7 @@ def in_utc(time: datetime) -> datetime:
 
 
 def rows_per_slice(spark: SparkSession) -> int:
-    """The fewest rows for which an ordered scan uses another task."""
+    """The fewest rows for which an ordered scan, or the scoring of a batch, uses another task."""
     return int(spark.conf.get(ROWS_PER_SLICE, "100000"))
 
 

@@ -20,6 +20,7 @@ from sparkrisk.operators.risk import PERCENT, count_frauds, narrow_percent, risk
 from sparkrisk.operators.scoring import LinearModel, score
 from sparkrisk.operators.wire import JSON_KEYS, as_keyed_json
 from sparkrisk.schemas import TRANSACTION_FIELDS, ddl
+from sparkrisk.session import rows_per_slice
 from sparkrisk.sources.batch_log import BatchLog
 from sparkrisk.sources.run_log import Run
 from sparkrisk.sources.topics import Topic
@@ -108,6 +109,8 @@ class PollScorer:
 
     def _predict(self, parsed: DataFrame, n_rows: int) -> DataFrame:
         keys = ["poll_id", "terminal_id"]
+        # Parsing has used all cores. For what is left, an ordinary batch is too small to be worth a shuffle.
+        parsed = parsed.coalesce(1 + n_rows // rows_per_slice(parsed.sparkSession))
         # Spark would add this filter to the counts alone, and then couldn't share one shuffle between both uses.
         kept = repair(first_per_poll(parsed.where("poll_id IS NOT NULL")))
         risk = Lookup.of_at_most(n_rows, risk_from_counts(count_frauds(kept, keys)), keys, "cnt_transactions")
