@@ -3,6 +3,9 @@
 Training counts the n-grams of all labelled texts in one pass. Every task adds up its own counts, so the shuffle
 holds at most one row per task, language and bucket. The model is a matrix of log-probabilities whose size doesn't
 depend on the corpus. It is broadcast, and texts are scored where they lie.
+
+One more class stands for all unknown languages, and finds every n-gram equally likely. It is never predicted, but it
+takes the probability away from a text, such as one in another script, that no learned language explains.
 """
 
 from __future__ import annotations
@@ -64,7 +67,7 @@ class CharNgrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log-probability of each language, and of each bucket of n-grams within it."""
+    """The log-probability of each language and of each bucket within it. The last class is any unknown language."""
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
@@ -115,7 +118,8 @@ def identify_language(documents: DataFrame, model: LanguageModel, text_column: s
     """Add ``lang_pred``, the likeliest language of the whole text, and its posterior probability ``lang_score``.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model knows no language.
-    Of equally likely languages the first by name wins. Columns that already have these two names are replaced.
+    A text in an unknown script gets a learned language with a score near 0. Of equally likely languages the first by
+    name wins. Columns that already have these two names are replaced.
     """
     found = _prediction(documents, model, text_column)
     return documents.withColumns({"lang_pred": found["language"], "lang_score": found["score"]})
@@ -141,12 +145,15 @@ def _model_from_counts(counts: pa.Table, max_order: int, bits: int, smoothing: f
     table[rows, counts["bucket"].to_numpy()] = counts["n"].to_numpy()
     n_texts, n_ngrams = table[:, _TEXTS], table[:, :_TEXTS]
 
-    # A bucket that no language has filled is no evidence. Smoothing it would favour the language with the least text.
+    # Smoothing a bucket that no language has filled would favour the language with the least text. So all get the
+    # chance that it has in the language with the most.
     is_known = n_ngrams.any(axis=0)
-    smoothed = n_ngrams[:, is_known] + smoothing
-    log_probabilities = np.zeros(n_ngrams.shape, np.float32)
-    log_probabilities[:, is_known] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    return LanguageModel(tuple(languages), np.log(n_texts / n_texts.sum()), log_probabilities, max_order, bits)
+    totals = n_ngrams.sum(axis=1, keepdims=True) + smoothing * is_known.sum()
+    log_probabilities = np.full((len(languages) + 1, 1 << bits), -bits * np.log(2), np.float32)
+    log_probabilities[:-1] = np.log(smoothing / totals.max(initial=1))
+    log_probabilities[:-1, is_known] = np.log((n_ngrams[:, is_known] + smoothing) / totals)
+    log_priors = np.log(np.append(n_texts, 1) / (n_texts.sum() + 1))
+    return LanguageModel(tuple(languages), log_priors, log_probabilities, max_order, bits)
 
 
 def _prediction(documents: DataFrame, model: LanguageModel, text_column: str) -> Column:
@@ -159,8 +166,9 @@ def _prediction(documents: DataFrame, model: LanguageModel, text_column: str) ->
         ngrams, log_probabilities = shared()
         counts = SparseRows.of(map(ngrams.count, texts))
         joint = np.column_stack([counts.dot(row) for row in log_probabilities]) + log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        best = np.where(counts.is_filled, joint.argmax(axis=1), len(log_priors))
+        odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+        posterior = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
+        best = np.where(counts.is_filled, joint[:, :-1].argmax(axis=1), len(names) - 1)
         return pa.StructArray.from_arrays([names.take(best), posterior * counts.is_filled], ["language", "score"])
 
     return map_texts(predict, utf8(text_column), "struct<language: string, score: double>")

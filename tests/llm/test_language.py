@@ -8,7 +8,7 @@ import pytest
 
 from sparkrisk.frames import local_frame
 from sparkrisk.llm.language import CharNgrams, identify_language, keep_identified, train_language_model
-from sparkrisk.llm.queries import language_predictions
+from sparkrisk.llm.queries import fit_language_model, language_predictions
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, rows_in, with_clutter, write_corpus
 
@@ -77,6 +77,16 @@ def test_the_filter_keeps_wanted_languages_unchanged(spark, model):
     assert rows_of(keep_identified(documents, model, ["de"])) == [(1, "Der Käse")]
 
 
+def test_the_filter_rejects_scripts_that_were_never_learned(spark, small):
+    # Made up for the test.
+    foreign = ["кошка сидит на окне и смотрит во двор", "η γάτα κάθεται στο παράθυρο", "猫が窓のそばに座っている"]
+    familiar = [row["text"] for row in rows_in(small, "documents")[:50]]
+    documents, learned = documents_of(spark, foreign + familiar), fit_language_model(spark, small)
+    assert rows_of(keep_identified(documents, learned)) == list(enumerate(familiar, len(foreign)))
+    for row in identify_language(documents_of(spark, foreign), learned).collect():
+        assert row.lang_pred in learned.languages and row.lang_score < 0.01
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = train_language_model(local_frame(spark, [("same", "b"), ("same", "a")], SCHEMA))
     assert identify_language(documents_of(spark, ["same"]), twins).first()[2:] == ("a", 0.5)
