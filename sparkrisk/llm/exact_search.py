@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrisk.llm.texts import named
-from sparkrisk.llm.vectors import Vectors, as_matrix, best_hits, search_tiles
+from sparkrisk.llm.vectors import Vectors, as_matrix, best_hits, search_all_shards
 
 _N_DIMENSION_BLOCKS = 8
 _QUERIES_AT_ONCE = 128
@@ -64,7 +64,7 @@ def top_inner_products(
             hits.append(_search(layout.of(query_ids[batch], query_vectors[batch]), columns, k, skip_own_id))
         return tuple(np.concatenate(parts).astype(np.int64) for parts in zip(*hits))
 
-    hits = search_tiles(*candidates.in_parts(shard_rows, "shard"), queries, block_rows, search, "long")
+    hits = search_all_shards(*candidates.in_parts(shard_rows, "shard"), queries, block_rows, search, "long")
     return best_hits(hits, k, F.desc("score"))
 
 

@@ -1,10 +1,12 @@
 """Approximate nearest neighbours from forests of random-projection trees.
 
-Every vector lies in one shard, and every shard has a forest of its own. A tree splits each node at the median of a
-random direction, one direction per level and all at right angles (Hyvönen et al., 2016). A query walks all trees of
-a forest through one priority queue, which is ordered by the squared distance to the splitting planes that a branch
-lies beyond. The vectors of the leaves that it reaches are ranked by their exact distance.
+A ``Trunk`` divides the space into cells, and a crowded cell is dealt into several shards. Every vector lies in one
+shard, and every shard has a forest of its own. A tree splits each node at the median of a random direction, one
+direction per level and all at right angles (Hyvönen et al., 2016). A query walks all trees of a forest through one
+priority queue, which is ordered by the squared distance to the splitting planes that a branch lies beyond. The
+vectors of the leaves that it reaches are ranked by their exact distance.
 
+A query searches its own cell first. The k-th distance found there decides which other cells it visits, and how far.
 No number of candidates is set. A search goes on while a branch could plausibly hold something nearer than the k-th
 best so far, so it is short where neighbours are close and long where they are not.
 """
@@ -18,38 +20,70 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.frames import measure
-from sparkrisk.llm.vectors import Vectors, as_matrix, best_hits, search_tiles, spread
+from sparkrisk.frames import local_frame, measure
+from sparkrisk.llm.tasks import spread
+from sparkrisk.llm.texts import offsets_of
+from sparkrisk.llm.trunk import ROUNDING, Trunk, random_directions
+from sparkrisk.llm.vectors import TileSearch, Vectors, as_matrix, best_hits, search_tiles
 from sparkrisk.scratch import store
 
-# A branch this close to a query, relative to the query's squared norm, is apart from it only by rounding.
-_ROUNDING = 1e-24
+_TRUNK_SCHEMA = "width int, directions array<array<double>>, splits array<double>"
 
 
-def build_forests(
-    vectors: Vectors, n_trees: int = 32, leaf_rows: int = 32, shard_rows: int = 16_384, seed: int = 0
-) -> DataFrame:
-    """Index every vector. The index has one row per shard, and can be saved as a table and searched again.
+@dataclass(frozen=True)
+class ForestIndex:
+    """The trunk, and a table with one row for each ``shard`` of each ``cell``, which holds its ``forest``."""
+
+    trunk: Trunk
+    shards: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ForestIndex:
+        """Read what ``save`` wrote."""
+        width, directions, splits = spark.read.parquet(f"{path}/trunk").first()
+        return cls(Trunk(np.reshape(directions, (-1, width)), np.array(splits)), spark.read.parquet(f"{path}/shards"))
+
+    def save(self, path: str) -> None:
+        """Write the index into a new folder. The trunk comes last, so an unfinished index can't be loaded."""
+        self.shards.write.parquet(f"{path}/shards")
+        trunk = self.trunk.directions.shape[1], self.trunk.directions.tolist(), self.trunk.splits.tolist()
+        local_frame(self.shards.sparkSession, [trunk], _TRUNK_SCHEMA).write.parquet(f"{path}/trunk")
+
 
-    It depends only on the vectors and these settings. Equal vectors are split like any others, so no leaf has more
-    than ``leaf_rows`` of them.
+def build_forests(
+    vectors: Vectors,
+    n_trees: int = 32,
+    leaf_rows: int = 32,
+    shard_rows: int = 16_384,
+    sample_rows: int = 262_144,
+    seed: int = 0,
+) -> ForestIndex:
+    """Index every vector. Only the trunk is fitted on a sample, of about ``sample_rows``, with a cell per 64 at most.
+
+    The index depends only on the vectors and these settings. Equal vectors share a cell, but are dealt to its shards
+    and split within them like any others, so no leaf has more than ``leaf_rows`` of them.
     """
     width = vectors.width
 
     def plant(rows: pa.Table) -> pa.Table:
         forest = _Forest.plant(*as_matrix(rows, width), n_trees, leaf_rows, np.random.default_rng(seed))
-        return pa.table({"shard": rows["shard"][:1], "forest": [forest.to_bytes()]})
+        return pa.table({"cell": rows["cell"][:1], "shard": rows["shard"][:1], "forest": [forest.to_bytes()]})
 
-    rows, n_shards = vectors.in_parts(shard_rows, "shard")
-    shards = spread(rows, n_shards, F.col("shard")).groupBy("task", "shard")
-    return store(shards.applyInArrow(plant, "shard int, forest binary"))
+    trunk = Trunk.fit(vectors, shard_rows, sample_rows, np.random.default_rng(seed + 1))
+    placed = trunk.with_own_cell(vectors.rows)
+    n_shards = _per_cell(placed, f"ceil(count(1) / {shard_rows})")
+    firsts = offsets_of(list(n_shards.values())).tolist()
+    cells = local_frame(placed.sparkSession, zip(n_shards, n_shards.values(), firsts), "cell int, n int, first long")
+    dealt = placed.join(F.broadcast(cells), "cell", "left").withColumn("shard", F.expr("int(pmod(xxhash64(id), n))"))
+    shards = spread(dealt, firsts[-1], F.col("first") + F.col("shard")).groupBy("task", "cell", "shard")
+    return ForestIndex(trunk, store(shards.applyInArrow(plant, "cell int, shard int, forest binary")))
 
 
 def nearest_neighbours(
-    forests: DataFrame, queries: Vectors, k: int, reach: float = 0.45, skip_own_id: bool = True, block_rows: int = 4096
+    index: ForestIndex, queries: Vectors, k: int, reach: float = 0.45, skip_own_id: bool = True, block_rows: int = 4096
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found, or all if there are fewer.
 
@@ -62,14 +96,20 @@ def nearest_neighbours(
     query_width = queries.width
 
     def search(shard: pa.Table, block: pa.Table) -> tuple[np.ndarray, ...]:
-        forest, hits = _Forest.from_bytes(shard["forest"][0].as_py()), []
-        for query_id, query in zip(*as_matrix(block, max(query_width, forest.width))):
-            ids, distances = forest.search(query, k, reach, query_id if skip_own_id else None)
+        forest, hits, block = _Forest.from_bytes(shard["forest"][0].as_py()), [], block.sort_by("id")
+        query_ids, vectors = as_matrix(block, max(query_width, forest.width))
+        for query_id, query, radius in zip(query_ids, vectors, block["radius"].to_numpy()):
+            ids, distances = forest.search(query, k, radius, reach, query_id if skip_own_id else None)
             hits.append((np.full(len(ids), query_id), ids, distances))
         return tuple(map(np.concatenate, zip(*hits)))
 
-    n_shards = measure(forests, n="coalesce(max(shard), 0) + 1")["n"]
-    return best_hits(search_tiles(forests, n_shards, queries, block_rows, search, "double"), k, F.asc("score"))
+    at_home = index.trunk.with_own_cell(queries.rows).withColumn("radius", F.lit(math.inf))
+    first_hits = store(best_hits(_search_cells(index, at_home, block_rows, search), k, F.asc("score")))
+
+    radii = first_hits.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS radius")
+    bounded = queries.rows.join(radii, "id", "left").fillna({"radius": math.inf})
+    away = store(index.trunk.with_near_cells(bounded)).selectExpr("id", "vector", "radius", "explode(cells) AS cell")
+    return best_hits(first_hits.drop("rank").union(_search_cells(index, away, block_rows, search)), k, F.asc("score"))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float | None:
@@ -78,6 +118,28 @@ def recall(found: DataFrame, exact: DataFrame) -> float | None:
     return measure(exact.join(marked, ["query_id", "vec_id"], "left"), share="avg(coalesce(is_found, 0))")["share"]
 
 
+def _per_cell(rows: DataFrame, aggregate: str) -> dict[int, int]:
+    """An aggregate for each cell that has rows. The trunk bounds their number."""
+    return dict(sorted(rows.groupBy("cell").agg(F.expr(aggregate).cast("int")).collect()))
+
+
+def _search_cells(index: ForestIndex, visits: DataFrame, block_rows: int, search: TileSearch) -> DataFrame:
+    """Let the queries that visit a ``cell`` meet each of its shards, in blocks. Cells without visitors stay put."""
+    n_shards, n_blocks = _per_cell(index.shards, "max(shard) + 1"), _per_cell(visits, f"ceil(count(1) / {block_rows})")
+    sizes = [(cell, n_shards[cell], n_blocks[cell]) for cell in n_shards if cell in n_blocks]
+    firsts = offsets_of([shards * blocks for _, shards, blocks in sizes]).tolist()
+    plan = [(*size, first) for size, first in zip(sizes, firsts)]
+
+    def in_tiles(rows: DataFrame, **places: str) -> DataFrame:
+        cells = local_frame(rows.sparkSession, plan, "cell int, n_shards int, n_blocks int, first long")
+        placed = rows.join(F.broadcast(cells), "cell").withColumns({name: F.expr(sql) for name, sql in places.items()})
+        return placed.selectExpr(*rows.columns, "first + bigint(shard) * n_blocks + block AS tile")
+
+    shards = in_tiles(index.shards, block="explode(sequence(0, n_blocks - 1))")
+    blocks = in_tiles(visits, block="pmod(xxhash64(id), n_blocks)", shard="explode(sequence(0, n_shards - 1))")
+    return search_tiles(shards, blocks, firsts[-1], search, "double")
+
+
 @dataclass(frozen=True)
 class _Forest:
     """Complete binary trees over one shard. A tree's root is node 1, and node n has the children 2n and 2n + 1."""
@@ -93,7 +155,7 @@ class _Forest:
         cls, ids: np.ndarray, vectors: np.ndarray, n_trees: int, leaf_rows: int, random: np.random.Generator
     ) -> _Forest:
         depth = max(1, math.ceil(math.log2(len(ids) / leaf_rows)))
-        directions = np.array([_directions(depth, vectors.shape[1], random) for _ in range(n_trees)])
+        directions = np.array([random_directions(depth, vectors.shape[1], random) for _ in range(n_trees)])
         splits, leaves = np.zeros((n_trees, 1 << depth)), []
         for tree in range(n_trees):
             # A few vectors are entered twice, so that all nodes of a level have the same size.
@@ -121,14 +183,16 @@ class _Forest:
     def width(self) -> int:
         return self.vectors.shape[1]
 
-    def search(self, query: np.ndarray, k: int, reach: float, skipped_id: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the nearest vectors found, and their distances."""
+    def search(
+        self, query: np.ndarray, k: int, radius: float, reach: float, skipped_id: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the nearest vectors found within ``radius``, and their distances."""
         query, overhang = query[: self.width], np.square(query[self.width :]).sum()
         projections = (self.directions @ query).tolist()
         queue = [(0.0, tree, 1) for tree in range(len(projections))]
         is_new = self.ids != skipped_id
-        best, distances, limit = np.empty(0, np.int64), np.empty(0), math.inf
-        while queue and queue[0][0] <= limit:
+        best, distances, slack = np.empty(0, np.int64), np.empty(0), ROUNDING * (query @ query)
+        while queue and queue[0][0] <= (limit := self._gap_within(radius, reach) + slack):
             reached = []
             while queue and queue[0][0] <= limit and len(reached) < len(projections):
                 reached.append(self._next_leaf(queue, projections, limit))
@@ -138,12 +202,15 @@ class _Forest:
 
             exact = np.sqrt(np.square(self.vectors[found] - query).sum(axis=1) + overhang)
             best, distances = np.concatenate([best, found]), np.concatenate([distances, exact])
-            nearest = np.lexsort((best, distances))[:k]
+            nearest = np.lexsort((best, distances))[: min(k, np.count_nonzero(distances <= radius))]
             best, distances = best[nearest], distances[nearest]
             if len(best) == k:
-                limit = (reach * distances[-1]) ** 2 / self.width + _ROUNDING * (query @ query)
+                radius = distances[-1]
         return self.ids[best], distances
 
+    def _gap_within(self, radius: float, reach: float) -> float:
+        return (reach * radius) ** 2 / self.width if radius < math.inf else math.inf
+
     def _next_leaf(self, queue: list[tuple], projections: list[list[float]], limit: float) -> np.ndarray:
         """Follow the queue's nearest branch down on the query's side, and queue the other sides."""
         gap, tree, node = heapq.heappop(queue)
@@ -153,9 +220,3 @@ class _Forest:
             if (beyond := gap + margin * margin) <= limit:
                 heapq.heappush(queue, (beyond, tree, node ^ 1))
         return self.leaves[tree, node - self.leaves.shape[1]]
-
-
-def _directions(n: int, width: int, random: np.random.Generator) -> np.ndarray:
-    """Random unit vectors, of which each ``width`` in a row are at right angles."""
-    bases = [np.linalg.qr(random.normal(size=(width, min(n, width))))[0].T for _ in range(math.ceil(n / width))]
-    return np.concatenate(bases)[:n]

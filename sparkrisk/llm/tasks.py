@@ -32,7 +32,7 @@ def share[T](spark: SparkSession, value: T) -> Callable[[], T]:
 
 def spread(rows: DataFrame, n_groups: int, group: Column) -> DataFrame:
     """Deal numbered groups to tasks in turn, with the task's number as ``task``. A hash would double some up."""
-    n_tasks = min(n_groups, max(shuffle_partitions(rows.sparkSession), cores(rows.sparkSession)))
+    n_tasks = min(max(1, n_groups), max(shuffle_partitions(rows.sparkSession), cores(rows.sparkSession)))
     return rows.withColumn("task", (group % n_tasks).cast("int")).repartitionById(n_tasks, "task")
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrisk.frames import measure
@@ -21,6 +21,9 @@ from sparkrisk.llm.tasks import spread
 from sparkrisk.llm.texts import named
 from sparkrisk.scratch import store
 
+# Takes the rows of a shard and those of a block of queries, and returns query ids, ids and scores.
+TileSearch = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 _ARROW_TYPES = {"long": pa.int64(), "double": pa.float64()}
 
 
@@ -55,31 +58,35 @@ class Vectors:
         return self.rows.withColumn(column, F.pmod(F.xxhash64("id"), F.lit(n_parts)).cast("int")), n_parts
 
 
+def dense(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """Vectors of at most ``width`` components as the rows of a matrix of doubles."""
+    matrix = np.zeros((len(vectors), width))
+    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    return matrix
+
+
 def as_matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a task's rows in ascending order, and their vectors as the rows of a matrix of doubles."""
     rows = rows.sort_by("id")
-    vectors = rows["vector"].combine_chunks()
-    matrix = np.zeros((len(rows), width))
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return rows["id"].to_numpy(), matrix
+    return rows["id"].to_numpy(), dense(rows["vector"].combine_chunks(), width)
 
 
-def search_tiles(
-    shards: DataFrame,
-    n_shards: int,
-    queries: Vectors,
-    block_rows: int,
-    search: Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]],
-    score_type: str,
+def search_all_shards(
+    shards: DataFrame, n_shards: int, queries: Vectors, block_rows: int, search: TileSearch, score_type: str
 ) -> DataFrame:
-    """Run ``search`` on each shard's rows with each block of queries. It returns query ids, ids and scores."""
+    """Run ``search`` on each shard's rows with each block of queries."""
     blocks, n_blocks = queries.in_parts(block_rows, "block")
-    tile = F.col("shard").cast("long") * n_blocks + F.col("block")
 
-    def by_tile(rows: DataFrame, missing: str, n_copies: int) -> GroupedData:
+    def in_tiles(rows: DataFrame, missing: str, n_copies: int) -> DataFrame:
         copies = rows.withColumn(missing, F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
-        return spread(copies, n_shards * n_blocks, tile).groupBy("task", "shard", "block")
+        return copies.withColumn("tile", F.col("shard").cast("long") * n_blocks + F.col("block"))
+
+    shards, blocks = in_tiles(shards, "block", n_blocks), in_tiles(blocks, "shard", n_shards)
+    return search_tiles(shards, blocks, n_shards * n_blocks, search, score_type)
+
 
+def search_tiles(shards: DataFrame, blocks: DataFrame, n_tiles: int, search: TileSearch, score_type: str) -> DataFrame:
+    """Run ``search`` on the rows of a shard and of a block of queries that have the same number as their ``tile``."""
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": _ARROW_TYPES[score_type]})
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -87,8 +94,8 @@ def search_tiles(
             return schema.empty_table()
         return pa.table(list(search(shard, block)), schema=schema)
 
-    tiles = by_tile(shards, "block", n_blocks).cogroup(by_tile(blocks, "shard", n_shards))
-    return tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
+    left, right = (spread(rows, n_tiles, F.col("tile")).groupBy("task", "tile") for rows in (shards, blocks))
+    return left.cogroup(right).applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
 
 
 def best_hits(hits: DataFrame, k: int, order: Column) -> DataFrame:

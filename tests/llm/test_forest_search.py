@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkrisk.frames import local_frame
-from sparkrisk.llm.forest_search import build_forests, nearest_neighbours, recall
+from sparkrisk.llm.forest_search import ForestIndex, build_forests, nearest_neighbours, recall
 from sparkrisk.llm.queries import approximate_neighbours
 from sparkrisk.llm.vectors import Vectors
 from tests.compare import rows_of
@@ -47,13 +48,41 @@ def test_a_saved_index_of_many_shards_ranks_copies_by_id(spark, tmp_path):
     matrix = np.random.default_rng(2).normal(size=(1500, 3))
     matrix[::3] = matrix[0]
     vectors = vectors_of(spark, matrix)
-    build_forests(vectors, shard_rows=400).write.parquet(str(tmp_path / "index"))
-    forests = spark.read.parquet(str(tmp_path / "index"))
-    assert forests.count() == 4
+    build_forests(vectors, shard_rows=400).save(str(tmp_path / "index"))
+    forests = ForestIndex.load(spark, str(tmp_path / "index"))
+    assert forests.shards.count() > forests.shards.select("cell").distinct().count() == 4
     found = nearest_neighbours(forests, vectors.where("id % 20 = 0"), k=10, block_rows=30)
     assert rows_of(found) == brute_force(matrix, every=20)
 
 
+def test_queries_in_clusters_visit_few_of_the_cells(spark):
+    random = np.random.default_rng(3)
+    matrix = random.permutation(np.repeat(random.normal(size=(160, 32)), 40, axis=0))
+    matrix += random.normal(scale=0.05, size=matrix.shape)
+    vectors, exact = vectors_of(spark, matrix), brute_force(matrix, every=50)
+    index, queries = build_forests(vectors, shard_rows=100), vectors.where("id % 50 = 0")
+    assert recall(nearest_neighbours(index, queries, k=10), local_frame(spark, exact, HITS)) >= 0.99
+
+    widest = queries.rows.withColumn("radius", F.lit(max(distance for *_, distance in exact)))
+    n_visited = [1 + len(row.cells) for row in index.trunk.with_near_cells(widest).collect()]
+    assert len(index.trunk.splits) == 64 and np.mean(n_visited) < 5
+
+
+def test_recall_over_many_cells_from_a_small_sample_without_any_structure(spark):
+    matrix = np.random.default_rng(4).normal(size=(8000, 64))
+    vectors, exact = vectors_of(spark, matrix), local_frame(spark, brute_force(matrix, every=200), HITS)
+    index = build_forests(vectors, shard_rows=250, sample_rows=1024)
+    assert len(index.trunk.splits) == 16 and index.shards.count() >= 32
+    assert recall(nearest_neighbours(index, vectors.where("id % 200 = 0"), k=10), exact) >= 0.97
+
+
+def test_a_query_whose_cell_has_too_few_vectors_goes_on_to_the_others(spark):
+    matrix = np.random.default_rng(5).normal(size=(24, 2))
+    vectors = vectors_of(spark, matrix)
+    found = nearest_neighbours(build_forests(vectors, shard_rows=3), vectors, k=10)
+    assert rows_of(found) == brute_force(matrix, every=1)
+
+
 def test_odd_vectors(spark):
     rows = [(1, [3.0]), (1, [3.0]), (2, [0.0, 4.0]), (3, None), (4, [None]), (5, [np.inf]), (None, [3.0])]
     vectors = Vectors.of(with_clutter(local_frame(spark, rows, SCHEMA), "id", "shard"))
