@@ -5,13 +5,17 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator
 from queue import SimpleQueue
-from threading import Semaphore, Thread
+from threading import Event, Thread
+from time import process_time
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from sparkrisk.session import cores, shuffle_partitions
 
+# A worker that uses less than this share of a processor is waiting, not working.
+_IDLE_SHARE = 0.02
+
 
 def share[T](spark: SparkSession, value: T) -> Callable[[], T]:
     """Broadcast an object of bounded size, and return the function with which a task gets it.
@@ -37,18 +41,26 @@ def spread(rows: DataFrame, n_groups: int, group: Column) -> DataFrame:
 
 
 def read_ahead(batches: Iterator, patience: float = 5.0) -> Iterator:
-    """A task's input, read one batch ahead, and one more whenever none has been taken for ``patience`` seconds.
+    """A task's input, read one batch ahead, and one more whenever the worker has been idle for ``patience`` seconds.
 
     A worker's input and output share one socket. If a packet is dropped while both directions are full, the worker's
     write can hang until it reads again. This makes it read, for functions whose output is as large as their input.
+    A worker that is only slow gets nothing extra, so batches don't pile up in its memory.
     """
-    ready, taken = SimpleQueue(), Semaphore(0)
+    ready, drained = SimpleQueue(), Event()
+
+    def wait_until_wanted() -> None:
+        while True:
+            worked = process_time()
+            if drained.wait(patience) or process_time() - worked < _IDLE_SHARE * patience:
+                return
 
     def read() -> None:
         try:
             for batch in batches:
+                drained.clear()
                 ready.put(batch)
-                taken.acquire(timeout=patience)
+                wait_until_wanted()
             ready.put(None)
         except BaseException as error:
             ready.put(error)
@@ -57,5 +69,6 @@ def read_ahead(batches: Iterator, patience: float = 5.0) -> Iterator:
     while (batch := ready.get()) is not None:
         if isinstance(batch, BaseException):
             raise batch
-        taken.release()
+        if ready.empty():
+            drained.set()
         yield batch

@@ -15,6 +15,15 @@ def test_a_worker_that_keeps_up_is_only_one_batch_behind_its_input():
     assert next(batches) <= 2
 
 
+def test_input_does_not_pile_up_while_the_worker_is_busy():
+    batches = iter(range(100))
+    assert next(read_ahead(batches, patience=0.2)) == 0
+    busy_until = time.monotonic() + 1.5
+    while time.monotonic() < busy_until:
+        pass
+    assert next(batches) <= 3
+
+
 def test_input_is_still_read_while_the_worker_is_blocked():
     drained = Event()
 
