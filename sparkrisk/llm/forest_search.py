@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkrisk.frames import local_frame, measure
@@ -28,6 +28,7 @@ from sparkrisk.llm.tasks import spread
 from sparkrisk.llm.texts import offsets_of
 from sparkrisk.llm.trunk import ROUNDING, Trunk, random_directions
 from sparkrisk.llm.vectors import TileSearch, Vectors, as_matrix, best_hits, search_tiles
+from sparkrisk.operators.joins import lookup_join
 from sparkrisk.scratch import store
 
 _TRUNK_SCHEMA = "width int, directions array<array<double>>, splits array<double>"
@@ -35,20 +36,23 @@ _TRUNK_SCHEMA = "width int, directions array<array<double>>, splits array<double
 
 @dataclass(frozen=True)
 class ForestIndex:
-    """The trunk, and a table with one row for each ``shard`` of each ``cell``, which holds its ``forest``."""
+    """The trunk, the ``forest`` of each ``shard`` of each ``cell``, and the ids of the copies of their vectors."""
 
     trunk: Trunk
     shards: DataFrame
+    copies: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ForestIndex:
         """Read what ``save`` wrote."""
         width, directions, splits = spark.read.parquet(f"{path}/trunk").first()
-        return cls(Trunk(np.reshape(directions, (-1, width)), np.array(splits)), spark.read.parquet(f"{path}/shards"))
+        trunk = Trunk(np.reshape(directions, (-1, width)), np.array(splits))
+        return cls(trunk, spark.read.parquet(f"{path}/shards"), spark.read.parquet(f"{path}/copies"))
 
     def save(self, path: str) -> None:
         """Write the index into a new folder. The trunk comes last, so an unfinished index can't be loaded."""
         self.shards.write.parquet(f"{path}/shards")
+        self.copies.write.parquet(f"{path}/copies")
         trunk = self.trunk.directions.shape[1], self.trunk.directions.tolist(), self.trunk.splits.tolist()
         local_frame(self.shards.sparkSession, [trunk], _TRUNK_SCHEMA).write.parquet(f"{path}/trunk")
 
@@ -63,8 +67,8 @@ def build_forests(
 ) -> ForestIndex:
     """Index every vector. Only the trunk is fitted on a sample, of about ``sample_rows``, with a cell per 64 at most.
 
-    The index depends only on the vectors and these settings. Equal vectors share a cell, but are dealt to its shards
-    and split within them like any others, so no leaf has more than ``leaf_rows`` of them.
+    The index depends only on the vectors and these settings. Equal vectors enter the trees once, so a search costs
+    the same however many copies there are.
     """
     width = vectors.width
 
@@ -72,14 +76,15 @@ def build_forests(
         forest = _Forest.plant(*as_matrix(rows, width), n_trees, leaf_rows, np.random.default_rng(seed))
         return pa.table({"cell": rows["cell"][:1], "shard": rows["shard"][:1], "forest": [forest.to_bytes()]})
 
-    trunk = Trunk.fit(vectors, shard_rows, sample_rows, np.random.default_rng(seed + 1))
-    placed = trunk.with_own_cell(vectors.rows)
+    originals, copies = vectors.split_copies()
+    trunk = Trunk.fit(originals, shard_rows, sample_rows, np.random.default_rng(seed + 1))
+    placed = trunk.with_own_cell(originals.rows)
     n_shards = _per_cell(placed, f"ceil(count(1) / {shard_rows})")
     firsts = offsets_of(list(n_shards.values())).tolist()
     cells = local_frame(placed.sparkSession, zip(n_shards, n_shards.values(), firsts), "cell int, n int, first long")
     dealt = placed.join(F.broadcast(cells), "cell", "left").withColumn("shard", F.expr("int(pmod(xxhash64(id), n))"))
     shards = spread(dealt, firsts[-1], F.col("first") + F.col("shard")).groupBy("task", "cell", "shard")
-    return ForestIndex(trunk, store(shards.applyInArrow(plant, "cell int, shard int, forest binary")))
+    return ForestIndex(trunk, store(shards.applyInArrow(plant, "cell int, shard int, forest binary")), copies)
 
 
 def nearest_neighbours(
@@ -93,13 +98,26 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    n_wanted = k + 1 if skip_own_id else k
+    hits = _with_copies(store(_nearest_originals(index, queries, n_wanted, reach, block_rows)), index.copies, n_wanted)
+    return best_hits(hits.where("query_id != vec_id") if skip_own_id else hits, k, F.asc("score"))
+
+
+def recall(found: DataFrame, exact: DataFrame) -> float | None:
+    """The share of the exact hits, by ``query_id`` and ``vec_id``, that were found; None if there are none."""
+    marked = found.selectExpr("query_id", "vec_id", "1 AS is_found")
+    return measure(exact.join(marked, ["query_id", "vec_id"], "left"), share="avg(coalesce(is_found, 0))")["share"]
+
+
+def _nearest_originals(index: ForestIndex, queries: Vectors, k: int, reach: float, block_rows: int) -> DataFrame:
+    """Each query's ``k`` nearest distinct vectors: first from its own cell, and then from those within reach."""
     query_width = queries.width
 
     def search(shard: pa.Table, block: pa.Table) -> tuple[np.ndarray, ...]:
         forest, hits, block = _Forest.from_bytes(shard["forest"][0].as_py()), [], block.sort_by("id")
         query_ids, vectors = as_matrix(block, max(query_width, forest.width))
         for query_id, query, radius in zip(query_ids, vectors, block["radius"].to_numpy()):
-            ids, distances = forest.search(query, k, radius, reach, query_id if skip_own_id else None)
+            ids, distances = forest.search(query, k, radius, reach)
             hits.append((np.full(len(ids), query_id), ids, distances))
         return tuple(map(np.concatenate, zip(*hits)))
 
@@ -112,10 +130,12 @@ def nearest_neighbours(
     return best_hits(first_hits.drop("rank").union(_search_cells(index, away, block_rows, search)), k, F.asc("score"))
 
 
-def recall(found: DataFrame, exact: DataFrame) -> float | None:
-    """The share of the exact hits, by ``query_id`` and ``vec_id``, that were found; None if there are none."""
-    marked = found.selectExpr("query_id", "vec_id", "1 AS is_found")
-    return measure(exact.join(marked, ["query_id", "vec_id"], "left"), share="avg(coalesce(is_found, 0))")["share"]
+def _with_copies(hits: DataFrame, copies: DataFrame, k: int) -> DataFrame:
+    """Add the copies of each hit that could be among ``k``. Every task picks its own first ones before the shuffle."""
+    ranked = copies.withColumn("place", F.row_number().over(Window.partitionBy("original").orderBy("id")))
+    firsts = ranked.where(F.col("place") < k).groupBy(F.col("original").alias("vec_id"))
+    joined = lookup_join(hits, firsts.agg(F.collect_list("id").alias("ids")), ["vec_id"])
+    return joined.selectExpr("query_id", "explode(concat(array(vec_id), coalesce(ids, array()))) AS vec_id", "score")
 
 
 def _per_cell(rows: DataFrame, aggregate: str) -> dict[int, int]:
@@ -183,14 +203,12 @@ class _Forest:
     def width(self) -> int:
         return self.vectors.shape[1]
 
-    def search(
-        self, query: np.ndarray, k: int, radius: float, reach: float, skipped_id: int | None
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query: np.ndarray, k: int, radius: float, reach: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the nearest vectors found within ``radius``, and their distances."""
         query, overhang = query[: self.width], np.square(query[self.width :]).sum()
         projections = (self.directions @ query).tolist()
         queue = [(0.0, tree, 1) for tree in range(len(projections))]
-        is_new = self.ids != skipped_id
+        is_new = np.ones(len(self.ids), bool)
         best, distances, slack = np.empty(0, np.int64), np.empty(0), ROUNDING * (query @ query)
         while queue and queue[0][0] <= (limit := self._gap_within(radius, reach) + slack):
             reached = []

@@ -19,6 +19,7 @@ from sparkrisk.frames import measure
 from sparkrisk.functions.numeric import is_finite
 from sparkrisk.llm.tasks import spread
 from sparkrisk.llm.texts import named
+from sparkrisk.operators.joins import lookup_join
 from sparkrisk.scratch import store
 
 # Takes the rows of a shard and those of a block of queries, and returns query ids, ids and scores.
@@ -52,6 +53,13 @@ class Vectors:
         rows = self.rows.where(condition)
         return Vectors(rows, rows.count(), self.width)
 
+    def split_copies(self) -> tuple[Vectors, DataFrame]:
+        """Each distinct vector under its smallest id, and every other ``id`` with that of its ``original``."""
+        distinct = store(self.rows.groupBy("vector").agg(F.expr("min(id) AS original"), F.expr("count(1) AS n")))
+        copies = lookup_join(self.rows, distinct.where("n > 1"), ["vector"], "inner", traffic="n")
+        originals = Vectors(distinct.selectExpr("original AS id", "vector"), distinct.count(), self.width)
+        return originals, store(copies.where("id != original").select("original", "id"))
+
     def in_parts(self, part_rows: int, column: str) -> tuple[DataFrame, int]:
         """The rows with a ``column`` that deals them into parts of about ``part_rows``, and the number of parts."""
         n_parts = max(1, math.ceil(self.n_rows / part_rows))

@@ -50,11 +50,18 @@ def test_a_saved_index_of_many_shards_ranks_copies_by_id(spark, tmp_path):
     vectors = vectors_of(spark, matrix)
     build_forests(vectors, shard_rows=400).save(str(tmp_path / "index"))
     forests = ForestIndex.load(spark, str(tmp_path / "index"))
-    assert forests.shards.count() > forests.shards.select("cell").distinct().count() == 4
+    assert (forests.shards.count(), forests.copies.count()) == (4, 499)
     found = nearest_neighbours(forests, vectors.where("id % 20 = 0"), k=10, block_rows=30)
     assert rows_of(found) == brute_force(matrix, every=20)
 
 
+def test_copies_at_equal_distances_are_ranked_among_each_other(spark, as_if_huge):
+    matrix = np.array([[0.0], *[[1.0], [-1.0], [5.0]] * 40])
+    vectors = vectors_of(spark, matrix)
+    found = nearest_neighbours(build_forests(vectors), vectors.where("id % 7 = 0"), k=10)
+    assert rows_of(found) == brute_force(matrix, every=7)
+
+
 def test_queries_in_clusters_visit_few_of_the_cells(spark):
     random = np.random.default_rng(3)
     matrix = random.permutation(np.repeat(random.normal(size=(160, 32)), 40, axis=0))
