@@ -2,7 +2,7 @@
 
 Documents are tokenized and cut where they lie. The pieces are then dealt at random into groups of bounded size, and
 each group is packed by ``bin_completion``. A group has thousands of sequences and the same mix of lengths as the
-corpus, so packing the groups apart costs about one sequence in each.
+corpus, so packing the groups apart leaves about one sequence in each half empty. Those are packed again together.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ _ID_BYTES = 4
 _BATCH_BYTES = 16 << 20
 _REMEMBERED_BYTES = 96 << 20
 _WORDS_AT_ONCE = 64
+_GROUPS_POOLED = 64
+_PLACES = "serial long, sequence_id long, offset long"
 
 
 def cut_into_pieces(
@@ -96,13 +98,23 @@ def pack_pieces(
     def pack_group(group: pa.Table) -> pa.Table:
         # In a total order, a task that is run again gives every piece the same place.
         group = group.filter(pc.field("length") > 0).sort_by([("draw", "ascending"), ("serial", "ascending")])
-        sequences, offsets = _places(group["length"].to_numpy(), max_tokens, max_steps)
-        sequence_ids = sequences * n_groups + group["group"].to_numpy()
-        return pa.table({"serial": group["serial"], "sequence_id": sequence_ids, "offset": offsets})
+        lengths = group["length"].to_numpy()
+        sequences, offsets = _places(lengths, max_tokens, max_steps)
+        return pa.table(
+            {
+                "serial": group["serial"],
+                "sequence_id": sequences * n_groups + group["group"].to_numpy(),
+                "offset": offsets,
+                "length": lengths,
+                "is_emptiest": sequences == np.bincount(sequences, lengths, minlength=1).argmin(),
+            }
+        )
 
     # Only lengths go through Python. The pieces, which may hold all their ids, meet their places in a join.
     groups = spread(sizes, n_groups, F.col("group")).groupBy("task", "group")
-    places = groups.applyInArrow(pack_group, "serial long, sequence_id long, offset long")
+    places = groups.applyInArrow(pack_group, f"{_PLACES}, length long, is_emptiest boolean")
+    if n_groups > 1:
+        places = _pool_emptiest(store(places), n_groups, max_tokens, max_steps)
     return rows.join(places, "serial", "left").select("piece.*", "sequence_id", "offset")
 
 
@@ -166,6 +178,22 @@ class WordwiseEncoder:
         return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def _pool_emptiest(places: DataFrame, n_groups: int, capacity: int, max_steps: int) -> DataFrame:
+    """Pack the emptiest sequences of neighbouring groups together, wherever that saves a sequence."""
+
+    def repack(pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        held = np.unique(pool["sequence_id"].to_numpy())
+        sequences, offsets = _places(pool["length"].to_numpy(), capacity, max_steps)
+        if sequences.max() + 1 >= len(held):
+            return pool.select(["serial", "sequence_id", "offset"])
+        return pa.table({"serial": pool["serial"], "sequence_id": held[sequences], "offset": offsets})
+
+    pools = places.where("is_emptiest").withColumn("pool", F.expr(f"sequence_id % {n_groups} div {_GROUPS_POOLED}"))
+    repacked = pools.groupBy("pool").applyInArrow(repack, _PLACES)
+    return places.where("NOT is_emptiest").select(repacked.columns).union(repacked)
+
+
 def _places(lengths: np.ndarray, capacity: int, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Pack the lengths, and return the number of each one's sequence and its offset there."""
     bins = pack_lengths(lengths.tolist(), capacity, max_steps)

@@ -106,12 +106,19 @@ def test_repeated_rows_are_spread_over_groups(spark):
     rows = [(None, 0, 5)] * 4000 + [(1, 0, None), (2, 0, 0)]
     pieces = local_frame(spark, rows, "doc_id bigint, piece int, length int")
     packed = pack_pieces(with_clutter(pieces, "offset", "group"), max_tokens=10, group_rows=501)
-    assert 2000 <= count_sequences(packed.where("length > 0").collect(), 10) <= 2004
+    assert count_sequences(packed.where("length > 0").collect(), 10) == 2000
     assert packed.where("sequence_id IS NULL AND group = 'mine'").count() == 2
     # The eight groups number their sequences in turn.
     assert max(size for _, size in packed.groupBy(packed.sequence_id % 8).count().collect()) < 0.2 * len(rows)
 
 
+def test_many_small_groups_need_no_more_sequences_than_one(spark):
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "shiftleft(1, int(id % 4)) AS length")
+    rows = pack_pieces(pieces, max_tokens=64, group_rows=60).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(3000))
+    assert count_sequences(rows, 64) == math.ceil(750 * (1 + 2 + 4 + 8) / 64)
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(ValueError, match="doesn't fit"):
         pack_pieces(local_frame(spark, [(11,)], "length int"), max_tokens=10)
