@@ -7,6 +7,7 @@ to be complete, and each of its transactions is published once.
 from __future__ import annotations
 
 import time
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -99,14 +100,24 @@ class PollScorer:
                 first_unsent, n_rows = before["first_unsent"], n_rows + before["n_rows"]
                 rows = rows.unionByName(self._held.read([batch_id - 1]).drop("batch"))
             if lowest is not None and lowest < first_unsent:
-                sent = read_predictions(self.output, before=2 * batch_id).where(F.col("poll_id") >= lowest)
-                rows = rows.join(sent, ["poll_id", "transaction_id"], "left_anti")
+                rows = rows.join(self._sent_since(lowest, batch_id), ["poll_id", "transaction_id"], "left_anti")
 
         is_open = F.col("poll_id").eqNullSafe(newest)
         note = {"newest": newest, "first_unsent": newest if first_unsent is None else max(first_unsent, newest)}
         self._held.write(rows.where(is_open), batch_id, note, n_rows="count(1)")
         self._publish(self._predict(rows.where(~is_open), n_rows), 2 * batch_id)
 
+    def _sent_since(self, poll_id: int, batch_id: int) -> DataFrame:
+        """What earlier batches published of this poll and later ones. Those from before the poll began aren't read."""
+
+        def has_begun(earlier: int) -> bool:
+            newest = self._held.note(earlier)["newest"]
+            return newest is not None and newest >= poll_id
+
+        first = bisect_left(range(batch_id), True, key=has_begun)
+        numbers = list(filter(self.output.has, range(2 * first, 2 * batch_id)))
+        return self.output.read(numbers, ddl(PREDICTION_FIELDS)).where(F.col("poll_id") >= poll_id)
+
     def _predict(self, parsed: DataFrame, n_rows: int) -> DataFrame:
         keys = ["poll_id", "terminal_id"]
         # Parsing has used all cores. For what is left, an ordinary batch is too small to be worth a shuffle.
@@ -124,7 +135,6 @@ class PollScorer:
             self.topic.send(as_keyed_json(stored, "transaction_id"), number)
 
 
-def read_predictions(output: BatchLog, before: float = float("inf")) -> DataFrame:
-    """What a ``PollScorer`` has published, or only what it published under the numbers below ``before``."""
-    numbers = [number for number in output.numbers() if number < before]
-    return output.read(numbers, ddl(PREDICTION_FIELDS)).drop("batch")
+def read_predictions(output: BatchLog) -> DataFrame:
+    """All that a ``PollScorer`` has published."""
+    return output.read(empty_schema=ddl(PREDICTION_FIELDS)).drop("batch")

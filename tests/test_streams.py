@@ -175,19 +175,31 @@ def test_a_cut_poll_is_scored_whole_and_published_once(spark, tmp_path, feed, ou
     assert len(log.metrics().inputFiles()) == 1
 
 
-def test_late_messages_of_a_published_poll_add_only_their_new_transactions(spark, feed, output, log, odd):
-    def message(message_id: int, poll_id: int, transaction_id: int) -> tuple:
-        return message_id, poll_id, 0, 0, MARCH, None, f"{transaction_id},2024-03-31 10:00:00,1,1,5,0,0,1,0".encode()
+def polled(message_id: int, poll_id: int, transaction_id: int) -> tuple:
+    """A message with a payment that is made up for the tests."""
+    return message_id, poll_id, 0, 0, MARCH, None, f"{transaction_id},2024-03-31 10:00:00,1,1,5,0,0,1,0".encode()
+
 
+def test_late_messages_of_a_published_poll_add_only_their_new_transactions(spark, feed, output, log, odd):
     with scoring_run(ModelStore(spark, odd), output, log) as scorer:
-        feed.run(scorer.score, [message(1, 1, 70), message(2, 2, 70)])
+        feed.run(scorer.score, [polled(1, 1, 70), polled(2, 2, 70)])
         scorer.finish()
-        feed.run(scorer.score, [message(3, 1, 70), message(4, 1, 71), message(5, 2, 72)])
-        feed.run(scorer.score, [message(6, 2, 70), message(7, 2, 72)])
+        feed.run(scorer.score, [polled(3, 1, 70), polled(4, 1, 71), polled(5, 2, 72)])
+        feed.run(scorer.score, [polled(6, 2, 70), polled(7, 2, 72)])
         scorer.finish()
     assert rows_of(read_predictions(output).select("message_id")) == [(1,), (2,), (4,), (5,)]
 
 
+def test_a_late_message_reads_no_predictions_from_before_its_poll(spark, feed, output, log, odd):
+    with scoring_run(ModelStore(spark, odd), output, log) as scorer:
+        feed.run(scorer.score, [polled(1, 1, 70), polled(2, 2, 70)])
+        feed.run(scorer.score, [polled(3, 3, 70), polled(4, 4, 70)])
+        # Damaged for the test, so that reading the first batch's predictions would fail.
+        Path(output.folder, "batch=0", "part-damaged.parquet").write_bytes(b"not a Parquet file")
+        feed.run(scorer.score, [polled(5, 3, 70), polled(6, 3, 71)])
+    assert rows_of(output.read([4]).select("message_id")) == [(6,)]
+
+
 def test_a_stream_that_fails_closes_its_run_as_failed(spark, tmp_path, feed, output, log, deliveries, odd):
     feed.run(output.sink, deliveries[0])
     with pytest.raises(StreamingQueryException), scoring_run(ModelStore(spark, odd), output, log) as scorer:
