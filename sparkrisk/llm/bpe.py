@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from sparkrisk.llm.tasks import read_ahead, share
+from sparkrisk.llm.tasks import read_ahead, releasing_memory, share
 from sparkrisk.llm.texts import as_binaries, batches_by_size, concatenate_lists, map_texts, named, offsets_of, utf8
 
 _BATCH_BYTES = 3 << 20
@@ -58,6 +58,7 @@ def decode_ids(documents: DataFrame, tokenizer: ByteBpe, ids_column: str = "toke
     """
     shared = share(documents.sparkSession, tokenizer)
 
+    @releasing_memory
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in read_ahead(columns):
             for batch in batches_by_size(column.value_lengths().fill_null(0).to_numpy(), _BATCH_TOKENS):

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrisk.llm.tasks import share
+from sparkrisk.llm.tasks import releasing_memory, share
 from sparkrisk.llm.texts import SparseRows, map_texts, named, utf8
 
 UNDETERMINED = "und"
@@ -95,6 +95,7 @@ def train_language_model(
     if n_languages * 4 << bits > _MAX_MODEL_BYTES:
         raise ValueError(f"A model of {n_languages} languages is too large to broadcast with bits={bits}")
 
+    @releasing_memory
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ngrams, n_texts = CharNgrams(max_order, bits), Counter()
         totals = defaultdict(lambda: np.zeros(1 << bits, np.int64))

@@ -25,8 +25,8 @@ from sparkrisk.operators.joins import lookup_join
 from sparkrisk.scratch import store
 
 _ID_BYTES = 4
-_BATCH_BYTES = 16 << 20
-_REMEMBERED_BYTES = 96 << 20
+_BATCH_BYTES = 2 << 20
+_REMEMBERED_BYTES = 16 << 20
 _WORDS_AT_ONCE = 64
 _GROUPS_POOLED = 64
 _PLACES = "serial long, sequence_id long, offset long"
@@ -142,7 +142,7 @@ class WordwiseEncoder:
         if self._is_wordwise:
             # No word holds a line feed, so as a token it can tell apart the words of one call.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._forget()
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text, without added special tokens."""
@@ -154,7 +154,7 @@ class WordwiseEncoder:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+            self._forget_newer_half()
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         rows, known = np.full(len(words), -1), np.flatnonzero(places >= 0)
         rows[places[known]] = known
@@ -171,8 +171,11 @@ class WordwiseEncoder:
         self._ids = pa.concat_arrays([self._ids, pa.ListArray.from_arrays(bounds.astype(np.int32), ids[~is_end])])
         self._words = pa.concat_arrays([self._words, words])
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+    def _forget_newer_half(self) -> None:
+        """Frequent words are met early, so the later ones are the least likely to come again."""
+        n_kept = len(self._words) // 2
+        # A slice alone would keep the whole buffers alive.
+        self._words, self._ids = (pa.concat_arrays([column[:n_kept]]) for column in (self._words, self._ids))
 
     def _ids_of(self, texts: list[str]) -> list[list[int]]:
         return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

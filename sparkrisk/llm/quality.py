@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrisk.llm.tasks import share
+from sparkrisk.llm.tasks import releasing_memory, share
 from sparkrisk.llm.texts import SparseRows, as_lists, hash_words, map_texts, named, utf8
 from sparkrisk.operators.rows import keep_least
 from sparkrisk.scratch import checkpoint
@@ -153,6 +153,7 @@ def _summed_changes(examples: DataFrame, start: np.ndarray, ngrams: WordNgrams,
     """Let every shard learn from ``start`` for one epoch, and add up how the shards changed it."""
     shared = share(examples.sparkSession, start)
 
+    @releasing_memory
     def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = shared().copy()
         for batch in batches:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkrisk.llm.tasks import read_ahead
+from sparkrisk.llm.tasks import read_ahead, releasing_memory
 from sparkrisk.llm.texts import ROW_KEY, as_lists, hash_words, map_texts, named, row_key, utf8, word_bounds
 from sparkrisk.operators.joins import lookup_join
 from sparkrisk.scratch import store
@@ -175,6 +175,7 @@ def _locate_paths(edges: DataFrame, graph: _Geometry) -> DataFrame:
 def _refuted_spans(located: DataFrame, graph: _Geometry) -> DataFrame:
     """For each text, the starts of the proposed spans whose words stand nowhere else."""
 
+    @releasing_memory
     def digest_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in read_ahead(batches):
             batch, starts, digests = batch.filter(batch["starts"].is_valid()), [], bytearray()
@@ -197,6 +198,7 @@ def _refuted_spans(located: DataFrame, graph: _Geometry) -> DataFrame:
 
 
 def _cut_spans(judged: DataFrame, graph: _Geometry) -> DataFrame:
+    @releasing_memory
     def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, read_ahead(batches)):
             rows = zip(batch["text"].to_pylist(), batch["starts"], batch["stops"], batch["refuted"])

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from functools import wraps
 from queue import SimpleQueue
 from threading import Event, Thread
 from time import process_time
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -40,6 +42,22 @@ def spread(rows: DataFrame, n_groups: int, group: Column) -> DataFrame:
     return rows.withColumn("task", (group % n_tasks).cast("int")).repartitionById(n_tasks, "task")
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task hand the memory that it has freed back to the system when it ends.
+
+    Spark keeps a Python worker for later stages, and its allocators keep what they once had. In a job of many
+    operators, each one's peak would otherwise come on top of what the others left behind.
+    """
+
+    @wraps(task)
+    def run(batches):
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def read_ahead(batches: Iterator, patience: float = 5.0) -> Iterator:
     """A task's input, read one batch ahead, and one more whenever the worker has been idle for ``patience`` seconds.
 

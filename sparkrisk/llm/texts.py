@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sparkrisk.functions.numeric import quoted
-from sparkrisk.llm.tasks import read_ahead
+from sparkrisk.llm.tasks import read_ahead, releasing_memory
 
 # The bytes that separate words: space, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = b" \t\n\v\f\r"
@@ -45,6 +45,7 @@ def map_texts(
 ) -> Column:
     """Apply a function to whole texts in batches of about ``batch_bytes``. It returns one value for each."""
 
+    @releasing_memory
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in read_ahead(columns):
             for batch in batches_by_size(pc.binary_length(column).to_numpy(), batch_bytes):

@@ -7,6 +7,7 @@ from itertools import accumulate, chain
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from tokenizers import Tokenizer
@@ -67,7 +68,7 @@ def test_a_search_that_runs_out_of_steps_keeps_best_fit():
 
 
 @pytest.mark.parametrize("name", [WORDS, "byte_bpe_50k.json"])
-@pytest.mark.parametrize("memory", [0, 10**9])
+@pytest.mark.parametrize("memory", [0, 2000, 10**9])
 def test_remembered_words_give_the_librarys_ids(monkeypatch, name, memory):
     monkeypatch.setattr(packing, "_REMEMBERED_BYTES", memory)
     random, encoder = Random(2), WordwiseEncoder(tokenizer_file(name))
@@ -77,6 +78,14 @@ def test_remembered_words_give_the_librarys_ids(monkeypatch, name, memory):
         assert encoder.encode(texts).to_pylist() == ids_of(texts, name)
 
 
+def test_ever_new_words_do_not_make_the_encoder_grow(monkeypatch):
+    monkeypatch.setattr(packing, "_REMEMBERED_BYTES", 50_000)
+    encoder, before = WordwiseEncoder(tokenizer_file("word_bpe_49k.json")), pa.total_allocated_bytes()
+    for batch in range(100):
+        encoder.encode([" ".join(f"w{batch}x{number}" for number in range(200))])
+        assert pa.total_allocated_bytes() - before < 100_000
+
+
 def test_the_query_packs_every_token_into_the_fewest_sequences(spark, small):
     documents, expected = rows_in(small, "documents"), []
     for document, ids in zip(documents, ids_of([row["text"] for row in documents])):

@@ -1,11 +1,13 @@
-"""Reading a task's input ahead of its use."""
+"""Reading a task's input ahead of its use, and giving its memory back."""
 
 import time
 from threading import Event
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from sparkrisk.llm.tasks import read_ahead
+from sparkrisk.llm.tasks import read_ahead, releasing_memory
 
 
 def test_a_worker_that_keeps_up_is_only_one_batch_behind_its_input():
@@ -36,6 +38,21 @@ def test_input_is_still_read_while_the_worker_is_blocked():
     assert list(ahead) == [1, 2, 3, 4]
 
 
+def test_memory_is_released_once_the_tasks_own_arrays_are_gone(monkeypatch):
+    before, held = pa.total_allocated_bytes(), []
+    pool = SimpleNamespace(release_unused=lambda: held.append(pa.total_allocated_bytes() - before))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+
+    @releasing_memory
+    def task(sizes):
+        for size in sizes:
+            numbers = pa.array(range(size))
+            yield len(numbers)
+
+    assert list(task([10, 100_000])) == [10, 100_000]
+    assert len(held) == 1 and held[0] <= 0
+
+
 def test_a_failed_read_reaches_the_worker():
     with pytest.raises(ZeroDivisionError):
         list(read_ahead(1 / number for number in (1, 0)))
